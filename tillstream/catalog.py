@@ -5,10 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.models import cancellations, demand, loyalty, recommendations, segments
-from tillstream.plans import baskets, clients, files, products, quality, sales
+from tillstream.plans import baskets, clients, files, operations, products, quality, sales
 from tillstream.streaming import (
     alerts,
     boards,
+    capture,
     console,
     ingest,
     joins,
@@ -42,6 +43,7 @@ _JOBS = (
     boards.top_products_board,
     boards.publish_report_snapshots,
     boards.sales_rollup_snapshot,
+    capture.capture_landed_files,
     ingest.archive_order_feed,
     ingest.unify_layouts,
     ingest.quarantine_bad_lines,
@@ -72,6 +74,9 @@ _JOBS = (
     quality.reconcile_layouts,
     quality.arrival_lag_profile,
     quality.unit_price_outliers,
+    operations.feed_outages,
+    operations.order_corrections,
+    operations.pending_backlog,
     sales.restate_daily_sales,
     sales.gross_to_net_sales,
     sales.daily_sales_trend,

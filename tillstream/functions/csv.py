@@ -36,7 +36,7 @@ def _unquoted(field: Column) -> Column:
 
 def header_names(line: Column) -> Column:
     """The column names in a line that may be a header: no byte-order mark, trimmed, in lower case."""
-    fields = split_fields(F.regexp_replace(line, r"\A﻿", ""))
+    fields = split_fields(F.regexp_replace(line, r"\A\x{FEFF}", ""))
     return F.transform(fields, lambda name: F.lower(F.trim(name)))
 
 

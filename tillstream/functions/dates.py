@@ -45,6 +45,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """The time from one timestamp to another, in fractional hours."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / micros(timedelta(hours=1))
+
+
 def shifted(moment: Column | str, span: timedelta) -> Column:
     """A timestamp moved by elapsed time. Adding an interval would follow local clock changes instead."""
     return F.timestamp_micros(F.unix_micros(moment) + micros(span))

@@ -15,9 +15,10 @@ from tillstream.layouts import ARRIVAL, V2
 from tillstream.models.fitting import save_classifier, with_probability
 from tillstream.operators.skew import lookup
 from tillstream.sources.feeds import read_orders
-from tillstream.storage.scratch import output_folder, stash, write_table
+from tillstream.storage.scratch import output_folder, scratch_scope, stash, write_table
 
 _PARTIES = ("client_id", "product_id")
+_SIZES = ("quantity", "unit_price", "total_amount")
 _FEATURES = ("log_amount", "has_amount", "log_quantity", *[f"{party}_lift" for party in _PARTIES])
 
 # A record starts as if it had this many orders at the shop's own rate, so a few orders move it little.
@@ -25,23 +26,24 @@ _PRIOR_ORDERS = 20
 
 
 def as_first_seen(rows: DataFrame) -> DataFrame:
-    """One row per order: its first row without the status, and whether any row of it says cancelled."""
-    first = F.min(F.struct(*ARRIVAL, *_PARTIES, "quantity", "unit_price", "total_amount")).alias("first")
-    was_cancelled = (F.count_if(folded("status") == "cancelled") > 0).alias("was_cancelled")
-    orders = rows.dropna(subset="order_id").groupBy("order_id").agg(first, was_cancelled)
-    return orders.select("order_id", "first.*", "was_cancelled").drop("file_name", "line_no")
+    """One row per order: its first row without the status, and when it was first `cancelled_at`, if ever."""
+    first = F.min(F.struct(*ARRIVAL, *_PARTIES, *_SIZES)).alias("first")
+    cancelled_at = F.min(F.when(folded("status") == "cancelled", F.col("landed_at"))).alias("cancelled_at")
+    orders = rows.dropna(subset="order_id").groupBy("order_id").agg(first, cancelled_at)
+    return orders.select("order_id", "first.*", "cancelled_at").drop("file_name", "line_no")
 
 
-def train(orders: DataFrame, path: str) -> None:
-    """Learn from orders in the form of `as_first_seen`, and save the records and the classifier."""
-    orders = stash(orders)
+def train(orders: DataFrame, until: datetime, path: str) -> None:
+    """Save the records and the classifier learned from what `as_first_seen` knew before a moment."""
+    was_cancelled = F.coalesce(F.col("cancelled_at") < until, F.lit(False)).alias("was_cancelled")
+    known = orders.where(F.col("landed_at") < until).select(*_PARTIES, *_SIZES, was_cancelled)
     cancelled = F.count_if("was_cancelled")
-    shop_rate = orders.agg((cancelled + 1) / (F.count("*") + 2)).first()[0]
+    shop_rate = known.agg((cancelled + 1) / (F.count("*") + 2)).first()[0]
     for party in _PARTIES:
-        records = orders.dropna(subset=party).groupBy(party)
+        records = known.dropna(subset=party).groupBy(party)
         records = records.agg(F.count("*").alias("orders"), cancelled.alias("cancelled"))
         write_table(records.withColumn("shop_rate", F.lit(shop_rate)), f"{path}/{party}_records")
-    save_classifier(_with_features(orders, path, in_records=True), _FEATURES, "was_cancelled", f"{path}/classifier")
+    save_classifier(_with_features(known, path, in_records=True), _FEATURES, "was_cancelled", f"{path}/classifier")
 
 
 def score(orders: DataFrame, path: str) -> DataFrame:
@@ -51,25 +53,29 @@ def score(orders: DataFrame, path: str) -> DataFrame:
 
 
 def _with_features(orders: DataFrame, path: str, in_records: bool) -> DataFrame:
+    orders = stash(_with_lift(orders, "client_id", path, in_records))
+    orders = _with_lift(orders, "product_id", path, in_records)
+    log_quantity, log_price, log_sent = (F.when(is_positive(name), F.log(name)) for name in _SIZES)
+    log_amount = F.coalesce(log_sent, log_quantity + log_price)
+    return orders.withColumns(
+        {
+            "log_amount": F.coalesce(log_amount, F.lit(0.0)),
+            "has_amount": log_amount.isNotNull().cast("double"),
+            "log_quantity": F.coalesce(log_quantity, F.lit(0.0)),
+        }
+    )
+
+
+def _with_lift(orders: DataFrame, party: str, path: str, in_records: bool) -> DataFrame:
+    """Add how far the party's log-odds of a cancellation lie above the shop's."""
     count, cancelled, shop_rate = F.col("orders"), F.col("cancelled"), F.col("shop_rate")
     if in_records:
         # Leave the order itself out, or its outcome would leak into its own features.
         count, cancelled = count - 1, cancelled - F.col("was_cancelled").cast("int")
     rate = (cancelled + _PRIOR_ORDERS * shop_rate) / (count + _PRIOR_ORDERS)
     lift = F.coalesce(_log_odds(rate) - _log_odds(shop_rate), F.lit(0.0))
-    for party in _PARTIES:
-        records = orders.sparkSession.read.parquet(f"{path}/{party}_records")
-        orders = stash(lookup(orders, records, [party], "left").select(*orders.columns, lift.alias(f"{party}_lift")))
-
-    quantity, price, sent = (F.when(is_positive(name), F.log(name)) for name in ("quantity", "unit_price", "total_amount"))
-    amount = F.coalesce(sent, quantity + price)
-    return orders.withColumns(
-        {
-            "log_amount": F.coalesce(amount, F.lit(0.0)),
-            "has_amount": amount.isNotNull().cast("double"),
-            "log_quantity": F.coalesce(quantity, F.lit(0.0)),
-        }
-    )
+    records = orders.sparkSession.read.parquet(f"{path}/{party}_records")
+    return lookup(orders, records, [party], "left").select(*orders.columns, lift.alias(f"{party}_lift"))
 
 
 def _log_odds(rate: Column) -> Column:
@@ -83,7 +89,9 @@ def cancellation_risk(
     trained_until: datetime = datetime(2024, 10, 1, tzinfo=UTC),
 ) -> DataFrame:
     """Train on the rows that landed before a moment, and score every later order with the saved `model`."""
-    rows, path = read_orders(spark, data_dir, V2), f"{output_folder(spark, out, 'cancellations')}/model"
-    is_past = F.col("landed_at") < trained_until
-    train(as_first_seen(rows.where(is_past)), path)
-    return score(stash(as_first_seen(rows).where(~is_past)), path).select("order_id", "was_cancelled", "risk")
+    path = f"{output_folder(spark, out, 'cancellations')}/model"
+    orders = stash(as_first_seen(read_orders(spark, data_dir, V2)))
+    with scratch_scope():
+        train(orders, trained_until, path)
+    scored = score(orders.where(F.col("landed_at") >= trained_until), path)
+    return scored.select("order_id", F.col("cancelled_at").isNotNull().alias("was_cancelled"), "risk")

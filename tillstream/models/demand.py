@@ -55,15 +55,16 @@ def product_demand_forecast(spark: SparkSession, data_dir: str, cut_off: date =
 
 def elasticities(orders: DataFrame, min_rows: int = 20) -> DataFrame:
     """The least-squares fit of ln(quantity) on ln(unit price), for products with enough rows and two prices."""
-    sales = usable(orders.where((F.col("quantity") > 0) & is_positive("unit_price")), "product_id", "quantity", "unit_price")
+    sales = orders.where(F.col("product_id").isNotNull() & (F.col("quantity") > 0) & is_positive("unit_price"))
     log_quantity, log_price = F.log("quantity"), F.log("unit_price")
+    slope, intercept = F.regr_slope(log_quantity, log_price), F.regr_intercept(log_quantity, log_price)
     is_flat = F.min("quantity") == F.max("quantity")
     return (
         sales.groupBy("product_id")
         .agg(
             F.count("*").alias("row_count"),
-            F.when(is_flat, 0.0).otherwise(F.regr_slope(log_quantity, log_price)).alias("elasticity"),
-            F.when(is_flat, F.min(log_quantity)).otherwise(F.regr_intercept(log_quantity, log_price)).alias("intercept"),
+            F.when(is_flat, 0.0).otherwise(slope).alias("elasticity"),
+            F.when(is_flat, F.min(log_quantity)).otherwise(intercept).alias("intercept"),
             (F.min("unit_price") < F.max("unit_price")).alias("price_varies"),
         )
         .where((F.col("row_count") >= min_rows) & F.col("price_varies"))

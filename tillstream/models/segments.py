@@ -27,18 +27,19 @@ def segment_clients(
 ) -> DataFrame:
     """Cluster clients by k-means on their standardised log recency, frequency and spend.
 
-    The scaling and the centres are saved as a pipeline at `model_path`, unless there are no clients.
+    The scaling and the centres are saved as a pipeline at `model_path`, unless no two clients differ.
     """
     clients = stash(client_activity(orders.where(is_positive("total_amount")), scoring_date, "total_amount"))
-    if clients.isEmpty():
+    points = with_log_activity(clients)
+    if points.select("log_activity").distinct().limit(2).count() < 2:
         return clients.withColumn("segment", F.lit(0))
     steps = [
         StandardScaler(inputCol="log_activity", outputCol="features", withMean=True),
         KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=seed),
     ]
-    model = Pipeline(stages=steps).fit(with_log_activity(clients))
+    model = Pipeline(stages=steps).fit(points)
     model.save(model_path)
-    return model.transform(with_log_activity(clients)).select(*clients.columns, "segment")
+    return model.transform(points).select(*clients.columns, "segment")
 
 
 def client_segments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.skew import lookup
 from tillstream.operators.unify import union_all
-from tillstream.session import WIDE_BASKET_ITEMS, threshold
+from tillstream.session import WIDE_BASKET_ITEMS, shuffle_partitions, threshold
 from tillstream.storage.scratch import stash
 
 _PAIR = ("prefix", "a", "b")
@@ -84,8 +84,7 @@ def _pairs_in_strips(members: DataFrame, width: int) -> DataFrame:
     strips = baskets.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(width))))
     strips = strips.withColumn("items", F.slice("items", F.col("start"), F.size("items")))
     # A strip is small but yields many pairs, so the number of tasks must not follow the size of the input.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _pairs(strips.repartition(tasks, "basket", "start"), width)
+    return _pairs(strips.repartition(shuffle_partitions(members.sparkSession), "basket", "start"), width)
 
 
 def _probe(counts: DataFrame, members: DataFrame, in_wide: DataFrame, min_count: int) -> DataFrame:

@@ -6,12 +6,13 @@ It must hold whole files.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.csv import has_text, header_names, is_hidden, split_fields, typed
 from tillstream.layouts import COMMON_FIELDS, LAYOUTS, V1, V2, Layout, field_type
 from tillstream.operators.skew import lookup
+from tillstream.storage.scratch import stash
 
 FILE = ("layout", "file_name")
 
@@ -26,6 +27,21 @@ _NUMBER_FAULTS = {
 }
 
 
+def number_lines(text: DataFrame) -> DataFrame:
+    """Give each line of one batch of `watch_text` its position in its file, counting from 1.
+
+    Tasks read the pieces of a big file side by side and each numbers its own. A piece then only needs to
+    learn how many lines the pieces before it have, so no line is shuffled to be counted.
+    """
+    piece = ["file_name", "split_start"]
+    read = stash(text.withColumn("read_no", F.monotonically_increasing_id()))
+    pieces = read.groupBy(*piece).agg(F.min("read_no").alias("first"), F.count("*").alias("lines"))
+    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("lines")
+    shifts = pieces.select(*piece, (lines_before + 1 - F.col("first")).alias("shift"))
+    line_no = (F.col("read_no") + F.col("shift")).alias("line_no")
+    return lookup(read, shifts, piece).select("file_name", line_no, "landed_at", "line_text")
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its `verdict`, its number of `data_lines` and, if it has a header, where and what.
 

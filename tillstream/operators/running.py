@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.operators.skew import KEY, heavy_keys, keyed
+from tillstream.session import shuffle_partitions
 from tillstream.storage.scratch import stash
 
 _SLICE, _POSITION = "_slice", "_position"
@@ -122,8 +123,10 @@ def _in_slices(
     outside = F.struct(*[m.over(F.col(name), across).alias(name) for name, m in measures.items()])
     carried = keyed(summaries, slice_keys).select(KEY, outside.alias("_outside"))
 
+    # Hashing would put several slices into some tasks and none into others.
+    one_per_task = slices.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
     return (
-        keyed(_windowed(slices, slice_keys, [_POSITION], measures), slice_keys)
+        keyed(_windowed(one_per_task, slice_keys, [_POSITION], measures), slice_keys)
         .join(F.broadcast(carried), KEY)
         .withColumns({name: m.combine(F.col(name), F.col("_outside")[name]) for name, m in measures.items()})
         .drop(KEY, _SLICE, _POSITION, "_outside")

@@ -25,7 +25,7 @@ def as_of(
     known = facts.dropna(subset=[key, value]).select(
         key, time, *tie_break, F.col(value).alias("_value"), F.lit(False).alias("_is_row")
     )
-    timeline = union_all([rows.withColumn("_is_row", F.lit(True)), known], fill_missing=True)
+    timeline = stash(union_all([rows.withColumn("_is_row", F.lit(True)), known], fill_missing=True))
     filled = running(timeline, [key], [time, "_is_row", *tie_break], **{value: last_before("_value")})
     return filled.where("_is_row").select(*rows.columns, value)
 

@@ -14,7 +14,7 @@ from tillstream.operators.skew import lookup
 from tillstream.operators.unify import both_layouts, in_common_fields
 from tillstream.operators.versions import current_orders
 from tillstream.sources.feeds import read_orders, read_unified_orders
-from tillstream.storage.scratch import output_folder, stash, write_table
+from tillstream.storage.scratch import output_folder, write_table
 
 # Half a cent: how far an amount may be from quantity times price.
 AMOUNT_TOLERANCE = 0.005
@@ -94,12 +94,18 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reused_order_ids(orders: DataFrame) -> DataFrame:
-    """The order ids seen with more than one client or product. Case, outer spaces and blanks don't count."""
+    """The order ids seen with more than one client or product. Case, outer spaces and blanks don't count.
+
+    Two distinct counts triple the rows in a shuffle, so only the ids whose codes are found to vary get them.
+    """
     codes = orders.dropna(subset="order_id").select(
         "order_id", "landed_at", folded("client_id").alias("client"), folded("product_id").alias("product")
     )
+    varies = (F.min("client") < F.max("client")) | (F.min("product") < F.max("product"))
+    reused = codes.groupBy("order_id").agg(varies.alias("varies")).where("varies")
     return (
-        codes.groupBy("order_id")
+        lookup(codes, reused, ["order_id"], "semi")
+        .groupBy("order_id")
         .agg(
             F.count_distinct("client").alias("client_count"),
             F.count_distinct("product").alias("product_count"),
@@ -107,7 +113,6 @@ def reused_order_ids(orders: DataFrame) -> DataFrame:
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
         )
-        .where(F.greatest("client_count", "product_count") > 1)
     )
 
 

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.dates import order_day, order_month
+from tillstream.functions.dates import hours_between, order_day, order_month
 from tillstream.functions.money import is_finite
 from tillstream.functions.text import status_class
 from tillstream.layouts import V1, V2
@@ -18,8 +18,6 @@ from tillstream.sources.feeds import read_orders
 from tillstream.storage.scratch import output_folder, stash
 from tillstream.storage.tables import BatchTable
 
-_MICROS_PER_HOUR = 3_600_000_000
-
 
 class DailySales:
     """A stored table of layout 2 sales per order day, which numbered loads of new arrivals restate.
@@ -149,7 +147,7 @@ def status_moves(orders: DataFrame) -> DataFrame:
     moves = running(changes, ["order_id"], ["arrival"], since=last_before("valid_from")).select(
         F.col("previous").alias("from_status"),
         F.col("status").alias("to_status"),
-        ((F.unix_micros("valid_from") - F.unix_micros("since")) / _MICROS_PER_HOUR).alias("hours"),
+        hours_between("since", "valid_from").alias("hours"),
     )
     pair, count = ["from_status", "to_status"], F.sum("equal")
     return (

@@ -2,8 +2,9 @@ WITH cells AS (
     SELECT
         1 AS layout,
         landed_at,
-        unnest(['order_id', 'client_id', 'client_name', 'product', 'quantity', 'price', 'order_date', 'status', 'total'])
-            AS column_name,
+        unnest([
+            'order_id', 'client_id', 'client_name', 'product', 'quantity', 'price', 'order_date', 'status', 'total'
+        ]) AS column_name,
         unnest([
             order_id::VARCHAR, client_id, client_name, product, quantity::VARCHAR, if(price = 0, 0, price)::VARCHAR,
             order_date, status, if(total = 0, 0, total)::VARCHAR

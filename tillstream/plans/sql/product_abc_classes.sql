@@ -16,6 +16,9 @@ SELECT
     sales::DOUBLE AS product_sales,
     place,
     so_far / total AS cumulative_share,
-    CASE WHEN (so_far - sales) * 100 < total * 80 THEN 'A' WHEN (so_far - sales) * 100 < total * 95 THEN 'B' ELSE 'C' END
-        AS abc_class
+    CASE
+        WHEN (so_far - sales) * 100 < total * 80 THEN 'A'
+        WHEN (so_far - sales) * 100 < total * 95 THEN 'B'
+        ELSE 'C'
+    END AS abc_class
 FROM ranked

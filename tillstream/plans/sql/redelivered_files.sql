@@ -7,7 +7,8 @@ traced AS (
     SELECT *, min(file_no) OVER copies AS first_no, arg_min(file_name, file_no) OVER copies AS first_name
     FROM orders_v2 JOIN files USING (file_name)
     WINDOW copies AS (
-        PARTITION BY order_id, client_id, product_id, product_name, quantity, unit_price, total_amount, order_date, status
+        PARTITION BY
+            order_id, client_id, product_id, product_name, quantity, unit_price, total_amount, order_date, status
     )
 )
 SELECT

@@ -1,4 +1,5 @@
-SELECT product_id, place, client_id, spent::DOUBLE AS total_spent, if(revenue > 0, spent / revenue, NULL) AS revenue_share
+SELECT
+    product_id, place, client_id, spent::DOUBLE AS total_spent, if(revenue > 0, spent / revenue, NULL) AS revenue_share
 FROM (
     SELECT
         product_id,

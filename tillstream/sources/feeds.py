@@ -4,15 +4,13 @@ A data folder holds two for each layout. `orders_vN.parquet` has typed but uncle
 `landing_vN.parquet` has the raw lines of files. Every row says where and when it arrived.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tillstream.layouts import Layout
 from tillstream.operators.unify import both_layouts, in_common_fields
 from tillstream.sources.folders import WATCH_OPTIONS
-from tillstream.storage.files import FileSystem
+from tillstream.storage.files import FileSystem, glob_escaped
 
 _ARRIVAL_FIELDS = [
     StructField("file_name", StringType()),
@@ -28,9 +26,17 @@ def orders_schema(layout: Layout) -> StructType:
     return StructType([*layout.schema, *_ARRIVAL_FIELDS])
 
 
+def orders_path(data_dir: str, layout: Layout) -> str:
+    return f"{data_dir}/orders_v{layout.number}.parquet"
+
+
+def lines_path(data_dir: str, layout: Layout) -> str:
+    return f"{data_dir}/landing_v{layout.number}.parquet"
+
+
 def read_orders(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """A layout's stored orders."""
-    return spark.read.schema(orders_schema(layout)).parquet(_path(data_dir, "orders", layout))
+    return _read(spark, orders_path(data_dir, layout), orders_schema(layout))
 
 
 def read_unified_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +46,7 @@ def read_unified_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """The stored lines of the files that landed in a layout's folder."""
-    return spark.read.schema(LINES_SCHEMA).parquet(_path(data_dir, "landing", layout))
+    return _read(spark, lines_path(data_dir, layout), LINES_SCHEMA)
 
 
 def stream_orders(spark: SparkSession, data_dir: str, layout: Layout, **options) -> DataFrame:
@@ -48,20 +54,21 @@ def stream_orders(spark: SparkSession, data_dir: str, layout: Layout, **options)
 
     The backlog comes as one batch unless `options` bound it, and later files follow as they are added.
     """
-    return _stream(spark, _path(data_dir, "orders", layout), orders_schema(layout), options)
+    return _stream(spark, orders_path(data_dir, layout), orders_schema(layout), options)
 
 
 def stream_lines(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """The stored lines of a layout's folder as a stream, read in place."""
-    return _stream(spark, _path(data_dir, "landing", layout), LINES_SCHEMA, {})
+    return _stream(spark, lines_path(data_dir, layout), LINES_SCHEMA, {})
 
 
-def _path(data_dir: str, table: str, layout: Layout) -> str:
-    return f"{data_dir}/{table}_v{layout.number}.parquet"
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def _stream(spark: SparkSession, path: str, schema: StructType, options: dict) -> DataFrame:
     if FileSystem(spark, path).is_file(path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern that fits only it.
-        path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path[:-1]) + f"[{path[-1]}]"
-    return spark.readStream.schema(schema).options(**(WATCH_OPTIONS | options)).parquet(path)
+        path = f"{glob_escaped(path[:-1])}[{path[-1]}]"
+    reader = spark.readStream.schema(schema).options(**(WATCH_OPTIONS | options))
+    return reader.parquet(path, recursiveFileLookup=True)

@@ -37,7 +37,18 @@ def read_folder(
     return _orders(spark.read, folder, layout, file_column, options)
 
 
-def landed_name() -> Column:
+def watch_text(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Stream the raw lines of a folder's visible files. `split_start` is where the line's piece of file begins."""
+    lines = spark.readStream.options(**(WATCH_OPTIONS | options)).text(folder)
+    return lines.where(~is_hidden(F.col("_metadata.file_name"))).select(
+        _file_name().alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def _file_name() -> Column:
     """The name of the file that a row is read from. Spark reports it escaped as in a URL's path."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
@@ -52,7 +63,7 @@ def _orders(
     as_text = StructType([StructField(name, StringType()) for name in layout.fields])
     lines = reader.schema(as_text).options(**(CSV_OPTIONS | options)).csv(folder)
     fields = [typed(F.col(field.name), field.dataType).alias(field.name) for field in layout.schema]
-    source = [landed_name().alias(file_column)] if file_column else []
+    source = [_file_name().alias(file_column)] if file_column else []
     return lines.where(~is_hidden(F.col("_metadata.file_name"))).select(*fields, *source)
 
 

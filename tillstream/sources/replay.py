@@ -8,35 +8,42 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.csv import has_text
 from tillstream.functions.dates import utc_period
+from tillstream.sources.folders import WATCH_OPTIONS
 from tillstream.storage.files import FileSystem
-from tillstream.storage.scratch import output_folder, scratch_folder
+from tillstream.storage.scratch import output_folder
 
 PERIODS = ("week", "month", "quarter", "year")
 
+# A period's rows sit in few files. Small row groups let all executors share the reading of them.
+_ROW_GROUP_BYTES = 8 * 2**20
 
-def replay(rows: DataFrame, period: str) -> Iterator[DataFrame]:
-    """Deliver stored rows to a stream one UTC period of `landed_at` at a time, oldest first.
 
-    The stream is yielded after each delivery, and a job that runs on it then gets that period as one
-    batch. The rows are copied once, without a shuffle, so select the needed columns first.
+def replay(rows: DataFrame, period: str, inbox: str) -> Iterator[DataFrame]:
+    """Deliver stored rows to the folder `inbox` one UTC period of `landed_at` at a time, oldest first.
+
+    A stream of the inbox is yielded after each delivery, and a job that runs on it then gets that period
+    as one batch. An inbox gets each period only once, so an interrupted replay can simply be started
+    again. The rows are copied, without a shuffle, so select the needed columns first.
     """
     if period not in PERIODS:
         raise ValueError(f"period must be one of {PERIODS}, not {period!r}")
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
-    waiting, inbox = f"{folder.path}/waiting", f"{folder.path}/inbox"
-    rows.withColumn("period", utc_period("landed_at", period)).write.partitionBy("period").parquet(waiting)
-
     files = FileSystem(spark, inbox)
-    files.make_folder(inbox)
-    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
-    deliveries = [name for name in files.names(waiting) if name.startswith("period=")]
-    for name in deliveries:
-        files.move(f"{waiting}/{name}", f"{inbox}/{name.removeprefix('period=')}")
+    copy = files.claim_unique(inbox, "copy")
+    waiting = f"{copy.path}/_waiting"
+    by_period = rows.withColumn("period", utc_period("landed_at", period)).write.partitionBy("period")
+    by_period.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(waiting)
+
+    stream = spark.readStream.schema(rows.schema).options(recursiveFileLookup=True, **WATCH_OPTIONS).parquet(inbox)
+    starts = {name.removeprefix("period=") for name in files.names(waiting) if name.startswith("period=")}
+    for start in sorted(starts.difference(files.names(f"{inbox}/_taken"))):
+        if not files.glob(inbox, f"copy-*/{start}"):
+            files.move(f"{waiting}/period={start}", f"{copy.path}/{start}")
         yield stream
-    if not deliveries:
+        files.make_folder(f"{inbox}/_taken/{start}")
+    if not starts:
         yield stream
-    folder.remove()
+    copy.remove()
 
 
 def land_files(lines: DataFrame, folder: str | None = None, part_lines: int = 1_000_000) -> str:
@@ -61,7 +68,7 @@ def land_files(lines: DataFrame, folder: str | None = None, part_lines: int = 1_
         .partitionBy("name")
         .text(f"{upload.path}/files", compression="none")
     )
-    for path in files.glob(f"{upload.path}/files/name=*/part-*"):
+    for path in files.glob(upload.path, "files/name=*/part-*"):
         name = unquote(path.split("/")[-2].removeprefix("name="))
         files.move(path, f"{folder}/{name}")
     upload.remove()

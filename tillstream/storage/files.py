@@ -1,21 +1,31 @@
 """Name-level file operations on any file system that Spark can reach. No data passes through here."""
 
+import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def glob_escaped(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds `path`, with the session's credentials and settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     @property
     def is_local(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
@@ -26,8 +36,10 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
 
-    def glob(self, pattern: str) -> list[str]:
-        return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)))
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The sorted paths below a folder that match a pattern."""
+        matches = self._fs.globStatus(self._path(f"{glob_escaped(folder)}/{pattern}"))
+        return sorted(status.getPath().toString() for status in matches)
 
     def size(self, folder: str) -> int:
         """The bytes of all files below a folder."""
@@ -60,7 +72,7 @@ class FileSystem:
 class OwnFolder:
     """A folder that this process made."""
 
-    def __init__(self, path: str, hadoop_fs, hadoop_path):
+    def __init__(self, path: str, hadoop_fs: JavaObject, hadoop_path: JavaObject):
         self.path = path
         self._fs = hadoop_fs
         self._hadoop_path = hadoop_path

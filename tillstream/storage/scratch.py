@@ -1,11 +1,16 @@
 """Working space on storage that every executor shares, so that losing one loses nothing."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import is_local
-from tillstream.storage.files import FileSystem, OwnFolder
+from tillstream.storage.files import FileSystem
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,17 +26,28 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder inside the shared one, which lasts until the application ends."""
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder inside the shared one. It lasts until its `scratch_scope` or else the application ends."""
     parent = shared_folder(spark)
     folder = FileSystem(spark, parent).claim_unique(parent, f"tillstream-{label}")
-    folder.remove_at_exit()
-    return folder
+    if (scope := _scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in a block when it ends. Use their data inside it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     """Where a job writes: the folder that its caller chose, or else a scratch folder."""
-    return chosen.rstrip("/") if chosen else scratch_folder(spark, label).path
+    return chosen.rstrip("/") if chosen else scratch_folder(spark, label)
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -43,10 +59,10 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 def stash_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `stash`, together with the stored size in bytes."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stash').path}/rows"
+    path = f"{scratch_folder(spark, 'stash')}/rows"
     return write_table(rows, path), FileSystem(spark, path).size(path)
 
 
 def stash(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them to a scratch table."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'stash').path}/rows")
+    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'stash')}/rows")

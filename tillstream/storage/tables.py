@@ -4,7 +4,7 @@ All of them hide a half-written batch from readers and take a replayed batch wit
 """
 
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -75,10 +75,10 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch. The signature is that of a `foreachBatch` function."""
-        attempt = time.time_ns()
-        data = self._files.claim(self._folder(batch_id, attempt))
+        attempt = f"{batch_id:010d}-{time.time_ns()}"
+        data = self._files.claim(f"{self.path}/batch={attempt}")
         rows.select(*self.schema.names).write.partitionBy(*self._partition_by).parquet(data.path, "append")
-        marker = self._files.claim(f"{self.path}/_commits/{batch_id}-{attempt}")
+        marker = self._files.claim(f"{self.path}/_commits/{attempt}")
         if self._keep is not None:
             self._written.append((marker, data))
             if len(self._written) > self._keep:
@@ -91,7 +91,7 @@ class BatchTable:
 
     def read(self, after: int = -1, before: int | None = None) -> DataFrame:
         """The rows of the finished batches between two ids, each with its `batch_id`."""
-        return self._load(self._attempts(after, before))
+        return self._load(list(self._attempts(after, before).values()))
 
     def rows(self) -> DataFrame:
         """The rows of all finished batches."""
@@ -102,31 +102,29 @@ class BatchTable:
         attempts = self._attempts(batch_id - 1, batch_id + 1)
         if not attempts:
             raise LookupError(f"{self.path} has no finished batch {batch_id}")
-        return self._load(attempts).drop("batch_id")
+        return self._load([attempts[batch_id]]).drop("batch_id")
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest finished batch; no rows if there is none."""
-        newest = list(self._attempts(before=before).items())[-1:]
-        return self._load(dict(newest)).drop("batch_id")
+        return self._load(list(self._attempts(before=before).values())[-1:]).drop("batch_id")
 
-    def _folder(self, batch_id: int, attempt: int) -> str:
-        return f"{self.path}/batch_id={batch_id}/attempt={attempt}"
-
-    def _attempts(self, after: int = -1, before: int | None = None) -> dict[int, int]:
-        markers = sorted(tuple(map(int, name.split("-"))) for name in self._files.names(f"{self.path}/_commits"))
+    def _attempts(self, after: int = -1, before: int | None = None) -> dict[int, str]:
+        """The newest finished attempt at each batch between two ids, oldest batch first."""
+        newest = {int(attempt.partition("-")[0]): attempt for attempt in self._files.names(f"{self.path}/_commits")}
         return {
             batch_id: attempt
-            for batch_id, attempt in markers
+            for batch_id, attempt in newest.items()
             if batch_id > after and (before is None or batch_id < before)
         }
 
-    def _load(self, attempts: Mapping[int, int]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("batch_id", "long")
-        if not attempts:
-            return empty_table(self.spark, schema)
-        folders = [self._folder(batch_id, attempt) for batch_id, attempt in attempts.items()]
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+    def _load(self, attempts: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("batch", "string")
+        if attempts:
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            rows = reader.parquet(*[f"{self.path}/batch={attempt}" for attempt in attempts])
+        else:
+            rows = empty_table(self.spark, schema)
+        return rows.select(*self.schema.names, F.substring_index("batch", "-", 1).cast("long").alias("batch_id"))
 
 
 class MergeTable:
@@ -135,6 +133,7 @@ class MergeTable:
     A batch stores only its own rows, in `changes`. `merge` combines the rows of several batches, and
     must give the same answer when some of them were combined before. Every `compact_every` batches the
     merged table is written out, so that a reader never has more than that many batches to merge.
+    Changes that have long been compacted are let go, unless `keep_changes` is set.
     """
 
     def __init__(
@@ -144,8 +143,9 @@ class MergeTable:
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 25,
+        keep_changes: bool = False,
     ):
-        self.changes = BatchTable(spark, f"{path}/changes", schema)
+        self.changes = BatchTable(spark, f"{path}/changes", schema, keep=None if keep_changes else 2 * compact_every)
         self._compacted = BatchTable(spark, f"{path}/compacted", self.changes.schema, keep=2)
         self._merge = merge
         self._compact_every = compact_every

@@ -12,6 +12,7 @@ from tillstream.layouts import ARRIVAL, V2
 from tillstream.operators.running import running, sum_before
 from tillstream.operators.unify import union_all
 from tillstream.sources.feeds import read_orders
+from tillstream.storage.scratch import stash
 from tillstream.storage.tables import BatchTable
 from tillstream.streaming.job import Output, StreamJob
 from tillstream.streaming.state import Ledger
@@ -96,12 +97,9 @@ class OverdueOrders(StreamJob):
             key="order_id",
             summarise=self._earliest,
         )
-        self._unsettled = BatchTable(
-            spark,
-            f"{self.root}/unsettled",
-            "order_id bigint, pending_since timestamp, due_at timestamp, state string",
-            partition_by=["state"],
-        )
+        schema = "order_id bigint, pending_since timestamp, due_at timestamp"
+        self._waiting = BatchTable(spark, f"{self.root}/waiting", schema, keep=2)
+        self._alerts = BatchTable(spark, f"{self.root}/alerts", schema)
 
     def outputs(self, stream: DataFrame) -> list[Output]:
         status, landed_at = folded("status"), F.col("landed_at")
@@ -118,7 +116,7 @@ class OverdueOrders(StreamJob):
         telling = events.dropna(subset="order_id").dropna("all", subset=["pending_since", "settled_at"])
         news = self._milestones.record(telling, batch_id)
         earlier = self._milestones.earlier(news.dropna(subset="pending_since"), batch_id)
-        waiting = self._unsettled.latest(before=batch_id).where(F.col("state") == "waiting")
+        waiting = self._waiting.latest(before=batch_id)
 
         facts = [
             news,
@@ -132,9 +130,10 @@ class OverdueOrders(StreamJob):
         ).withColumn("due_at", shifted("pending_since", self._patience))
 
         not_settled_in_time = F.col("settled_at").isNull() | (F.col("settled_at") > F.col("due_at"))
-        unsettled = orders.where(F.col("due_at").isNotNull() & not_settled_in_time & ~F.col("is_done"))
-        state = F.when(F.unix_micros("due_at") < F.lit(now), "overdue").otherwise("waiting")
-        self._unsettled.write(unsettled.withColumn("state", state), batch_id)
+        unsettled = stash(orders.where(F.col("due_at").isNotNull() & not_settled_in_time & ~F.col("is_done")))
+        is_overdue = F.unix_micros("due_at") < now if now is not None else F.lit(False)
+        self._alerts.write(unsettled.where(is_overdue), batch_id)
+        self._waiting.write(unsettled.where(~is_overdue), batch_id)
 
     @staticmethod
     def _earliest(events: DataFrame, *more: Column) -> DataFrame:
@@ -143,7 +142,7 @@ class OverdueOrders(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self._unsettled.rows().where(F.col("state") == "overdue").drop("state")
+        return self._alerts.rows()
 
 
 def unusual_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

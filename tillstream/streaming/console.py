@@ -13,6 +13,7 @@ from tillstream.operators.unify import both_layouts, union_all
 from tillstream.sources.feeds import read_lines
 from tillstream.sources.folders import watch_folder
 from tillstream.sources.replay import land_files
+from tillstream.storage.scratch import scratch_scope
 from tillstream.storage.tables import BatchTable
 from tillstream.streaming.job import Output
 from tillstream.streaming.report_suite import ReportSuite
@@ -92,7 +93,9 @@ def live_console_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both layouts' stored files, print every batch of their reports and return the printed lines."""
 
     def printed(layout: Layout) -> DataFrame:
-        folder = land_files(read_lines(spark, data_dir, layout))
-        return ConsoleReports(spark, layout).run(watch_folder(spark, folder, layout)).result()
+        job = ConsoleReports(spark, layout)
+        with scratch_scope():
+            job.run(watch_folder(spark, land_files(read_lines(spark, data_dir, layout)), layout))
+        return job.result()
 
     return both_layouts(printed)

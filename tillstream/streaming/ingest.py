@@ -11,6 +11,7 @@ from tillstream.operators.unify import both_layouts, in_common_fields
 from tillstream.sources.feeds import read_lines, stream_lines, stream_orders
 from tillstream.sources.folders import watch_folder
 from tillstream.sources.replay import land_files, whole_file_name
+from tillstream.storage.scratch import scratch_scope
 from tillstream.storage.tables import BatchTable, FeedTable
 from tillstream.streaming.job import Output, StreamJob
 from tillstream.streaming.state import aggregate_marking_new
@@ -122,9 +123,12 @@ class DistinctOrders(StreamJob):
 
 def archive_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both layouts' stored files, archive them by order month and summarise the archive."""
-    folders = {layout: land_files(read_lines(spark, data_dir, layout)) for layout in LAYOUTS}
-    archive = OrderArchive(spark).run(archive_input(spark, folders)).result()
-    return archive.groupBy("layout", "order_month").agg(
+    archive = OrderArchive(spark)
+    with scratch_scope():
+        folders = {layout: land_files(read_lines(spark, data_dir, layout)) for layout in LAYOUTS}
+        archive.run(archive_input(spark, folders))
+    months = archive.result().groupBy("layout", "order_month")
+    return months.agg(
         F.count("*").alias("row_count"),
         order_count(),
         F.count_distinct("source_file").alias("source_files"),

@@ -14,13 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.session import is_local, session_settings
 from tillstream.sources.replay import replay
 from tillstream.storage.files import FileSystem
-from tillstream.storage.scratch import output_folder
+from tillstream.storage.scratch import output_folder, scratch_scope
 from tillstream.storage.tables import FeedTable
 
 # How many versions of a whole report stay readable, so that a slow reader can finish.
 KEPT_VERSIONS = 10
 
-_POLL_SECONDS = 0.02
+_POLL_SECONDS = 0.05
 
 # Totals per client or product outgrow the heap, so state lives in RocksDB and only changes are uploaded.
 _STATE_DEFAULTS = {
@@ -80,8 +80,8 @@ class StreamJob(ABC):
         return self
 
     def backfill(self, rows: DataFrame, period: str = "year") -> Self:
-        """Take in stored rows in landing order, one batch and one restart for each period."""
-        for stream in replay(rows, period):
+        """Take in stored rows in landing order, one batch for each period that the job has not had yet."""
+        for stream in replay(rows, period, f"{self.root}/backfill"):
             self.run(stream)
         return self
 
@@ -106,7 +106,7 @@ class StreamJob(ABC):
             writer = writer.format("parquet").partitionBy(*output.sink.partition_by)
             writer = writer.option("path", output.sink.path)
         else:
-            writer = writer.foreachBatch(output.sink)
+            writer = writer.foreachBatch(scratch_scope()(output.sink))
 
         # A query copies the session's settings when it starts, so the caller's session is left as it was.
         with _starting, session_settings(self.spark, self._settings()):
@@ -127,7 +127,7 @@ def wait_for_any(queries: Sequence[StreamingQuery]) -> StreamingQuery:
     """Block until one of the queries ends, and return it. Raises its error if it failed."""
     while True:
         for query in queries:
-            if query.awaitTermination(_POLL_SECONDS):
+            if query.awaitTermination(max(_POLL_SECONDS / len(queries), 0.002)):
                 return query
 
 

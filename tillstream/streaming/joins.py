@@ -48,7 +48,7 @@ class LayoutMatcher(StreamJob):
         rows = batch.unionByName(self._carried.latest(before=batch_id))
         landed, reach = F.unix_micros("landed_at"), micros(self._tolerance)
         newest = rows.agg(*[F.max(F.when(F.col("layout") == each.number, landed)) for each in LAYOUTS]).first()
-        if None in newest:
+        if any(moment is None for moment in newest):
             is_decided = is_spent = F.lit(False)
         else:
             is_decided = landed < min(newest) - reach

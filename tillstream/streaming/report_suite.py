@@ -14,7 +14,8 @@ from tillstream.operators.unify import union_all
 from tillstream.sources.feeds import read_lines
 from tillstream.sources.folders import watch_folder
 from tillstream.sources.replay import land_files
-from tillstream.storage.scratch import scratch_folder, stash
+from tillstream.storage.files import FileSystem
+from tillstream.storage.scratch import scratch_folder, scratch_scope, stash
 from tillstream.streaming.job import Output, StreamJob, wait_for_any
 from tillstream.streaming.reports import LiveReport
 
@@ -56,7 +57,8 @@ class ReportSuite(StreamJob):
     def trigger(self, output: Output, every: str | None) -> dict:
         if every is None and output.name != self.raw_feed.name:
             # Nothing is available to a follower yet, so it takes each batch of the raw feed as it comes.
-            return {"processingTime": "0 seconds"}
+            # Remote storage is asked at a gentler pace than a local disk.
+            return {"processingTime": "0 seconds" if FileSystem(self.spark, self.root).is_local else "2 seconds"}
         return super().trigger(output, every)
 
     def run(self, stream: DataFrame, every: str | None = None) -> Self:
@@ -112,14 +114,20 @@ def run_reports(
     return ReportSuite(spark, chosen, root).run(watch_folder(spark, folder, chosen), every)
 
 
+def _on_stored_files(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    root = scratch_folder(spark, "reports")
+    with scratch_scope():
+        return run_reports(spark, land_files(read_lines(spark, data_dir, layout)), layout.number, root).result()
+
+
 def run_reports_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the stored layout 1 files, run the seven reports on the folder and return them in one table."""
-    return run_reports(spark, land_files(read_lines(spark, data_dir, V1))).result()
+    return _on_stored_files(spark, data_dir, V1)
 
 
 def run_reports_v2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the stored layout 2 files, run the seven reports on the folder and return them in one table."""
-    return run_reports(spark, land_files(read_lines(spark, data_dir, V2)), layout=2).result()
+    return _on_stored_files(spark, data_dir, V2)
 
 
 def resume_reports_after_stop(
@@ -133,7 +141,7 @@ def resume_reports_after_stop(
     lines = read_lines(spark, data_dir, V2)
     early_files = lines.where(F.col("landed_at") < stopped_at).select("file_name").distinct()
     waves = [lookup(lines, early_files, ["file_name"], how) for how in ("semi", "anti")]
-    folder, root = scratch_folder(spark, "landing").path, scratch_folder(spark, "reports").path
+    folder, root = scratch_folder(spark, "landing"), scratch_folder(spark, "reports")
 
     summaries, rows_before = [], 0
     for run_no, wave in enumerate([*waves, None], start=1):

@@ -9,6 +9,7 @@ from tillstream.operators.unify import both_layouts
 from tillstream.sources.feeds import read_lines, stream_orders
 from tillstream.sources.folders import watch_folder
 from tillstream.sources.replay import land_files
+from tillstream.storage.scratch import scratch_scope
 from tillstream.storage.tables import BatchTable, FeedTable, empty_table
 from tillstream.streaming.job import KEPT_VERSIONS, Output, StreamJob, run_together
 
@@ -33,10 +34,19 @@ class LiveReport(StreamJob):
             self.table = BatchTable(spark, path, schema, keep=KEPT_VERSIONS)
 
     def outputs(self, stream: DataFrame) -> list[Output]:
-        rows = self.report(stream, self.layout)
+        rows = self.report.compute(stream, self.layout)
         if self.report.is_feed:
             return [Output(self.name, rows, self.table)]
-        return [Output(self.name, rows, self.table.write, "complete")]
+        publish = self._publish_sorted if self.report.ranked_by else self.table.write
+        return [Output(self.name, rows, publish, "complete")]
+
+    def _publish_sorted(self, rows: DataFrame, batch_id: int) -> None:
+        # A sort reads its input twice, which without the cache would update and commit the state twice.
+        rows.persist()
+        try:
+            self.table.write(self.report.sort(rows), batch_id)
+        finally:
+            rows.unpersist()
 
     def stored(self) -> DataFrame:
         """The report's rows in no particular order."""
@@ -49,8 +59,10 @@ class LiveReport(StreamJob):
 
 
 def _from_files(spark: SparkSession, data_dir: str, report: Report, layout: Layout) -> DataFrame:
-    folder = land_files(read_lines(spark, data_dir, layout))
-    return LiveReport(spark, report, layout).run(watch_folder(spark, folder, layout)).result()
+    job = LiveReport(spark, report, layout)
+    with scratch_scope():
+        job.run(watch_folder(spark, land_files(read_lines(spark, data_dir, layout)), layout))
+    return job.result()
 
 
 def _from_orders(spark: SparkSession, data_dir: str, report: Report, layout: Layout) -> DataFrame:

@@ -163,7 +163,9 @@ class ClientTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
-        self._clients = MergeTable(spark, f"{self.root}/clients", self._SCHEMA, newest_by("client_id"))
+        self._clients = MergeTable(
+            spark, f"{self.root}/clients", self._SCHEMA, newest_by("client_id"), keep_changes=True
+        )
 
     def outputs(self, stream: DataFrame) -> list[Output]:
         last_landed_at = F.max("landed_at").alias("last_landed_at")
@@ -176,7 +178,8 @@ class ClientTotals(StreamJob):
         return self._clients.changes.read()
 
     def result(self) -> DataFrame:
-        return self._clients.read().drop("change_kind")
+        """One row per client, with the columns of the client report."""
+        return self._clients.read().drop("change_kind", "last_landed_at")
 
 
 class ClientDirectory(StreamJob):

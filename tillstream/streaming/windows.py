@@ -115,9 +115,11 @@ class ClientSessions(StreamJob):
         self._sessions = BatchTable(spark, f"{self.root}/sessions", self._SCHEMA, keep=KEPT_VERSIONS)
 
     def outputs(self, stream: DataFrame) -> list[Output]:
+        # In hours, because a gap in days would follow the session's clock changes.
+        gap = f"{24 * self._gap_days} hours 1 second"
         sessions = (
             _dated(stream.dropna(subset="client_id"))
-            .groupBy("client_id", F.session_window("ordered_at", f"{self._gap_days} days 1 second"))
+            .groupBy("client_id", F.session_window("ordered_at", gap))
             .agg(
                 utc_day(F.min("ordered_at")).alias("first_day"),
                 utc_day(F.max("ordered_at")).alias("last_day"),
