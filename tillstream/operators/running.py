@@ -15,6 +15,8 @@ from tillstream.operators.skew import KEY, heavy_keys, keyed
 from tillstream.session import shuffle_partitions
 from tillstream.storage.scratch import stash
 
+AddMeasures = Callable[..., DataFrame]
+
 _SLICE, _POSITION = "_slice", "_position"
 
 
@@ -80,21 +82,39 @@ def next_value(column: str) -> Measure:
     )
 
 
-def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
-) -> DataFrame:
+def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure) -> DataFrame:
     """Add a column for each measure, taken along `order` within each group of `keys`.
 
     Without keys all rows are one group. `rows` is read more than once: stash it first if it is costly.
     """
+    return in_steps(rows, keys, order, lambda group_rows, add: add(group_rows, **measures))
+
+
+def in_steps(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    steps: Callable[[DataFrame, AddMeasures], DataFrame],
+) -> DataFrame:
+    """Like `running`, for logic that takes measures several times, such as before and after a filter.
+
+    `steps` gets rows and a function `add(rows, **measures)`. Ordinary groups are shuffled only once for all steps.
+    """
+
+    def windowed(part: DataFrame, **measures: Measure) -> DataFrame:
+        return _windowed(part, keys, order, measures)
+
+    def in_slices(part: DataFrame, **measures: Measure) -> DataFrame:
+        return _in_slices(part, keys, order, measures)
+
     if not keys:
-        return _in_slices(rows, keys, order, measures)
+        return steps(rows, in_slices)
     tagged = keyed(rows, keys)
     heavy = heavy_keys(tagged)
     if heavy is None:
-        return _windowed(rows, keys, order, measures)
-    ordinary = _windowed(tagged.join(heavy, KEY, "anti").drop(KEY), keys, order, measures)
-    return ordinary.unionByName(_in_slices(tagged.join(heavy, KEY, "semi").drop(KEY), keys, order, measures))
+        return steps(rows, windowed)
+    ordinary, crowded = (tagged.join(heavy, KEY, how).drop(KEY) for how in ("anti", "semi"))
+    return steps(ordinary, windowed).unionByName(steps(crowded, in_slices))
 
 
 def _windowed(

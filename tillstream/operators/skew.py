@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.session import BROADCAST_BYTES, HEAVY_KEY_ROWS, threshold
+from tillstream.session import BROADCAST_BYTES, BROADCAST_ROWS, HEAVY_KEY_ROWS, threshold
 from tillstream.storage.scratch import stash_sized
 
 # The key columns as one struct. Structs compare field by field, and null equals null inside them.
@@ -36,9 +36,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     heavy keys are, so those keys are never shuffled, and all others take a shuffle join. `rows` is then
     read up to three times: stash it first if it is costly. `how` is "inner", "left", "semi" or "anti".
     """
+    spark = rows.sparkSession
     stored, size = stash_sized(table)
     left, right = keyed(rows, keys), keyed(stored, keys).drop(*keys)
-    if size <= threshold(rows.sparkSession, BROADCAST_BYTES):
+    if size <= threshold(spark, BROADCAST_BYTES) and stored.count() <= threshold(spark, BROADCAST_ROWS):
         return left.join(F.broadcast(right), KEY, how).drop(KEY)
 
     heavy = heavy_keys(left)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import folded
 from tillstream.layouts import ARRIVAL, Layout
-from tillstream.operators.running import last_before, next_value, running, sum_before
+from tillstream.operators.running import AddMeasures, in_steps, last_before, next_value, sum_before
 from tillstream.storage.scratch import stash
 
 ARRIVAL_TYPE = "struct<landed_at: timestamp, file_name: string, line_no: bigint>"
@@ -51,20 +51,21 @@ def current_orders(orders: DataFrame, layout: Layout) -> DataFrame:
     return current_versions(order_versions(orders, layout), layout)
 
 
-def status_changes(versions: DataFrame) -> DataFrame:
-    """The versions that give an order its first status or another one. Blank statuses say nothing."""
-    statuses = versions.select("order_id", "arrival", folded("status").alias("status"))
-    statuses = stash(statuses.where(F.col("status").isNotNull()))
-    compared = running(statuses, ["order_id"], ["arrival"], previous=last_before("status"))
-    changed = compared.where(~F.col("status").eqNullSafe(F.col("previous")))
-    return changed.withColumn("valid_from", F.col("arrival.landed_at"))
+def status_periods(versions: DataFrame) -> DataFrame:
+    """Each order's numbered periods in one status, compared trimmed and in lower case.
 
+    A blank status says nothing. The last period is still open, and has no `valid_to` and no `next_status`.
+    """
 
-def status_periods(versions: DataFrame) -> DataFrame:
-    """Each order's numbered periods in one status. The last is still open and has no `valid_to`."""
-    changes = stash(status_changes(versions).drop("previous")).withColumn("one", F.lit(1))
-    periods = running(
-        changes, ["order_id"], ["arrival"], earlier=sum_before("one"), valid_to=next_value("valid_from")
-    )
-    period_no = (F.col("earlier") + 1).cast("int").alias("period_no")
-    return periods.select("order_id", period_no, "status", "valid_from", "valid_to")
+    def periods(statuses: DataFrame, add: AddMeasures) -> DataFrame:
+        compared = add(statuses, previous=last_before("status"))
+        changes = compared.where(~F.col("status").eqNullSafe(F.col("previous")))
+        starts = changes.withColumns({"valid_from": F.col("arrival.landed_at"), "one": F.lit(1)})
+        ended = add(
+            starts, earlier=sum_before("one"), valid_to=next_value("valid_from"), next_status=next_value("status")
+        )
+        period_no = (F.col("earlier") + 1).cast("int").alias("period_no")
+        return ended.select("order_id", period_no, "status", "valid_from", "valid_to", "next_status")
+
+    stated = versions.select("order_id", "arrival", folded("status").alias("status")).dropna(subset="status")
+    return in_steps(stash(stated), ["order_id"], ["arrival"], periods)

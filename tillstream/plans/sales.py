@@ -11,9 +11,9 @@ from tillstream.functions.text import status_class
 from tillstream.layouts import V1, V2
 from tillstream.operators.ranks import distribution, percentile
 from tillstream.operators.reports import order_count
-from tillstream.operators.running import last_before, next_value, running
+from tillstream.operators.running import next_value, running
 from tillstream.operators.unify import in_common_fields
-from tillstream.operators.versions import order_versions, status_changes, with_arrival
+from tillstream.operators.versions import order_versions, status_periods, with_arrival
 from tillstream.sources.feeds import read_orders
 from tillstream.storage.scratch import output_folder, stash
 from tillstream.storage.tables import BatchTable
@@ -143,11 +143,10 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_moves(orders: DataFrame) -> DataFrame:
     """How many layout 2 orders moved from one status to another, and the mean and median hours it took."""
-    changes = stash(status_changes(order_versions(orders, V2)))
-    moves = running(changes, ["order_id"], ["arrival"], since=last_before("valid_from")).select(
-        F.col("previous").alias("from_status"),
-        F.col("status").alias("to_status"),
-        hours_between("since", "valid_from").alias("hours"),
+    moves = status_periods(order_versions(orders, V2)).select(
+        F.col("status").alias("from_status"),
+        F.col("next_status").alias("to_status"),
+        hours_between("valid_from", "valid_to").alias("hours"),
     )
     pair, count = ["from_status", "to_status"], F.sum("equal")
     return (

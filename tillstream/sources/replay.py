@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.csv import has_text
 from tillstream.functions.dates import utc_period
+from tillstream.session import shuffle_partitions
 from tillstream.sources.folders import WATCH_OPTIONS
 from tillstream.storage.files import FileSystem
 from tillstream.storage.scratch import output_folder
@@ -55,13 +56,16 @@ def land_files(lines: DataFrame, folder: str | None = None, part_lines: int = 1_
     """
     spark = lines.sparkSession
     folder = output_folder(spark, folder, "landing")
-    parts = lines.select("file_name", F.expr(f"line_no div {part_lines}").alias("part"), "line_no", "line_text")
-    named = parts.unionByName(_repeated_headers(parts)).withColumn("name", _part_name())
+    part = F.floor(F.greatest("line_no", F.lit(0)) / part_lines)
+    parts = lines.select("file_name", part.alias("part"), "line_no", "line_text")
+    if not lines.where(F.col("line_no") >= part_lines).isEmpty():
+        parts = parts.unionByName(_repeated_headers(parts))
 
     files = FileSystem(spark, folder)
     upload = files.claim_unique(folder, "_upload")
     (
-        named.repartition("name")
+        parts.withColumn("name", _part_name())
+        .repartition(shuffle_partitions(spark), "name")
         .sortWithinPartitions("name", "line_no")
         .select("name", "line_text")
         .write.option("maxRecordsPerFile", 0)
@@ -77,7 +81,7 @@ def land_files(lines: DataFrame, folder: str | None = None, part_lines: int = 1_
 
 def whole_file_name(landed_name: Column) -> Column:
     """The name that all parts of a landed file share."""
-    return F.regexp_replace(landed_name, r"~-?\d+\z", "")
+    return F.regexp_replace(landed_name, r"~\d+\z", "")
 
 
 def _repeated_headers(parts: DataFrame) -> DataFrame:
