@@ -14,6 +14,7 @@ from tillstream.definitions import sql_definitions
 from tillstream.layouts import LAYOUTS, V1, V2
 from tillstream.operators.reports import HIGH_VALUE_ORDERS, SALES_BY_PRODUCT
 from tillstream.operators.unify import both_layouts, in_common_fields
+from tillstream.session import COMPACT_EVERY
 from tillstream.sources.feeds import read_orders, stream_lines, stream_orders
 from tillstream.streaming.alerts import OverdueOrders, UnusualOrders
 from tillstream.streaming.boards import SalesRollup
@@ -94,14 +95,17 @@ def run_with_interruptions(spark, source: str, data_dir: Path, name: str) -> Non
 
 
 @pytest.fixture(scope="module")
-def interrupted_runs(request, spark, workers, awkward_dir, tmp_path_factory) -> dict[str, Future]:
-    names = [item.callspec.params["name"] for item in request.session.items if "interrupted_runs" in item.fixturenames]
-    return {
-        name: workers.submit(run_with_interruptions, spark, awkward_dir, tmp_path_factory.mktemp(name), name)
-        for name in names
-    }
+def interrupted_runs(request, spark, workers, awkward_dir, tmp_path_factory) -> dict[tuple[str, int], Future]:
+    def start(name: str, compact_every: int) -> Future:
+        session = spark.newSession()
+        session.conf.set(COMPACT_EVERY, compact_every)
+        return workers.submit(run_with_interruptions, session, awkward_dir, tmp_path_factory.mktemp(name), name)
+
+    selected = [item.callspec.params for item in request.session.items if "interrupted_runs" in item.fixturenames]
+    return {(case["name"], case["compact_every"]): start(**case) for case in selected}
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_restarts_and_a_replayed_batch_change_nothing(interrupted_runs, name):
-    interrupted_runs[name].result()
+@pytest.mark.parametrize("compact_every", [25, 2], ids=["between compactions", "during a compaction"])
+def test_restarts_and_a_replayed_batch_change_nothing(interrupted_runs, name, compact_every):
+    interrupted_runs[name, compact_every].result()

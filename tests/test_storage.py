@@ -7,10 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.feeds import order
+from tests.feeds import file_lines, header, lines_frame, order, orders_frame
+from tillstream.layouts import V1
+from tillstream.session import COMPACT_EVERY, session_settings
+from tillstream.sources.replay import land_files
 from tillstream.storage.files import FileSystem
 from tillstream.storage.scratch import scratch_folder, scratch_scope, shared_folder
 from tillstream.storage.tables import BatchTable, MergeTable, newest_by
+from tillstream.streaming.report_suite import run_reports
 from tillstream.streaming.upserts import StatusHistory
 
 SCHEMA = "id bigint, note string"
@@ -63,8 +67,16 @@ def test_retention_spares_the_versions_of_earlier_runs(spark, root):
     assert len(list(Path(root).glob("[!_]*"))) == 3
 
 
+def test_repeated_attempts_do_not_push_out_the_version_they_start_from(spark, root):
+    table = BatchTable(spark, root, SCHEMA, keep=2)
+    for batch_id in (0, 1, 1, 1):
+        table.write(notes(spark, range(1), "any"), batch_id)
+    assert table.batch_ids() == [0, 1]
+
+
 def test_upserts_survive_compaction_and_its_replay(spark, root):
-    table = MergeTable(spark, root, SCHEMA, newest_by("id"), compact_every=2)
+    with session_settings(spark, {COMPACT_EVERY: 2}):
+        table = MergeTable(spark, root, SCHEMA, newest_by("id"))
     expected = {}
     for batch_id in [0, 1, 2, 3, 3, 4, 5, 6]:
         ids = range(batch_id, batch_id + 3)
@@ -97,6 +109,17 @@ def test_a_streaming_job_leaves_no_scratch_behind(spark, inbox, root):
     assert set(shared.iterdir()) == before
 
 
+def test_jobs_work_on_a_file_system_other_than_the_local_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.shop.link./data", tmp_path.as_uri())
+    lines = lines_frame(session, file_lines("a b.csv", [header(V1), "1,K1,Ada,Saw,1,5,2024-01-31,Pending,5"]))
+
+    suite = run_reports(session, land_files(lines, "viewfs://shop/data/landing"), root="viewfs://shop/data/reports")
+    assert_rows(suite.reports["top_products"].result(), [("Saw", 1)])
+    orders = orders_frame(session, [order(1, "2023-01-01", status="Pending"), order(1, "2024-01-01")])
+    assert StatusHistory(session, root="viewfs://shop/data/history").backfill(orders).result().count() == 2
+
+
 def test_a_cluster_must_name_a_shared_folder():
     spark = Mock()
     spark.conf.get.return_value = spark.sparkContext.getCheckpointDir.return_value = None

@@ -100,13 +100,14 @@ class Report:
     """A report and how it is shown.
 
     A feed only ever gains rows. Any other report is an aggregate that is published whole, with the
-    highest `ranked_by` first if it names a measure.
+    highest `ranked_by` first if it names a measure. `few_groups` says that its size does not grow with the shop.
     """
 
     name: str
     compute: Callable[[DataFrame, Layout], DataFrame]
     is_feed: bool = False
     ranked_by: str | None = None
+    few_groups: bool = False
 
     def __call__(self, orders: DataFrame, layout: Layout) -> DataFrame:
         return self.sort(self.compute(orders, layout))
@@ -124,13 +125,13 @@ class Report:
 
 
 RAW_ORDERS = Report("raw_orders", raw_orders, is_feed=True)
-TOTAL_SALES = Report("total_sales", total_sales)
+TOTAL_SALES = Report("total_sales", total_sales, few_groups=True)
 SALES_BY_PRODUCT = Report("sales_by_product", sales_by_product, ranked_by="product_sales")
 SALES_BY_CLIENT = Report("sales_by_client", sales_by_client, ranked_by="total_spent")
-ORDERS_BY_STATUS = Report("orders_by_status", orders_by_status)
+ORDERS_BY_STATUS = Report("orders_by_status", orders_by_status, few_groups=True)
 HIGH_VALUE_ORDERS = Report("high_value_orders", high_value_orders, is_feed=True)
 TOP_PRODUCTS = Report("top_products", top_products, ranked_by="total_quantity_sold")
-STATISTICS = Report("order_statistics", statistics)
+STATISTICS = Report("order_statistics", statistics, few_groups=True)
 
 STANDING_REPORTS = (
     RAW_ORDERS,

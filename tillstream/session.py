@@ -9,9 +9,16 @@ HEAVY_KEY_ROWS = "spark.tillstream.heavyKeyRows"
 BROADCAST_BYTES = "spark.tillstream.broadcastBytes"
 BROADCAST_ROWS = "spark.tillstream.broadcastRows"
 WIDE_BASKET_ITEMS = "spark.tillstream.wideBasketItems"
+COMPACT_EVERY = "spark.tillstream.compactEvery"
 
 # These only choose between plans. No value changes a result.
-_DEFAULTS = {HEAVY_KEY_ROWS: 100_000, BROADCAST_BYTES: 16 * 2**20, BROADCAST_ROWS: 1_000_000, WIDE_BASKET_ITEMS: 100}
+_DEFAULTS = {
+    HEAVY_KEY_ROWS: 100_000,
+    BROADCAST_BYTES: 16 * 2**20,
+    BROADCAST_ROWS: 1_000_000,
+    WIDE_BASKET_ITEMS: 100,
+    COMPACT_EVERY: 25,
+}
 
 
 def open_session(app_name: str = "tillstream") -> SparkSession:

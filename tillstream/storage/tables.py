@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tillstream.session import COMPACT_EVERY, threshold
 from tillstream.storage.files import FileSystem, OwnFolder
 
 
 def _plain_schema(schema: StructType | str) -> StructType:
-    """Names and types only. A stream's schema also carries watermark marks, which a table must not."""
+    """Just the names and types of a schema or of DDL text, with every column nullable."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return StructType([StructField(field.name, field.dataType) for field in fields])
 
@@ -28,9 +29,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 class FeedTable:
     """An append-only table, written by Spark's own exactly-once file sink."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = _plain_schema(schema)
@@ -71,7 +70,7 @@ class BatchTable:
         self._partition_by = tuple(partition_by)
         self._keep = keep
         self._files = FileSystem(spark, path)
-        self._written: list[tuple[OwnFolder, OwnFolder]] = []
+        self._written: dict[int, list[OwnFolder]] = {}
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch. The signature is that of a `foreachBatch` function."""
@@ -80,9 +79,9 @@ class BatchTable:
         rows.select(*self.schema.names).write.partitionBy(*self._partition_by).parquet(data.path, "append")
         marker = self._files.claim(f"{self.path}/_commits/{attempt}")
         if self._keep is not None:
-            self._written.append((marker, data))
+            self._written.setdefault(batch_id, []).extend([marker, data])
             if len(self._written) > self._keep:
-                for folder in self._written.pop(0):
+                for folder in self._written.pop(min(self._written)):
                     folder.remove()
 
     def batch_ids(self, before: int | None = None) -> list[int]:
@@ -131,7 +130,7 @@ class MergeTable:
     """A table whose batches are merged by key, without rewriting the table for each of them.
 
     A batch stores only its own rows, in `changes`. `merge` combines the rows of several batches, and
-    must give the same answer when some of them were combined before. Every `compact_every` batches the
+    must give the same answer when some of them were combined before. Every `COMPACT_EVERY` batches the
     merged table is written out, so that a reader never has more than that many batches to merge.
     Changes that have long been compacted are let go, unless `keep_changes` is set.
     """
@@ -142,13 +141,13 @@ class MergeTable:
         path: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
-        compact_every: int = 25,
         keep_changes: bool = False,
     ):
-        self.changes = BatchTable(spark, f"{path}/changes", schema, keep=None if keep_changes else 2 * compact_every)
+        self._compact_every = threshold(spark, COMPACT_EVERY)
+        kept_changes = None if keep_changes else 2 * self._compact_every
+        self.changes = BatchTable(spark, f"{path}/changes", schema, keep=kept_changes)
         self._compacted = BatchTable(spark, f"{path}/compacted", self.changes.schema, keep=2)
         self._merge = merge
-        self._compact_every = compact_every
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Merge in a batch that has at most one row for each key."""

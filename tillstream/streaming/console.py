@@ -21,12 +21,13 @@ from tillstream.streaming.reports import LiveReport
 
 SCREEN_ROWS = 20
 CELL_WIDTH = 20
+LOGGED_BATCHES = 100
 
 _printing = threading.Lock()
 
 
 class Screen:
-    """Prints each batch of one report, and logs the rows it printed.
+    """Prints each batch of one report, and logs what it printed for the last `LOGGED_BATCHES`.
 
     Spark's console sink gathers a whole batch in one process to print twenty rows of it. Here the
     executors pick those rows, so a report of any size can be watched.
@@ -37,7 +38,7 @@ class Screen:
         self._columns = live.table.schema.names
         self._cell_width = 0 if live.report is RAW_ORDERS else CELL_WIDTH
         schema = StructType(list(live.table.schema)).add("row_no", "integer")
-        self._log = BatchTable(live.spark, f"{live.root}/screens/{live.name}", schema)
+        self._log = BatchTable(live.spark, f"{live.root}/screens/{live.name}", schema, keep=LOGGED_BATCHES)
 
     def output(self, orders: DataFrame) -> Output:
         report, name = self._live.report, f"{self._live.name}_screen"
@@ -46,7 +47,7 @@ class Screen:
             return Output(name, rows, self.show)
         # A limit without a sort could skip partitions, and their state would then miss the batch.
         ranking = report.ranking(rows) if report.ranked_by else rows.columns[:1]
-        return Output(name, rows.orderBy(*ranking).limit(SCREEN_ROWS + 1), self.show, "complete")
+        return Output(name, rows.orderBy(*ranking).limit(SCREEN_ROWS + 1), self.show, "complete", report.few_groups)
 
     def show(self, batch: DataFrame, batch_id: int) -> None:
         # One row more than fits lets the table say that it was cut short.
@@ -58,7 +59,7 @@ class Screen:
             screen.show(SCREEN_ROWS, truncate=self._cell_width)
 
     def printed(self) -> DataFrame:
-        """Every printed row with its batch and its place, as one line of text."""
+        """Every logged row with its batch and its place, as one line of text."""
         line = F.concat_ws(" | ", *map(self._cell, self._columns)).alias("line")
         on_screen = self._log.read().where(F.col("row_no") <= SCREEN_ROWS)
         return on_screen.select(F.lit(self._live.report.name).alias("report"), "batch_id", "row_no", line)
@@ -85,7 +86,7 @@ class ConsoleReports(ReportSuite):
         return (screen.output(orders) for screen in self._screens)
 
     def result(self) -> DataFrame:
-        """Everything that was printed."""
+        """The log of what was printed."""
         return union_all(screen.printed() for screen in self._screens)
 
 

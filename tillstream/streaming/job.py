@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.session import is_local, session_settings
+from tillstream.session import is_local, session_settings, shuffle_partitions
 from tillstream.sources.replay import replay
 from tillstream.storage.files import FileSystem
 from tillstream.storage.scratch import output_folder, scratch_scope
@@ -21,6 +21,7 @@ from tillstream.storage.tables import FeedTable
 KEPT_VERSIONS = 10
 
 _POLL_SECONDS = 0.05
+_PARTITIONS_FOR_FEW_GROUPS = 4
 
 # Totals per client or product outgrow the heap, so state lives in RocksDB and only changes are uploaded.
 _STATE_DEFAULTS = {
@@ -43,12 +44,16 @@ _starting = threading.Lock()
 
 @dataclass(frozen=True)
 class Output:
-    """One named streaming query: its rows, its output mode and a table or a function that takes each batch."""
+    """One named streaming query: its rows, its output mode and a table or a function that takes each batch.
+
+    `few_groups` marks an aggregate whose state stays small however much data there is.
+    """
 
     name: str
     rows: DataFrame
     sink: FeedTable | Callable[[DataFrame, int], None]
     mode: str = "append"
+    few_groups: bool = False
 
 
 class StreamJob(ABC):
@@ -109,18 +114,24 @@ class StreamJob(ABC):
             writer = writer.foreachBatch(scratch_scope()(output.sink))
 
         # A query copies the session's settings when it starts, so the caller's session is left as it was.
-        with _starting, session_settings(self.spark, self._settings()):
+        with _starting, session_settings(self.spark, self._settings(output)):
             taken = any(query.name == output.name for query in self.spark.streams.active)
             return writer.queryName(f"{output.name}_{uuid.uuid4().hex}" if taken else output.name).start()
 
-    def _settings(self) -> dict[str, object]:
-        """Defaults for whatever the session has not set itself."""
-        defaults = dict(_STATE_DEFAULTS)
-        if FileSystem(self.spark, self.root).is_local:
-            defaults |= _LOCAL_DISK_DEFAULTS
-        if is_local(self.spark):
-            defaults["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
-        return {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
+    def _settings(self, output: Output) -> dict[str, object]:
+        """The query's number of partitions, and defaults for whatever the session has not set itself."""
+        defaults = _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if FileSystem(self.spark, self.root).is_local else {})
+        unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
+        return unset | {"spark.sql.shuffle.partitions": self._partitions(output)}
+
+    def _partitions(self, output: Output) -> int:
+        """Each partition of an aggregate is a store that commits on every batch, so spare ones are costly."""
+        limits = [shuffle_partitions(self.spark)]
+        if output.few_groups:
+            limits.append(_PARTITIONS_FOR_FEW_GROUPS)
+        if output.mode != "append" and is_local(self.spark):
+            limits.append(self.spark.sparkContext.defaultParallelism)
+        return min(limits)
 
 
 def wait_for_any(queries: Sequence[StreamingQuery]) -> StreamingQuery:

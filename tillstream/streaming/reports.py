@@ -38,7 +38,7 @@ class LiveReport(StreamJob):
         if self.report.is_feed:
             return [Output(self.name, rows, self.table)]
         publish = self._publish_sorted if self.report.ranked_by else self.table.write
-        return [Output(self.name, rows, publish, "complete")]
+        return [Output(self.name, rows, publish, "complete", self.report.few_groups)]
 
     def _publish_sorted(self, rows: DataFrame, batch_id: int) -> None:
         # A sort reads its input twice, which without the cache would update and commit the state twice.

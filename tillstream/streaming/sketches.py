@@ -56,7 +56,7 @@ class AmountQuantiles(StreamJob):
             .agg(F.count("*").alias("amount_count"), estimates.alias("estimates"))
             .select("status", "amount_count", by_percent.alias("pct", "approx_amount"))
         )
-        return [Output("amount_quantiles", quantiles, self._quantiles.write, "complete")]
+        return [Output("amount_quantiles", quantiles, self._quantiles.write, "complete", few_groups=True)]
 
     def result(self) -> DataFrame:
         return self._quantiles.latest()

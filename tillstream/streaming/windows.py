@@ -1,6 +1,6 @@
 """Layout 2 sales by order date: days that close, windows that slide and clients' buying spells."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import order_day, utc_day, utc_midnight
@@ -8,8 +8,8 @@ from tillstream.functions.money import to_cents
 from tillstream.layouts import V2
 from tillstream.operators.reports import order_count
 from tillstream.sources.feeds import orders_schema, read_orders, stream_orders
-from tillstream.storage.tables import BatchTable, FeedTable, MergeTable, newest_by
-from tillstream.streaming.job import KEPT_VERSIONS, Output, StreamJob
+from tillstream.storage.tables import FeedTable, MergeTable, newest_by
+from tillstream.streaming.job import Output, StreamJob
 
 
 class ClosedDays(StreamJob):
@@ -30,7 +30,7 @@ class ClosedDays(StreamJob):
 
     def outputs(self, stream: DataFrame) -> list[Output]:
         return [
-            Output("closed_days", self._daily_sales(stream), self._days),
+            Output("closed_days", self._daily_sales(stream), self._days, few_groups=True),
             Output("rows_set_aside", self._not_on_time(stream), self._set_aside),
         ]
 
@@ -103,8 +103,9 @@ class SlidingSales(StreamJob):
 class ClientSessions(StreamJob):
     """Groups each client's order days into spells in which no pause is longer than `gap_days`.
 
-    No row is too late, so a late one can extend a spell or join two. Rows are summed per client and day
-    before the shuffle, which leaves even the busiest client with one row a day from each task.
+    No row is too late, so a late one can extend a spell or join two. A streaming session window could only
+    do that by emitting all spells after every batch. Instead a batch stores just the spells of its own rows,
+    and the table joins those that meet. Even the busiest client has few, as they are days apart.
     """
 
     _SCHEMA = "client_id string, first_day date, last_day date, order_count bigint, total_spent double"
@@ -112,25 +113,40 @@ class ClientSessions(StreamJob):
     def __init__(self, spark: SparkSession, root: str | None = None, gap_days: int = 7):
         super().__init__(spark, root)
         self._gap_days = gap_days
-        self._sessions = BatchTable(spark, f"{self.root}/sessions", self._SCHEMA, keep=KEPT_VERSIONS)
+        self._sessions = MergeTable(spark, f"{self.root}/sessions", self._SCHEMA, self._join_spells)
 
     def outputs(self, stream: DataFrame) -> list[Output]:
+        orders = _dated(stream.dropna(subset="client_id")).select("client_id", "ordered_at", "order_id", "total_amount")
+        return [Output("client_sessions", orders, self._add_spells)]
+
+    def _add_spells(self, orders: DataFrame, batch_id: int) -> None:
         # In hours, because a gap in days would follow the session's clock changes.
-        gap = f"{24 * self._gap_days} hours 1 second"
-        sessions = (
-            _dated(stream.dropna(subset="client_id"))
-            .groupBy("client_id", F.session_window("ordered_at", gap))
+        spell = F.session_window("ordered_at", f"{24 * self._gap_days} hours 1 second")
+        spells = orders.groupBy("client_id", spell).agg(
+            utc_day(F.min("ordered_at")).alias("first_day"),
+            utc_day(F.max("ordered_at")).alias("last_day"),
+            order_count(),
+            F.sum("total_amount").alias("total_spent"),
+        )
+        self._sessions.write(spells, batch_id)
+
+    def _join_spells(self, spells: DataFrame) -> DataFrame:
+        by_start = Window.partitionBy("client_id").orderBy("first_day")
+        reached = F.max("last_day").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            spells.withColumn("opens", F.datediff("first_day", reached) > self._gap_days)
+            .withColumn("spell", F.count_if("opens").over(by_start))
+            .groupBy("client_id", "spell")
             .agg(
-                utc_day(F.min("ordered_at")).alias("first_day"),
-                utc_day(F.max("ordered_at")).alias("last_day"),
-                order_count(),
-                F.sum("total_amount").alias("total_spent"),
+                F.min("first_day").alias("first_day"),
+                F.max("last_day").alias("last_day"),
+                F.sum("order_count").alias("order_count"),
+                F.sum("total_spent").alias("total_spent"),
             )
         )
-        return [Output("client_sessions", sessions, self._sessions.write, "complete")]
 
     def result(self) -> DataFrame:
-        return self._sessions.latest()
+        return self._sessions.read()
 
 
 def _dated(orders: DataFrame) -> DataFrame:
