@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.feeds import Inbox, write_awkward_data_dir, write_data_dir
-from tillstream.session import BROADCAST_BYTES, HEAVY_KEY_ROWS, WIDE_BASKET_ITEMS
+from tillstream.session import BROADCAST_BYTES, HEAVY_KEY_ROWS, PAIRED_KEY_ROWS, WIDE_BASKET_ITEMS
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +33,7 @@ def strained_spark(spark: SparkSession) -> SparkSession:
     """A session in which tiny inputs take the plans meant for heavy keys, big lookups and wide baskets."""
     session = spark.newSession()
     session.conf.set(HEAVY_KEY_ROWS, 20)
+    session.conf.set(PAIRED_KEY_ROWS, 3)
     session.conf.set(BROADCAST_BYTES, 0)
     session.conf.set(WIDE_BASKET_ITEMS, 4)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -143,6 +143,14 @@ def test_joining_within_a_tolerance_finds_every_pair_once(either_spark):
     assert_rows(actual, expected)
 
 
+def test_two_crowds_that_just_miss_each_other_are_not_compared(spark):
+    def crowd(name, moment):
+        return spark.range(300_000).select(F.lit(1), "id", F.lit(at(moment))).toDF("key", name, f"{name}_at")
+
+    joined = left_join_within(crowd("a", "2024-03-02"), crowd("b", "2024-03-05"), "key", "a_at", "b_at", timedelta(2))
+    assert_rows(joined.agg(F.count("a"), F.count("b")), [(300_000, 0)])
+
+
 def test_components_follow_long_chains_stars_and_cycles(spark):
     shuffled = random.Random(6).sample(range(1000, 1100), 100)
     parts = [

@@ -9,6 +9,7 @@ from tillstream.operators import reports
 from tillstream.operators.skew import lookup
 from tillstream.operators.versions import current_orders
 from tillstream.plans import clients, products, quality
+from tillstream.session import session_settings
 from tillstream.sources.feeds import read_orders, stream_orders
 from tillstream.streaming.boards import ProductBoard
 from tillstream.streaming.job import wait_for_all
@@ -60,6 +61,14 @@ def test_the_board_takes_the_best_without_sorting_everything(spark, streaming_pl
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_an_analysis_pushes_its_filters_into_a_narrow_scan(spark, orders, plan_of):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = plan_of(products.growth_by_month(orders))
+    assert "IsNotNull(product_id)" in plan and "LessThan(total_amount" in plan
+    assert "ReadSchema: struct<product_id:string,total_amount:double,order_date:string>" in plan
+    assert shuffles(plan) == 2
+
+
 def test_current_orders_need_no_window_over_an_order_id(orders, plan_of):
     plan = plan_of(current_orders(orders, V2))
     assert "Window" not in plan and shuffles(plan) == 2

@@ -5,6 +5,8 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_TOO_LARGE = 1e24
+
 
 def is_finite(name: str) -> Column:
     """False for NaN and the infinities, null for null. Written as a range so that scans can use it."""
@@ -16,6 +18,11 @@ def is_positive(name: str) -> Column:
     return (F.col(name) > 0) & (F.col(name) <= sys.float_info.max)
 
 
+def is_money(name: str) -> Column:
+    """Whether `to_cents` has a value, as a range that scans can use."""
+    return (F.col(name) > -_TOO_LARGE) & (F.col(name) < _TOO_LARGE)
+
+
 def to_cents(name: str) -> Column:
     """An amount as a decimal with two places, halves going away from zero.
 

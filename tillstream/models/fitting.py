@@ -15,16 +15,20 @@ from tillstream.storage.scratch import stash
 def save_classifier(examples: DataFrame, features: Sequence[str], outcome: str, path: str) -> None:
     """Fit a logistic regression of a boolean `outcome` on numeric `features`, and save it.
 
+    Examples are first counted on a grid of tenths, so features should be logarithms or of a like scale.
+    The solver then iterates over the weighted cells, whose number does not grow with the data.
+
     One neutral example of each outcome acts as a prior. A young shop with no history, or with only one
     outcome so far, then gets a cautious model instead of an error or a certainty.
     """
-    labelled = examples.select(F.col(outcome).cast("double").alias("label"), *features)
-    prior = examples.sparkSession.range(2, numPartitions=1).select("id", *[F.lit(0.0)] * len(features))
+    on_grid = [(F.rint(F.col(name) * 10) / 10).alias(name) for name in features]
+    cells = examples.groupBy(F.col(outcome).cast("double").alias("label"), *on_grid).count()
+    prior = examples.sparkSession.range(2, numPartitions=1).select("id", *[F.lit(0.0)] * len(features), F.lit(1))
     steps = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(regParam=0.001, tol=1e-5),
+        LogisticRegression(weightCol="count", regParam=0.001, tol=1e-5),
     ]
-    Pipeline(stages=steps).fit(stash(labelled.union(prior))).save(path)
+    Pipeline(stages=steps).fit(stash(cells.union(prior))).save(path)
 
 
 def with_probability(rows: DataFrame, path: str, name: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """The usable part of a feed, which is where most analyses start."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.functions.dates import order_day, order_month
-from tillstream.functions.money import to_cents
+from tillstream.functions.money import is_money, to_cents
 
 
 def usable(orders: DataFrame, *columns: str) -> DataFrame:
@@ -12,5 +13,8 @@ def usable(orders: DataFrame, *columns: str) -> DataFrame:
     Besides the feed's own columns there are `order_day` and `order_month`, which need a valid order date,
     and `cents`, the exact amount, which needs a finite one.
     """
-    derived = {"order_day": order_day, "order_month": order_month, "cents": lambda: to_cents("total_amount")}
-    return orders.select(*[derived[name]().alias(name) if name in derived else name for name in columns]).dropna()
+    values = {"order_day": order_day(), "order_month": order_month(), "cents": to_cents("total_amount")}
+    for name in columns:
+        has_value = is_money("total_amount") if name == "cents" else values.get(name, F.col(name)).isNotNull()
+        orders = orders.where(has_value)
+    return orders.select(*[values.get(name, F.col(name)).alias(name) for name in columns])

@@ -21,10 +21,10 @@ def keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn(KEY, F.struct(*keys))
 
 
-def heavy_keys(rows: DataFrame) -> DataFrame | None:
-    """The values of `KEY` with too many rows for one task and their `count`, or None if there are none."""
+def heavy_keys(rows: DataFrame, setting: str = HEAVY_KEY_ROWS) -> DataFrame | None:
+    """The values of `KEY` with more rows than `setting` allows one task, or None if there are none."""
     spark = rows.sparkSession
-    counts = rows.groupBy(KEY).count().where(F.col("count") > threshold(spark, HEAVY_KEY_ROWS))
+    counts = rows.groupBy(KEY).count().where(F.col("count") > threshold(spark, setting))
     heaviest = counts.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).toArrow()
     return F.broadcast(spark.createDataFrame(heaviest, counts.schema)) if heaviest.num_rows else None
 

@@ -10,7 +10,7 @@ from tillstream.functions.dates import micros
 from tillstream.operators.running import last_before, running
 from tillstream.operators.skew import KEY, heavy_keys, keyed
 from tillstream.operators.unify import union_all
-from tillstream.session import HEAVY_KEY_ROWS, threshold
+from tillstream.session import PAIRED_KEY_ROWS, shuffle_partitions, threshold
 from tillstream.storage.scratch import stash
 
 
@@ -37,48 +37,51 @@ def left_join_within(
 
     A left row without a partner comes out once, with nulls. The sides share no column but the key, and
     left rows are distinct. Time is cut into cells that join along with the key: a left row lies in one, and
-    a right row is offered to the one or two that it can reach.
+    a right row is offered to those that it can reach.
     """
     reach = micros(tolerance)
     left_at, right_at = F.unix_micros(left_time), F.unix_micros(right_time)
-
-    def cell(at: Column) -> Column:
-        return F.floor(at / max(8 * reach, 1))
-
-    reachable = F.explode(F.sequence(cell(right_at - reach), cell(right_at + reach)))
-    seeking = keyed(left.dropna(subset=key).withColumn("_cell", cell(left_at)), [key, "_cell"]).drop("_cell")
-    offered = keyed(right.dropna(subset=key).withColumn("_cell", reachable), [key, "_cell"]).drop(key, "_cell")
     is_near = F.abs(left_at - right_at) <= reach
 
+    def in_cells(seeking: DataFrame, offered: DataFrame, by: str, width: float) -> tuple[DataFrame, DataFrame]:
+        own, first, last = (F.floor(at / max(width, 1)) for at in (left_at, right_at - reach, right_at + reach))
+        sides = seeking.withColumn("_cell", own), offered.withColumn("_cell", F.explode(F.sequence(first, last)))
+        return tuple(keyed(side, [by, "_cell"]).drop("_cell") for side in sides)
+
     parts = [left.where(F.col(key).isNull())]
-    crowded = heavy_keys(seeking.select(KEY).union(offered.select(KEY)))
+    seeking, offered = in_cells(left.dropna(subset=key), right.dropna(subset=key), key, width=8 * reach)
+    offered = offered.drop(key)
+    crowded = heavy_keys(seeking.select(KEY).union(offered.select(KEY)), PAIRED_KEY_ROWS)
     if crowded is not None:
-        parts.append(_join_on_grid(seeking.join(crowded, KEY, "semi"), offered.join(crowded, KEY, "semi"), is_near))
-        seeking, offered = seeking.join(crowded, KEY, "anti"), offered.join(crowded, KEY, "anti")
+        # Wide cells copy few rows, but compare many that are too far apart. In a crowd narrow ones cost less.
+        crowds = (side.join(crowded, KEY, "semi") for side in (seeking, offered))
+        parts.append(_join_on_grid(*in_cells(*crowds, KEY, width=reach / 2), is_near))
+        seeking, offered = (side.join(crowded, KEY, "anti") for side in (seeking, offered))
     offered = offered.withColumnRenamed(KEY, "_offered_to")
     parts.append(seeking.join(offered, (F.col(KEY) == F.col("_offered_to")) & is_near, "left"))
     return union_all(parts, fill_missing=True).select(*left.columns, *right.drop(key).columns)
 
 
 def _join_on_grid(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
-    """A left join for a bounded number of heavy keys.
+    """A left join for a bounded number of crowded keys.
 
     Each side of a key is dealt into shares that fit a task, and every left share meets every right share.
     """
-    share_rows = threshold(left.sparkSession, HEAVY_KEY_ROWS)
+    spark, tile = left.sparkSession, [KEY, "_rows", "_columns"]
 
     def shares(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(KEY).agg(F.ceil(F.count("*") / share_rows).alias(name))
+        return side.groupBy(KEY).agg(F.ceil(F.count("*") / threshold(spark, PAIRED_KEY_ROWS)).alias(name))
 
     grids = F.broadcast(stash(shares(left, "_rows").join(shares(right, "_columns"), KEY)))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         own_share = F.pmod(F.xxhash64(*side.columns), F.col(own)) + 1
         every_other = F.explode(F.sequence(F.lit(1), F.col(other)))
-        return side.join(grids, KEY).withColumn(own, own_share).withColumn(other, every_other)
+        on_grid = side.join(grids, KEY).withColumn(own, own_share).withColumn(other, every_other)
+        # A tile is small but yields many pairs, so the number of tasks must not follow the size of the input.
+        return on_grid.repartition(shuffle_partitions(spark), *tile)
 
-    met = dealt(left, "_rows", "_columns").join(dealt(right, "_columns", "_rows"), [KEY, "_rows", "_columns"])
-    pairs = stash(met.where(condition).drop(KEY, "_rows", "_columns"))
-    columns = left.drop(KEY).columns
-    alone = keyed(left, columns).join(keyed(pairs, columns).select(KEY).distinct(), KEY, "anti")
+    met = dealt(left, "_rows", "_columns").join(dealt(right, "_columns", "_rows"), tile)
+    pairs, columns = met.where(condition).drop(*tile), left.drop(KEY).columns
+    alone = keyed(left, columns).join(keyed(pairs.select(*columns).distinct(), columns), KEY, "anti")
     return union_all([pairs, alone.drop(KEY)], fill_missing=True)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 HEAVY_KEY_ROWS = "spark.tillstream.heavyKeyRows"
+PAIRED_KEY_ROWS = "spark.tillstream.pairedKeyRows"
 BROADCAST_BYTES = "spark.tillstream.broadcastBytes"
 BROADCAST_ROWS = "spark.tillstream.broadcastRows"
 WIDE_BASKET_ITEMS = "spark.tillstream.wideBasketItems"
@@ -14,6 +15,7 @@ COMPACT_EVERY = "spark.tillstream.compactEvery"
 # These only choose between plans. No value changes a result.
 _DEFAULTS = {
     HEAVY_KEY_ROWS: 100_000,
+    PAIRED_KEY_ROWS: 2_000,
     BROADCAST_BYTES: 16 * 2**20,
     BROADCAST_ROWS: 1_000_000,
     WIDE_BASKET_ITEMS: 100,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillstream.functions.csv import is_hidden, typed
+from tillstream.functions.csv import typed
 from tillstream.layouts import Layout
 
 # With a quote as the escape, `14"` and `"14"""` are the same product name.
@@ -15,6 +15,9 @@ CSV_OPTIONS = {"header": True, "escape": '"'}
 # modification time, and read a rewritten one again.
 WATCH_OPTIONS = {"maxFileAge": "36500d"}
 
+# Spark hides most names that start with `_` or a dot by itself, but not those that hold a `=`.
+_VISIBLE_FILES = "[!_.]*"
+
 
 def watch_folder(
     spark: SparkSession, folder: str, layout: Layout, file_column: str | None = None, **options
@@ -39,8 +42,8 @@ def read_folder(
 
 def watch_text(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Stream the raw lines of a folder's visible files. `split_start` is where the line's piece of file begins."""
-    lines = spark.readStream.options(**(WATCH_OPTIONS | options)).text(folder)
-    return lines.where(~is_hidden(F.col("_metadata.file_name"))).select(
+    lines = spark.readStream.options(**(WATCH_OPTIONS | options)).text(folder, pathGlobFilter=_VISIBLE_FILES)
+    return lines.select(
         _file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
@@ -61,10 +64,10 @@ def _orders(
     options: dict,
 ) -> DataFrame:
     as_text = StructType([StructField(name, StringType()) for name in layout.fields])
-    lines = reader.schema(as_text).options(**(CSV_OPTIONS | options)).csv(folder)
+    lines = reader.schema(as_text).options(**(CSV_OPTIONS | options)).csv(folder, pathGlobFilter=_VISIBLE_FILES)
     fields = [typed(F.col(field.name), field.dataType).alias(field.name) for field in layout.schema]
     source = [_file_name().alias(file_column)] if file_column else []
-    return lines.where(~is_hidden(F.col("_metadata.file_name"))).select(*fields, *source)
+    return lines.select(*fields, *source)
 
 
 def write_folder(orders: DataFrame, folder: str, layout: Layout) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import shifted
-from tillstream.functions.money import is_positive, ratio, to_cents
+from tillstream.functions.money import is_money, ratio, to_cents
 from tillstream.functions.text import folded
 from tillstream.layouts import ARRIVAL, V2
 from tillstream.operators.running import running, sum_before
@@ -44,12 +44,12 @@ class UnusualOrders(StreamJob):
         self._alerts = BatchTable(spark, f"{self.root}/alerts", self._SCHEMA)
 
     def outputs(self, stream: DataFrame) -> list[Output]:
-        orders = stream.where(is_positive("total_amount")).select(
-            *ARRIVAL, "order_id", "client_id", F.lit(1).alias("rows"), to_cents("total_amount").alias("spent")
-        )
-        return [Output("unusual_orders", orders.dropna(subset=["client_id", "spent"]), self._alert)]
+        counted = stream.where(F.col("client_id").isNotNull() & is_money("total_amount") & (F.col("total_amount") > 0))
+        orders = counted.select(*ARRIVAL, "order_id", "client_id", "total_amount")
+        return [Output("unusual_orders", orders, self._alert)]
 
-    def _alert(self, orders: DataFrame, batch_id: int) -> None:
+    def _alert(self, batch: DataFrame, batch_id: int) -> None:
+        orders = batch.withColumns({"rows": F.lit(1), "spent": to_cents("total_amount")}).drop("total_amount")
         histories = self._histories.earlier(self._histories.record(orders, batch_id), batch_id)
         # A stored history has no arrival, so it sorts before the client's new orders and starts their sums.
         judged = running(

@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,12 +52,13 @@ class Screen:
 
     def show(self, batch: DataFrame, batch_id: int) -> None:
         # One row more than fits lets the table say that it was cut short.
-        row_no = (F.monotonically_increasing_id() + 1).cast("int")
-        self._log.write(batch.limit(SCREEN_ROWS + 1).coalesce(1).withColumn("row_no", row_no), batch_id)
-        screen = self._log.batch(batch_id).orderBy("row_no").drop("row_no")
+        rows = batch.take(SCREEN_ROWS + 1)
+        cells = {name: [row[name] for row in rows] for name in self._columns} | {"row_no": range(1, len(rows) + 1)}
+        screen = batch.sparkSession.createDataFrame(pa.table(cells), self._log.schema)
+        self._log.write(screen.coalesce(1), batch_id)
         with _printing:
             print(f"{self._live.name}, batch {batch_id}")
-            screen.show(SCREEN_ROWS, truncate=self._cell_width)
+            screen.drop("row_no").show(SCREEN_ROWS, truncate=self._cell_width)
 
     def printed(self) -> DataFrame:
         """Every logged row with its batch and its place, as one line of text."""
