@@ -1,5 +1,6 @@
 """The learned jobs: accuracy on held-out months of the sample, no leaks from the future, and odd input."""
 
+import itertools
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -11,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, run_sql, tuples
-from tests.feeds import at, order, orders_frame
+from tests.feeds import at, order, orders_frame, write_data_dir
 from tillstream.catalog import JOBS
 from tillstream.definitions import sql_definitions
 from tillstream.layouts import V2
@@ -28,7 +29,16 @@ DATED = """(
     SELECT *, try_cast(order_date AS DATE) AS day FROM orders_v2 WHERE day::VARCHAR = order_date
 )"""
 
-both_feeds = pytest.mark.parametrize("feeds", ["sample_dir", "awkward_dir"])
+each_feed = pytest.mark.parametrize("feeds", ["sample_dir", "lopsided_dir", "awkward_dir"])
+
+
+@pytest.fixture(scope="module")
+def lopsided_dir(sample_dir, tmp_path_factory) -> str:
+    """The sample with one product on a third of the rows, and another third dated to one recent day."""
+    rows = run_sql(sample_dir, "FROM orders_v2 ORDER BY md5(file_name || line_no)").to_pylist()
+    changes = itertools.cycle([{"product_id": "everywhere"}, {"order_date": "2024-09-18"}, {}])
+    lopsided = [row | change for row, change in zip(rows, changes)]
+    return write_data_dir(tmp_path_factory.mktemp("lopsided"), orders_v2=lopsided)
 
 
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -36,7 +46,7 @@ def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-@both_feeds
+@each_feed
 def test_segments_are_tight_and_the_saved_model_repeats_them(spark, request, feeds, root):
     data_dir = request.getfixturevalue(feeds)
     segments = client_segments(spark, data_dir, root)
@@ -68,7 +78,7 @@ def test_identical_clients_share_a_segment(spark, root, clients):
     assert_rows(segment_clients(orders, root).groupBy("segment").count(), [(0, clients)])
 
 
-@both_feeds
+@each_feed
 def test_cancellation_risk_beats_ranking_by_amount_and_sees_no_future(spark, request, feeds, root):
     data_dir = request.getfixturevalue(feeds)
     risks = cancellations.cancellation_risk(spark, data_dir, root)
@@ -82,7 +92,7 @@ def test_cancellation_risk_beats_ranking_by_amount_and_sees_no_future(spark, req
     scored = risks.toPandas().merge(truth.to_pandas())
     assert scored.risk.between(0, 1).all()
 
-    if feeds == "sample_dir":
+    if feeds != "awkward_dir":
         assert area_under_curve(scored.cancelled, scored.risk) > area_under_curve(scored.cancelled, scored.amount)
         assert scored.risk.mean() == pytest.approx(scored.cancelled.mean(), abs=0.05)
     else:
@@ -93,7 +103,7 @@ def test_cancellation_risk_beats_ranking_by_amount_and_sees_no_future(spark, req
         assert_rows(blind, tuples(risks.select("order_id", "risk")))
 
 
-@both_feeds
+@each_feed
 def test_return_prediction_keeps_up_with_recency_and_sees_no_future(spark, request, feeds, root):
     data_dir = request.getfixturevalue(feeds)
     predictions = client_return_prediction(spark, data_dir, root)
@@ -106,7 +116,7 @@ def test_return_prediction_keeps_up_with_recency_and_sees_no_future(spark, reque
     scored = predictions.toPandas()
     assert scored.return_probability.between(0, 1).all()
 
-    if feeds == "sample_dir":
+    if feeds != "awkward_dir":
         by_recency = area_under_curve(scored.did_return, -scored.recency_days)
         assert area_under_curve(scored.did_return, scored.return_probability) >= by_recency - 0.03
         assert scored.return_probability.mean() == pytest.approx(scored.did_return.mean(), abs=0.1)
@@ -117,11 +127,13 @@ def test_return_prediction_keeps_up_with_recency_and_sees_no_future(spark, reque
 
 
 @pytest.mark.parametrize("cut_off", [date(2024, 10, 7), date(2024, 6, 3)])
-def test_the_forecast_beats_repeating_last_week(spark, sample_dir, cut_off):
-    forecast = product_demand_forecast(spark, sample_dir, cut_off)
+@pytest.mark.parametrize("feeds", ["sample_dir", "lopsided_dir"])
+def test_the_forecast_beats_repeating_last_week(spark, request, feeds, cut_off):
+    data_dir = request.getfixturevalue(feeds)
+    forecast = product_demand_forecast(spark, data_dir, cut_off)
     sold = f"SELECT product_id, day, quantity FROM {DATED} WHERE product_id IS NOT NULL AND quantity > 0"
     units = Counter()
-    for product, day, quantity in tuples(run_sql(sample_dir, sold)):
+    for product, day, quantity in tuples(run_sql(data_dir, sold)):
         units[product, (day - cut_off).days // 7] += quantity
     products = {product for product, week in units if week < 0}
     actuals = [(p, cut_off + timedelta(weeks=week), units[p, week]) for p in products for week in range(4)]
@@ -157,9 +169,9 @@ def test_elasticity_recovers_a_known_curve(spark):
     assert_rows(fits, [("falling", 20, -0.5, math.log(8)), ("flat", 20, 0.0, math.log(3))])
 
 
-@both_feeds
+@each_feed
 def test_recommendations_are_new_complete_and_beat_popularity(request, feeds, root):
-    spark = request.getfixturevalue("spark" if feeds == "sample_dir" else "strained_spark")
+    spark = request.getfixturevalue("spark" if feeds != "awkward_dir" else "strained_spark")
     data_dir = request.getfixturevalue(feeds)
     bought = f"SELECT client_id, product_id, day FROM {DATED} WHERE client_id IS NOT NULL AND product_id IS NOT NULL"
     had, later, offers = defaultdict(set), defaultdict(set), defaultdict(list)
@@ -171,7 +183,7 @@ def test_recommendations_are_new_complete_and_beat_popularity(request, feeds, ro
 
     buyers = Counter(product for products in had.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
-    hits = popular_hits = 0
+    hits, popular_hits = Counter(), Counter()
     assert offers.keys() <= had.keys()
     for client, products in had.items():
         eligible = [product for product in popular if product not in products]
@@ -179,10 +191,13 @@ def test_recommendations_are_new_complete_and_beat_popularity(request, feeds, ro
         assert [offer[0] for offer in offers[client]] == list(range(1, len(offered) + 1))
         assert len(offered) == min(5, len(eligible)) and offered <= set(eligible)
         assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
-        hits += len(offered & later[client])
-        popular_hits += len(later[client].intersection(eligible[:5]))
-    if feeds == "sample_dir":
-        assert hits > 2 * popular_hits
+        hits.update(offered & later[client])
+        popular_hits.update(later[client].intersection(eligible[:5]))
+    if feeds != "awkward_dir":
+        assert hits.total() > popular_hits.total()
+        # Any method scores with the product that is on a third of the rows; skill shows in the others.
+        del hits["everywhere"], popular_hits["everywhere"]
+        assert hits.total() > 2 * popular_hits.total()
 
 
 def test_a_client_that_has_had_nearly_everything_gets_what_is_left(spark):

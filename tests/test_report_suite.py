@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
-from tests.compare import assert_rows, tuples
+from tests.compare import assert_rows, run_sql, tuples
 from tests.crashes import lose_last_commit
 from tests.feeds import NAN, header, order, orders_frame
+from tillstream.definitions import sql_definitions
 from tillstream.layouts import V1, V2, layout_for
 from tillstream.operators import reports
 from tillstream.sources.folders import read_folder, watch_folder
-from tillstream.streaming.console import ConsoleReports
+from tillstream.streaming.console import ConsoleReports, live_console_reports
 from tillstream.streaming.report_suite import ReportSuite, run_reports
 
 LAYOUT_1 = f"""{header(V1)}
@@ -234,6 +235,15 @@ def test_starting_a_job_leaves_the_session_as_it_was(spark, folder):
     assert spark.conf.getAll == before
 
 
+def test_the_console_prints_the_top_of_each_report_of_the_sample(spark, sample_dir):
+    printed = live_console_reports(spark, sample_dir)
+    assert printed.select("layout", "report").distinct().count() == 14
+
+    board = printed.where("layout = 2 AND report = 'top_products'").orderBy("row_no")
+    best = f"SELECT units FROM ({sql_definitions()['run_reports_v2']}) WHERE report = 'top_products' ORDER BY 1 DESC"
+    assert [(int(row.line.split(" | ")[-1]),) for row in board.collect()] == tuples(run_sql(sample_dir, best))[:20]
+
+
 def test_the_console_shows_twenty_rows_and_cuts_cells_except_in_the_raw_feed(spark, folder, root, capsys):
     for name, text in [("a.csv", many_products(130)), ("b.csv", many_products(131, start=130))]:
         (folder / name).write_text(text)

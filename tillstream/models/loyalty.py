@@ -11,26 +11,31 @@ from pyspark.sql import functions as F
 
 from tillstream.layouts import V2
 from tillstream.models.fitting import save_classifier, with_probability
+from tillstream.models.history import mark_exceptional_days
 from tillstream.operators.selection import usable
 from tillstream.sources.feeds import read_orders
 from tillstream.storage.scratch import output_folder, stash
 
 _RECENT_SPANS = (90, 365)
-_FEATURES = ("log_recency", "recency_years", "log_age", "log_days", *[f"log_days_{span}" for span in _RECENT_SPANS])
+_FEATURES = ("log_silence", "silent_years", "log_age", "log_days", *[f"log_days_{span}" for span in _RECENT_SPANS])
 
 
 def client_behaviour(order_days: DataFrame, as_of: date, horizon: timedelta) -> DataFrame:
-    """For each client that ordered before `as_of`: features from those days alone, and `did_return` after."""
+    """For each client that ordered before `as_of`: features from those days alone, and `did_return` after.
+
+    Features leave out the days that are `exceptional`. A client with no others counts as long silent.
+    """
     days_ago = F.datediff(F.lit(as_of), "order_day")
-    past = F.when(days_ago > 0, days_ago)
+    past = F.when((days_ago > 0) & ~F.col("exceptional"), days_ago)
+    # Mistyped years must not look like decades of silence or of custom.
+    silence, age = F.least(F.min(past), F.lit(730)), F.least(F.max(past), F.lit(365))
     clients = order_days.groupBy("client_id").agg(
-        F.min(past).alias("recency_days"),
+        F.min(F.when(days_ago > 0, days_ago)).alias("recency_days"),
         F.bool_or(days_ago.between(1 - horizon.days, 0)).alias("did_return"),
-        F.log(F.min(past)).alias("log_recency"),
-        # Mistyped years must not look like decades of silence or of custom.
-        F.least(F.min(past) / 365, F.lit(2.0)).alias("recency_years"),
-        F.log(F.least(F.max(past), F.lit(365))).alias("log_age"),
-        F.log(F.count(past)).alias("log_days"),
+        F.log(silence).alias("log_silence"),
+        (silence / 365).alias("silent_years"),
+        F.log(age).alias("log_age"),
+        F.log1p(F.count(past)).alias("log_days"),
         *[F.log1p(F.count_if(past <= span)).alias(f"log_days_{span}") for span in _RECENT_SPANS],
     )
     return clients.dropna(subset="recency_days")
@@ -38,8 +43,8 @@ def client_behaviour(order_days: DataFrame, as_of: date, horizon: timedelta) ->
 
 def predict_returns(orders: DataFrame, cut_off: date, horizon: timedelta, model_path: str) -> DataFrame:
     """Each earlier client's probability of ordering within `horizon` of the cut-off, and whether it did."""
-    order_days = stash(usable(orders, "client_id", "order_day").distinct())
-    history = order_days.where(F.col("order_day") < cut_off)
+    order_days = mark_exceptional_days(stash(usable(orders, "client_id", "order_day").distinct()), cut_off)
+    history = order_days.where((F.col("order_day") < cut_off) & ~F.col("exceptional"))
     save_classifier(client_behaviour(history, cut_off - horizon, horizon), _FEATURES, "did_return", model_path)
     scored = with_probability(client_behaviour(order_days, cut_off, horizon), model_path, "return_probability")
     return scored.select("client_id", "recency_days", "did_return", "return_probability")

@@ -31,8 +31,10 @@ def recommend(orders: DataFrame, cut_off: date, places: int = 5) -> DataFrame:
     had = stash(history.groupBy("client_id", "product_id").agg(F.count("*").alias("rows"), freshness.alias("weight")))
     products = had.groupBy("product_id").agg(F.count("*").alias("buyers"), F.sum("weight").alias("demand"))
 
-    # A favourite is ordered often by the client, and by enough others to give it peers.
-    fondness = F.struct(F.col("rows") * F.sqrt("buyers"), "product_id")
+    # A favourite is ordered often by the client, and by enough others to give it peers. But a product that
+    # nearly everyone orders says nothing about taste.
+    reach = F.col("buyers") / (had.select("client_id").distinct().count() + 1)
+    fondness = F.struct(F.col("rows") * F.sqrt(reach) * (1 - reach) ** 2, "product_id")
     clients = stash(
         lookup(had, products.drop("demand"), ["product_id"])
         .groupBy("client_id")
