@@ -18,9 +18,11 @@ from tillstream.definitions import sql_definitions
 from tillstream.layouts import V2
 from tillstream.models import cancellations
 from tillstream.models.demand import elasticities, product_demand_forecast, weekly_forecast
+from tillstream.models.history import mark_exceptional_days
 from tillstream.models.loyalty import client_return_prediction, predict_returns
 from tillstream.models.recommendations import product_recommendations, recommend
 from tillstream.models.segments import client_segments, segment_clients, with_log_activity
+from tillstream.operators.selection import usable
 from tillstream.sources.feeds import read_orders
 
 CUT_OFF = date(2024, 10, 1)
@@ -157,6 +159,13 @@ def test_the_forecast_repeats_steady_demand_whatever_comes_later(spark):
     assert_rows(forecast, [("X1", monday, 999, 6.0), ("ancient", monday, 0, 0.0)])
 
 
+def test_a_day_is_exceptional_against_recent_days_and_not_against_stray_old_dates(spark):
+    rows_by_days_ago = {1: 10, 2: 10, 3: 51, 4: 10, 0: 99} | dict.fromkeys(range(5000, 5020), 1)
+    rows = [order(order_date=str(CUT_OFF - timedelta(ago))) for ago, n in rows_by_days_ago.items() for _ in range(n)]
+    marked = mark_exceptional_days(usable(orders_frame(spark, rows), "order_day"), CUT_OFF)
+    assert_rows(marked.where("exceptional").distinct(), [(CUT_OFF - timedelta(3), True)])
+
+
 def test_elasticity_recovers_a_known_curve(spark):
     curves = {
         "falling": [(2**k, 64 / 4**k) for k in range(4)] * 5,

@@ -9,7 +9,7 @@ from tillstream.operators import reports
 from tillstream.operators.skew import lookup
 from tillstream.operators.versions import current_orders
 from tillstream.plans import clients, products, quality
-from tillstream.session import session_settings
+from tillstream.session import BROADCAST_BYTES, BROADCAST_ROWS, session_settings
 from tillstream.sources.feeds import read_orders, stream_orders
 from tillstream.streaming.boards import ProductBoard
 from tillstream.streaming.job import wait_for_all
@@ -82,12 +82,14 @@ def test_a_products_buyers_are_cut_down_before_they_are_gathered(orders, plan_of
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(products.biggest_buyers(orders)))
 
 
-def test_a_lookup_broadcasts_only_a_table_that_it_measured_as_small(spark, strained_spark, plan_of):
-    def plan_in(session):
-        return plan_of(lookup(session.range(100), session.range(50), ["id"]))
+@pytest.mark.parametrize("limit", [BROADCAST_BYTES, BROADCAST_ROWS])
+def test_a_lookup_broadcasts_only_a_table_that_it_measured_as_small(spark, plan_of, limit):
+    def plan():
+        return plan_of(lookup(spark.range(100), spark.range(50), ["id"]))
 
-    assert "BroadcastHashJoin" in plan_in(spark)
-    assert "Broadcast" not in plan_in(strained_spark)
+    assert "BroadcastHashJoin" in plan()
+    with session_settings(spark, {limit: 49}):
+        assert "Broadcast" not in plan()
 
 
 @pytest.mark.parametrize(

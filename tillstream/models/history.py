@@ -1,19 +1,23 @@
 """Telling the past that will repeat from the past that will not."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.skew import lookup
 
+# Only recent days say what is usual. Older ones include the shop's early days and mistyped years.
+_RECENT = timedelta(days=90)
+
 
 def mark_exceptional_days(rows: DataFrame, cut_off: date, factor: float = 5) -> DataFrame:
-    """Add `exceptional`: whether the row's `order_day` is a past one with over `factor` times the median rows.
+    """Add `exceptional`: whether the row's `order_day` is a past one with over `factor` times the usual rows.
 
     Such a day is a one-off sale or a misdated batch, and a model that learned from it would expect more.
     """
     days = rows.where(F.col("order_day") < cut_off).groupBy("order_day").count()
-    exceptional = days.where(F.col("count") > factor * days.agg(F.median("count")).scalar())
+    usual = days.where(F.col("order_day") >= cut_off - _RECENT).agg(F.median("count"))
+    exceptional = days.where(F.col("count") > factor * usual.scalar())
     marked = lookup(rows, exceptional, ["order_day"], "left")
     return marked.select(*rows.columns, F.col("count").isNotNull().alias("exceptional"))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tillstream.layouts import V2
 from tillstream.operators.running import running, sum_before
 from tillstream.operators.selection import usable
-from tillstream.operators.skew import lookup
+from tillstream.operators.skew import lookup, spread
 from tillstream.sources.feeds import read_orders
-from tillstream.storage.scratch import output_folder, stash, write_table
+from tillstream.storage.scratch import output_folder, scratch_scope, stash, write_table
 
 # An order counts half as much after this many days.
 _HALF_LIFE_DAYS = 90
@@ -51,10 +51,17 @@ def recommend(orders: DataFrame, cut_off: date, places: int = 5) -> DataFrame:
     )
 
     from_peers = stash(_best(_new_to(clients, shelves, had), places))
-    short = clients.join(from_peers.where(F.col("place") == places), "client_id", "anti")
-    from_shop = _new_to(short.select("client_id", whole_shop, "depth"), shelves, had)
-    offers = from_peers.drop("place").unionByName(from_shop)
-    return _best(offers.groupBy("client_id", "product_id").agg(F.max("score").alias("score")), places)
+    short = stash(clients.join(from_peers.where(F.col("place") == places), "client_id", "anti"))
+    if short.isEmpty():
+        return from_peers
+
+    def of_short(rows: DataFrame, how: str = "semi") -> DataFrame:
+        return lookup(rows, short.select("client_id"), ["client_id"], how)
+
+    from_shop = _new_to(short.withColumn("shelf", whole_shop), shelves, of_short(had))
+    offers = of_short(from_peers).drop("place").unionByName(from_shop)
+    topped_up = _best(offers.groupBy("client_id", "product_id").agg(F.max("score").alias("score")), places)
+    return of_short(from_peers, "anti").unionByName(topped_up)
 
 
 def _ranked(shelves: DataFrame) -> DataFrame:
@@ -69,7 +76,7 @@ def _new_to(clients: DataFrame, shelves: DataFrame, had: DataFrame) -> DataFrame
     """
     last, start = F.col("depth") - 1, F.col("start")
     stretches = clients.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_STRETCH))))
-    positions = stretches.repartition("client_id", start).select(
+    positions = spread(stretches, "client_id", "start").select(
         "client_id", "shelf", F.explode(F.sequence(start, F.least(start + _STRETCH - 1, last))).alias("position")
     )
     seen = lookup(positions, shelves, ["shelf", "position"]).select("client_id", "product_id", "score")
@@ -86,4 +93,5 @@ def product_recommendations(
 ) -> DataFrame:
     """Five new products for every client, stored as `recommendations` under `out`."""
     path = f"{output_folder(spark, out, 'recommendations')}/recommendations"
-    return write_table(recommend(read_orders(spark, data_dir, V2), cut_off), path)
+    with scratch_scope():
+        return write_table(recommend(read_orders(spark, data_dir, V2), cut_off), path)

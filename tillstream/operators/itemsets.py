@@ -12,9 +12,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.skew import lookup
+from tillstream.operators.skew import lookup, shuffled, spread
 from tillstream.operators.unify import union_all
-from tillstream.session import WIDE_BASKET_ITEMS, shuffle_partitions, threshold
+from tillstream.session import WIDE_BASKET_ITEMS, threshold
 from tillstream.storage.scratch import stash
 
 _PAIR = ("prefix", "a", "b")
@@ -42,7 +42,7 @@ def _without_repeats(baskets: DataFrame) -> DataFrame:
 def _project(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Lengthen each prefix by one of the basket's items, and keep the items that are frequent after it."""
     followers = pairs.groupBy("prefix", "a").agg(F.collect_list("b").alias("followers"))
-    extended = baskets.where(F.size("items") >= 3).withColumn("a", F.explode("items"))
+    extended = spread(baskets.where(F.size("items") >= 3), "basket").withColumn("a", F.explode("items"))
     return lookup(extended, followers, ["prefix", "a"]).select(
         F.array_append("prefix", F.col("a")).alias("prefix"),
         F.sort_array(F.array_intersect("items", "followers")).alias("items"),
@@ -59,7 +59,7 @@ def _pair_counts(baskets: DataFrame, min_count: int) -> DataFrame:
     """
     width = threshold(baskets.sparkSession, WIDE_BASKET_ITEMS)
     narrow, wide = baskets.where(F.size("items") <= width), baskets.where(F.size("items") > width)
-    counts = _add_weights(_pairs(narrow, width), *_PAIR)
+    counts = _add_weights(_pairs(spread(narrow, "basket"), width), *_PAIR)
     if wide.isEmpty():
         return counts
 
@@ -83,8 +83,7 @@ def _pairs_in_strips(members: DataFrame, width: int) -> DataFrame:
     baskets = members.groupBy("prefix", "basket", "weight").agg(F.sort_array(F.collect_list("item")).alias("items"))
     strips = baskets.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(width))))
     strips = strips.withColumn("items", F.slice("items", F.col("start"), F.size("items")))
-    # A strip is small but yields many pairs, so the number of tasks must not follow the size of the input.
-    return _pairs(strips.repartition(shuffle_partitions(members.sparkSession), "basket", "start"), width)
+    return _pairs(spread(strips, "basket", "start"), width)
 
 
 def _probe(counts: DataFrame, members: DataFrame, in_wide: DataFrame, min_count: int) -> DataFrame:
@@ -98,7 +97,7 @@ def _probe(counts: DataFrame, members: DataFrame, in_wide: DataFrame, min_count:
         F.when(a_is_rarer, F.col("b")).otherwise(F.col("a")).alias("other"),
     )
     others = members.select("basket", F.col("item").alias("other"))
-    found = candidates.join(members, ["prefix", "item"]).join(others, ["basket", "other"], "semi")
+    found = candidates.join(shuffled(members), ["prefix", "item"]).join(shuffled(others), ["basket", "other"], "semi")
     return found.select(*_PAIR, "weight")
 
 

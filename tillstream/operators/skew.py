@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.session import BROADCAST_BYTES, BROADCAST_ROWS, HEAVY_KEY_ROWS, threshold
+from tillstream.session import BROADCAST_BYTES, BROADCAST_ROWS, HEAVY_KEY_ROWS, shuffle_partitions, threshold
 from tillstream.storage.scratch import stash_sized
 
 # The key columns as one struct. Structs compare field by field, and null equals null inside them.
@@ -21,6 +21,16 @@ def keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn(KEY, F.struct(*keys))
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows out to all tasks before a step that multiplies them. Spark would go by their present size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
+
+
+def shuffled(side: DataFrame) -> DataFrame:
+    """Ask for a sort-merge join. Spark underrates exploded and well-compressed rows, and would broadcast them."""
+    return side.hint("merge")
+
+
 def heavy_keys(rows: DataFrame, setting: str = HEAVY_KEY_ROWS) -> DataFrame | None:
     """The values of `KEY` with more rows than `setting` allows one task, or None if there are none."""
     spark = rows.sparkSession
@@ -44,7 +54,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     heavy = heavy_keys(left)
     if heavy is None:
-        return left.join(right, KEY, how).drop(KEY)
-    ordinary = left.join(heavy, KEY, "anti").join(right, KEY, how)
+        return left.join(shuffled(right), KEY, how).drop(KEY)
+    ordinary = left.join(heavy, KEY, "anti").join(shuffled(right), KEY, how)
     in_place = left.join(heavy, KEY, "semi").join(F.broadcast(right.join(heavy, KEY, "semi")), KEY, how)
     return ordinary.unionByName(in_place).drop(KEY)

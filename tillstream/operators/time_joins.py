@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.dates import micros
 from tillstream.operators.running import last_before, running
-from tillstream.operators.skew import KEY, heavy_keys, keyed
+from tillstream.operators.skew import KEY, heavy_keys, keyed, shuffled, spread
 from tillstream.operators.unify import union_all
-from tillstream.session import PAIRED_KEY_ROWS, shuffle_partitions, threshold
+from tillstream.session import PAIRED_KEY_ROWS, threshold
 from tillstream.storage.scratch import stash
 
 
@@ -57,7 +57,7 @@ def left_join_within(
         crowds = (side.join(crowded, KEY, "semi") for side in (seeking, offered))
         parts.append(_join_on_grid(*in_cells(*crowds, KEY, width=reach / 2), is_near))
         seeking, offered = (side.join(crowded, KEY, "anti") for side in (seeking, offered))
-    offered = offered.withColumnRenamed(KEY, "_offered_to")
+    offered = shuffled(offered.withColumnRenamed(KEY, "_offered_to"))
     parts.append(seeking.join(offered, (F.col(KEY) == F.col("_offered_to")) & is_near, "left"))
     return union_all(parts, fill_missing=True).select(*left.columns, *right.drop(key).columns)
 
@@ -77,11 +77,9 @@ def _join_on_grid(left: DataFrame, right: DataFrame, condition: Column) -> DataF
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         own_share = F.pmod(F.xxhash64(*side.columns), F.col(own)) + 1
         every_other = F.explode(F.sequence(F.lit(1), F.col(other)))
-        on_grid = side.join(grids, KEY).withColumn(own, own_share).withColumn(other, every_other)
-        # A tile is small but yields many pairs, so the number of tasks must not follow the size of the input.
-        return on_grid.repartition(shuffle_partitions(spark), *tile)
+        return spread(side.join(grids, KEY).withColumn(own, own_share).withColumn(other, every_other), *tile)
 
-    met = dealt(left, "_rows", "_columns").join(dealt(right, "_columns", "_rows"), tile)
+    met = dealt(left, "_rows", "_columns").join(shuffled(dealt(right, "_columns", "_rows")), tile)
     pairs, columns = met.where(condition).drop(*tile), left.drop(KEY).columns
     alone = keyed(left, columns).join(keyed(pairs.select(*columns).distinct(), columns), KEY, "anti")
     return union_all([pairs, alone.drop(KEY)], fill_missing=True)

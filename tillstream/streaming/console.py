@@ -17,7 +17,7 @@ from tillstream.sources.replay import land_files
 from tillstream.storage.scratch import scratch_scope
 from tillstream.storage.tables import BatchTable
 from tillstream.streaming.job import Output
-from tillstream.streaming.report_suite import ReportSuite
+from tillstream.streaming.report_suite import StandingReportsJob
 from tillstream.streaming.reports import LiveReport
 
 SCREEN_ROWS = 20
@@ -74,8 +74,8 @@ class Screen:
         return F.when(F.length(text) > self._cell_width, cut).otherwise(text)
 
 
-class ConsoleReports(ReportSuite):
-    """The report suite, printed instead of published: twenty rows of each report after every batch.
+class ConsoleReports(StandingReportsJob):
+    """The standing reports, printed instead of published: twenty rows of each report after every batch.
 
     Cells are cut at twenty characters, except in the raw feed.
     """

@@ -32,8 +32,10 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# On a mounted disk a plain rename is atomic, and the default manager starts a process for each one.
 _LOCAL_DISK_DEFAULTS = {
+    # Hadoop already keeps a checksum beside each file on a mounted disk.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    # A plain rename is atomic there, and the default manager starts a process for each one.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),

@@ -1,5 +1,6 @@
 """The main job: watch one folder of CSV order files and keep all seven standing reports."""
 
+from abc import abstractmethod
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from typing import Self
@@ -15,7 +16,7 @@ from tillstream.sources.feeds import read_lines
 from tillstream.sources.folders import watch_folder
 from tillstream.sources.replay import land_files
 from tillstream.storage.files import FileSystem
-from tillstream.storage.scratch import scratch_folder, scratch_scope, stash
+from tillstream.storage.scratch import scratch_folder, scratch_scope, write_table
 from tillstream.streaming.job import Output, StreamJob, wait_for_any
 from tillstream.streaming.reports import LiveReport
 
@@ -31,11 +32,11 @@ _OVERVIEW = {
 }
 
 
-class ReportSuite(StreamJob):
-    """Runs the seven standing reports of one layout together, as seven named queries.
+class StandingReportsJob(StreamJob):
+    """A job that runs the standing reports of one layout together, and ends when any of them does.
 
-    Only the raw feed reads the input. The other six follow the Parquet table that it writes, so each CSV
-    file is parsed once instead of seven times and a report scans only the columns it needs.
+    Only the raw feed reads the input. All other queries follow the Parquet table that it writes, so each
+    CSV file is parsed once instead of seven times and a report scans only the columns it needs.
     """
 
     def __init__(self, spark: SparkSession, layout: Layout = V1, root: str | None = None):
@@ -48,11 +49,9 @@ class ReportSuite(StreamJob):
         yield from self.raw_feed.outputs(stream)
         yield from self.followers(self.raw_feed.table.follow())
 
+    @abstractmethod
     def followers(self, orders: DataFrame) -> Iterator[Output]:
         """The queries that read the raw feed."""
-        for report in self.reports.values():
-            if report is not self.raw_feed:
-                yield from report.outputs(orders)
 
     def trigger(self, output: Output, every: str | None) -> dict:
         if every is None and output.name != self.raw_feed.name:
@@ -70,6 +69,15 @@ class ReportSuite(StreamJob):
                     query.processAllAvailable()
         return self
 
+
+class ReportSuite(StandingReportsJob):
+    """Keeps the seven standing reports in tables, as seven named queries."""
+
+    def followers(self, orders: DataFrame) -> Iterator[Output]:
+        for report in self.reports.values():
+            if report is not self.raw_feed:
+                yield from report.outputs(orders)
+
     def result(self) -> DataFrame:
         """All seven stored reports in one table. Each feed is one row with its size and its amount."""
         return union_all(self._overview(report) for report in self.reports.values())
@@ -140,15 +148,15 @@ def resume_reports_after_stop(
     """
     lines = read_lines(spark, data_dir, V2)
     early_files = lines.where(F.col("landed_at") < stopped_at).select("file_name").distinct()
-    waves = [lookup(lines, early_files, ["file_name"], how) for how in ("semi", "anti")]
-    folder, root = scratch_folder(spark, "landing"), scratch_folder(spark, "reports")
-
-    summaries, rows_before = [], 0
-    for run_no, wave in enumerate([*waves, None], start=1):
-        if wave is not None:
-            land_files(wave, folder)
-        summary = stash(run_reports(spark, folder, layout=2, root=root).summary())
-        new_rows = (F.col("raw_rows") - rows_before).alias("new_rows")
-        summaries.append(summary.select(F.lit(run_no).alias("run_no"), new_rows, "*"))
-        rows_before = summary.first().raw_rows
-    return union_all(summaries)
+    log, runs, rows_before = scratch_folder(spark, "runs"), [], 0
+    with scratch_scope():
+        folder, root = scratch_folder(spark, "landing"), scratch_folder(spark, "reports")
+        waves = [lookup(lines, early_files, ["file_name"], how) for how in ("semi", "anti")]
+        for run_no, wave in enumerate([*waves, None], start=1):
+            if wave is not None:
+                land_files(wave, folder)
+            summary = write_table(run_reports(spark, folder, V2.number, root).summary(), f"{log}/{run_no}")
+            new_rows = (F.col("raw_rows") - rows_before).alias("new_rows")
+            runs.append(summary.select(F.lit(run_no).alias("run_no"), new_rows, "*"))
+            rows_before = summary.first().raw_rows
+    return union_all(runs)

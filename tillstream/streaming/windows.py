@@ -65,39 +65,38 @@ class ClosedDays(StreamJob):
 class SlidingSales(StreamJob):
     """Keeps each product's sales in windows of some weeks that start every Monday.
 
-    No row is too late, so no window closes. A batch upserts only the windows that it changes.
+    No row is too late, so nothing closes. The stream sums single weeks and upserts those that a batch
+    changes, and a window is the sum of its weeks. That takes a fraction of the state of overlapping windows.
     """
 
-    # Spark counts windows from 1970-01-01, a Thursday.
-    _FIRST_MONDAY = "4 days"
-    _SCHEMA = """
-        window_start date, product_id string, order_count bigint, total_quantity bigint, product_sales double
-    """
+    _SCHEMA = "week date, product_id string, order_count bigint, total_quantity bigint, cents decimal(36,2)"
 
     def __init__(self, spark: SparkSession, root: str | None = None, weeks: int = 4):
         super().__init__(spark, root)
-        self._weeks = weeks
-        self._windows = MergeTable(
-            spark, f"{self.root}/windows", self._SCHEMA, newest_by("window_start", "product_id")
-        )
+        self._days_back = [7 * week for week in range(weeks)]
+        self._weeks = MergeTable(spark, f"{self.root}/weeks", self._SCHEMA, newest_by("week", "product_id"))
 
     def outputs(self, stream: DataFrame) -> list[Output]:
-        window = F.window("ordered_at", f"{self._weeks} weeks", "1 week", self._FIRST_MONDAY)
-        sales = (
-            _dated(stream)
-            .withColumn("cents", to_cents("total_amount"))
-            .groupBy(window, "product_id")
+        cents = F.sum(to_cents("total_amount")).alias("cents")
+        weekly = (
+            stream.withColumn("week", F.trunc(order_day(), "week"))
+            .dropna(subset="week")
+            .groupBy("week", "product_id")
+            .agg(order_count(), F.sum("quantity").alias("total_quantity"), cents)
+        )
+        return [Output("weekly_sales", weekly, self._weeks.write, "update")]
+
+    def result(self) -> DataFrame:
+        return (
+            self._weeks.read()
+            .withColumn("window_start", F.explode(F.array(*[F.date_sub("week", days) for days in self._days_back])))
+            .groupBy("window_start", "product_id")
             .agg(
-                order_count(),
-                F.sum("quantity").alias("total_quantity"),
+                F.sum("order_count").alias("order_count"),
+                F.sum("total_quantity").alias("total_quantity"),
                 F.sum("cents").cast("double").alias("product_sales"),
             )
-            .withColumn("window_start", utc_day("window.start"))
         )
-        return [Output("sliding_sales", sales, self._windows.write, "update")]
-
-    def result(self) -> DataFrame:
-        return self._windows.read()
 
 
 class ClientSessions(StreamJob):
@@ -116,8 +115,8 @@ class ClientSessions(StreamJob):
         self._sessions = MergeTable(spark, f"{self.root}/sessions", self._SCHEMA, self._join_spells)
 
     def outputs(self, stream: DataFrame) -> list[Output]:
-        orders = _dated(stream.dropna(subset="client_id")).select("client_id", "ordered_at", "order_id", "total_amount")
-        return [Output("client_sessions", orders, self._add_spells)]
+        orders = stream.select("client_id", utc_midnight(order_day()).alias("ordered_at"), "order_id", "total_amount")
+        return [Output("client_sessions", orders.dropna(subset=["client_id", "ordered_at"]), self._add_spells)]
 
     def _add_spells(self, orders: DataFrame, batch_id: int) -> None:
         # In hours, because a gap in days would follow the session's clock changes.
@@ -149,10 +148,6 @@ class ClientSessions(StreamJob):
         return self._sessions.read()
 
 
-def _dated(orders: DataFrame) -> DataFrame:
-    return orders.withColumn("ordered_at", utc_midnight(order_day())).dropna(subset="ordered_at")
-
-
 def daily_sales_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final sales of each order day, counting the rows that landed within seven days."""
     return ClosedDays(spark).backfill(read_orders(spark, data_dir, V2)).result()
