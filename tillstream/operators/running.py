@@ -90,6 +90,13 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     return in_steps(rows, keys, order, lambda group_rows, add: add(group_rows, **measures))
 
 
+def running_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
+) -> DataFrame:
+    """Like `running`, for a bounded number of groups that are all expected to be large."""
+    return _in_slices(rows, keys, order, measures)
+
+
 def in_steps(
     rows: DataFrame,
     keys: Sequence[str],

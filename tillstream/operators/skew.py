@@ -15,6 +15,9 @@ KEY = "_key"
 # and takes the ordinary shuffle, so results never depend on it.
 MAX_HEAVY_KEYS = 10_000
 
+# The sample holds this many rows of a key that is just heavy, which gives its size to about a tenth.
+_SAMPLED_AT_LIMIT = 100
+
 
 def keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the `KEY` column."""
@@ -32,11 +35,15 @@ def shuffled(side: DataFrame) -> DataFrame:
 
 
 def heavy_keys(rows: DataFrame, setting: str = HEAVY_KEY_ROWS) -> DataFrame | None:
-    """The values of `KEY` with more rows than `setting` allows one task, or None if there are none."""
-    spark = rows.sparkSession
-    counts = rows.groupBy(KEY).count().where(F.col("count") > threshold(spark, setting))
-    heaviest = counts.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).toArrow()
-    return F.broadcast(spark.createDataFrame(heaviest, counts.schema)) if heaviest.num_rows else None
+    """The values of `KEY` with about as many rows as `setting` allows one task or more; None if there are none.
+
+    The answer only picks a plan, so each key's `count` is estimated from a sample instead of a full shuffle.
+    """
+    limit = threshold(rows.sparkSession, setting)
+    rate = min(1.0, _SAMPLED_AT_LIMIT / max(limit, 1))
+    counts = rows.select(KEY).sample(rate, seed=0).groupBy(KEY).agg(F.ceil(F.count("*") / rate).alias("count"))
+    heavy = counts.where(F.col("count") > limit)
+    return None if heavy.isEmpty() else F.broadcast(stash(heavy.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -23,6 +23,10 @@ class FileSystem:
     def is_local(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
