@@ -7,14 +7,30 @@ The folder holds the Parquet tables `documents` (doc_id, text, source), `labels`
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.llm.columns import digest, utf8
 from tillstream.llm.decontamination import benchmark_windows, find_overlap
+from tillstream.llm.mixing import Mix, levelled_weights
+from tillstream.llm.neighbours import VectorIndex, usable_vectors
 from tillstream.llm.quality import QualityModel, fit_quality_model
+from tillstream.llm.sharding import assign_shards, number_slots
 from tillstream.llm.simhash import near_duplicate_classes
 from tillstream.llm.token_files import read_documents, write_token_files
-from tillstream.storage.scratch import output_folder
+from tillstream.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from tillstream.storage.scratch import output_folder, stash
 
 MIN_QUALITY = 0.7
 END_OF_DOCUMENT = 0
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+SHARDS = 8
+TRAINING_MIX = Mix(levelled_weights)
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 
 BENCHMARK_OVERLAP_SQL = r"""
 WITH texts AS (
@@ -96,3 +112,33 @@ def tokenized_documents(spark: SparkSession, data_dir: str, out: str | None = No
     folder = output_folder(spark, out, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), folder, END_OF_DOCUMENT)
     return token_checksums(spark, folder)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty largest inner products found for every twentieth id, with the calibration of the search."""
+    index = VectorIndex.build(usable_vectors(read_table(spark, data_dir, "embeddings")))
+    queries = index.rows.where(F.col("vec_id") % QUERY_EVERY == 0)
+    calibration = index.calibrate(queries, NEIGHBOURS)
+    found = index.search(queries, NEIGHBOURS, calibration.leaf_visits)
+    return found.withColumns({"leaf_visits": F.lit(calibration.leaf_visits), "recall": F.lit(calibration.recall)})
+
+
+def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's block and its slot in the training mix; no slot where its source is over its weight."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return TRAINING_MIX.schedule(docs).drop("text")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by `URL_RULES`, and else by the language models learnt from the pages they decide."""
+    judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score", "block_chance")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards of near equal bytes that keep equal texts together."""
+    size, checksum = (F.length(utf8("text")).cast("long") + 1).alias("size"), F.crc32(utf8("text")).alias("text_crc32")
+    docs = stash(read_table(spark, data_dir, "documents").select("doc_id", size, checksum, digest("text").alias("text")))
+    placed = number_slots(assign_shards(docs, F.col("text"), F.col("size"), shards=SHARDS), "doc_id", "text")
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

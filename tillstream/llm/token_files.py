@@ -84,7 +84,8 @@ def write_token_files(
 
     ranks = {f"rank_{n}": rank for n, rank in enumerate([*(order or [F.col(doc_id)]), F.xxhash64(utf8(text))])}
     ascending = [F.asc_nulls_last(name) for name in ranks]
-    texts = docs.select(F.col(doc_id).cast("long"), utf8(text), *ranks.values()).toDF("doc_id", "text", *ranks)
+    valid = utf8(F.make_valid_utf8(F.col(text).cast("string")))
+    texts = docs.select(F.col(doc_id).cast("long"), valid, *ranks.values()).toDF("doc_id", "text", *ranks)
     ordered = texts.repartitionByRange(*ascending).sortWithinPartitions(*ascending).select("doc_id", "text")
     write = partial(_write_file, folder=folder, definition=spark.sparkContext.broadcast(definition), form=form)
     files = ordered.mapInArrow(write, from_arrow_schema(_FILES))

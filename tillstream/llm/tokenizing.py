@@ -15,12 +15,14 @@ from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 _BLOCK_BYTES = 2 * 2**20
 _REMEMBERED_PIECES = 600_000
 _REMEMBERED_PIECE_BYTES = 48
-_PIECES_PER_CALL = 4096
+_PIECES_PER_TEXT = 200
 
 _BLANKS = b" \n"
 _STOPS = b".,;:!?"
@@ -36,45 +38,51 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
-        self._by_words = _keeps_words_apart(json.loads(definition))
+        self._token_bytes = _token_bytes(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For consecutive blocks of binary texts without nulls: all their ids, and where each text's ids end."""
+        """For consecutive blocks of valid texts without nulls: all their ids, and where each text's ids end."""
         data, offsets = _buffers(texts.cast(pa.large_binary()))
+        encode_block = self._whole if self._token_bytes is None else self._by_pieces
         firsts = np.flatnonzero(np.diff(offsets[:-1] // _BLOCK_BYTES, prepend=-1))
         for first, end in pairwise([*firsts, len(texts)]):
-            yield self._encode_block(data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first])
+            yield encode_block(data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first])
 
-    def _encode_block(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        is_cut = np.zeros(len(data) + 1, bool)
+    def _whole(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts = [str(data[start:end], "utf-8") for start, end in pairwise(offsets.tolist())]
+        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(lists), np.uint32), np.cumsum(list(map(len, lists)))
+
+    def _by_pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        is_cut = _word_ends(data)
         is_cut[offsets] = True
-        if self._by_words:
-            is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = pa.array(self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, ends = _buffers(encoded.take(pieces.indices))
+        pieces = _sliced(data, cuts).dictionary_encode()
+        ids, ends = _buffers(self._ids_of(pieces.dictionary).take(pieces.indices))
         return ids.view(np.uint32), ends[np.searchsorted(cuts, offsets[1:])] // 4
 
-    def _ids_of(self, pieces: np.ndarray) -> list[bytes]:
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
         """The 32-bit ids of each of some distinct pieces."""
         if len(self._known) > _REMEMBERED_PIECES:
             # Frequent words turn up early, so the older half is the one to keep.
             self._known = dict(islice(self._known.items(), _REMEMBERED_PIECES // 2))
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[start : start + _PIECES_PER_CALL]
-            words = [piece.decode(errors="replace") for piece in pieces[places]]
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            joined, end = np.fromiter(chain.from_iterable(lists), np.uint32).tobytes(), 0
-            for place, piece, ids in zip(places, pieces[places], lists):
-                found[place] = joined[end : (end := end + 4 * len(ids))]
-                if len(piece) <= _REMEMBERED_PIECE_BYTES:
-                    self._known[piece] = found[place]
-        return found
+        keys = pieces.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._known.get, keys)), pa.large_binary())
+        if not found.null_count:
+            return found
+        is_new = found.is_null()
+        data, offsets = _buffers(pieces.filter(is_new))
+        # New pieces go to the library joined, wherever the joint is a word end as well, and are parted by length.
+        is_apart = ~_word_ends(data)[offsets]
+        is_apart[::_PIECES_PER_TEXT] = True
+        ids, _ = self._whole(data, offsets[is_apart])
+        bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right")
+        learnt = _sliced(ids.view(np.uint8), 4 * bounds)
+
+        short = np.diff(offsets) <= _REMEMBERED_PIECE_BYTES
+        self._known.update(zip(keys[np.asarray(is_new)][short], learnt.to_numpy(zero_copy_only=False)[short]))
+        return pc.replace_with_mask(found, is_new, learnt)
 
 
 @lru_cache(maxsize=1)
@@ -83,29 +91,37 @@ def worker_encoder(definition: str, special_as_text: bool) -> TextEncoder:
     return TextEncoder(definition, special_as_text)
 
 
-def _keeps_words_apart(definition: dict) -> bool:
-    """Whether a text's ids are sure to be those of its pieces between `_word_ends`."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """The bytes of text behind each id; None unless a text's ids are sure to be those of its pieces."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    added = definition.get("added_tokens", [])
+    keeps_words_apart = (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not definition["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or set(token["content"].encode()) & set(_BLANKS + _STOPS)
-            for token in definition.get("added_tokens", [])
-        )
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(set(token["content"].encode()) & set(_BLANKS + _STOPS) for token in added)
     )
+    if not keeps_words_apart:
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The places of blanks that follow anything but white space, and of stops that follow an ASCII letter or digit."""
+    """Flags for the offsets of blanks after anything but white space, and of stops after an ASCII letter or digit."""
     is_blank, is_stop, is_alphanumeric, may_end_space = _byte_classes()
     places = np.flatnonzero((is_blank | is_stop)[data[2:]]) + 2
     here, before = data[places], data[places - 1]
     after_space = may_end_space[data[places - 2], before]
-    return places[(is_blank[here] & ~after_space) | (is_stop[here] & is_alphanumeric[before])]
+    flags = np.zeros(len(data) + 1, bool)
+    flags[places] = (is_blank[here] & ~after_space) | (is_stop[here] & is_alphanumeric[before])
+    return flags
 
 
 @lru_cache(maxsize=1)
@@ -113,8 +129,8 @@ def _byte_classes() -> tuple[np.ndarray, ...]:
     classes = (_BLANKS, _STOPS, (string.ascii_letters + string.digits).encode())
     may_end_space = np.zeros((256, 256), bool)
     spaces = filter(str.isspace, map(chr, range(sys.maxunicode + 1)))
-    # The Mongolian vowel separator was white space in earlier versions of Unicode.
-    for space in map(str.encode, [*spaces, "᠎"]):
+    # The last one was white space in earlier versions of Unicode.
+    for space in map(str.encode, [*spaces, "\N{MONGOLIAN VOWEL SEPARATOR}"]):
         may_end_space[space[-2] if len(space) > 1 else slice(None), space[-1]] = True
     return (*[np.isin(np.arange(256), list(members)) for members in classes], may_end_space)
 
@@ -124,3 +140,8 @@ def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
     return np.frombuffer(data or b"", np.uint8, bounds[-1]), bounds
+
+
+def _sliced(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The inverse of `_buffers`."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
