@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.session import BROADCAST_BYTES, BROADCAST_ROWS, HEAVY_KEY_ROWS, shuffle_partitions, threshold
-from tillstream.storage.scratch import stash_sized
+from tillstream.storage.scratch import stash, stash_sized
 
 # The key columns as one struct. Structs compare field by field, and null equals null inside them.
 KEY = "_key"

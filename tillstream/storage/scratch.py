@@ -53,7 +53,8 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store rows as a new Parquet table and return that table. Fails if the path is taken."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.to(rows.schema.toNullable()) if partition_by else stored
 
 
 def stash_sized(rows: DataFrame) -> tuple[DataFrame, int]:
