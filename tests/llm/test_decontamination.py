@@ -61,7 +61,7 @@ def test_the_automaton_finds_every_occurrence_and_its_original_characters(text,
 def test_overlap_is_that_of_brute_force(spark, max_pattern_bytes):
     chance = random.Random(1)
     question = prose(chance, 40)
-    items = [(9, question), (10, question[60:200]), (2, "two words"), (2, "two words"), (None, "ONE"), (3, None), (4, "?")]
+    items = [(9, question), (10, question[60:200]), *[(2, "two words")] * 2, (None, "ONE"), (3, None), (4, "?")]
     texts = [
         *ODD_TEXTS,
         f"😀 {prose(chance, 30)} {question.replace(' ', ' -- ')} {prose(chance, 5)}",

@@ -26,7 +26,7 @@ def corpus(spark, sizes, partitions=3):
 def simulated(weights, slots):
     shares, done = [Fraction(weight, sum(weights)) for weight in weights], [0] * len(weights)
     for slot in range(slots):
-        windows = [(math.ceil((k + 1) / w), source, math.floor(k / w)) for source, (k, w) in enumerate(zip(done, shares))]
+        windows = [(math.ceil((k + 1) / w), nth, math.floor(k / w)) for nth, (k, w) in enumerate(zip(done, shares))]
         deadline, source, release = min(window for window in windows if window[2] <= slot)
         yield source, done[source], release, deadline, slot
         done[source] += 1
@@ -34,7 +34,8 @@ def simulated(weights, slots):
 
 def assert_fair(schedule):
     """Slots have no gaps, each lies in its window, and no source ever strays a block from its share."""
-    blocks = sorted(set(tuples(schedule.dropna(subset="slot").select("slot", "release", "deadline", "source", "share"))))
+    placed = schedule.dropna(subset="slot")
+    blocks = sorted(set(tuples(placed.select("slot", "release", "deadline", "source", "share"))))
     shares, done = {source: share for *_, source, share in blocks}, Counter()
     assert [block[0] for block in blocks] == list(range(len(blocks)))
     for slot, release, deadline, source, _ in blocks:
@@ -72,7 +73,7 @@ def test_rows_come_in_slot_order_however_they_are_partitioned(spark):
 
 
 def test_weights_can_be_shares_of_tokens(spark):
-    rows = [(n, "", "long" if n < 30 else "short", 100 if n < 30 else 10) for n in range(630)] + [(-1, "", "none", None)]
+    rows = [(n, "", "long", 100) if n < 30 else (n, "", "short", 10) for n in range(630)] + [(-1, "", "none", None)]
     docs = table(spark, rows, f"{SCHEMA}, tokens long")
     mixed = Mix({"long": 1, "short": 1}, block_size=200, size="tokens").interleave(docs)
     assert_rows(mixed.groupBy("source").sum("tokens"), [("long", 3000), ("short", 3000)])

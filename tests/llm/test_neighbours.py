@@ -84,6 +84,7 @@ def test_the_job_has_exact_scores_and_high_recall_on_the_sample(spark, sample_di
     found, scores = sorted(tuples(nearest_embeddings(spark, sample_dir))), defaultdict(list)
     for query_id, rank, vec_id, score, *_ in found:
         scores[query_id].append(score)
-        assert rank == len(scores[query_id]) and score == pytest.approx(np.dot(vectors[query_id], vectors[vec_id]), 1e-12)
+        assert rank == len(scores[query_id])
+        assert score == pytest.approx(np.dot(vectors[query_id], vectors[vec_id]), 1e-12)
     assert all(len(own) == 20 and own == sorted(own, reverse=True) for own in scores.values())
     assert recall(found, brute_force(vectors, [n for n in vectors if n % 20 == 0], 20)) >= 0.9

@@ -25,7 +25,8 @@ def write_data_dir(spark, folder, documents, labels, items):
 def test_each_stage_removes_what_was_planted_for_it_and_the_tokens_follow_the_mix(either_spark, tmp_path, root):
     chance = random.Random(9)
     question, original = prose(chance, 25), prose(chance, 3000)
-    clean = [(n, prose(chance, 120), "big" if n % 4 else f"small {n % 8}") for n in range(160)] + [(160, original, None)]
+    clean = [(n, prose(chance, 120), "big" if n % 4 else f"small {n % 8}") for n in range(160)]
+    clean.append((160, original, None))
     junk = [(n, "CLICK!! HERE!! " * (n - 190), "big") for n in range(200, 240)]
     copies = [clean[0], (300, original.upper().replace("É", "é").capitalize(), "big"), (301, f"{original} more", "big")]
     leaks = [(400, f"{prose(chance, 2000)} {question.replace(' ', ', ')}", "big")]

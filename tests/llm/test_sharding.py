@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, tuples
+from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, table, with_clashes
 from tillstream.llm import bins
 from tillstream.llm.queries import document_shards, read_table
@@ -84,16 +84,17 @@ def test_groups_go_where_one_global_packing_puts_them(either_spark, root):
 def test_clashing_columns_and_bad_settings(spark):
     rows = with_clashes(table(spark, [(1, "a", 1)], SCHEMA), "shard", "slot", "rank", "order")
     assert_clashes_survive(number_slots(assign_shards(rows, F.col("name"), F.col("size"), shards=3), "id"))
-    for settings_ in ({}, {"capacity": 5, "shards": 2}, {"shards": 0}):
+    for limits in ({}, {"capacity": 5, "shards": 2}, {"shards": 0}):
         with pytest.raises(ValueError, match="either"):
-            assign_shards(rows, F.col("name"), F.col("size"), **settings_)
+            assign_shards(rows, F.col("name"), F.col("size"), **limits)
 
 
 @pytest.mark.parametrize("texts", [ODD_TEXTS * 2, []], ids=["odd", "empty"])
 def test_the_job_places_every_row(spark, root, texts):
     table(spark, enumerate(texts)).write.parquet(f"{root}/documents.parquet")
     expected = [(n, len(data := (text or "").encode()) + 1, zlib.crc32(data)) for n, text in enumerate(texts)]
-    assert_rows(document_shards(spark, root).where("shard BETWEEN 0 AND 7").select("doc_id", "size", "text_crc32"), expected)
+    placed = document_shards(spark, root).where("shard BETWEEN 0 AND 7")
+    assert_rows(placed.select("doc_id", "size", "text_crc32"), expected)
 
 
 def test_the_sample_gives_eight_even_shards_that_keep_equal_texts_together(spark, sample_dir):

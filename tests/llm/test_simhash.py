@@ -1,7 +1,7 @@
 """Golay keys and SimHash classes against comparing all pairs. The documents are made up."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -33,7 +33,8 @@ def components(nodes, links):
 
 
 def close_pairs(prints, distance=3):
-    return [(one, other) for one, other in combinations(set(prints), 2) if ((one ^ other) % 2**64).bit_count() <= distance]
+    pairs = combinations(set(prints), 2)
+    return [(one, other) for one, other in pairs if ((one ^ other) % 2**64).bit_count() <= distance]
 
 
 def brute_force(rows):
@@ -96,7 +97,7 @@ def test_a_crowd_is_connected_as_by_all_pairs_with_far_fewer_links(spark, tile_r
 def test_classes_are_those_of_brute_force(either_spark, corpus):
     expected = brute_force(corpus)
     found = tuples(near_duplicate_classes(with_clashes(table(either_spark, corpus), "fingerprint", "first")))
-    assert sorted(((doc_id, value % 2**64, first) for doc_id, value, first in found), key=str) == sorted(expected, key=str)
+    assert Counter((doc_id, value % 2**64, first) for doc_id, value, first in found) == Counter(expected)
     assert any(one[2] == other[2] and (one[1] ^ other[1]).bit_count() > 3 for one, other in combinations(expected, 2))
 
 

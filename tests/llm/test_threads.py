@@ -57,7 +57,8 @@ def test_a_forest_of_interleaved_threads_is_recovered_without_its_quotes(either_
     turn = {n: [other for other in order if root[other] == root[n]].index(n) for n in own}
 
     messages = table(either_spark, [(-n, text, n) for n, text in texts.items()], f"{SCHEMA}, sent long")
-    linked = link_conversations(messages, sent="sent").select("sent", "conversation_id", "turn", "depth", "parent_id", "own_text")
+    columns = ("sent", "conversation_id", "turn", "depth", "parent_id", "own_text")
+    linked = link_conversations(messages, sent="sent").select(*columns)
     assert_rows(linked, [(n, -root[n], turn[n], depth[n], parent[n] and -parent[n], own[n]) for n in own])
 
 

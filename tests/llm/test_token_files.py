@@ -20,7 +20,8 @@ from tillstream.llm.queries import read_table, tokenized_documents
 from tillstream.llm.tasks import published
 from tillstream.llm.token_files import TokenSequences, read_documents, write_token_files
 
-BYTE_LEVEL, WORD_LEVEL = (Path(os.environ["TOKENIZER_DIR"], f"{name}.json") for name in ("byte_bpe_50k", "word_bpe_49k"))
+BYTE_LEVEL = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+WORD_LEVEL = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TOKENIZER = Tokenizer.from_file(str(BYTE_LEVEL))
 
 FRAGMENTS = [*" " * 4, *"\n\t\r.,!'7éà😀\x85\xa0\x1c\N{EM SPACE}\N{IDEOGRAPHIC SPACE}", "the", "'s", "<|endoftext|>"]
@@ -72,7 +73,7 @@ def test_documents_and_sequences_read_back_exactly(strained_spark, tmp_path, end
 
     lists = [[*whole(text), end_id] for _, text in rows]
     starts = accumulate(map(len, lists), initial=0)
-    expected = [(row[0], start, len(ids), np.array(ids, "<u4").tobytes()) for row, start, ids in zip(rows, starts, lists)]
+    expected = [(row[0], at, len(ids), np.array(ids, "<u4").tobytes()) for row, at, ids in zip(rows, starts, lists)]
     assert_rows(read_documents(strained_spark, folder), expected)
 
     sequences = TokenSequences(folder)

@@ -50,7 +50,8 @@ def members(file):
 def test_declared_lengths_decide_where_records_end(version, contents):
     file = version_block(version) + b"".join(arc(version, "http://a.invalid/a b 1", content) for content in contents)
     _, *records = arc_records(io.BytesIO(file))
-    assert [(record.fields["url"], record.content) for record in records] == [("http://a.invalid/a b 1", c) for c in contents]
+    assert [record.content for record in records] == contents
+    assert all(record.fields["url"] == "http://a.invalid/a b 1" for record in records)
     assert all(record.fields["content_type"] == "text/html" and not record.problem for record in records)
 
 

@@ -54,7 +54,7 @@ class KMeansTree:
         return leaves
 
     def best_bins_first(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, lazily. A priority queue holds the branches passed by, ranked by the best product they promise."""
+        """All leaves, lazily. A priority queue ranks the branches passed by the best product that they promise."""
         length, queue = np.linalg.norm(query), [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)

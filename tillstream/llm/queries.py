@@ -138,7 +138,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of near equal bytes that keep equal texts together."""
     size, checksum = (F.length(utf8("text")).cast("long") + 1).alias("size"), F.crc32(utf8("text")).alias("text_crc32")
-    docs = stash(read_table(spark, data_dir, "documents").select("doc_id", size, checksum, digest("text").alias("text")))
+    docs = read_table(spark, data_dir, "documents")
+    docs = stash(docs.select("doc_id", size, checksum, digest("text").alias("text")))
     placed = number_slots(assign_shards(docs, F.col("text"), F.col("size"), shards=SHARDS), "doc_id", "text")
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

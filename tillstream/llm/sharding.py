@@ -52,7 +52,7 @@ def assign_shards(
 
 
 def number_slots(sharded: DataFrame, *order: Column | str) -> DataFrame:
-    """Add `slot`, each row's place in its `shard` by `order`, without gaps from 0. Rows are shuffled: keep them narrow."""
+    """Add `slot`, each row's place in its `shard` by `order`, gapless from 0. Rows are shuffled: keep them narrow."""
     rows = sharded.select(packed(sharded, "slot"), "shard", F.struct(*order).alias("order"), F.lit(1).alias("one"))
     # Stored row numbers let even equal rows spread over several slices.
     rows = stash(rows.withColumn("tie", F.monotonically_increasing_id()))

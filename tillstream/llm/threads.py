@@ -82,7 +82,8 @@ def _parents(passages: DataFrame, min_share: float) -> DataFrame:
     matched = running(marked, ["hash"], ["node", "own"], parent=last_before("author"), writers=sum_before("own"))
 
     votes = matched.where(~is_own).repartition("node").groupBy("node", "level", "parent")
-    votes = votes.agg(F.sum("words").alias("words"), F.sum(F.expr("1000L * words div greatest(writers, 1)")).alias("rare"))
+    rare_words = F.expr("1000L * words div greatest(writers, 1)")
+    votes = votes.agg(F.sum("words").alias("words"), F.sum(rare_words).alias("rare"))
     share = F.col("words") / F.sum("words").over(Window.partitionBy("node", "level"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy("level", F.desc("rare"), F.desc("parent")))
     return (
@@ -99,7 +100,8 @@ def _with_roots(parents: DataFrame) -> DataFrame:
     climbing = parents.withColumns({"root": F.col("parent"), "depth": F.lit(1).cast("long"), "arrived": F.lit(False)})
     finished = climbing.limit(0)
     while not climbing.isEmpty():
-        known = finished.union(climbing).select(F.col("node").alias("root"), F.struct("root", "depth", "arrived").alias("up"))
+        up = F.struct("root", "depth", "arrived").alias("up")
+        known = finished.union(climbing).select(F.col("node").alias("root"), up)
         moved = lookup(climbing, known, ["root"], "left").withColumns(
             {
                 "root": F.coalesce("up.root", "root"),
