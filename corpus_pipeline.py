@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.decontamination import benchmark_windows, drop_contaminated
-from tillstream.llm.queries import END_OF_DOCUMENT, MIN_QUALITY, TRAINING_MIX, quality_model, read_table, token_checksums
+from tillstream.llm.queries import (
+    END_OF_DOCUMENT,
+    MIN_QUALITY,
+    TRAINING_MIX,
+    quality_model,
+    read_table,
+    token_checksums,
+)
 from tillstream.llm.simhash import drop_near_duplicates
 from tillstream.llm.token_files import write_token_files
 from tillstream.storage.scratch import output_folder, scratch_scope, write_table
