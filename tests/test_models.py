@@ -18,7 +18,7 @@ from tillstream.definitions import sql_definitions
 from tillstream.layouts import V2
 from tillstream.models import cancellations
 from tillstream.models.demand import elasticities, product_demand_forecast, weekly_forecast
-from tillstream.models.history import mark_exceptional_days
+from tillstream.models.history import with_day_weights
 from tillstream.models.loyalty import client_return_prediction, predict_returns
 from tillstream.models.recommendations import product_recommendations, recommend
 from tillstream.models.segments import client_segments, segment_clients, with_log_activity
@@ -43,6 +43,17 @@ def lopsided_dir(sample_dir, tmp_path_factory) -> str:
     return write_data_dir(tmp_path_factory.mktemp("lopsided"), orders_v2=lopsided)
 
 
+@pytest.fixture(scope="module")
+def grown_dir(sample_dir, tmp_path_factory) -> str:
+    """The sample with eight times the clients and orders from five weeks before the cut-off on."""
+    grown = """
+        SELECT orders_v2.* REPLACE (client_id || repeat('+', copy) AS client_id)
+        FROM orders_v2, range(8) AS copies(copy)
+        WHERE copy = 0 OR order_date BETWEEN '2024-09-02' AND '2024-12-31'
+    """
+    return write_data_dir(tmp_path_factory.mktemp("grown"), orders_v2=run_sql(sample_dir, grown).to_pylist())
+
+
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
@@ -105,7 +116,7 @@ def test_cancellation_risk_beats_ranking_by_amount_and_sees_no_future(spark, req
         assert_rows(blind, tuples(risks.select("order_id", "risk")))
 
 
-@each_feed
+@pytest.mark.parametrize("feeds", ["sample_dir", "lopsided_dir", "grown_dir", "awkward_dir"])
 def test_return_prediction_keeps_up_with_recency_and_sees_no_future(spark, request, feeds, root):
     data_dir = request.getfixturevalue(feeds)
     predictions = client_return_prediction(spark, data_dir, root)
@@ -129,7 +140,7 @@ def test_return_prediction_keeps_up_with_recency_and_sees_no_future(spark, reque
 
 
 @pytest.mark.parametrize("cut_off", [date(2024, 10, 7), date(2024, 6, 3)])
-@pytest.mark.parametrize("feeds", ["sample_dir", "lopsided_dir"])
+@pytest.mark.parametrize("feeds", ["sample_dir", "lopsided_dir", "grown_dir"])
 def test_the_forecast_beats_repeating_last_week(spark, request, feeds, cut_off):
     data_dir = request.getfixturevalue(feeds)
     forecast = product_demand_forecast(spark, data_dir, cut_off)
@@ -159,11 +170,20 @@ def test_the_forecast_repeats_steady_demand_whatever_comes_later(spark):
     assert_rows(forecast, [("X1", monday, 999, 6.0), ("ancient", monday, 0, 0.0)])
 
 
-def test_a_day_is_exceptional_against_recent_days_and_not_against_stray_old_dates(spark):
-    rows_by_days_ago = {1: 10, 2: 10, 3: 51, 4: 10, 0: 99} | dict.fromkeys(range(5000, 5020), 1)
+def test_a_lone_busy_day_is_weighted_down_but_lasting_growth_is_not(spark):
+    rows_by_days_ago = dict.fromkeys(range(1, 11), 16) | dict.fromkeys(range(11, 40), 2) | {25: 40, 0: 99, 5000: 1}
     rows = [order(order_date=str(CUT_OFF - timedelta(ago))) for ago, n in rows_by_days_ago.items() for _ in range(n)]
-    marked = mark_exceptional_days(usable(orders_frame(spark, rows), "order_day"), CUT_OFF)
-    assert_rows(marked.where("exceptional").distinct(), [(CUT_OFF - timedelta(3), True)])
+    weighted = with_day_weights(usable(orders_frame(spark, rows), "order_day"), CUT_OFF)
+    assert weighted.count() == len(rows)
+    assert_rows(weighted.where("weight != 1").distinct(), [(CUT_OFF - timedelta(25), 0.1)])
+
+
+def test_regular_bulk_orders_are_forecast_in_full(spark):
+    monday, usual = date(2024, 10, 7), [("screw", 1)] * 600 + [("pallet", 5000)]
+    days = [str(monday - timedelta(weeks=week)) for week in range(1, 7)]
+    rows = [order(product_id=name, quantity=units, order_date=day) for day in days for name, units in usual]
+    forecast = weekly_forecast(orders_frame(spark, rows), monday, weeks=1)
+    assert_rows(forecast.select("product_id", "forecast_units"), [("screw", 600.0), ("pallet", 5000.0)])
 
 
 def test_elasticity_recovers_a_known_curve(spark):

@@ -3,23 +3,17 @@
 import statistics
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import is_positive, ratio
 from tillstream.layouts import V2
-from tillstream.models.history import mark_exceptional_days
 from tillstream.operators.selection import usable
+from tillstream.operators.skew import lookup
 from tillstream.sources.feeds import read_orders
 from tillstream.storage.scratch import stash
 
-# Quantities above this quantile are bulk orders or slips, and count only up to it.
-_ORDINARY_QUANTILE = 0.998
-
-# Bulk orders do keep coming, so their past share is added back. Beyond this much it is taken for slips.
-_MAX_BULK_UPLIFT = 1.1
-
-# The shop's present level is the median of its last weeks, which one exceptional week does not move.
+# The shop's present level is the median of its last weeks. One exceptional week does not move it; three are a trend.
 _LEVEL_WEEKS = range(-5, 0)
 
 
@@ -27,22 +21,19 @@ def weekly_forecast(orders: DataFrame, cut_off: date, weeks: int = 4, half_life_
     """Forecast and actual units of every earlier product in each of the `weeks` from the cut-off.
 
     Most products sell too rarely to show a trend of their own. So the shop's present level is shared out
-    among them by their smoothed weekly units.
+    among them by their smoothed share of each week's units. Every order counts in full. As a share is at
+    most 1, a burst or a mistyped quantity can sway no more than its own week does.
     """
     week = F.col("week")
     sales = usable(orders.where(F.col("quantity") > 0), "product_id", "order_day", "quantity")
     sales = sales.withColumn("week", F.floor(F.datediff("order_day", F.lit(cut_off)) / 7).cast("int"))
-    largest = F.lit(sales.where(week < 0).agg(F.percentile_approx("quantity", _ORDINARY_QUANTILE)).first()[0])
-    ordinary = F.when(F.col("exceptional"), 0).otherwise(F.least("quantity", largest))
-    bulk = F.greatest(F.col("quantity") - largest, F.lit(0))
-    weekly = stash(
-        mark_exceptional_days(sales.where(week < weeks), cut_off)
-        .groupBy("product_id", "week")
-        .agg(F.sum("quantity").alias("units"), F.sum(ordinary).alias("ordinary"), F.sum(bulk).alias("bulk"))
-    )
+    weekly = stash(sales.where(week < weeks).groupBy("product_id", "week").agg(F.sum("quantity").alias("units")))
 
-    level = _shop_level(weekly.where(week < 0))
-    rates = stash(_smoothed_rates(weekly.where(week < 0), largest, half_life_weeks))
+    past = weekly.where(week < 0)
+    shop = past.groupBy("week").agg(F.sum("units").alias("shop_units"))
+    recent = dict(shop.where(week >= min(_LEVEL_WEEKS)).collect())
+    level = statistics.median(recent.get(number, 0) for number in _LEVEL_WEEKS)
+    rates = stash(_smoothed_shares(lookup(past, shop, ["week"]), half_life_weeks))
     share = F.coalesce(ratio("rate", rates.agg(F.sum("rate")).scalar()), F.lit(0.0))
     return (
         rates.withColumn("week", F.explode(F.lit(list(range(weeks)))))
@@ -56,26 +47,12 @@ def weekly_forecast(orders: DataFrame, cut_off: date, weeks: int = 4, half_life_
     )
 
 
-def _shop_level(past: DataFrame) -> float:
-    """The units that the whole shop can expect in a week."""
-    recent = [F.sum(F.when(F.col("week") == number, F.col("ordinary"))) for number in _LEVEL_WEEKS]
-    bulk_share, *totals = (value or 0 for value in past.agg(ratio(F.sum("bulk"), F.sum("ordinary")), *recent).first())
-    return statistics.median(totals) * min(1 + bulk_share, _MAX_BULK_UPLIFT)
-
-
-def _smoothed_rates(past: DataFrame, largest_order: Column, half_life_weeks: float) -> DataFrame:
-    """Each product's exponentially weighted mean of weekly units, over the weeks since it was first ordered.
-
-    A week counts for at most twice the product's second best plus one order, so a lone burst is not carried on.
-    """
-    best_first = Window.partitionBy("product_id").orderBy(F.desc("ordinary"))
-    second_best = F.nth_value("ordinary", 2).over(best_first.rowsBetween(Window.unboundedPreceding, 1))
-    steady = past.withColumn("steady", F.least("ordinary", 2 * F.coalesce(second_best, F.lit(0)) + largest_order))
-
+def _smoothed_shares(past: DataFrame, half_life_weeks: float) -> DataFrame:
+    """Each product's exponentially weighted mean share of the shop, over the weeks since it was first ordered."""
     decay = F.lit(0.5 ** (1 / half_life_weeks))
-    weighted = F.sum(F.col("steady") * F.pow(decay, -1 - F.col("week")))
+    weighted = F.sum(F.col("units") / F.col("shop_units") * F.pow(decay, -1 - F.col("week")))
     all_weights = (1 - F.pow(decay, -F.min("week"))) / (1 - decay)
-    return steady.groupBy("product_id").agg((weighted / all_weights).alias("rate"))
+    return past.groupBy("product_id").agg((weighted / all_weights).alias("rate"))
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str, cut_off: date = date(2024, 10, 7)) -> DataFrame:

@@ -13,7 +13,7 @@ from tillstream.storage.scratch import stash
 
 
 def save_classifier(examples: DataFrame, features: Sequence[str], outcome: str, path: str) -> None:
-    """Fit a logistic regression of a boolean `outcome` on numeric `features`, and save it.
+    """Fit a logistic regression of an `outcome`, boolean or from 0 to 1, on numeric `features`, and save it.
 
     Examples are first counted on a grid of tenths, so features should be logarithms or of a like scale.
     The solver then iterates over the weighted cells, whose number does not grow with the data.
@@ -22,7 +22,15 @@ def save_classifier(examples: DataFrame, features: Sequence[str], outcome: str,
     outcome so far, then gets a cautious model instead of an error or a certainty.
     """
     on_grid = [(F.rint(F.col(name) * 10) / 10).alias(name) for name in features]
-    cells = examples.groupBy(F.col(outcome).cast("double").alias("label"), *on_grid).count()
+    ones = F.sum(F.col(outcome).cast("decimal(10,9)"))
+    both = F.stack(F.lit(2), F.lit(1.0), F.col("ones").cast("double"), F.lit(0.0), F.col("zeros").cast("double"))
+    cells = (
+        examples.groupBy(*on_grid)
+        .agg(ones.alias("ones"), (F.count("*") - ones).alias("zeros"))
+        .select(both.alias("label", "count"), *features)
+        .where(F.col("count") > 0)
+        .select("label", *features, "count")
+    )
     prior = examples.sparkSession.range(2, numPartitions=1).select("id", *[F.lit(0.0)] * len(features), F.lit(1))
     steps = [
         VectorAssembler(inputCols=list(features), outputCol="features"),

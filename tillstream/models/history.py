@@ -1,23 +1,26 @@
-"""Telling the past that will repeat from the past that will not."""
+"""How much each day of the past says about the days to come."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.skew import lookup
 
-# Only recent days say what is usual. Older ones include the shop's early days and mistyped years.
-_RECENT = timedelta(days=90)
+_NEIGHBOURING_DAYS = 7
 
 
-def mark_exceptional_days(rows: DataFrame, cut_off: date, factor: float = 5) -> DataFrame:
-    """Add `exceptional`: whether the row's `order_day` is a past one with over `factor` times the usual rows.
+def with_day_weights(rows: DataFrame, cut_off: date, tolerance: float = 2) -> DataFrame:
+    """Add a `weight` above 0 and up to 1 to each row, by how busy its `order_day` was among the days around it.
 
-    Such a day is a one-off sale or a misdated batch, and a model that learned from it would expect more.
+    These are Huber weights: a day weighs at most `tolerance` times the median of its fortnight, and shares that
+    between its rows. A one-off sale or a misdated batch then has a bounded pull on a model. Lasting growth lifts the
+    median with it and keeps its full weight, as do the days from the cut-off, which are not looked at.
     """
-    days = rows.where(F.col("order_day") < cut_off).groupBy("order_day").count()
-    usual = days.where(F.col("order_day") >= cut_off - _RECENT).agg(F.median("count"))
-    exceptional = days.where(F.col("count") > factor * usual.scalar())
-    marked = lookup(rows, exceptional, ["order_day"], "left")
-    return marked.select(*rows.columns, F.col("count").isNotNull().alias("exceptional"))
+    days = rows.where(F.col("order_day") < cut_off).groupBy(F.unix_date("order_day").alias("day")).count()
+    around = F.explode(F.sequence(F.col("day") - _NEIGHBOURING_DAYS, F.col("day") + _NEIGHBOURING_DAYS))
+    own = F.max(F.when(F.col("day") == F.col("centre"), F.col("count")))
+    weight = (tolerance * F.median("count") / own).alias("weight")
+    weights = days.withColumn("centre", around).groupBy("centre").agg(weight)
+    weighted = lookup(rows.withColumn("centre", F.unix_date("order_day")), weights.dropna(), ["centre"], "left")
+    return weighted.select(*rows.columns, F.least("weight", F.lit(1.0)).alias("weight"))

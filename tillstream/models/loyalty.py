@@ -6,12 +6,12 @@ who ordered during it. It is then applied to how they have behaved up to the cut
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.layouts import V2
 from tillstream.models.fitting import save_classifier, with_probability
-from tillstream.models.history import mark_exceptional_days
+from tillstream.models.history import with_day_weights
 from tillstream.operators.selection import usable
 from tillstream.sources.feeds import read_orders
 from tillstream.storage.scratch import output_folder, stash
@@ -23,29 +23,35 @@ _FEATURES = ("log_silence", "silent_years", "log_age", "log_days", *[f"log_days_
 def client_behaviour(order_days: DataFrame, as_of: date, horizon: timedelta) -> DataFrame:
     """For each client that ordered before `as_of`: features from those days alone, and `did_return` after.
 
-    Features leave out the days that are `exceptional`. A client with no others counts as long silent.
+    Days count by their `weight`, and a light one as if it lay further back. `return_weight` is the label to learn:
+    the greatest weight among the days on which the client returned.
     """
-    days_ago = F.datediff(F.lit(as_of), "order_day")
-    past = F.when((days_ago > 0) & ~F.col("exceptional"), days_ago)
+    days_ago, weight = F.datediff(F.lit(as_of), "order_day"), F.col("weight")
+    past, is_return = F.when(days_ago > 0, days_ago), days_ago.between(1 - horizon.days, 0)
     # Mistyped years must not look like decades of silence or of custom.
-    silence, age = F.least(F.min(past), F.lit(730)), F.least(F.max(past), F.lit(365))
+    silence, age = F.least(F.min(past / weight**2), F.lit(730)), F.least(F.max(past), F.lit(365))
+
+    def log_days(counted: Column) -> Column:
+        return F.log1p(F.sum(F.when(counted, weight).otherwise(0)))
+
     clients = order_days.groupBy("client_id").agg(
-        F.min(F.when(days_ago > 0, days_ago)).alias("recency_days"),
-        F.bool_or(days_ago.between(1 - horizon.days, 0)).alias("did_return"),
+        F.min(past).alias("recency_days"),
+        F.bool_or(is_return).alias("did_return"),
+        F.max(F.when(is_return, weight).otherwise(0)).alias("return_weight"),
         F.log(silence).alias("log_silence"),
         (silence / 365).alias("silent_years"),
         F.log(age).alias("log_age"),
-        F.log1p(F.count(past)).alias("log_days"),
-        *[F.log1p(F.count_if(past <= span)).alias(f"log_days_{span}") for span in _RECENT_SPANS],
+        log_days(past.isNotNull()).alias("log_days"),
+        *[log_days(past <= span).alias(f"log_days_{span}") for span in _RECENT_SPANS],
     )
     return clients.dropna(subset="recency_days")
 
 
 def predict_returns(orders: DataFrame, cut_off: date, horizon: timedelta, model_path: str) -> DataFrame:
     """Each earlier client's probability of ordering within `horizon` of the cut-off, and whether it did."""
-    order_days = mark_exceptional_days(stash(usable(orders, "client_id", "order_day").distinct()), cut_off)
-    history = order_days.where((F.col("order_day") < cut_off) & ~F.col("exceptional"))
-    save_classifier(client_behaviour(history, cut_off - horizon, horizon), _FEATURES, "did_return", model_path)
+    order_days = with_day_weights(stash(usable(orders, "client_id", "order_day").distinct()), cut_off)
+    history = order_days.where(F.col("order_day") < cut_off)
+    save_classifier(client_behaviour(history, cut_off - horizon, horizon), _FEATURES, "return_weight", model_path)
     scored = with_probability(client_behaviour(order_days, cut_off, horizon), model_path, "return_probability")
     return scored.select("client_id", "recency_days", "did_return", "return_probability")
 
