@@ -29,6 +29,11 @@ def split_fields(line: Column) -> Column:
     return F.when(has_quoted_field, F.transform(as_written, _unquoted)).otherwise(F.split(line, ","))
 
 
+def first_fields(line: Column, count: int) -> Column:
+    """A line that has more than `count` fields cut after that many; any other line unchanged."""
+    return F.regexp_replace(line, rf"(?s)\A((?>(?:{_QUOTED}|[^,]*+),){{{count}}}).*", "$1")
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)

@@ -63,7 +63,8 @@ def orders_by_status(orders: DataFrame, layout: Layout) -> DataFrame:
 
 def is_high_value(layout: Layout, above: float = HIGH_VALUE_AMOUNT) -> Column:
     """Whether the amount is strictly above the threshold. NaN is; null is not."""
-    return F.col(layout.amount) > above
+    # Some writers leave NaN out of a row group's maximum, so a scan given only the comparison would skip it.
+    return (F.col(layout.amount) > above) | F.isnan(layout.amount)
 
 
 def high_value_orders(orders: DataFrame, layout: Layout, above: float = HIGH_VALUE_AMOUNT) -> DataFrame:
@@ -82,17 +83,20 @@ def top_products(orders: DataFrame, layout: Layout) -> DataFrame:
     return orders.groupBy(*layout.product_keys).agg(units_sold())
 
 
-def statistics(orders: DataFrame, layout: Layout) -> DataFrame:
-    """One row with the minimum, maximum, mean and sum of the quantities and of the amounts."""
+def statistic_measures(layout: Layout) -> list[Column]:
+    """The minimum, maximum, mean and sum of the quantities and of the amounts."""
     columns = {"quantity": "quantity", "amount": layout.amount}
     aggregates = {"min": F.min, "max": F.max, "avg": F.avg, "sum": F.sum}
-    return orders.agg(
-        *[
-            aggregate(column).alias(f"{statistic}_{label}")
-            for label, column in columns.items()
-            for statistic, aggregate in aggregates.items()
-        ]
-    )
+    return [
+        aggregate(column).alias(f"{statistic}_{label}")
+        for label, column in columns.items()
+        for statistic, aggregate in aggregates.items()
+    ]
+
+
+def statistics(orders: DataFrame, layout: Layout) -> DataFrame:
+    """One row with the `statistic_measures`."""
+    return orders.agg(*statistic_measures(layout))
 
 
 @dataclass(frozen=True)

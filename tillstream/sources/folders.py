@@ -1,16 +1,23 @@
 """Landing folders: the CSV files of orders that senders drop off."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tillstream.functions.csv import typed
+from tillstream.functions.csv import first_fields, typed
 from tillstream.layouts import Layout
+from tillstream.storage.files import glob_escaped
 
 # With a quote as the escape, `14"` and `"14"""` are the same product name.
 CSV_OPTIONS = {"header": True, "escape": '"'}
 
+# Spark's CSV parser fails on a line of over 20,480 fields, which would stop a stream for good. So it first gives whole
+# lines, as no line holds this separator, and one that is long enough to be too wide is cut before it is split.
+_WHOLE_LINES = {"header": True, "sep": "\r", "quote": "", "escape": ""}
+_SURELY_NARROW_BYTES = 20_000
+
 # By default Spark forgets a file after a week. It would then skip a file that is moved in with an old
 # modification time, and read a rewritten one again.
 WATCH_OPTIONS = {"maxFileAge": "36500d"}
@@ -42,7 +49,16 @@ def read_folder(
 
 def watch_text(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Stream the raw lines of a folder's visible files. `split_start` is where the line's piece of file begins."""
-    lines = spark.readStream.options(**(WATCH_OPTIONS | options)).text(folder, pathGlobFilter=_VISIBLE_FILES)
+    reader = spark.readStream.options(**(WATCH_OPTIONS | options))
+    return _placed_lines(reader.text(folder, pathGlobFilter=_VISIBLE_FILES))
+
+
+def read_text(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """The raw lines of just the named files of a folder, as `watch_text` gives them."""
+    return _placed_lines(spark.read.text([glob_escaped(f"{folder}/{name}") for name in names]))
+
+
+def _placed_lines(lines: DataFrame) -> DataFrame:
     return lines.select(
         _file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -63,11 +79,14 @@ def _orders(
     file_column: str | None,
     options: dict,
 ) -> DataFrame:
-    as_text = StructType([StructField(name, StringType()) for name in layout.fields])
-    lines = reader.schema(as_text).options(**(CSV_OPTIONS | options)).csv(folder, pathGlobFilter=_VISIBLE_FILES)
-    fields = [typed(F.col(field.name), field.dataType).alias(field.name) for field in layout.schema]
-    source = [_file_name().alias(file_column)] if file_column else []
-    return lines.select(*fields, *source)
+    lines = reader.schema("line string").options(**(_WHOLE_LINES | options)).csv(folder, pathGlobFilter=_VISIBLE_FILES)
+    line = F.col("line")
+    narrow = F.when(F.octet_length(line) > _SURELY_NARROW_BYTES, first_fields(line, len(layout.fields))).otherwise(line)
+    as_text = ", ".join(f"{name} string" for name in layout.fields)
+    source = {file_column: _file_name()} if file_column else {}
+    split = lines.withColumns({"text": F.from_csv(narrow, as_text, {"escape": CSV_OPTIONS["escape"]}), **source})
+    fields = [typed(F.col(f"text.{field.name}"), field.dataType).alias(field.name) for field in layout.schema]
+    return split.select(*fields, *source)
 
 
 def write_folder(orders: DataFrame, folder: str, layout: Layout) -> None:
