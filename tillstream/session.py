@@ -19,7 +19,7 @@ _DEFAULTS = {
     BROADCAST_BYTES: 16 * 2**20,
     BROADCAST_ROWS: 1_000_000,
     WIDE_BASKET_ITEMS: 100,
-    COMPACT_EVERY: 25,
+    COMPACT_EVERY: 8,
 }
 
 

@@ -4,7 +4,8 @@ All of them hide a half-written batch from readers and take a replayed batch wit
 """
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,13 @@ from pyspark.sql.types import StructField, StructType
 from tillstream.session import COMPACT_EVERY, threshold
 from tillstream.storage.files import FileSystem, OwnFolder
 
+# Parquet skips pages by their statistics. Small pages without a shared dictionary make that pay for single keys.
+_SKIPPABLE_PAGES = {
+    "parquet.block.size": 2**24,
+    "parquet.page.row.count.limit": 500,
+    "parquet.enable.dictionary": False,
+}
+
 
 def _plain_schema(schema: StructType | str) -> StructType:
     """Just the names and types of a schema or of DDL text, with every column nullable."""
@@ -52,6 +60,7 @@ class BatchTable:
 
     Batches can be parts of one table (`read`) or whole versions of it (`latest`, `batch`). For versions,
     `keep` is how many of those written by this object stay; what earlier runs wrote is left alone.
+    With `sorted_by`, a filter on that column reads little more of a batch than the rows it matches.
     """
 
     def __init__(
@@ -61,6 +70,7 @@ class BatchTable:
         schema: StructType | str,
         partition_by: Sequence[str] = (),
         keep: int | None = None,
+        sorted_by: str | None = None,
     ):
         if keep is not None and keep < 2:
             raise ValueError("A replayed batch starts from the version before it, so keep at least two.")
@@ -69,6 +79,7 @@ class BatchTable:
         self.schema = _plain_schema(schema)
         self._partition_by = tuple(partition_by)
         self._keep = keep
+        self._sorted_by = sorted_by
         self._files = FileSystem(spark, path)
         self._written: dict[int, list[OwnFolder]] = {}
 
@@ -76,13 +87,25 @@ class BatchTable:
         """Store a batch. The signature is that of a `foreachBatch` function."""
         attempt = f"{batch_id:010d}-{time.time_ns()}"
         data = self._files.claim(f"{self.path}/batch={attempt}")
-        rows.select(*self.schema.names).write.partitionBy(*self._partition_by).parquet(data.path, "append")
-        marker = self._files.claim(f"{self.path}/_commits/{attempt}")
-        if self._keep is not None:
-            self._written.setdefault(batch_id, []).extend([marker, data])
-            if len(self._written) > self._keep:
-                for folder in self._written.pop(min(self._written)):
-                    folder.remove()
+        written = self._written.setdefault(batch_id, [])
+        written.append(data)
+        rows, options = rows.select(*self.schema.names), {}
+        if self._sorted_by:
+            # The hash lets a heavy key spread over several files.
+            rows, options = rows.orderBy(self._sorted_by, F.xxhash64(*rows.columns)), _SKIPPABLE_PAGES
+        rows.write.options(**options).partitionBy(*self._partition_by).parquet(data.path, "append")
+        written.append(self._files.claim(f"{self.path}/_commits/{attempt}"))
+        if self._keep is not None and len(self._written) > self._keep:
+            self.discard(min(self._written))
+
+    def discard(self, batch_id: int) -> None:
+        """Remove what this object wrote of a batch, finished or not."""
+        for folder in reversed(self._written.pop(batch_id, [])):
+            folder.remove()
+
+    def folders(self, batch_id: int) -> list[str]:
+        """The folders of all attempts at a batch, by any run."""
+        return self._files.glob(self.path, f"batch={batch_id:010d}-*")
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The finished batches, oldest first."""
@@ -103,6 +126,10 @@ class BatchTable:
             raise LookupError(f"{self.path} has no finished batch {batch_id}")
         return self._load([attempts[batch_id]]).drop("batch_id")
 
+    def batches(self, batch_ids: Collection[int]) -> DataFrame:
+        """The rows of some finished batches, each with its `batch_id`."""
+        return self._load([attempt for batch_id, attempt in self._attempts().items() if batch_id in batch_ids])
+
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest finished batch; no rows if there is none."""
         return self._load(list(self._attempts(before=before).values())[-1:]).drop("batch_id")
@@ -130,9 +157,10 @@ class MergeTable:
     """A table whose batches are merged by key, without rewriting the table for each of them.
 
     A batch stores only its own rows, in `changes`. `merge` combines the rows of several batches, and
-    must give the same answer when some of them were combined before. Every `COMPACT_EVERY` batches the
-    merged table is written out, so that a reader never has more than that many batches to merge.
-    Changes that have long been compacted are let go, unless `keep_changes` is set.
+    must give the same answer when some of them were combined before. Compaction is in tiers: `COMPACT_EVERY`
+    batches become one run, as many runs become one of the next tier, and so on. So both the times that a row is
+    rewritten and the pieces that a reader merges grow only with the logarithm of the history.
+    Pieces that have long been compacted are let go, though not the changes if `keep_changes` is set.
     """
 
     def __init__(
@@ -142,34 +170,58 @@ class MergeTable:
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
         keep_changes: bool = False,
+        sorted_by: str | None = None,
     ):
-        self._compact_every = threshold(spark, COMPACT_EVERY)
+        self._compact_every = max(2, threshold(spark, COMPACT_EVERY))
         kept_changes = None if keep_changes else 2 * self._compact_every
-        self.changes = BatchTable(spark, f"{path}/changes", schema, keep=kept_changes)
-        self._compacted = BatchTable(spark, f"{path}/compacted", self.changes.schema, keep=2)
+        self.changes = BatchTable(spark, f"{path}/changes", schema, keep=kept_changes, sorted_by=sorted_by)
+        self._tiers = [self.changes]
+        self._tiers_path = f"{path}/tiers"
+        self._files = FileSystem(spark, path)
         self._merge = merge
+        self._sorted_by = sorted_by
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Merge in a batch that has at most one row for each key."""
         self.changes.write(rows, batch_id)
-        if (batch_id + 1) % self._compact_every == 0:
-            self._compacted.write(self._merge(self._pieces(batch_id, batch_id + 1)), batch_id)
+        full = []
+        for batch_ids in self._cover(batch_id, batch_id + 1):
+            if len(batch_ids) + bool(full) < self._compact_every:
+                break
+            full.append(batch_ids)
+        if full:
+            self._tier(len(full)).write(self._merge(self._pieces(full)), batch_id)
 
     def unmerged(self, before: int) -> DataFrame:
         """Rows that merge to the table as it stood before a batch. Filter these, then merge what is left."""
-        return self._pieces(before, before).drop("batch_id")
-
-    def read(self) -> DataFrame:
-        """The table after its newest finished batch."""
-        finished = self.changes.batch_ids()
-        end = max(finished, default=-1) + 1
-        pieces = self._pieces(end, end)
-        return (self._merge(pieces) if len(finished) > 1 else pieces).select(*self.changes.schema.names)
-
-    def _pieces(self, compacted_before: int, changed_before: int) -> DataFrame:
-        base = max(self._compacted.batch_ids(compacted_before), default=-1)
-        later = self.changes.read(base, changed_before)
-        return later if base < 0 else self._compacted.read(base - 1, base + 1).unionByName(later)
+        return self._pieces(self._cover(before, before)).drop("batch_id")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table after its newest finished batch, or as it stood before a batch."""
+        end = max(self.changes.batch_ids(), default=-1) + 1 if before is None else before
+        cover = self._cover(end, end)
+        pieces = self._pieces(cover)
+        return (self._merge(pieces) if sum(map(len, cover)) > 1 else pieces).select(*self.changes.schema.names)
+
+    def _tier(self, number: int) -> BatchTable:
+        """Tier 0 is the changes. A run is stored under the id of the last batch in it."""
+        spark, schema = self.changes.spark, self.changes.schema
+        while len(self._tiers) <= number:
+            path = f"{self._tiers_path}/{len(self._tiers)}"
+            self._tiers.append(BatchTable(spark, path, schema, keep=2 * self._compact_every, sorted_by=self._sorted_by))
+        return self._tiers[number]
+
+    def _cover(self, compacted_before: int, changed_before: int) -> list[list[int]]:
+        """For each tier from 0, its pieces that no higher tier has taken in."""
+        cover, covered = [], -1
+        for number in range(max(map(int, self._files.names(self._tiers_path)), default=0), -1, -1):
+            batch_ids = self._tier(number).batch_ids(compacted_before if number else changed_before)
+            cover.insert(0, [batch_id for batch_id in batch_ids if batch_id > covered])
+            covered = max(cover[0], default=covered)
+        return cover
+
+    def _pieces(self, cover: list[list[int]]) -> DataFrame:
+        return reduce(DataFrame.union, [self._tier(number).batches(own) for number, own in enumerate(cover)])
 
 
 def newest_by(*key: str) -> Callable[[DataFrame], DataFrame]:

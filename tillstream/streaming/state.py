@@ -2,18 +2,27 @@
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillstream.operators.skew import lookup
 from tillstream.storage.tables import MergeTable
 
+_POSITION = "key_position"
+
+# A batch's positions go to the scan as so many ranges, cut at the widest gaps. A batch with more keys than
+# the second number gets one range. Both only narrow the scan: an exact join follows.
+_MAX_RANGES = 128
+_MAX_LISTED_KEYS = 100_000
+
 
 def aggregate_marking_new(stream: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """Running aggregates for update mode, with `is_new` true in the first batch that has the key.
 
     In a stream the current time is that of the batch. It is checkpointed, so a replay marks the same keys.
+    Batches are told apart by that time, so the clock must not be set back to the very millisecond of an earlier one.
     """
     is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
     return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(*measures, is_new)
@@ -26,6 +35,10 @@ class Ledger:
     ordinary joins and windows. Unlike a per-key state function, that can spread one key over many tasks.
 
     `summarise` shrinks rows to rows of the same shape, and must be able to take its own output again.
+
+    Summaries are stored in order of a position: a whole-number key itself, which keeps recent orders together, or
+    else its hash. A batch asks the scan for its own positions, so it reads about as much of a long history as of
+    a short one.
     """
 
     def __init__(
@@ -36,24 +49,26 @@ class Ledger:
         key: str,
         summarise: Callable[[DataFrame], DataFrame],
     ):
-        self._table = MergeTable(spark, path, schema, summarise)
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._position = F.col(key) if fields[key].dataType == LongType() else F.xxhash64(key)
         self._key = key
         self._summarise = summarise
+        stored = StructType([*fields, StructField(_POSITION, LongType())])
+        self._table = MergeTable(spark, path, stored, self._positioned, sorted_by=_POSITION)
 
     def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the summary of a batch and return it."""
-        self._table.write(self._summarise(rows), batch_id)
-        return self._table.changes.batch(batch_id)
+        self._table.write(self._positioned(rows), batch_id)
+        return self._table.changes.batch(batch_id).drop(_POSITION)
 
     def earlier(self, about: DataFrame, batch_id: int) -> DataFrame:
         """The summaries from before a batch for the keys in `about`. A key can have one from each batch."""
         summaries = self._table.unmerged(before=batch_id)
         if self._is_first(batch_id):
-            return summaries
-        # Order numbers rise over time, so the range lets the scan skip old files by their statistics.
-        low, high = about.agg(F.min(self._key), F.max(self._key)).first()
-        in_range = summaries.where(F.col(self._key).between(low, high))
-        return lookup(in_range, about.select(self._key).distinct(), [self._key], "semi")
+            return summaries.drop(_POSITION)
+        keys = about.select(self._key).dropna().distinct()
+        nearby = summaries.where(_in_ranges(_ranges(keys.select(self._position.alias(_POSITION)))))
+        return lookup(nearby.drop(_POSITION), keys, [self._key], "semi")
 
     def before_and_after(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Record a batch. Returns the whole summary of the keys that it touches, without it and with it."""
@@ -65,3 +80,25 @@ class Ledger:
 
     def _is_first(self, batch_id: int) -> bool:
         return not self._table.changes.batch_ids(before=batch_id)
+
+    def _positioned(self, rows: DataFrame) -> DataFrame:
+        return self._summarise(rows).withColumn(_POSITION, self._position)
+
+
+def _ranges(positions: DataFrame) -> list[tuple[int, int]]:
+    """A bounded number of ascending ranges that hold all positions and as little else as they can."""
+    listed = np.sort(positions.limit(_MAX_LISTED_KEYS + 1).toArrow()[0].to_numpy())
+    if not len(listed):
+        return []
+    if len(listed) > _MAX_LISTED_KEYS:
+        return [tuple(positions.agg(F.min(_POSITION), F.max(_POSITION)).first())]
+    widest_gaps = np.argsort(np.diff(listed).view(np.uint64))[::-1][: _MAX_RANGES - 1]
+    return [(int(run[0]), int(run[-1])) for run in np.split(listed, np.sort(widest_gaps) + 1)]
+
+
+def _in_ranges(ranges: Sequence[tuple[int, int]]) -> str:
+    """A condition in the shape of a binary search, so that a row is tested against a few bounds only."""
+    if not ranges:
+        return "false"
+    within, half = f"{_POSITION} >= {ranges[0][0]}L AND {_POSITION} <= {ranges[-1][1]}L", len(ranges) // 2
+    return f"{within} AND ({_in_ranges(ranges[:half])} OR {_in_ranges(ranges[half:])})" if half else within
