@@ -3,7 +3,8 @@
 The tree is fitted on a bounded sample and broadcast, and every vector is stored under its leaf. A query walks the
 tree best bin first. How many leaves it visits is calibrated: the number is widened until some queries, whose true
 neighbours were found by brute force, reach the wanted recall. Queries then meet the vectors of their leaves in tiles
-of bounded size, so neither side is broadcast and a crowded leaf is shared by many tasks.
+of bounded size, so neither side is broadcast and a crowded leaf is shared by many tasks. They do so in two
+passes: the most promising leaves set a bar for each query, and the tiles of all others return only what reaches it.
 """
 
 import math
@@ -16,11 +17,11 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tillstream.llm.kmeans_tree import KMeansTree
-from tillstream.llm.tasks import batches_of, ship_library
-from tillstream.operators.skew import spread
+from tillstream.llm.tasks import ship_library
+from tillstream.operators.skew import shuffled, spread
 from tillstream.storage.scratch import stash
 
 LEAF_SIZE = 64
@@ -41,7 +42,7 @@ _QUERIES_PER_PRODUCT = 256
 _LEAVES_PER_CELL = 63
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "leaf": pa.int32()})
-_VISITS = pa.schema({"row": pa.int64(), "cell": pa.int32(), "visited": pa.int64()})
+_ROUTE = pa.list_(pa.struct({"cell": pa.int32(), "visited": pa.int64()}))
 
 
 class Calibration(NamedTuple):
@@ -141,43 +142,47 @@ class VectorIndex:
         width = tree.value.centres.shape[1]
         cell_of, bit_of = _cells(sizes, tile_rows)
 
-        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            def visits_of(vectors: np.ndarray) -> Iterator[tuple[int, int, int]]:
-                for row, vector in enumerate(vectors):
-                    masks = {}
-                    for leaf in _visited(tree.value, sizes, vector, leaf_visits, k):
-                        masks[cell_of[leaf]] = masks.get(cell_of[leaf], 0) | bit_of[leaf]
-                    yield from ((row, cell, mask) for cell, mask in masks.items())
+        @F.arrow_udf(from_arrow_type(_ROUTE))
+        def route_of(batch: pa.Array) -> pa.Array:
+            def route(vector: np.ndarray) -> list[tuple[int, int]]:
+                masks = {}
+                for leaf in _visited(tree.value, sizes, vector, leaf_visits, k):
+                    masks[cell_of[leaf]] = masks.get(cell_of[leaf], 0) | bit_of[leaf]
+                return list(masks.items())
 
-            for batch in batches:
-                for visits in batches_of(visits_of(_matrix(batch["vector"], width)), _VISITS):
-                    columns = [*batch.take(visits["row"]).columns, visits["cell"], visits["visited"]]
-                    yield pa.record_batch(columns, ["query_id", "query", "cell", "visited"])
-
-        def meet(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            ids, vectors = visitors["query_id"].to_numpy(), _matrix(visitors["query"], width)
-            masks = visitors["visited"].to_numpy(), residents["bit"].to_numpy()
-            return pa.Table.from_batches(_nearest(ids, vectors, residents, k, masks), _FOUND)
+            return pa.array(map(route, _matrix(batch, width)), _ROUTE)
 
-        walked = spread(queries.select("vec_id", "vector"), "vec_id")
-        visits = stash(walked.mapInArrow(walk, "query_id long, query array<double>, cell int, visited long"))
-        # Of equal vectors only the first k + 1 can be among anyone's best k.
-        residents = _first(self.rows, k + 1, "vector", "vec_id").drop("rank")
+        def meet(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+            ids, bars, masks = (visitors[name].to_numpy() for name in ("query_id", "bar", "visited"))
+            found = _nearest(ids, _matrix(visitors["query"], width), hosts, k, bars, masks)
+            return pa.Table.from_batches(found, _FOUND)
 
         # Both tables have at most one row for each leaf, and the sample bounds the leaves.
         places = pa.table({"leaf": np.arange(len(sizes)), "cell": np.array(cell_of, np.int32), "bit": bit_of})
         cell_rows = np.bincount(cell_of, sizes)
         blocks = pa.table({"cell": np.arange(len(cell_rows)), "blocks": np.ceil(cell_rows / tile_rows).astype(int)})
-        lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("lanes"))
-        grid = F.broadcast(lanes.join(F.broadcast(spark.createDataFrame(blocks)), "cell"))
-        residents = residents.join(F.broadcast(spark.createDataFrame(places)), "leaf")
-
-        tile = ["cell", "block", "lane"]
-        visitors = visits.join(grid, "cell").select(*visits.columns, _every("block"), _one("lane", "query_id"))
-        hosts = residents.join(grid, "cell").select(*residents.columns, _one("block", "vec_id"), _every("lane"))
-        tiles = spread(visitors, *tile).groupBy(*tile).cogroup(spread(hosts, *tile).groupBy(*tile))
-        found = tiles.applyInArrow(meet, from_arrow_schema(_FOUND))
-        return _best(found, k).select("query_id", "rank", "vec_id", "score")
+        # Of equal vectors only the first k + 1 can be among anyone's best k.
+        residents = _first(self.rows, k + 1, "vector", "vec_id").drop("rank")
+        residents = stash(residents.join(F.broadcast(spark.createDataFrame(places)), "leaf"))
+
+        def found_in(routed: DataFrame, stops: Column, bar: Column) -> DataFrame:
+            visits = routed.select("query_id", "query", bar.alias("bar"), F.inline(stops))
+            lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("lanes"))
+            grid = F.broadcast(lanes.join(F.broadcast(spark.createDataFrame(blocks)), "cell"))
+            visitors = visits.join(grid, "cell").select(*visits.columns, _every("block"), _one("lane", "query_id"))
+            hosts = residents.join(grid, "cell").select(*residents.columns, _one("block", "vec_id"), _every("lane"))
+            tile = ["cell", "block", "lane"]
+            tiles = spread(visitors, *tile).groupBy(*tile).cogroup(spread(hosts, *tile).groupBy(*tile))
+            return tiles.applyInArrow(meet, from_arrow_schema(_FOUND))
+
+        asking = spread(queries.select("vec_id", "vector").toDF("query_id", "query"), "query_id")
+        routed = stash(asking.withColumn("route", route_of("query")))
+        opening, no_bar = F.ceil(F.sqrt(F.size("route")) / 2).cast("int"), F.lit(-math.inf)
+        early = stash(_best(found_in(routed, F.slice("route", 1, opening), no_bar), k))
+        bars = early.where(F.col("rank") == k).select("query_id", "score")
+        barred = routed.join(shuffled(bars), "query_id", "left")
+        late = found_in(barred, F.slice("route", opening + 1, F.size("route")), F.coalesce("score", no_bar))
+        return _best(early.drop("rank").union(late), k).select("query_id", "rank", "vec_id", "score")
 
 
 def _one(part: str, by: str) -> Column:
@@ -241,9 +246,10 @@ def _nearest(
     queries: np.ndarray,
     rows: pa.Table | pa.RecordBatch,
     k: int,
-    masks: tuple[np.ndarray, np.ndarray] | None = None,
+    bars: np.ndarray | None = None,
+    masks: np.ndarray | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's `k` best of some rows; with `masks`, of those rows whose bit it has."""
+    """Each query's `k` best of the rows that reach its bar and whose `bit` is in its mask, if those are given."""
     if not len(rows):
         return
     ids, leaves, vectors = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy(), _matrix(rows["vector"], queries.shape[1])
@@ -252,11 +258,12 @@ def _nearest(
         part = slice(start, start + _QUERIES_PER_PRODUCT)
         allowed = query_ids[part, None] != ids
         if masks is not None:
-            allowed &= (masks[0][part, None] & masks[1]) != 0
+            allowed &= (masks[part, None] & rows["bit"].to_numpy()) != 0
         rough = np.where(allowed, queries[part] @ vectors.T, -np.inf)
         last = min(k, len(ids))
+        bar = np.fmax(np.partition(rough, -last, axis=1)[:, -last], -np.inf if bars is None else bars[part])
         # A matrix product rounds differently from place to place. Whatever might tie is summed again in a fixed order.
-        bar = np.partition(rough, -last, axis=1)[:, -last] - 1e-11 * (np.abs(queries[part]) @ largest)
+        bar -= 1e-11 * (np.abs(queries[part]) @ largest)
         asker, found = np.nonzero(allowed & ~(rough < bar[:, None]))
         asker += start
         scores = np.zeros(len(asker))
