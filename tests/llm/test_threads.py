@@ -89,7 +89,7 @@ def test_odd_rows_repeats_and_clashing_columns(spark):
     rows = [*enumerate(ODD_TEXTS), (None, QUESTION), (20, reply), (20, reply), (20, ">" * 5000 + " deep")]
     linked = link_conversations(with_clashes(table(spark, rows, SCHEMA), "turn", "parent", "root"))
     alone = [(n, n, 0, (text or "").strip()) for n, text in enumerate(ODD_TEXTS)]
-    expected = [*alone, (None, None, 0, QUESTION), (20, None, 1, "Yes."), (20, 20, 0, "")]
+    expected = [*alone, (None, None, 0, QUESTION), *[(20, None, 1, "Yes.")] * 2, (20, 20, 0, "")]
     assert_rows(linked.select("message_id", "conversation_id", "turn", "own_text"), expected)
     assert_clashes_survive(linked)
     assert parents(spark, []) == []

@@ -3,8 +3,11 @@
 Quoted passages are joined by hash to the messages that wrote them. The join is an as-of join, to the latest earlier
 writer, so a phrase that a million messages share gives one match for each quotation and not a million. Threads are
 then found by pointer jumping, in a number of passes that is logarithmic in the longest chain of replies.
+Texts are read twice and only hashes are stored in between.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,13 +17,13 @@ from tillstream.llm import quotes
 from tillstream.llm.columns import packed, utf8
 from tillstream.llm.tasks import ship_library
 from tillstream.operators.running import last_before, running, sum_before
-from tillstream.operators.skew import lookup, shuffled
+from tillstream.operators.skew import lookup
 from tillstream.storage.scratch import stash
 
 MIN_QUOTED_SHARE = 0.15
 
-_PASSAGE = pa.struct({"level": pa.int32(), "hash": pa.int64(), "words": pa.int32()})
-_PARSED = pa.struct({"own_text": pa.string(), "passages": pa.list_(_PASSAGE)})
+_PASSAGES = pa.list_(pa.struct({"level": pa.int32(), "hash": pa.int64(), "words": pa.int32()}))
+_BLOCK_TEXTS = 256
 _ADDED = ("conversation_id", "turn", "depth", "parent_id", "quote_level", "own_text")
 
 
@@ -40,26 +43,29 @@ def link_conversations(
     of replies from there, and `turn` the place from 0 by depth and then time: a reply always follows its parent.
 
     A message that quotes nothing known, as with a null or empty text, starts a conversation. Rows with the same id,
-    time and text are one message and give one row. Others that share an id, or have none, are separate messages.
+    time and text are one message and share its place. Others that share an id, or have none, are separate messages.
     """
     ship_library(messages.sparkSession)
 
-    @F.arrow_udf(from_arrow_type(_PARSED))
-    def parse(texts: pa.Array) -> pa.Array:
-        parts = (texts[start : start + 256] for start in range(0, len(texts), 256))
-        return pa.concat_arrays([pa.array(map(_parsed, part.to_pylist()), _PARSED) for part in parts])
+    @F.arrow_udf(from_arrow_type(_PASSAGES))
+    def passages_in(texts: pa.Array) -> pa.Array:
+        blocks = (_levels_of(texts[start : start + _BLOCK_TEXTS]) for start in range(0, len(texts), _BLOCK_TEXTS))
+        found = ([list(quotes.passages(levels)) for levels in block] for block in blocks)
+        return pa.concat_arrays([pa.array(block, _PASSAGES) for block in found])
+
+    @F.arrow_udf("string")
+    def own_text(texts: pa.Array) -> pa.Array:
+        return pa.array(["\n".join(levels.get(0, [])) for levels in _levels_of(texts)], pa.string())
 
     when = F.col(sent) if sent else F.lit(0)
     node = F.struct(when.alias("sent"), F.col(message_id).alias("id"), F.xxhash64(utf8(text)).alias("variant"))
-    rows = messages.select(node.alias("node"), packed(messages, *_ADDED), utf8(text).alias("text"))
-    copy = F.row_number().over(Window.partitionBy("node").orderBy(F.col("row").cast("string")))
-    distinct = rows.withColumn("copy", copy).where(F.col("copy") == 1)
-    parsed = stash(distinct.select("node", "row", parse("text").alias("parsed")).select("node", "row", "parsed.*"))
-
+    parsed = stash(messages.select(node.alias("node"), passages_in(utf8(text)).alias("passages")))
     parents = stash(_parents(parsed.select("node", F.inline("passages")), min_share))
     replies = _with_roots(parents).withColumn("one", F.lit(1))
     placed = running(replies, ["root"], ["depth", "node"], earlier=sum_before("one"))
-    return parsed.join(shuffled(placed), "node", "left").select(
+
+    rows = messages.select(node.alias("node"), packed(messages, *_ADDED), own_text(utf8(text)).alias("own_text"))
+    return lookup(rows, placed, ["node"], "left").select(
         "row.*",
         F.coalesce("root", "node")["id"].alias("conversation_id"),
         F.coalesce(F.col("earlier") + 1, F.lit(0)).alias("turn"),
@@ -70,9 +76,8 @@ def link_conversations(
     )
 
 
-def _parsed(text: bytes) -> tuple[str, list[tuple]]:
-    levels = quotes.quote_levels(text.decode(errors="replace"))
-    return "\n".join(levels.get(0, [])), list(quotes.passages(levels))
+def _levels_of(texts: pa.Array) -> Iterator[dict[int, list[str]]]:
+    return (quotes.quote_levels(text.as_py().decode(errors="replace")) for text in texts)
 
 
 def _parents(passages: DataFrame, min_share: float) -> DataFrame:
@@ -81,7 +86,7 @@ def _parents(passages: DataFrame, min_share: float) -> DataFrame:
     marked = passages.withColumns({"author": F.when(is_own, F.col("node")), "own": is_own.cast("int")})
     matched = running(marked, ["hash"], ["node", "own"], parent=last_before("author"), writers=sum_before("own"))
 
-    votes = matched.where(~is_own).repartition("node").groupBy("node", "level", "parent")
+    votes = matched.where(~is_own).groupBy("node", "level", "parent")
     rare_words = F.expr("1000L * words div greatest(writers, 1)")
     votes = votes.agg(F.sum("words").alias("words"), F.sum(rare_words).alias("rare"))
     share = F.col("words") / F.sum("words").over(Window.partitionBy("node", "level"))
