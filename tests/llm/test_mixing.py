@@ -87,6 +87,12 @@ def test_odd_rows_and_sources_beyond_the_bound_are_all_mixed(spark, monkeypatch)
     assert_clashes_survive(Mix().schedule(docs))
 
 
+def test_a_source_too_small_for_a_share_of_its_own_is_mixed_with_the_next(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MIN_SHARE", 0.02)
+    schedule = Mix().schedule(corpus(spark, {"a": 160, "b": 39, "speck": 1})).dropna()
+    assert_rows(schedule.groupBy("source", "share").count(), [("a", 0.8, 160), ("b", 0.2, 39), ("speck", 0.2, 1)])
+
+
 def test_no_documents_or_no_weights_give_no_mix(spark):
     assert Mix(levelled_weights).schedule(corpus(spark, {})).collect() == []
     assert Mix({"a": 0}).interleave(corpus(spark, {"a": 3})).collect() == []

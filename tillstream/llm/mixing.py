@@ -27,8 +27,10 @@ BLOCK_SIZE = 4
 # So many sources, the largest, can get a weight from their size. The others are mixed as one source, named None.
 MAX_SOURCES = 10_000
 
+# A range of slots needs a run-up of one over the smallest share. Sources that are nearly so small are mixed as one too.
+MIN_SHARE = 1e-6
+
 _SLOTS_PER_TASK = 1_000_000
-_MAX_SLOT = 2**63 - 1
 _SLOTS = pa.schema({name: pa.int64() for name in ("stream", "block", "release", "deadline", "slot")})
 
 Weights = Mapping[str | None, float | Fraction]
@@ -115,8 +117,13 @@ class Mix:
     def _named_sources(self, units: DataFrame) -> list[str]:
         if not callable(self.weights):
             return sorted(name for name in self.weights if name is not None)
-        sizes = units.where(F.col("origin").isNotNull()).groupBy("origin").agg(F.sum("size").alias("size"))
-        return sorted(row.origin for row in sizes.orderBy(F.desc("size"), "origin").limit(MAX_SOURCES).collect())
+        sizes = units.groupBy("origin").agg(F.sum("size").alias("size"))
+        named = sizes.dropna().orderBy(F.desc("size"), "origin").limit(MAX_SOURCES).collect()
+        total = units.agg(F.sum("size")).first()[0] or 0
+        pooled, least = total - sum(row.size for row in named), 2 * MIN_SHARE * total
+        while named and (named[-1].size < least or 0 < pooled < least):
+            pooled += named.pop().size
+        return sorted(row.origin for row in named)
 
     def _whole_weights(self, names: list[str | None], blocks: dict[int, int]) -> dict[int, int]:
         """The positive weights of the streams that have blocks, as integers in exactly the same proportion."""
@@ -126,6 +133,9 @@ class Mix:
         if not all(0 <= weight < math.inf for weight in wanted.values()):
             raise ValueError("Weights must be finite and not negative.")
         exact = {stream: Fraction(str(wanted.get(names[stream], 0))) for stream in blocks}
+        least = MIN_SHARE * sum(exact.values())
+        if any(0 < weight < least for weight in exact.values()):
+            raise ValueError(f"Weights must give every source a share of 0 or of at least {MIN_SHARE}.")
         scale = math.lcm(*(weight.denominator for weight in exact.values()))
         return {stream: int(weight * scale) for stream, weight in exact.items() if weight}
 
@@ -140,8 +150,7 @@ def _slots(spark: SparkSession, weights: dict[int, int], blocks: dict[int, int])
         for (start,) in rows_of(starts):
             turns = pfair.earliest_deadline_first(values, start, min(start + _SLOTS_PER_TASK, horizon))
             rows = (
-                (streams[nth], block if block < blocks[streams[nth]] else None, release, min(deadline, _MAX_SLOT), slot)
-                for nth, block, release, deadline, slot in turns
+                (streams[nth], block if block < blocks[streams[nth]] else None, *times) for nth, block, *times in turns
             )
             yield from batches_of(rows, _SLOTS)
 
