@@ -5,7 +5,6 @@ extra columns included. Null texts count as empty, and an empty table passes thr
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstream.llm.decontamination import benchmark_windows, drop_contaminated
 from tillstream.llm.queries import (
@@ -17,7 +16,7 @@ from tillstream.llm.queries import (
     token_checksums,
 )
 from tillstream.llm.simhash import drop_near_duplicates
-from tillstream.llm.token_files import write_token_files
+from tillstream.llm.token_files import stored_order, write_token_files
 from tillstream.storage.scratch import output_folder, scratch_scope, write_table
 
 
@@ -44,9 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, out: str | None = None) -> DataFrame:
     """Write token files in the order in which the documents are stored, and return where each one lies in them."""
     folder = output_folder(spark, out, "tokens")
-    file = F.input_file_name()
-    stored_order = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
-    write_token_files(docs, folder, END_OF_DOCUMENT, order=stored_order)
+    write_token_files(docs, folder, END_OF_DOCUMENT, order=stored_order(docs))
     return token_checksums(spark, folder)
 
 
