@@ -45,8 +45,10 @@ def shuffles(plan):
     return len(re.findall(r"\bExchange ", plan))
 
 
-def test_the_high_value_filter_reaches_the_scan(spark, streaming_plan_of):
-    assert "GreaterThan(total_amount,100.0)" in streaming_plan_of(LiveReport(spark, reports.HIGH_VALUE_ORDERS, V2))
+def test_the_high_value_feed_reads_only_its_columns_and_does_not_shuffle(spark, streaming_plan_of):
+    plan = streaming_plan_of(LiveReport(spark, reports.HIGH_VALUE_ORDERS, V2))
+    assert "struct<order_id:bigint,client_id:string,product_name:string,total_amount:double,status:string>" in plan
+    assert shuffles(plan) == 0
 
 
 def test_a_live_aggregate_reads_only_its_columns_and_sums_before_its_one_shuffle(spark, streaming_plan_of):
@@ -64,7 +66,7 @@ def test_the_board_takes_the_best_without_sorting_everything(spark, streaming_pl
 def test_an_analysis_pushes_its_filters_into_a_narrow_scan(spark, orders, plan_of):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = plan_of(products.growth_by_month(orders))
-    assert "IsNotNull(product_id)" in plan and "LessThan(total_amount" in plan
+    assert "IsNotNull(product_id)" in plan and "LessThanOrEqual(total_amount" in plan
     assert "ReadSchema: struct<product_id:string,total_amount:double,order_date:string>" in plan
     assert shuffles(plan) == 2
 

@@ -30,11 +30,6 @@ def utc_period(moment: Column | str, period: str) -> Column:
     return F.trunc(utc_day(moment), period)
 
 
-def utc_midnight(day: Column | str) -> Column:
-    """The timestamp at which a date begins in UTC."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * _SECONDS_PER_DAY)
-
-
 def month_number(day: Column | str) -> Column:
     """A number that rises by one with each calendar month."""
     return F.year(day) * 12 + F.month(day)

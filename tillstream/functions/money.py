@@ -1,11 +1,16 @@
-"""Amounts arrive as doubles. Results that rank or compare sums use exact cents instead."""
+"""Amounts arrive as doubles. Results that rank or compare sums use exact cents instead.
+
+An *exact* amount is a struct of three fields. `cents` is a decimal with room to add up a million million amounts.
+`vast` is a double for what is too large for that, from 1e24 on, and else 0. `value` is the two together as a double.
+Exact amounts sort by `value` and then by `cents`, which is their true order.
+"""
 
 import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TOO_LARGE = 1e24
+EXACT_TYPE = "struct<value: double, cents: decimal(38,2), vast: double>"
 
 
 def is_finite(name: str) -> Column:
@@ -18,18 +23,29 @@ def is_positive(name: str) -> Column:
     return (F.col(name) > 0) & (F.col(name) <= sys.float_info.max)
 
 
-def is_money(name: str) -> Column:
-    """Whether `to_cents` has a value, as a range that scans can use."""
-    return (F.col(name) > -_TOO_LARGE) & (F.col(name) < _TOO_LARGE)
+def exact(name: str) -> Column:
+    """An amount rounded to two places, halves going away from zero. Null unless it is finite."""
+    cents = F.col(name).try_cast("decimal(26,2)")
+    vast = F.when(cents.isNull(), F.col(name)).otherwise(0.0)
+    return F.when(is_finite(name), exact_of(F.coalesce(cents, F.lit(0)), vast))
+
+
+def exact_of(cents: Column, vast: Column) -> Column:
+    """An exact amount from its two parts."""
+    return F.struct(cents.cast("double") + vast, cents, vast).cast(EXACT_TYPE)
+
 
+def exact_sum(amounts: Column | str) -> Column:
+    """The aggregate sum of exact amounts; null if there are none."""
+    amounts = F.col(amounts) if isinstance(amounts, str) else amounts
+    cents, vast = F.sum(amounts["cents"]), F.sum(amounts["vast"])
+    return F.when(vast.isNotNull(), exact_of(cents, vast))
 
-def to_cents(name: str) -> Column:
-    """An amount as a decimal with two places, halves going away from zero.
 
-    Null for what is not money: NaN, the infinities and magnitudes of 1e24 and more. That leaves
-    room to add up a million million amounts without overflow.
-    """
-    return F.col(name).try_cast("decimal(26,2)")
+def exceeds(one: Column, times: Column | int, other: Column, other_times: Column | int) -> Column:
+    """Whether a multiple of one exact amount is strictly more than a multiple of another."""
+    in_cents, in_value = (one[part] * times > other[part] * other_times for part in ("cents", "value"))
+    return F.when((one["vast"] == 0) & (other["vast"] == 0), in_cents).otherwise(in_value)
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import order_day, order_month
-from tillstream.functions.money import is_money, to_cents
+from tillstream.functions.money import exact, is_finite
 
 
 def usable(orders: DataFrame, *columns: str) -> DataFrame:
     """The named columns of the rows that have a value for all of them. Repeats and all statuses stay.
 
     Besides the feed's own columns there are `order_day` and `order_month`, which need a valid order date,
-    and `cents`, the exact amount, which needs a finite one.
+    and `exact_amount`, which needs a finite one.
     """
-    values = {"order_day": order_day(), "order_month": order_month(), "cents": to_cents("total_amount")}
+    values = {"order_day": order_day(), "order_month": order_month(), "exact_amount": exact("total_amount")}
     for name in columns:
-        has_value = is_money("total_amount") if name == "cents" else values.get(name, F.col(name)).isNotNull()
-        orders = orders.where(has_value)
+        has_value = values.get(name, F.col(name)).isNotNull()
+        orders = orders.where(is_finite("total_amount") if name == "exact_amount" else has_value)
     return orders.select(*[values.get(name, F.col(name)).alias(name) for name in columns])

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import month_number
+from tillstream.functions.money import exact_sum
 from tillstream.functions.sketches import distinct_sketch
 from tillstream.layouts import V2
 from tillstream.operators.ranks import distribution, percentile
@@ -26,7 +27,7 @@ def client_activity(orders: DataFrame, scoring_date: date, amount: str) -> DataF
         .agg(
             F.datediff(F.lit(scoring_date), F.max("order_day")).alias("recency_days"),
             F.count_distinct("order_day").alias("order_days"),
-            F.sum(amount).alias("total_spent"),
+            (exact_sum if amount == "exact_amount" else F.sum)(amount).alias("total_spent"),
         )
     )
 
@@ -37,17 +38,25 @@ def rfm_scores(orders: DataFrame, scoring_date: date = SCORING_DATE) -> DataFram
     A client gains a point for each full fifth of all clients that is strictly worse. That is the same as
     beating the exact 20th, 40th, 60th and 80th percentile, so twelve numbers replace three global sorts.
     """
-    clients = stash(client_activity(orders, scoring_date, "cents"))
-    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("order_days"), "m_score": F.col("total_spent")}
-    values = clients.unpivot([], [merit.alias(name) for name, merit in merits.items()], "score", "merit")
+
+    def merit(rough: Column, fine: Column) -> Column:
+        return F.struct(rough, fine).cast("struct<rough: double, fine: decimal(38,2)>")
+
+    clients = stash(client_activity(orders, scoring_date, "exact_amount"))
+    merits = {
+        "r_score": merit(-F.col("recency_days"), F.lit(0)),
+        "f_score": merit(F.col("order_days"), F.lit(0)),
+        "m_score": merit(F.col("total_spent.value"), F.col("total_spent.cents")),
+    }
+    values = clients.unpivot([], [own.alias(name) for name, own in merits.items()], "score", "merit")
     fifths = F.array(*[percentile("merit", percent) for percent in (20, 40, 60, 80)])
     limits = dict(distribution(values, ["score"], "merit").groupBy("score").agg(fifths).collect())
 
     scores = {
-        name: sum(((merit > limit).cast("int") for limit in limits.get(name, [])), F.lit(1))
-        for name, merit in merits.items()
+        name: sum(((own > merit(*map(F.lit, limit))).cast("int") for limit in limits.get(name, [])), F.lit(1))
+        for name, own in merits.items()
     }
-    return clients.withColumns(scores | {"total_spent": F.col("total_spent").cast("double")})
+    return clients.withColumns(scores | {"total_spent": F.col("total_spent.value")})
 
 
 def client_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

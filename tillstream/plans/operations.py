@@ -1,12 +1,13 @@
 """What the people who run the shop and its feeds follow up on: outages, corrected orders and the backlog."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillstream.functions.dates import hours_between, utc_day
-from tillstream.functions.money import to_cents
+from tillstream.functions.money import exact, exact_of
 from tillstream.functions.text import folded
-from tillstream.layouts import V2
+from tillstream.layouts import V2, field_type
 from tillstream.operators.ranks import distribution, percentile
 from tillstream.operators.running import last_before, next_value, running
 from tillstream.operators.skew import lookup
@@ -37,24 +38,34 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_changes(orders: DataFrame) -> DataFrame:
     """One row for each field other than the status that a version of a layout 2 order changes.
 
-    `amount_change` is what the whole version does to the order's amount, if both amounts are finite.
+    The old and the new value are in the text or the number columns, by the field's type. `amount_change` is only on
+    the row of the amount, so that it can be summed, and needs both amounts to be finite.
     """
     watched = [name for name in V2.fields if name not in ("order_id", "status")]
-    details = F.struct(*watched, to_cents("total_amount").alias("cents")).alias("new")
-    versions = stash(order_versions(orders, V2).select("order_id", "arrival", details))
-    old, new = F.col("old"), F.col("new")
-    changed = F.array_compact(F.array(*[F.when(~old[name].eqNullSafe(new[name]), name) for name in watched]))
+    versions = stash(order_versions(orders, V2).select("order_id", "arrival", F.struct(*watched).alias("new")))
+
+    def change(name: str) -> Column:
+        own = "text" if field_type(name) == StringType() else "number"
+        values = [
+            (F.col(side)[name] if kind == own else F.lit(None)).cast(data_type).alias(f"{side}_{kind}")
+            for kind, data_type in (("text", "string"), ("number", "double"))
+            for side in ("old", "new")
+        ]
+        return F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), F.struct(F.lit(name).alias("field"), *values))
+
+    old, new = exact("old.total_amount"), exact("new.total_amount")
     return (
         running(versions, ["order_id"], ["arrival"], old=last_before("new"))
-        .where(old != new)
+        .where(F.col("old") != F.col("new"))
         .select(
             "order_id",
             "arrival.file_name",
             "arrival.line_no",
             F.col("arrival.landed_at").alias("corrected_at"),
-            F.explode(changed).alias("field"),
-            (new["cents"] - old["cents"]).cast("double").alias("amount_change"),
+            F.inline(F.array_compact(F.array(*map(change, watched)))),
+            exact_of(new["cents"] - old["cents"], new["vast"] - old["vast"])["value"].alias("amount_change"),
         )
+        .withColumn("amount_change", F.when(F.col("field") == V2.amount, F.col("amount_change")))
     )
 
 
@@ -64,10 +75,11 @@ def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backlog_by_day(orders: DataFrame) -> DataFrame:
-    """The number and exact value of the pending orders, at the end of each UTC landing day that changes them.
+    """The number and exact value of the pending orders, at the end of each UTC day on which any row landed.
 
     A pending version adds itself on the day it lands and leaves on the day the next one does. The running
-    sums are then over days, and no order is repeated for each day that it waits.
+    sums are then over days, and no order is repeated for each day that it waits. Only amounts too vast
+    for exact cents are listed on their days, since a sum of doubles would keep a trace of them.
     """
     versions = order_versions(orders, V2).select(
         "order_id",
@@ -78,19 +90,38 @@ def backlog_by_day(orders: DataFrame) -> DataFrame:
     )
     waits = running(stash(versions), ["order_id"], ["arrival"], until=next_value("since")).where("is_pending")
     in_and_out = F.stack(F.lit(2), "since", F.lit(1), "until", F.lit(-1)).alias("landing_day", "sign")
-    days = (
-        waits.select(in_and_out, F.coalesce(to_cents("total_amount"), F.lit(0)).alias("cents"))
-        .dropna(subset="landing_day")
-        .groupBy("landing_day")
-        .agg(F.sum("sign").alias("order_change"), F.sum(F.col("cents") * F.col("sign")).alias("value_change"))
-        .where((F.col("order_change") != 0) | (F.col("value_change") != 0))
+    amount = exact("total_amount")
+    moves = waits.select(in_and_out, amount["cents"].alias("cents"), amount["vast"].alias("vast"))
+    landing_days = orders.select(utc_day("landed_at").alias("landing_day")).distinct()
+    changes = stash(
+        moves.dropna(subset="landing_day")
+        .unionByName(landing_days, allowMissingColumns=True)
+        .fillna(0)
+        .groupBy("landing_day", "vast")
+        .agg(F.sum("sign").alias("orders"), F.sum(F.col("cents") * F.col("sign")).alias("cents"))
     )
+    days = changes.groupBy("landing_day").agg(F.sum("orders").alias("order_change"), F.sum("cents").alias("cents"))
     so_far = Window.orderBy("landing_day")
-    return days.select(
+    return days.join(_vast_by_day(changes), "landing_day", "left").select(
         "landing_day",
         "order_change",
         F.sum("order_change").over(so_far).alias("pending_orders"),
-        F.sum("value_change").over(so_far).cast("double").alias("pending_value"),
+        exact_of(F.sum("cents").over(so_far), F.coalesce("vast", F.lit(0.0)))["value"].alias("pending_value"),
+    )
+
+
+def _vast_by_day(changes: DataFrame) -> DataFrame:
+    by_day = Window.partitionBy("vast").orderBy("landing_day")
+    held = changes.where(F.col("vast") != 0).withColumns(
+        {"orders": F.sum("orders").over(by_day), "until": F.lead("landing_day").over(by_day)}
+    )
+    last_day = F.coalesce(F.date_sub("until", 1), changes.agg(F.max("landing_day")).scalar())
+    return (
+        held.where(F.col("orders") > 0)
+        .withColumn("last_day", last_day)
+        .withColumn("landing_day", F.explode(F.sequence("landing_day", "last_day")))
+        .groupBy("landing_day")
+        .agg(F.sum(F.col("vast") * F.col("orders")).alias("vast"))
     )
 
 

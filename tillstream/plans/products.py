@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import month_number
-from tillstream.functions.money import is_finite, is_positive, ratio
+from tillstream.functions.money import exact_of, exact_sum, exceeds, is_finite, is_positive, ratio
 from tillstream.functions.text import KNOWN_STATUSES, code_key, name_key, status_class
 from tillstream.layouts import V2
 from tillstream.operators.components import smallest_connected
@@ -75,9 +75,9 @@ def biggest_buyers(orders: DataFrame, places: int = 3) -> DataFrame:
 
     Spark cuts each task's rows down to the first `places` before it gathers a product's clients.
     """
-    amounts = usable(orders, "product_id", "client_id", "cents")
-    spend = amounts.groupBy("product_id", "client_id").agg(F.sum("cents").alias("spent"))
-    revenue = spend.groupBy("product_id").agg(F.sum("spent").alias("revenue"))
+    amounts = usable(orders, "product_id", "client_id", "exact_amount")
+    spend = amounts.groupBy("product_id", "client_id").agg(exact_sum("exact_amount").alias("spent"))
+    revenue = spend.groupBy("product_id").agg(exact_sum("spent").alias("revenue"))
     place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("spent"), "client_id"))
     return (
         spend.withColumn("place", place)
@@ -87,8 +87,8 @@ def biggest_buyers(orders: DataFrame, places: int = 3) -> DataFrame:
             "product_id",
             "place",
             "client_id",
-            F.col("spent").cast("double").alias("total_spent"),
-            ratio("spent", "revenue").alias("revenue_share"),
+            F.col("spent.value").alias("total_spent"),
+            ratio("spent.value", "revenue.value").alias("revenue_share"),
         )
     )
 
@@ -100,26 +100,28 @@ def top_clients_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abc_classes(orders: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """The products with sales above zero, best first, classed by the share that those before them make up."""
-    sales = usable(orders, "product_id", "cents").groupBy("product_id").agg(F.sum("cents").alias("sales"))
+    amounts = usable(orders, "product_id", "exact_amount")
+    sales = amounts.groupBy("product_id").agg(exact_sum("exact_amount").alias("sales")).select("product_id", "sales.*")
     ranked = running(
-        sales.where(F.col("sales") > 0).withColumn("one", F.lit(1)),
+        sales.where(F.col("value") > 0).withColumn("one", F.lit(1)),
         [],
-        [F.desc("sales"), "product_id"],
+        [F.desc("value"), F.desc("cents"), "product_id"],
         ahead=sum_before("one"),
-        sales_ahead=sum_before("sales"),
-        total=sum_of_group("sales"),
+        **{f"{part}_ahead": sum_before(part) for part in ("cents", "vast")},
+        **{f"all_{part}": sum_of_group(part) for part in ("cents", "vast")},
     )
-    sales_ahead, total = F.col("sales_ahead"), F.col("total")
+    sales_ahead = exact_of(F.col("cents_ahead"), F.col("vast_ahead"))
+    total = exact_of(F.col("all_cents"), F.col("all_vast"))
     abc_class = (
-        F.when(sales_ahead * 100 < total * a_percent, "A")
-        .when(sales_ahead * 100 < total * b_percent, "B")
+        F.when(exceeds(total, a_percent, sales_ahead, 100), "A")
+        .when(exceeds(total, b_percent, sales_ahead, 100), "B")
         .otherwise("C")
     )
     return ranked.select(
         "product_id",
-        F.col("sales").cast("double").alias("product_sales"),
+        F.col("value").alias("product_sales"),
         (F.col("ahead") + 1).alias("place"),
-        ratio(sales_ahead + F.col("sales"), total).alias("cumulative_share"),
+        ratio(sales_ahead["value"] + F.col("value"), total["value"]).alias("cumulative_share"),
         abc_class.alias("abc_class"),
     )
 
@@ -131,8 +133,9 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_by_month(orders: DataFrame) -> DataFrame:
     """Each product's exact monthly sales, against one and twelve calendar months earlier."""
-    amounts = usable(orders, "product_id", "order_month", "cents")
-    monthly = amounts.groupBy("product_id", "order_month").agg(F.sum("cents").cast("double").alias("product_sales"))
+    amounts = usable(orders, "product_id", "order_month", "exact_amount")
+    sales = exact_sum("exact_amount")["value"].alias("product_sales")
+    monthly = amounts.groupBy("product_id", "order_month").agg(sales)
     return monthly.withColumns(
         {
             "previous_month_sales": _months_earlier("product_sales", 1),

@@ -9,17 +9,14 @@ compared AS (
         b.file_name,
         b.line_no,
         b.landed_at AS corrected_at,
-        (b.cents - a.cents)::DOUBLE AS amount_change,
-        a.client_id IS DISTINCT FROM b.client_id AS client_id,
-        a.product_id IS DISTINCT FROM b.product_id AS product_id,
-        a.product_name IS DISTINCT FROM b.product_name AS product_name,
-        a.quantity IS DISTINCT FROM b.quantity AS quantity,
-        a.unit_price IS DISTINCT FROM b.unit_price AS unit_price,
-        a.total_amount IS DISTINCT FROM b.total_amount AS total_amount,
-        a.order_date IS DISTINCT FROM b.order_date AS order_date
+        b.cents - a.cents AS change,
+        unnest(['client_id', 'product_id', 'product_name', 'order_date', 'quantity', 'unit_price', 'total_amount']) AS field,
+        unnest([a.client_id, a.product_id, a.product_name, a.order_date]) AS old_text,
+        unnest([b.client_id, b.product_id, b.product_name, b.order_date]) AS new_text,
+        unnest([NULL, NULL, NULL, NULL, a.quantity, a.unit_price, a.total_amount]) AS old_number,
+        unnest([NULL, NULL, NULL, NULL, b.quantity, b.unit_price, b.total_amount]) AS new_number
     FROM versions AS a JOIN versions AS b ON a.order_id = b.order_id AND a.version_no + 1 = b.version_no
 )
-SELECT order_id, file_name, line_no, corrected_at, field, amount_change
+SELECT * EXCLUDE (change), if(field = 'total_amount', change::DOUBLE, NULL) AS amount_change
 FROM compared
-UNPIVOT (differs FOR field IN (client_id, product_id, product_name, quantity, unit_price, total_amount, order_date))
-WHERE differs
+WHERE old_text IS DISTINCT FROM new_text OR old_number IS DISTINCT FROM new_number

@@ -3,7 +3,7 @@ WITH versions AS (
     FROM $order_versions
     WHERE layout = 2
 ),
-days AS (SELECT DISTINCT landing_day FROM versions),
+days AS (SELECT DISTINCT landing_day FROM $layout2_orders),
 waits AS (
     SELECT order_id, cents, landing_day AS since, coalesce(replaced_on, DATE 'infinity') AS replaced_on
     FROM versions
@@ -21,4 +21,3 @@ SELECT
     worth::DOUBLE AS pending_value
 FROM backlog
 WINDOW by_day AS (ORDER BY landing_day)
-QUALIFY order_change <> 0 OR worth <> lag(worth, 1, 0) OVER by_day

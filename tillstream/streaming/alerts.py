@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import shifted
-from tillstream.functions.money import is_money, ratio, to_cents
+from tillstream.functions.money import exact, exact_of, exceeds, is_positive, ratio
 from tillstream.functions.text import folded
 from tillstream.layouts import ARRIVAL, V2
 from tillstream.operators.running import running, sum_before
 from tillstream.operators.unify import union_all
-from tillstream.sources.feeds import read_orders
+from tillstream.sources.feeds import stream_orders
 from tillstream.storage.scratch import stash
 from tillstream.storage.tables import BatchTable
 from tillstream.streaming.job import Output, StreamJob
@@ -37,19 +37,20 @@ class UnusualOrders(StreamJob):
         self._histories = Ledger(
             spark,
             f"{self.root}/histories",
-            "client_id string, rows bigint, spent decimal(38,2)",
+            "client_id string, rows bigint, cents decimal(38,2), vast double",
             key="client_id",
             summarise=self._add_up,
         )
         self._alerts = BatchTable(spark, f"{self.root}/alerts", self._SCHEMA)
 
     def outputs(self, stream: DataFrame) -> list[Output]:
-        counted = stream.where(F.col("client_id").isNotNull() & is_money("total_amount") & (F.col("total_amount") > 0))
+        counted = stream.where(F.col("client_id").isNotNull() & is_positive("total_amount"))
         orders = counted.select(*ARRIVAL, "order_id", "client_id", "total_amount")
         return [Output("unusual_orders", orders, self._alert)]
 
     def _alert(self, batch: DataFrame, batch_id: int) -> None:
-        orders = batch.withColumns({"rows": F.lit(1), "spent": to_cents("total_amount")}).drop("total_amount")
+        amount = exact("total_amount")
+        orders = batch.withColumns({"rows": F.lit(1), "cents": amount["cents"], "vast": amount["vast"]})
         histories = self._histories.earlier(self._histories.record(orders, batch_id), batch_id)
         # A stored history has no arrival, so it sorts before the client's new orders and starts their sums.
         judged = running(
@@ -57,24 +58,22 @@ class UnusualOrders(StreamJob):
             ["client_id"],
             ARRIVAL,
             earlier_rows=sum_before("rows"),
-            earlier_spent=sum_before("spent"),
+            earlier_cents=sum_before("cents"),
+            earlier_vast=sum_before("vast"),
         )
+        spent = exact_of(F.col("cents"), F.col("vast"))
+        earlier = exact_of(F.col("earlier_cents"), F.col("earlier_vast"))
         alerts = judged.where(
             F.col("landed_at").isNotNull()
             & (F.col("earlier_rows") >= self._min_history)
-            & (F.col("spent") * F.col("earlier_rows") > F.col("earlier_spent") * self._factor)
+            & exceeds(spent, F.col("earlier_rows"), earlier, self._factor)
         )
-        shown = {
-            "total_amount": F.col("spent").cast("double"),
-            "earlier_mean": ratio("earlier_spent", "earlier_rows"),
-        }
+        shown = {"total_amount": spent["value"], "earlier_mean": ratio(earlier["value"], "earlier_rows")}
         self._alerts.write(alerts.withColumns(shown), batch_id)
 
     @staticmethod
     def _add_up(orders: DataFrame) -> DataFrame:
-        return orders.groupBy("client_id").agg(
-            F.sum("rows").alias("rows"), F.sum("spent").cast("decimal(38,2)").alias("spent")
-        )
+        return orders.groupBy("client_id").agg(*[F.sum(name).alias(name) for name in ("rows", "cents", "vast")])
 
     def result(self) -> DataFrame:
         return self._alerts.rows()
@@ -145,13 +144,11 @@ class OverdueOrders(StreamJob):
         return self._alerts.rows()
 
 
-def unusual_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_order_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The orders worth more than five times what their client had been spending on average."""
-    orders = read_orders(spark, data_dir, V2).select(*ARRIVAL, "order_id", "client_id", "total_amount")
-    return UnusualOrders(spark).backfill(orders).result()
+    return UnusualOrders(spark, root=out).run(stream_orders(spark, data_dir, V2)).result()
 
 
-def overdue_pending_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdue_pending_orders(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The pending orders that were neither completed nor cancelled within fourteen days."""
-    orders = read_orders(spark, data_dir, V2).select("order_id", "status", "landed_at")
-    return OverdueOrders(spark).backfill(orders).result()
+    return OverdueOrders(spark, root=out).run(stream_orders(spark, data_dir, V2)).result()

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.dates import order_day, utc_day, utc_midnight
-from tillstream.functions.money import to_cents
+from tillstream.functions.dates import order_day, utc_day
+from tillstream.functions.money import EXACT_TYPE, exact, exact_sum
 from tillstream.layouts import V2
 from tillstream.operators.reports import order_count
-from tillstream.sources.feeds import orders_schema, read_orders, stream_orders
+from tillstream.sources.feeds import orders_schema, stream_orders
 from tillstream.storage.tables import FeedTable, MergeTable, newest_by
 from tillstream.streaming.job import Output, StreamJob
 
@@ -69,7 +69,7 @@ class SlidingSales(StreamJob):
     changes, and a window is the sum of its weeks. That takes a fraction of the state of overlapping windows.
     """
 
-    _SCHEMA = "week date, product_id string, order_count bigint, total_quantity bigint, cents decimal(36,2)"
+    _SCHEMA = f"week date, product_id string, order_count bigint, total_quantity bigint, sales {EXACT_TYPE}"
 
     def __init__(self, spark: SparkSession, root: str | None = None, weeks: int = 4):
         super().__init__(spark, root)
@@ -77,12 +77,12 @@ class SlidingSales(StreamJob):
         self._weeks = MergeTable(spark, f"{self.root}/weeks", self._SCHEMA, newest_by("week", "product_id"))
 
     def outputs(self, stream: DataFrame) -> list[Output]:
-        cents = F.sum(to_cents("total_amount")).alias("cents")
+        sales = exact_sum(exact("total_amount")).alias("sales")
         weekly = (
             stream.withColumn("week", F.trunc(order_day(), "week"))
             .dropna(subset="week")
             .groupBy("week", "product_id")
-            .agg(order_count(), F.sum("quantity").alias("total_quantity"), cents)
+            .agg(order_count(), F.sum("quantity").alias("total_quantity"), sales)
         )
         return [Output("weekly_sales", weekly, self._weeks.write, "update")]
 
@@ -94,7 +94,7 @@ class SlidingSales(StreamJob):
             .agg(
                 F.sum("order_count").alias("order_count"),
                 F.sum("total_quantity").alias("total_quantity"),
-                F.sum("cents").cast("double").alias("product_sales"),
+                exact_sum("sales")["value"].alias("product_sales"),
             )
         )
 
@@ -115,19 +115,13 @@ class ClientSessions(StreamJob):
         self._sessions = MergeTable(spark, f"{self.root}/sessions", self._SCHEMA, self._join_spells)
 
     def outputs(self, stream: DataFrame) -> list[Output]:
-        orders = stream.select("client_id", utc_midnight(order_day()).alias("ordered_at"), "order_id", "total_amount")
-        return [Output("client_sessions", orders.dropna(subset=["client_id", "ordered_at"]), self._add_spells)]
+        orders = stream.select("client_id", order_day().alias("first_day"), "order_id", "total_amount")
+        return [Output("client_sessions", orders.dropna(subset=["client_id", "first_day"]), self._add_spells)]
 
     def _add_spells(self, orders: DataFrame, batch_id: int) -> None:
-        # In hours, because a gap in days would follow the session's clock changes.
-        spell = F.session_window("ordered_at", f"{24 * self._gap_days} hours 1 second")
-        spells = orders.groupBy("client_id", spell).agg(
-            utc_day(F.min("ordered_at")).alias("first_day"),
-            utc_day(F.max("ordered_at")).alias("last_day"),
-            order_count(),
-            F.sum("total_amount").alias("total_spent"),
-        )
-        self._sessions.write(spells, batch_id)
+        # Days are summed first, so a task gets no more than one row a day of even the busiest client.
+        days = orders.groupBy("client_id", "first_day").agg(order_count(), F.sum("total_amount").alias("total_spent"))
+        self._sessions.write(self._join_spells(days.withColumn("last_day", F.col("first_day"))), batch_id)
 
     def _join_spells(self, spells: DataFrame) -> DataFrame:
         by_start = Window.partitionBy("client_id").orderBy("first_day")
@@ -148,16 +142,16 @@ class ClientSessions(StreamJob):
         return self._sessions.read()
 
 
-def daily_sales_closed(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_closed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The final sales of each order day, counting the rows that landed within seven days."""
-    return ClosedDays(spark).backfill(read_orders(spark, data_dir, V2)).result()
+    return ClosedDays(spark, root=out).run(stream_orders(spark, data_dir, V2)).result()
 
 
-def sliding_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_product_sales(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each product's sales in the four weeks from every Monday."""
-    return SlidingSales(spark).run(stream_orders(spark, data_dir, V2)).result()
+    return SlidingSales(spark, root=out).run(stream_orders(spark, data_dir, V2)).result()
 
 
-def client_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_order_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each client's buying spells. More than a week without an order ends one."""
-    return ClientSessions(spark).run(stream_orders(spark, data_dir, V2)).result()
+    return ClientSessions(spark, root=out).run(stream_orders(spark, data_dir, V2)).result()
