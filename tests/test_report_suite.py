@@ -3,6 +3,7 @@
 import os
 import threading
 import time
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,12 +11,14 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.compare import assert_rows, run_sql, tuples
 from tests.crashes import lose_last_commit
-from tests.feeds import NAN, header, order, orders_frame
+from tests.feeds import NAN, header, order, orders_frame, write_data_dir
+from tillstream.catalog import JOBS
 from tillstream.definitions import sql_definitions
 from tillstream.layouts import V1, V2, layout_for
 from tillstream.operators import reports
 from tillstream.sources.folders import read_folder, watch_folder
 from tillstream.streaming.console import ConsoleReports, live_console_reports
+from tillstream.streaming.job import wait_for_all
 from tillstream.streaming.report_suite import ReportSuite, run_reports
 
 LAYOUT_1 = f"""{header(V1)}
@@ -150,6 +153,12 @@ def test_nan_is_high_in_value_spreads_and_sorts_first(spark):
     assert_rows(reports.high_value_orders(orders, V2, above=10).select("order_id"), [(1,), (3,)])
 
 
+@pytest.mark.parametrize("name", ["high_value_orders_v1", "high_value_orders_v2", "high_value_orders_named"])
+def test_nan_is_found_in_a_file_whose_statistics_leave_it_out(spark, tmp_path, name):
+    orders = [order(1, total_amount=NAN), order(2, total_amount=50.0)]
+    assert_rows(JOBS[name](spark, write_data_dir(tmp_path, orders, orders)).select("order_id"), [(1,)])
+
+
 def test_a_file_of_the_other_layout_gives_no_revenue_and_no_error(spark, folder):
     (folder / "a.csv").write_text(LAYOUT_2)
     assert_rows(reports.TOTAL_SALES(read_folder(spark, str(folder), V1), V1), [(None, 5, None)])
@@ -261,3 +270,27 @@ def test_the_console_shows_twenty_rows_and_cuts_cells_except_in_the_raw_feed(spa
     assert lines["top_products", 1, 20] == "X111 | A product with a ... | 111"
     assert lines["orders_by_status", 1, 1] == "Done | 131 | 8515.0"
     assert ("raw_orders", 1, 2) not in lines
+
+
+def test_every_batch_is_printed_and_published_and_the_console_stores_no_feed(spark, folder, root):
+    for number in range(4):
+        (folder / f"{number}.csv").write_text(many_products(15 * number + 115, start=15 * number + 100))
+    stream = watch_folder(spark, str(folder), V2, maxFilesPerTrigger=1)
+    console = ConsoleReports(spark, V2, root)
+    with console.running(stream) as queries:
+        assert [query.name for query in queries] == [report.query_name(V2) for report in reports.STANDING_REPORTS]
+        wait_for_all(queries)
+    assert console.result().select("report", "batch_id").distinct().count() == 7 * 4
+    assert console.result().where("report = 'raw_orders'").count() == 60
+    assert {entry.name for entry in Path(root).iterdir()} == {"_checkpoints", "screens"}
+
+    published = [live for live in ReportSuite(spark, V2).run(stream).reports.values() if not live.report.is_feed]
+    assert [live.table.batch_ids() for live in published] == [[0, 1, 2, 3]] * 5
+
+
+@pytest.mark.parametrize("first_choice", [False, True])
+def test_a_root_keeps_its_way_of_scanning(spark, folder, root, first_choice):
+    for name, text, shared_scan in [("a.csv", LAYOUT_2, first_choice), ("b.csv", SENT_AGAIN, not first_choice)]:
+        (folder / name).write_text(text)
+        suite = ReportSuite(spark, V2, root, shared_scan).run(watch_folder(spark, str(folder), V2))
+    assert_rows(suite.summary(), [(6, 3, 6, 952.01, 16, 4, 3, 3)])

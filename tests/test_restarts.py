@@ -13,9 +13,9 @@ from tests.feeds import at
 from tillstream.definitions import sql_definitions
 from tillstream.layouts import LAYOUTS, V1, V2
 from tillstream.operators.reports import HIGH_VALUE_ORDERS, SALES_BY_PRODUCT
-from tillstream.operators.unify import both_layouts, in_common_fields
+from tillstream.operators.unify import both_layouts
 from tillstream.session import COMPACT_EVERY
-from tillstream.sources.feeds import read_orders, stream_lines, stream_orders
+from tillstream.sources.feeds import stream_lines, stream_orders, stream_unified_orders
 from tillstream.streaming.alerts import OverdueOrders, UnusualOrders
 from tillstream.streaming.boards import SalesRollup
 from tillstream.streaming.ingest import DistinctOrders, LineQuarantine, UnifiedOrders
@@ -36,24 +36,16 @@ def layout2(spark, data_dir):
     return stream_orders(spark, data_dir, V2)
 
 
-def both_feeds(spark, data_dir):
-    return both_layouts(lambda layout: in_common_fields(stream_orders(spark, data_dir, layout), layout))
-
-
 def landed_lines(spark, data_dir):
     return both_layouts(lambda layout: stream_lines(spark, data_dir, layout))
 
 
-def named_orders(spark, root):
-    return NamedHighValueOrders(spark, lambda: read_orders(spark, str(Path(root).parent), V1), root)
-
-
 CASES = {
     "sales_by_product_v2": (lambda spark, root: LiveReport(spark, SALES_BY_PRODUCT, V2, root), layout2),
     "high_value_orders_v1": (lambda spark, root: LiveReport(spark, HIGH_VALUE_ORDERS, V1, root), layout1),
     "drop_redelivered_rows": (lambda spark, root: DistinctOrders(spark, V2, root), layout2),
     "sales_rollup_snapshot": (SalesRollup, layout2),
-    "unify_layouts": (UnifiedOrders, both_feeds),
+    "unify_layouts": (UnifiedOrders, stream_unified_orders),
     "quarantine_bad_lines": (LineQuarantine, landed_lines),
     "current_orders_upsert": (CurrentOrders, layout2),
     "order_status_history": (StatusHistory, layout2),
@@ -65,8 +57,8 @@ CASES = {
     "client_order_sessions": (ClientSessions, layout2),
     "unusual_order_alerts": (UnusualOrders, layout2),
     "overdue_pending_orders": (OverdueOrders, layout2),
-    "match_layout_streams": (LayoutMatcher, both_feeds),
-    "high_value_orders_named": (named_orders, layout2),
+    "match_layout_streams": (LayoutMatcher, stream_unified_orders),
+    "high_value_orders_named": (NamedHighValueOrders, stream_unified_orders),
 }
 
 

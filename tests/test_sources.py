@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, run_sql, tuples
 from tests.crashes import lose_last_commit
-from tests.feeds import file_lines, header, lines_frame, order, orders_frame, write_data_dir
+from tests.feeds import at, file_lines, header, lines_frame, order, orders_frame, write_data_dir
 from tillstream.definitions import sql_definitions
 from tillstream.functions.csv import split_fields
 from tillstream.layouts import V1, V2
 from tillstream.session import session_settings
 from tillstream.sources.feeds import read_lines, read_orders, stream_orders
 from tillstream.sources.folders import read_folder, watch_text, write_folder
-from tillstream.sources.replay import land_files, replay
+from tillstream.sources.replay import Landing, replay
 from tillstream.streaming.capture import FeedCapture, capture_landed_files
 from tillstream.streaming.ingest import OrderArchive, archive_input
 from tillstream.streaming.upserts import ClientTotals
@@ -72,6 +72,13 @@ def test_very_long_fields_stay_whole(spark, folder):
     assert lines_frame(spark, file_lines("a", [line])).select(split_fields(F.col("line_text"))).first()[0][3] == name
 
 
+def test_a_line_of_any_width_gives_one_row(spark, folder):
+    line = '1,K1,X1,"Nut, hex",2,3,6,2024-01-01,Pending'
+    (folder / "a.csv").write_text("\n".join([header(V2) + "," * 21_000, line + ',"x"' * 21_000, "," * 21_000, line]))
+    typed_line = (1, "K1", "X1", "Nut, hex", 2, 3.0, 6.0, "2024-01-01", "Pending")
+    assert_rows(read_folder(spark, str(folder), V2), [typed_line, (None,) * 9, typed_line])
+
+
 def test_hidden_files_blank_lines_and_first_lines_are_skipped(spark, folder):
     for name in ("_a.csv", ".b.csv", "_c=1.csv"):
         (folder / name).write_text(f"{header(V1)}\n1")
@@ -94,28 +101,48 @@ def test_written_csv_files_read_back_unchanged_here_and_elsewhere(spark, tmp_pat
 def test_landing_restores_each_file_under_its_name(spark, folder):
     files = {"a.csv": ["", header(V1), *map(str, range(500))], "_b.csv": ["x"], "c.csv": [" spaced ", "é"]}
     rows = [row for name, lines in files.items() for row in file_lines(name, lines)]
-    land_files(lines_frame(spark, rows[::-1]).repartition(4), str(folder))
+    Landing(lines_frame(spark, rows[::-1]).repartition(4), str(folder)).land()
     landed = {file.name: file.read_text(encoding="utf-8").splitlines() for file in folder.glob("[!.]*")}
     assert landed == files
 
 
 def test_stored_names_cannot_escape_the_folder_or_replace_a_file(spark, folder, tmp_path):
     rows = [row for name in ("../up.csv", "/abs.csv", "..", "", "a.csv") for row in file_lines(name, ["h", "1"])]
-    land_files(lines_frame(spark, rows), str(folder))
+    Landing(lines_frame(spark, rows), str(folder)).land()
     assert os.listdir(tmp_path) == ["landing"]
-    with pytest.raises(FileExistsError):
-        land_files(lines_frame(spark, file_lines("a.csv", ["other"])), str(folder))
+    Landing(lines_frame(spark, file_lines("a.csv", ["other"])), str(folder)).land()
     assert (folder / "a.csv").read_text() == "h\n1\n"
 
 
-def test_a_long_file_lands_in_parts_that_read_as_the_whole(spark, tmp_path):
+def test_a_long_file_lands_in_parts_that_read_as_the_whole(spark):
     lines = [""] * 12 + [header(V2), *[f"{n},K1" for n in range(45)]]
-    folder = land_files(lines_frame(spark, file_lines("long.csv", lines)), part_lines=10)
-    assert len(list(Path(folder).glob("long.csv*"))) == 6
+    landing = Landing(lines_frame(spark, file_lines("long.csv", lines)), part_lines=10)
+    orders = read_folder(spark, landing.land(), V2, file_column="source_file").select("order_id", "source_file")
+    assert len(list(Path(landing.folder).glob("[!.]*"))) == 6
+    assert_rows(landing.with_true_name(orders, "source_file"), [(n, "long.csv") for n in range(45)])
+
+
+def test_capture_gives_back_the_true_name_line_and_landing_time(spark, root):
+    lines = [header(V2), *[f"{n},K1" if n % 8 else "" for n in range(25)]]
+    names = {"big.csv": "2023-01-05", "my orders.csv": "2023-02-06", "x.txt": "2024-03-07", "é" * 200: "2024-04-08"}
+    stored = lines_frame(spark, [row for name, landed in names.items() for row in file_lines(name, lines, landed)])
+    landing = Landing(stored, part_lines=10)
+    assert_rows(FeedCapture(spark, V2, root, landing).run(watch_text(spark, landing.land())).result(), tuples(stored))
+
 
-    (tmp_path / "none").mkdir()
-    archive = OrderArchive(spark).run(archive_input(spark, {V1: str(tmp_path / "none"), V2: folder})).result()
-    assert_rows(archive.select("order_id", "source_file"), [(n, "long.csv") for n in range(45)])
+def test_the_archive_leaves_the_names_of_live_files_alone(spark, folder):
+    for name in ("a.csv", "a.csv~1"):
+        (folder / name).write_text(f"{header(V2)}\n1")
+    archive = OrderArchive(spark).run(archive_input(spark, dict.fromkeys([V1, V2], str(folder)))).result()
+    assert_rows(archive.select("source_file").distinct(), [("a.csv",), ("a.csv~1",)])
+
+
+def test_landing_by_period_resumes_at_the_last_period_that_it_began(spark, folder):
+    files = [file_lines(f"{year}.csv", ["header"], f"{year}-05-01") for year in (2021, 2022, 2023)]
+    lines = lines_frame(spark, [row for rows in files for row in rows])
+    interrupted = Landing(lines, str(folder)).land_by("year")
+    assert [next(interrupted).year, next(interrupted).year, len(list(folder.glob("2*")))] == [2021, 2022, 2]
+    assert list(Landing(lines, str(folder)).land_by("year")) == [at("2022-01-01").date(), at("2023-01-01").date()]
 
 
 def test_capture_numbers_the_lines_of_a_file_that_many_tasks_read(spark, folder, root):
@@ -157,6 +184,13 @@ def test_an_interrupted_backfill_resumes_and_a_finished_one_adds_nothing(spark,
         assert_rows(changes.select("batch_id", "order_count"), [(0, 1), (1, 2), (2, 3)])
 
 
+def test_a_later_backfill_takes_the_new_rows_of_a_period_that_it_has_had(spark, root):
+    january = [order(1, "2024-01-10")]
+    ClientTotals(spark, root).backfill(orders_frame(spark, january))
+    grown = orders_frame(spark, [*january, order(1, "2024-01-10"), order(2, "2024-03-01")])
+    assert_rows(ClientTotals(spark, root).backfill(grown).result().select("order_count"), [(3,)])
+
+
 def test_an_unknown_period_is_refused(spark, root):
     with pytest.raises(ValueError, match="period"):
         ClientTotals(spark, root).backfill(orders_frame(spark, []), "fortnight")

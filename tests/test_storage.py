@@ -10,11 +10,12 @@ from tests.compare import assert_rows
 from tests.feeds import file_lines, header, lines_frame, order, orders_frame
 from tillstream.layouts import V1
 from tillstream.session import COMPACT_EVERY, session_settings
-from tillstream.sources.replay import land_files
+from tillstream.sources.replay import Landing
 from tillstream.storage.files import FileSystem
 from tillstream.storage.scratch import scratch_folder, scratch_scope, shared_folder
 from tillstream.storage.tables import BatchTable, MergeTable, newest_by
 from tillstream.streaming.report_suite import run_reports
+from tillstream.streaming.state import Ledger
 from tillstream.streaming.upserts import StatusHistory
 
 SCHEMA = "id bigint, note string"
@@ -84,10 +85,40 @@ def test_upserts_survive_compaction_and_its_replay(spark, root):
         expected |= dict.fromkeys(ids, f"batch {batch_id}")
         assert_rows(table.read(), expected.items())
 
-    assert table.unmerged(before=7).count() == 8 + 3
+    # A run of four batches, a run of two and the last batch.
+    assert table.unmerged(before=7).count() == 6 + 4 + 3
     assert table.changes.batch_ids() == [3, 4, 5, 6]
 
 
+def test_a_table_can_be_reopened_with_another_pace_of_compaction(spark, root):
+    for batch_id, compact_every in enumerate([2, 2, 3, 3, 3, 2, 2]):
+        with session_settings(spark, {COMPACT_EVERY: compact_every}):
+            table = MergeTable(spark, root, "id bigint", lambda rows: rows.agg(F.sum("id").alias("id")))
+        table.write(spark.range(1, 2), batch_id)
+        assert_rows(table.read(), [(batch_id + 1,)])
+
+
+@pytest.mark.parametrize("key", ["id", "name"])
+def test_a_small_batch_reads_about_as_much_of_a_long_history_as_of_a_short_one(spark, tmp_path, key):
+    def rows(ids):
+        return ids.select("id", F.md5(F.col("id").cast("string")).alias("name"))
+
+    def bytes_read():
+        return sum(counter.getBytesRead() for counter in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    def cost(history):
+        ledger = Ledger(spark, str(tmp_path / str(history)), "id bigint, name string", key, lambda summary: summary)
+        ledger.record(rows(spark.range(history)), 0)
+        recent_and_late = rows(spark.range(history - 10, history + 10).union(spark.range(0, history, history // 20)))
+        before = bytes_read()
+        assert len(ledger.earlier(recent_and_late, 1).collect()) == 30
+        return bytes_read() - before
+
+    # Hadoop leaves vectored reads out of its counters.
+    with session_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        assert 0 < cost(3_000_000) < 2 * cost(300_000)
+
+
 def test_only_a_new_folder_can_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         FileSystem(spark, str(tmp_path)).claim(str(tmp_path))
@@ -114,7 +145,7 @@ def test_jobs_work_on_a_file_system_other_than_the_local_one(spark, tmp_path):
     session.conf.set("fs.viewfs.mounttable.shop.link./data", tmp_path.as_uri())
     lines = lines_frame(session, file_lines("a b.csv", [header(V1), "1,K1,Ada,Saw,1,5,2024-01-31,Pending,5"]))
 
-    suite = run_reports(session, land_files(lines, "viewfs://shop/data/landing"), root="viewfs://shop/data/reports")
+    suite = run_reports(session, Landing(lines, "viewfs://shop/data/landing").land(), root="viewfs://shop/data/reports")
     assert_rows(suite.reports["top_products"].result(), [("Saw", 1)])
     orders = orders_frame(session, [order(1, "2023-01-01", status="Pending"), order(1, "2024-01-01")])
     assert StatusHistory(session, root="viewfs://shop/data/history").backfill(orders).result().count() == 2

@@ -45,6 +45,11 @@ def field_type(name: str) -> DataType:
     return _NUMERIC_TYPES.get(name, StringType())
 
 
+# The columns of a table that holds orders of both layouts: where a row came from, and its fields.
+SOURCE_SCHEMA = "layout int, file_name string, line_no bigint, landed_at timestamp"
+COMMON_SCHEMA = ", ".join(f"{name} {field_type(name).simpleString()}" for name in COMMON_FIELDS)
+
+
 @dataclass(frozen=True)
 class Layout:
     """The nine fields of an order file in file order, and which of them the reports use for what."""

@@ -42,6 +42,12 @@ def number_lines(text: DataFrame) -> DataFrame:
     return lookup(read, shifts, piece).select("file_name", line_no, "landed_at", "line_text")
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The first line with text of each visible file, of those given."""
+    first = F.min(F.struct("line_no", "landed_at", "line_text")).alias("first")
+    return _readable(lines).groupBy(*FILE).agg(first).select(*FILE, "first.*")
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its `verdict`, its number of `data_lines` and, if it has a header, where and what.
 

@@ -57,6 +57,11 @@ def stream_orders(spark: SparkSession, data_dir: str, layout: Layout, **options)
     return _stream(spark, orders_path(data_dir, layout), orders_schema(layout), options)
 
 
+def stream_unified_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `read_unified_orders`, as one stream."""
+    return both_layouts(lambda layout: in_common_fields(stream_orders(spark, data_dir, layout), layout))
+
+
 def stream_lines(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """The stored lines of a layout's folder as a stream, read in place."""
     return _stream(spark, lines_path(data_dir, layout), LINES_SCHEMA, {})

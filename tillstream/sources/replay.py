@@ -1,99 +1,169 @@
 """Delivering a stored feed again, to backfill a new job or rebuild a lost table."""
 
 from collections.abc import Iterator
-from urllib.parse import unquote
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.csv import has_text
+from tillstream.functions.csv import has_text, is_hidden
 from tillstream.functions.dates import utc_period
-from tillstream.session import shuffle_partitions
+from tillstream.layouts import ARRIVAL, Layout
+from tillstream.operators.skew import lookup, shuffled, spread
+from tillstream.sources.feeds import read_lines
 from tillstream.sources.folders import WATCH_OPTIONS
 from tillstream.storage.files import FileSystem
-from tillstream.storage.scratch import output_folder
+from tillstream.storage.scratch import output_folder, scratch_folder, write_table
+from tillstream.storage.tables import BatchTable
 
 PERIODS = ("week", "month", "quarter", "year")
+PART_LINES = 1_000_000
+
+_RENAMES_AT_ONCE = 16
+
+# A name that means the same on every file system, and that Spark reads as plain text.
+_PLAIN_NAME = r"\A[\w.-]{1,200}\.csv\z"
 
 
 def replay(rows: DataFrame, period: str, inbox: str) -> Iterator[DataFrame]:
     """Deliver stored rows to the folder `inbox` one UTC period of `landed_at` at a time, oldest first.
 
     A stream of the inbox is yielded after each delivery, and a job that runs on it then gets that period
-    as one batch. An inbox gets each period only once, so an interrupted replay can simply be started
-    again. The rows are copied, without a shuffle, so select the needed columns first.
+    as one batch. The inbox remembers the arrival of every row and gets each only once, so a replay can be started
+    again after it was interrupted or the feed has grown. The rows are copied: select the needed columns first.
     """
     if period not in PERIODS:
         raise ValueError(f"period must be one of {PERIODS}, not {period!r}")
     spark = rows.sparkSession
     files = FileSystem(spark, inbox)
+    identity = [name for name in rows.columns if name in ("layout", *ARRIVAL)]
+    taken = BatchTable(spark, f"{inbox}/_taken", rows.select(identity).schema)
+    is_resumed = bool(taken.batch_ids() or files.glob(inbox, "copy-*/[0-9]*"))
+    if is_resumed:
+        left_over = spark.read.schema(taken.schema).parquet(inbox, recursiveFileLookup=True)
+        rows = rows.join(shuffled(taken.rows().union(left_over)), identity, "anti").select(rows.columns)
     copy = files.claim_unique(inbox, "copy")
     waiting = f"{copy.path}/_waiting"
     rows.withColumn("period", utc_period("landed_at", period)).write.partitionBy("period").parquet(waiting)
 
     stream = spark.readStream.schema(rows.schema).options(recursiveFileLookup=True, **WATCH_OPTIONS).parquet(inbox)
-    starts = {name.removeprefix("period=") for name in files.names(waiting) if name.startswith("period=")}
-    for start in sorted(starts.difference(files.names(f"{inbox}/_taken"))):
-        if not files.glob(inbox, f"copy-*/{start}"):
-            files.move(f"{waiting}/period={start}", f"{copy.path}/{start}")
+    starts = [name.removeprefix("period=") for name in files.names(waiting) if name.startswith("period=")]
+    if is_resumed or not starts:
         yield stream
-        files.make_folder(f"{inbox}/_taken/{start}")
-    if not starts:
+    for start in starts:
+        files.move(f"{waiting}/period={start}", f"{copy.path}/{start}")
         yield stream
+    if starts:
+        delivered = spark.read.schema(taken.schema).parquet(copy.path, recursiveFileLookup=True)
+        taken.write(delivered, len(taken.batch_ids()))
     copy.remove()
 
 
-def land_files(lines: DataFrame, folder: str | None = None, part_lines: int = 1_000_000) -> str:
-    """Write stored lines back as the files they came from, and return the folder.
+class Landing:
+    """Stored lines on their way back into a folder, as the files they came from.
 
-    Executors write the files out of sight and each is then renamed into place, so a job that watches
-    the folder never sees half a file. No task writes more than `part_lines` lines of one file: a longer
-    one lands as `NAME`, `NAME~1`, `NAME~2` and so on, each starting with the file's header.
+    Executors write the files out of sight and each is then renamed into place, so a job that watches the folder
+    never sees half a file. A file that is there already is left as it is, so landing can be resumed.
+
+    No task writes more than `part_lines` lines of one file: a longer one lands in parts that each start with its
+    header. Later parts, and files whose name is not plain, land under a hash. `restore` and `with_true_name` undo both.
     """
-    spark = lines.sparkSession
-    folder = output_folder(spark, folder, "landing")
-    part = F.floor(F.greatest("line_no", F.lit(0)) / part_lines)
-    parts = lines.select("file_name", part.alias("part"), "line_no", "line_text")
-    if not lines.where(F.col("line_no") >= part_lines).isEmpty():
-        parts = parts.unionByName(_repeated_headers(parts))
-
-    files = FileSystem(spark, folder)
-    upload = files.claim_unique(folder, "_upload")
-    (
-        parts.withColumn("name", _part_name())
-        .repartition(shuffle_partitions(spark), "name")
-        .sortWithinPartitions("name", "line_no")
-        .select("name", "line_text")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("name")
-        .text(f"{upload.path}/files", compression="none")
-    )
-    for path in files.glob(upload.path, "files/name=*/part-*"):
-        name = unquote(path.split("/")[-2].removeprefix("name="))
-        files.move(path, f"{folder}/{name}")
-    upload.remove()
-    return folder
-
-
-def whole_file_name(landed_name: Column) -> Column:
-    """The name that all parts of a landed file share."""
-    return F.regexp_replace(landed_name, r"~\d+\z", "")
-
-
-def _repeated_headers(parts: DataFrame) -> DataFrame:
-    """A copy of each file's first non-blank line for every later part of that file."""
-    return (
-        parts.where(has_text("line_text"))
-        .groupBy("file_name", "part")
-        .agg(F.min(F.struct("line_no", "line_text")).alias("first"))
-        .withColumn("header", F.min("first").over(Window.partitionBy("file_name")))
-        .where(F.col("header.line_no") < F.col("first.line_no"))
-        .select("file_name", "part", "header.*")
-    )
-
-
-def _part_name() -> Column:
-    """A name that stays inside the folder whatever the stored name holds. Encoding also escapes `~`."""
-    name = F.url_encode("file_name")
-    is_ordinary = (F.col("part") == 0) & name.endswith(".csv")
-    return F.when(is_ordinary, name).otherwise(F.concat_ws("~", name, "part"))
+
+    def __init__(self, lines: DataFrame, folder: str | None = None, part_lines: int = PART_LINES):
+        self.folder = output_folder(lines.sparkSession, folder, "landing")
+        self._files = FileSystem(lines.sparkSession, self.folder)
+        self._parts_path = f"{scratch_folder(lines.sparkSession, 'parts')}/parts"
+        self._part_lines = part_lines
+        self._lines = lines.withColumn("part", F.floor(F.greatest("line_no", F.lit(0)) / part_lines))
+
+    @classmethod
+    def of_feed(cls, spark: SparkSession, data_dir: str, layout: Layout, out: str | None = None) -> "Landing":
+        """A layout's stored files, to land under a job's folder `out` or else in a scratch folder."""
+        return cls(read_lines(spark, data_dir, layout), out and f"{out}/landing_v{layout.number}")
+
+    def land(self) -> str:
+        """Land all files, and return the folder."""
+        for _ in self._land_waves(self._lines_to_write().withColumn("wave", F.lit("all"))):
+            pass
+        return self.folder
+
+    def land_by(self, period: str) -> Iterator[date]:
+        """Land the visible files by the UTC period of their first landing, yielding each period's first day."""
+        firsts = self._parts.groupBy("file_name").agg(utc_period(F.min("landed_at"), period).alias("wave"))
+        visible = self._lines_to_write().where(~is_hidden(F.col("file_name")))
+        return map(date.fromisoformat, self._land_waves(lookup(visible, firsts, ["file_name"])))
+
+    def restore(self, lines: DataFrame) -> DataFrame:
+        """Numbered lines of the folder under their stored file name, line number and their file's landing time."""
+        read = lines.select(F.col("file_name").alias("name"), "line_no", "line_text")
+        own = lookup(read, self._parts, ["name"]).where(F.col("line_no") > F.col("added_lines"))
+        line_no = (F.col("first_line") + F.col("line_no") - F.col("added_lines") - 1).alias("line_no")
+        return own.select("file_name", line_no, "landed_at", "line_text")
+
+    def with_true_name(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace the landed names in a column of a table or stream. Parts are bounded, so none is a heavy key."""
+        names = self._parts.select(F.col("name").alias(column), F.col("file_name").alias("_true_name"))
+        named = rows.join(names, column, "left").withColumn(column, F.coalesce("_true_name", column))
+        return named.select(*rows.columns)
+
+    def landed_names(self, files: DataFrame) -> list[str]:
+        """The names in the folder of the files in a table of distinct `file_name`."""
+        return [row.name for row in lookup(self._parts, files, ["file_name"], "semi").select("name").collect()]
+
+    @cached_property
+    def _parts(self) -> DataFrame:
+        added_lines = F.col("header").isNotNull().cast("int").alias("added_lines")
+        parts = self._part_starts().select(_landed_name(), "file_name", "first_line", added_lines, "landed_at")
+        return write_table(parts, self._parts_path)
+
+    def _part_starts(self) -> DataFrame:
+        """A row for each part, with the file's `header` if that lies in an earlier part."""
+        parts = self._lines.groupBy("file_name", "part").agg(
+            F.min("line_no").alias("first_line"),
+            F.min("landed_at").alias("landed_at"),
+            F.min(F.when(has_text("line_text"), F.struct("line_no", "line_text"))).alias("header"),
+        )
+        header, landed_at = (F.min(name).over(Window.partitionBy("file_name")) for name in ("header", "landed_at"))
+        is_earlier = header["line_no"] < F.col("first_line")
+        return parts.withColumns({"header": F.when(is_earlier, header), "landed_at": landed_at})
+
+    def _lines_to_write(self) -> DataFrame:
+        lines = self._lines.select("file_name", "part", "line_no", "line_text")
+        if lines.where(F.col("line_no") >= self._part_lines).isEmpty():
+            return lines
+        return lines.union(self._part_starts().dropna(subset="header").select("file_name", "part", "header.*"))
+
+    def _land_waves(self, lines: DataFrame) -> Iterator[str]:
+        """Write all files, and then land them wave by wave. Waves that an earlier run got past are not yielded."""
+        upload = self._files.claim_unique(self.folder, "_upload")
+        (
+            spread(lines.select("wave", _landed_name(), "line_no", "line_text"), "name")
+            .sortWithinPartitions("name", "wave", "line_no")
+            .drop("line_no")
+            .write.option("maxRecordsPerFile", 0)
+            .partitionBy("name", "wave")
+            .text(f"{upload.path}/files", compression="none")
+        )
+        present, waves, reached = set(self._files.names(self.folder)), {}, ""
+        for path in self._files.glob(upload.path, "files/name=*/wave=*/part-*"):
+            name, wave = (step.partition("=")[2] for step in path.split("/")[-3:-1])
+            moves = waves.setdefault(wave, {})
+            if name in present:
+                reached = max(reached, wave)
+            else:
+                moves[path] = f"{self.folder}/{name}"
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            for wave, moves in sorted(waves.items()):
+                list(pool.map(self._files.move, moves, moves.values()))
+                if wave >= reached:
+                    yield wave
+        upload.remove()
+
+
+def _landed_name() -> Column:
+    """A name that stays inside the folder whatever the stored name holds, and is hidden just if that is."""
+    name = F.col("file_name")
+    hashed = F.concat(F.when(is_hidden(name), "_").otherwise(""), F.sha2(name, 256), F.lit("~"), "part")
+    return F.when((F.col("part") == 0) & name.rlike(_PLAIN_NAME), name).otherwise(hashed).alias("name")

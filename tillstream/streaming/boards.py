@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import utc_period
-from tillstream.layouts import LAYOUTS, V2, Layout
+from tillstream.layouts import ARRIVAL, LAYOUTS, V2, Layout
 from tillstream.operators.ranks import with_rank
 from tillstream.operators.reports import TOP_PRODUCTS, order_count, units_sold
 from tillstream.operators.skew import lookup
@@ -108,21 +108,21 @@ class SalesRollup(StreamJob):
         return rollup.unionByName(nothing_sold, allowMissingColumns=True)
 
 
-def top_products_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_board(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The live board of each layout's twenty best-selling products."""
-    boards = {layout: ProductBoard(spark, layout) for layout in LAYOUTS}
+    boards = {layout: ProductBoard(spark, layout, out) for layout in LAYOUTS}
     run_together((board, stream_orders(spark, data_dir, layout)) for layout, board in boards.items())
     return both_layouts(lambda layout: boards[layout].result())
 
 
-def publish_report_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_report_snapshots(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The ranked top-products report of layout 2 as it stood at the end of each landing quarter."""
-    orders = read_orders(spark, data_dir, V2).select(*V2.product_keys, "quantity", "landed_at")
-    snapshots = ProductSnapshots(spark).backfill(orders, "quarter").result()
+    orders = read_orders(spark, data_dir, V2).select(*V2.product_keys, "quantity", *ARRIVAL)
+    snapshots = ProductSnapshots(spark, root=out).backfill(orders, "quarter").result()
     quarter = utc_period("as_of", "quarter").alias("snapshot_quarter")
     return snapshots.select(quarter, *V2.product_keys, "total_quantity_sold", "sales_rank")
 
 
-def sales_rollup_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_rollup_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Layout 2 sales in total and per status, product, client and product and status, from one snapshot."""
-    return SalesRollup(spark).run(stream_orders(spark, data_dir, V2)).result()
+    return SalesRollup(spark, root=out).run(stream_orders(spark, data_dir, V2)).result()

@@ -7,7 +7,7 @@ from tillstream.layouts import ARRIVAL, COMMON_FIELDS, LAYOUTS, Layout
 from tillstream.operators.lines import checked_lines, number_lines
 from tillstream.sources.feeds import lines_path, orders_path, read_lines, read_unified_orders
 from tillstream.sources.folders import watch_text
-from tillstream.sources.replay import land_files
+from tillstream.sources.replay import Landing
 from tillstream.storage.files import FileSystem
 from tillstream.storage.scratch import output_folder, scratch_scope
 from tillstream.streaming.job import Output, StreamJob, run_together
@@ -18,10 +18,12 @@ class FeedCapture(StreamJob):
 
     The input is `watch_text` of the folder, and the job's root is the data folder. The feeds are plain
     Parquet folders that any tool can read. A batch is written out of sight and renamed into them.
+    If the folder is that of a `landing`, its files are captured as they were stored, not as they landed again.
     """
 
-    def __init__(self, spark: SparkSession, layout: Layout, root: str | None = None):
+    def __init__(self, spark: SparkSession, layout: Layout, root: str | None = None, landing: Landing | None = None):
         super().__init__(spark, root)
+        self._landing = landing
         self._layout = layout
         self._files = FileSystem(spark, self.root)
         # Jobs on both layouts should also run for a shop that only uses one.
@@ -33,8 +35,10 @@ class FeedCapture(StreamJob):
         return [Output(f"capture_v{self._layout.number}", stream, self._capture)]
 
     def _capture(self, text: DataFrame, batch_id: int) -> None:
-        layout = self._layout
-        lines = self._append(number_lines(text), lines_path(self.root, layout), batch_id)
+        layout, lines = self._layout, number_lines(text)
+        if self._landing is not None:
+            lines = self._landing.restore(lines)
+        lines = self._append(lines, lines_path(self.root, layout), batch_id)
         own_names = {name: layout.own_name(name) or name for name in COMMON_FIELDS}
         orders = checked_lines(lines.withColumn("layout", F.lit(layout.number))).withColumnsRenamed(own_names)
         self._append(orders.select(*layout.fields, *ARRIVAL), orders_path(self.root, layout), batch_id)
@@ -56,12 +60,13 @@ class FeedCapture(StreamJob):
 def capture_landed_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land both layouts' stored files and capture them into a new data folder, `out`.
 
-    Returns the typed orders, each with the file and the line that it came from.
+    Returns the typed orders, each with the file and the line that it came from and when that file landed.
     """
-    out = output_folder(spark, out, "captured")
+    root = output_folder(spark, out, "captured")
     with scratch_scope():
+        landings = {layout: Landing.of_feed(spark, data_dir, layout, out) for layout in LAYOUTS}
         run_together(
-            (FeedCapture(spark, layout, out), watch_text(spark, land_files(read_lines(spark, data_dir, layout))))
-            for layout in LAYOUTS
+            (FeedCapture(spark, layout, root, landing), watch_text(spark, landing.land()))
+            for layout, landing in landings.items()
         )
-    return read_unified_orders(spark, out).drop("landed_at")
+    return read_unified_orders(spark, root)

@@ -9,40 +9,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.layouts import V1, Layout
-from tillstream.operators.reports import RAW_ORDERS
+from tillstream.operators.reports import RAW_ORDERS, STANDING_REPORTS
 from tillstream.operators.unify import both_layouts, union_all
-from tillstream.sources.feeds import read_lines
 from tillstream.sources.folders import watch_folder
-from tillstream.sources.replay import land_files
+from tillstream.sources.replay import Landing
 from tillstream.storage.scratch import scratch_scope
 from tillstream.storage.tables import BatchTable
-from tillstream.streaming.job import Output
-from tillstream.streaming.report_suite import StandingReportsJob
+from tillstream.streaming.job import Output, StreamJob
 from tillstream.streaming.reports import LiveReport
 
 SCREEN_ROWS = 20
 CELL_WIDTH = 20
-LOGGED_BATCHES = 100
 
 _printing = threading.Lock()
 
 
 class Screen:
-    """Prints each batch of one report, and logs what it printed for the last `LOGGED_BATCHES`.
+    """Prints each batch of one report, and logs what it printed: all of it, or the last `keep` batches.
 
     Spark's console sink gathers a whole batch in one process to print twenty rows of it. Here the
     executors pick those rows, so a report of any size can be watched.
     """
 
-    def __init__(self, live: LiveReport):
+    def __init__(self, live: LiveReport, keep: int | None = None):
         self._live = live
         self._columns = live.table.schema.names
         self._cell_width = 0 if live.report is RAW_ORDERS else CELL_WIDTH
         schema = StructType(list(live.table.schema)).add("row_no", "integer")
-        self._log = BatchTable(live.spark, f"{live.root}/screens/{live.name}", schema, keep=LOGGED_BATCHES)
+        self._log = BatchTable(live.spark, f"{live.root}/screens/{live.name}", schema, keep=keep)
 
     def output(self, orders: DataFrame) -> Output:
-        report, name = self._live.report, f"{self._live.name}_screen"
+        report, name = self._live.report, self._live.name
         rows = report.compute(orders, self._live.layout)
         if report.is_feed:
             return Output(name, rows, self.show)
@@ -74,31 +71,32 @@ class Screen:
         return F.when(F.length(text) > self._cell_width, cut).otherwise(text)
 
 
-class ConsoleReports(StandingReportsJob):
+class ConsoleReports(StreamJob):
     """The standing reports, printed instead of published: twenty rows of each report after every batch.
 
+    Seven queries under the reports' names read the input themselves, and no copy of it is stored.
     Cells are cut at twenty characters, except in the raw feed.
     """
 
-    def __init__(self, spark: SparkSession, layout: Layout = V1, root: str | None = None):
-        super().__init__(spark, layout, root)
-        self._screens = [Screen(live) for live in self.reports.values()]
+    def __init__(self, spark: SparkSession, layout: Layout = V1, root: str | None = None, keep: int | None = None):
+        super().__init__(spark, root)
+        self._screens = [Screen(LiveReport(spark, report, layout, self.root), keep) for report in STANDING_REPORTS]
 
-    def followers(self, orders: DataFrame) -> Iterator[Output]:
-        return (screen.output(orders) for screen in self._screens)
+    def outputs(self, stream: DataFrame) -> Iterator[Output]:
+        return (screen.output(stream) for screen in self._screens)
 
     def result(self) -> DataFrame:
         """The log of what was printed."""
         return union_all(screen.printed() for screen in self._screens)
 
 
-def live_console_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_console_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land both layouts' stored files, print every batch of their reports and return the printed lines."""
 
     def printed(layout: Layout) -> DataFrame:
-        job = ConsoleReports(spark, layout)
+        job = ConsoleReports(spark, layout, out)
         with scratch_scope():
-            job.run(watch_folder(spark, land_files(read_lines(spark, data_dir, layout)), layout))
+            job.run(watch_folder(spark, Landing.of_feed(spark, data_dir, layout, out).land(), layout))
         return job.result()
 
     return both_layouts(printed)

@@ -4,20 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import order_month
-from tillstream.layouts import COMMON_FIELDS, LAYOUTS, V2, Layout, field_type
-from tillstream.operators.lines import checked_lines
+from tillstream.layouts import COMMON_FIELDS, COMMON_SCHEMA, SOURCE_SCHEMA, V2, Layout
+from tillstream.operators.lines import checked_lines, first_lines
 from tillstream.operators.reports import order_count
 from tillstream.operators.unify import both_layouts, in_common_fields
-from tillstream.sources.feeds import read_lines, stream_lines, stream_orders
+from tillstream.sources.feeds import stream_lines, stream_orders, stream_unified_orders
 from tillstream.sources.folders import watch_folder
-from tillstream.sources.replay import land_files, whole_file_name
+from tillstream.sources.replay import Landing
 from tillstream.storage.scratch import scratch_scope
 from tillstream.storage.tables import BatchTable, FeedTable
 from tillstream.streaming.job import Output, StreamJob
-from tillstream.streaming.state import aggregate_marking_new
-
-_COMMON_SCHEMA = ", ".join(f"{name} {field_type(name).simpleString()}" for name in COMMON_FIELDS)
-_SOURCE_SCHEMA = "layout int, file_name string, line_no bigint, landed_at timestamp"
+from tillstream.streaming.state import Ledger, aggregate_marking_new
 
 
 class OrderArchive(StreamJob):
@@ -28,7 +25,7 @@ class OrderArchive(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
-        schema = f"layout int, source_file string, {_COMMON_SCHEMA}, order_month date"
+        schema = f"layout int, source_file string, {COMMON_SCHEMA}, order_month date"
         self._archive = FeedTable(spark, f"{self.root}/archive", schema, partition_by=["order_month"])
 
     def outputs(self, stream: DataFrame) -> list[Output]:
@@ -44,8 +41,7 @@ def archive_input(spark: SparkSession, folders: dict[Layout, str]) -> DataFrame:
     """One stream of the orders in both layouts' landing folders, each with its `source_file`."""
 
     def orders(layout: Layout) -> DataFrame:
-        landed = watch_folder(spark, folders[layout], layout, file_column="source_file")
-        return in_common_fields(landed.withColumn("source_file", whole_file_name(F.col("source_file"))), layout)
+        return in_common_fields(watch_folder(spark, folders[layout], layout, file_column="source_file"), layout)
 
     return both_layouts(orders)
 
@@ -55,7 +51,7 @@ class UnifiedOrders(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
-        self._orders = FeedTable(spark, f"{self.root}/orders", f"{_SOURCE_SCHEMA}, {_COMMON_SCHEMA}")
+        self._orders = FeedTable(spark, f"{self.root}/orders", f"{SOURCE_SCHEMA}, {COMMON_SCHEMA}")
 
     def outputs(self, stream: DataFrame) -> list[Output]:
         return [Output("unified_orders", stream, self._orders)]
@@ -68,20 +64,25 @@ class LineQuarantine(StreamJob):
     """Splits a stream of landed lines into typed orders and a quarantine that gives each line's reason.
 
     Both are partitions of one write, so a line is parsed once and is always in exactly one of them.
-    Every batch must bring whole files.
+    Each file's first line is remembered, so its lines may come in any batches and in any order.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
-        schema = f"{_SOURCE_SCHEMA}, {_COMMON_SCHEMA}, reason string, line_text string, outcome string"
+        schema = f"{SOURCE_SCHEMA}, {COMMON_SCHEMA}, reason string, line_text string, outcome string"
         self._lines = BatchTable(spark, f"{self.root}/lines", schema, partition_by=["outcome"])
+        self._headers = Ledger(
+            spark, f"{self.root}/headers", f"{SOURCE_SCHEMA}, line_text string", key="file_name", summarise=first_lines
+        )
 
     def outputs(self, stream: DataFrame) -> list[Output]:
         return [Output("line_quarantine", stream, self._sort_out)]
 
     def _sort_out(self, lines: DataFrame, batch_id: int) -> None:
         is_bad = F.col("reason").isNotNull()
-        outcomes = checked_lines(lines).withColumns(
+        # A line held back as the header stays so, unless this batch has an earlier one. Then it is data after all.
+        held_back, _ = self._headers.before_and_after(lines, batch_id)
+        outcomes = checked_lines(lines.unionByName(held_back)).withColumns(
             {
                 "line_text": F.when(is_bad, F.col("line_text")),
                 "outcome": F.when(is_bad, "quarantined").otherwise("good"),
@@ -121,12 +122,17 @@ class DistinctOrders(StreamJob):
         return self._orders.rows()
 
 
-def archive_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_order_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land both layouts' stored files, archive them by order month and summarise the archive."""
-    archive = OrderArchive(spark)
+    archive = OrderArchive(spark, root=out)
+
+    def landed_orders(layout: Layout) -> DataFrame:
+        landing = Landing.of_feed(spark, data_dir, layout, out)
+        orders = watch_folder(spark, landing.land(), layout, file_column="source_file")
+        return in_common_fields(landing.with_true_name(orders, "source_file"), layout)
+
     with scratch_scope():
-        folders = {layout: land_files(read_lines(spark, data_dir, layout)) for layout in LAYOUTS}
-        archive.run(archive_input(spark, folders))
+        archive.run(both_layouts(landed_orders))
     months = archive.result().groupBy("layout", "order_month")
     return months.agg(
         F.count("*").alias("row_count"),
@@ -136,18 +142,17 @@ def archive_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unify_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def unify_layouts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The orders of both layouts, streamed into one table with one schema."""
-    orders = both_layouts(lambda layout: in_common_fields(stream_orders(spark, data_dir, layout), layout))
-    return UnifiedOrders(spark).run(orders).result()
+    return UnifiedOrders(spark, root=out).run(stream_unified_orders(spark, data_dir)).result()
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The landed lines that would turn into nulls unnoticed, each with the reason."""
     lines = both_layouts(lambda layout: stream_lines(spark, data_dir, layout))
-    return LineQuarantine(spark).run(lines).result()
+    return LineQuarantine(spark, root=out).run(lines).result()
 
 
-def drop_redelivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_redelivered_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The layout 2 orders without the rows that were delivered again."""
-    return DistinctOrders(spark, V2).run(stream_orders(spark, data_dir, V2)).result()
+    return DistinctOrders(spark, V2, out).run(stream_orders(spark, data_dir, V2)).result()

@@ -1,21 +1,26 @@
 """Live joins between the two layouts' feeds."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import micros
 from tillstream.layouts import ARRIVAL, LAYOUTS, V1, V2, Layout
 from tillstream.operators.reports import is_high_value
-from tillstream.operators.skew import lookup
+from tillstream.operators.running import last_before, next_value, running
 from tillstream.operators.time_joins import as_of, left_join_within
-from tillstream.operators.unify import both_layouts
-from tillstream.sources.feeds import read_orders, stream_orders
+from tillstream.operators.versions import ARRIVAL_TYPE, with_arrival
+from tillstream.sources.feeds import stream_unified_orders
+from tillstream.storage.scratch import stash
 from tillstream.storage.tables import BatchTable
 from tillstream.streaming.job import Output, StreamJob
+from tillstream.streaming.state import Ledger
+
+# Later than any landing, in microseconds, and still far from the largest long.
+_END_OF_TIME = 2**62
 
 
 class LayoutMatcher(StreamJob):
@@ -23,13 +28,15 @@ class LayoutMatcher(StreamJob):
 
     The input is both feeds in one stream with a `layout` column. Each feed must come oldest first, but one
     may run ahead of the other. A layout 1 row is appended once, with all its partners or as unmatched, when
-    both feeds are past its last chance. Only rows that can still pair are carried from batch to batch.
+    both feeds are past its last chance. A batch is stored once, and a small table of the times that each
+    one spans says which to read again. While a feed is silent nothing can be decided, and nothing is read.
 
     Spark's stream-stream join would hold the last unmatched rows for ever once the feeds end, and keeps
     all rows of an order id in one task. Here `finish` releases them, and a crowded id is spread out.
     """
 
     _ROWS = "layout int, order_id bigint, file_name string, line_no bigint, landed_at timestamp"
+    _SPANS = "stored_in bigint, layout int, oldest bigint, newest bigint"
     _MATCHES = """
         order_id bigint, v1_file_name string, v1_line_no bigint, v1_landed_at timestamp,
         v2_file_name string, v2_line_no bigint, v2_landed_at timestamp
@@ -38,33 +45,52 @@ class LayoutMatcher(StreamJob):
     def __init__(self, spark: SparkSession, root: str | None = None, tolerance: timedelta = timedelta(hours=48)):
         super().__init__(spark, root)
         self._tolerance = tolerance
-        self._carried = BatchTable(spark, f"{self.root}/carried", self._ROWS, keep=2)
+        self._rows = BatchTable(spark, f"{self.root}/rows", self._ROWS)
+        self._spans = BatchTable(spark, f"{self.root}/spans", self._SPANS, keep=2)
         self._matches = BatchTable(spark, f"{self.root}/matches", self._MATCHES)
 
     def outputs(self, stream: DataFrame) -> list[Output]:
-        return [Output("layout_matches", stream.select(*self._carried.schema.names), self._take)]
+        return [Output("layout_matches", stream.select(*self._rows.schema.names), self._take)]
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.unionByName(self._carried.latest(before=batch_id))
-        landed, reach = F.unix_micros("landed_at"), micros(self._tolerance)
-        newest = rows.agg(*[F.max(F.when(F.col("layout") == each.number, landed)) for each in LAYOUTS]).first()
-        if any(moment is None for moment in newest):
-            is_decided = is_spent = F.lit(False)
-        else:
-            is_decided = landed < min(newest) - reach
-            is_spent = F.when(F.col("layout") == V1.number, is_decided).otherwise(landed < min(newest) - 2 * reach)
-        self._matches.write(self._match(rows.where(is_decided), rows), batch_id)
-        self._carried.write(rows.where(~is_spent), batch_id)
+        self._rows.write(batch, batch_id)
+        landed = F.unix_micros("landed_at")
+        own = self._rows.batches([batch_id]).groupBy("batch_id", "layout").agg(F.min(landed), F.max(landed))
+        earlier = self._spans.latest(before=batch_id)
+        since = self._decided_until(earlier.collect())
+        can_still_pair = F.col("newest") >= since - micros(self._tolerance)
+        self._spans.write(earlier.where(can_still_pair).union(own).repartition(1), batch_id)
+        spans = self._spans.batch(batch_id).collect()
+        self._decide(spans, since, self._decided_until(spans), batch_id)
 
     def finish(self) -> Self:
         """Decide the rows still waiting, because both feeds have ended.
 
         This takes the number of the next batch, which supersedes it should the feeds go on after all.
         """
-        waiting = self._carried.latest()
-        self._matches.write(self._match(waiting, waiting), max(self._carried.batch_ids(), default=-1) + 1)
+        spans = self._spans.latest().collect()
+        self._decide(spans, self._decided_until(spans), _END_OF_TIME, max(self._spans.batch_ids(), default=-1) + 1)
         return self
 
+    def _decided_until(self, spans: Sequence[Row]) -> int:
+        """The moment before which no layout 1 row can get another partner."""
+        newest = [[span.newest for span in spans if span.layout == layout.number] for layout in LAYOUTS]
+        return min(map(max, newest)) - micros(self._tolerance) if all(newest) else -_END_OF_TIME
+
+    def _decide(self, spans: Sequence[Row], since: int, until: int, batch_id: int) -> None:
+        """Append the layout 1 rows that landed between two moments, and any older ones that this batch brought."""
+
+        def starts_at(span: Row) -> int:
+            return span.oldest if span.stored_in == batch_id else max(span.oldest, since)
+
+        landed, reach = F.unix_micros("landed_at"), micros(self._tolerance)
+        due = [span for span in spans if span.layout == V1.number and starts_at(span) <= min(span.newest, until - 1)]
+        first, last = min(map(starts_at, due), default=_END_OF_TIME) - reach, until + reach
+        near = [span for span in spans if span.layout == V2.number and span.newest >= first and span.oldest <= last]
+        decided, known = (self._rows.batches({span.stored_in for span in own}) for own in (due, near))
+        is_due = (landed < until) & ((landed >= since) | (F.col("batch_id") == batch_id))
+        self._matches.write(self._match(decided.where(is_due), known.where(landed.between(first, last))), batch_id)
+
     def _match(self, decided: DataFrame, known: DataFrame) -> DataFrame:
         def side(rows: DataFrame, layout: Layout) -> DataFrame:
             arrival = [F.col(name).alias(f"v{layout.number}_{name}") for name in ARRIVAL]
@@ -81,7 +107,8 @@ class LayoutMatcher(StreamJob):
 class NamedHighValueOrders(StreamJob):
     """Appends the high-value orders of layout 2, which has no client names, with the name known at the time.
 
-    `layout1_orders` is called for each batch, so that names that have landed since are seen.
+    The input is `stream_unified_orders`, of which layout 1 must come oldest first. A ledger keeps just the moments
+    at which a client's name changed, and a batch looks up its own clients there.
     """
 
     _SCHEMA = """
@@ -89,33 +116,45 @@ class NamedHighValueOrders(StreamJob):
         product_name string, total_amount double, status string
     """
 
-    def __init__(self, spark: SparkSession, layout1_orders: Callable[[], DataFrame], root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
-        self._layout1_orders = layout1_orders
+        schema = f"client_id string, client_name string, arrival {ARRIVAL_TYPE}"
+        self._names = Ledger(spark, f"{self.root}/names", schema, key="client_id", summarise=self._name_changes)
         self._feed = BatchTable(spark, f"{self.root}/orders", self._SCHEMA)
 
     def outputs(self, stream: DataFrame) -> list[Output]:
-        shown = ["order_id", "client_id", "product_name", "total_amount", "status"]
-        orders = stream.where(is_high_value(V2)).select(*ARRIVAL, *shown)
-        return [Output("named_high_value_orders", orders, self._name_clients)]
-
-    def _name_clients(self, orders: DataFrame, batch_id: int) -> None:
-        clients = orders.select("client_id").dropna().distinct()
-        names = lookup(self._layout1_orders(), clients, ["client_id"], "semi")
-        named = as_of(orders, names, "client_id", "landed_at", "client_name", tie_break=["file_name", "line_no"])
+        is_mention = F.col("client_id").isNotNull() & F.col("client_name").isNotNull()
+        needed = stream.where(F.when(F.col("layout") == V1.number, is_mention).otherwise(is_high_value(V2)))
+        rows = needed.select("layout", "landed_at", *self._feed.schema.names)
+        return [Output("named_high_value_orders", rows, self._name_clients)]
+
+    def _name_clients(self, batch: DataFrame, batch_id: int) -> None:
+        batch = stash(batch)
+        mentions, orders = (batch.where(F.col("layout") == layout.number) for layout in LAYOUTS)
+        changes = self._names.record(with_arrival(mentions), batch_id).union(self._names.earlier(orders, batch_id))
+        names = changes.select("client_id", "client_name", "arrival.*")
+        named = as_of(orders.drop("client_name"), names, "client_id", "landed_at", "client_name", ARRIVAL[1:])
         self._feed.write(named, batch_id)
 
+    @staticmethod
+    def _name_changes(mentions: DataFrame) -> DataFrame:
+        """The mentions that change a name, and each client's last, with which a later batch may tie in time."""
+        last = F.max(F.struct("arrival", "client_name")).alias("last")
+        moments = stash(mentions.groupBy("client_id", "arrival.landed_at").agg(last).select("client_id", "last.*"))
+        neighbours = {"was": last_before("client_name"), "later": next_value("arrival")}
+        compared = running(moments, ["client_id"], ["arrival"], **neighbours)
+        is_change = ~F.col("client_name").eqNullSafe(F.col("was"))
+        return compared.where(is_change | F.col("later").isNull()).select(*moments.columns)
+
     def result(self) -> DataFrame:
         return self._feed.rows()
 
 
-def match_layout_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_layout_streams(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each layout 1 row with its order's layout 2 rows that landed within 48 hours, or as unmatched."""
-    feeds = both_layouts(lambda layout: stream_orders(spark, data_dir, layout).select("order_id", *ARRIVAL))
-    return LayoutMatcher(spark).run(feeds).finish().result()
+    return LayoutMatcher(spark, root=out).run(stream_unified_orders(spark, data_dir)).finish().result()
 
 
-def high_value_orders_named(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_value_orders_named(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The layout 2 orders above 100, with the name that layout 1 last gave their client."""
-    job = NamedHighValueOrders(spark, lambda: read_orders(spark, data_dir, V1))
-    return job.run(stream_orders(spark, data_dir, V2)).result()
+    return NamedHighValueOrders(spark, root=out).run(stream_unified_orders(spark, data_dir)).result()

@@ -1,6 +1,5 @@
 """The main job: watch one folder of CSV order files and keep all seven standing reports."""
 
-from abc import abstractmethod
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from typing import Self
@@ -14,9 +13,9 @@ from tillstream.operators.skew import lookup
 from tillstream.operators.unify import union_all
 from tillstream.sources.feeds import read_lines
 from tillstream.sources.folders import watch_folder
-from tillstream.sources.replay import land_files
+from tillstream.sources.replay import Landing
 from tillstream.storage.files import FileSystem
-from tillstream.storage.scratch import scratch_folder, scratch_scope, write_table
+from tillstream.storage.scratch import output_folder, scratch_folder, scratch_scope, write_table
 from tillstream.streaming.job import Output, StreamJob, wait_for_any
 from tillstream.streaming.reports import LiveReport
 
@@ -32,36 +31,43 @@ _OVERVIEW = {
 }
 
 
-class StandingReportsJob(StreamJob):
-    """A job that runs the standing reports of one layout together, and ends when any of them does.
+class ReportSuite(StreamJob):
+    """Keeps the seven standing reports of one layout in tables, as seven named queries, and ends when any does.
 
-    Only the raw feed reads the input. All other queries follow the Parquet table that it writes, so each
-    CSV file is parsed once instead of seven times and a report scans only the columns it needs.
+    Each query reads the input itself, so every report has a version for every batch. With `shared_scan` only the
+    raw feed does, and the others follow the Parquet table that it writes. Each CSV file is then parsed once instead
+    of seven times, but a report that falls behind takes several batches as one. A root keeps its first choice.
     """
 
-    def __init__(self, spark: SparkSession, layout: Layout = V1, root: str | None = None):
+    def __init__(self, spark: SparkSession, layout: Layout = V1, root: str | None = None, shared_scan: bool = False):
         super().__init__(spark, root)
         self.layout = layout
         self.reports = {report.name: LiveReport(spark, report, layout, self.root) for report in STANDING_REPORTS}
         self.raw_feed = self.reports[RAW_ORDERS.name]
+        self._files = FileSystem(spark, self.root)
+        choice = f"{self.root}/_shared_scan_v{layout.number}"
+        if shared_scan and not self._files.exists(self.raw_feed.table.path):
+            self._files.make_folder(choice)
+        self._shares_scan = self._files.exists(choice)
 
     def outputs(self, stream: DataFrame) -> Iterator[Output]:
         yield from self.raw_feed.outputs(stream)
-        yield from self.followers(self.raw_feed.table.follow())
-
-    @abstractmethod
-    def followers(self, orders: DataFrame) -> Iterator[Output]:
-        """The queries that read the raw feed."""
+        orders = self.raw_feed.table.follow() if self._shares_scan else stream
+        for report in self.reports.values():
+            if report is not self.raw_feed:
+                yield from report.outputs(orders)
 
     def trigger(self, output: Output, every: str | None) -> dict:
-        if every is None and output.name != self.raw_feed.name:
+        if self._shares_scan and every is None and output.name != self.raw_feed.name:
             # Nothing is available to a follower yet, so it takes each batch of the raw feed as it comes.
             # Remote storage is asked at a gentler pace than a local disk.
-            return {"processingTime": "0 seconds" if FileSystem(self.spark, self.root).is_local else "2 seconds"}
+            return {"processingTime": "50 milliseconds" if self._files.is_local else "2 seconds"}
         return super().trigger(output, every)
 
     def run(self, stream: DataFrame, every: str | None = None) -> Self:
-        """Run until any report ends or fails. If it is the raw feed that ends, the others catch up first."""
+        """Run until any report ends or fails. If it is a shared scan that ends, its followers catch up first."""
+        if not self._shares_scan:
+            return super().run(stream, every)
         with self.running(stream, every) as queries:
             raw_feed, *followers = queries
             if wait_for_any(queries) is raw_feed:
@@ -69,15 +75,6 @@ class StandingReportsJob(StreamJob):
                     query.processAllAvailable()
         return self
 
-
-class ReportSuite(StandingReportsJob):
-    """Keeps the seven standing reports in tables, as seven named queries."""
-
-    def followers(self, orders: DataFrame) -> Iterator[Output]:
-        for report in self.reports.values():
-            if report is not self.raw_feed:
-                yield from report.outputs(orders)
-
     def result(self) -> DataFrame:
         """All seven stored reports in one table. Each feed is one row with its size and its amount."""
         return union_all(self._overview(report) for report in self.reports.values())
@@ -116,30 +113,30 @@ def run_reports(
     """Keep the seven reports for the CSV files in `folder`. Any `layout` but 1 means layout 2.
 
     With `every` this blocks until a report ends or fails. Without, it returns once the files that have
-    landed are counted. Called again with the same `root`, it reads only the files that are new.
+    landed are counted, as one batch in one scan. Called again with the same `root`, it reads only new files.
     """
     chosen = layout_for(layout)
-    return ReportSuite(spark, chosen, root).run(watch_folder(spark, folder, chosen), every)
+    return ReportSuite(spark, chosen, root, shared_scan=every is None).run(watch_folder(spark, folder, chosen), every)
 
 
-def _on_stored_files(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    root = scratch_folder(spark, "reports")
+def _on_stored_files(spark: SparkSession, data_dir: str, layout: Layout, out: str | None) -> DataFrame:
+    root = output_folder(spark, out, "reports")
     with scratch_scope():
-        return run_reports(spark, land_files(read_lines(spark, data_dir, layout)), layout.number, root).result()
+        return run_reports(spark, Landing.of_feed(spark, data_dir, layout, out).land(), layout.number, root).result()
 
 
-def run_reports_v1(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_reports_v1(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land the stored layout 1 files, run the seven reports on the folder and return them in one table."""
-    return _on_stored_files(spark, data_dir, V1)
+    return _on_stored_files(spark, data_dir, V1, out)
 
 
-def run_reports_v2(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_reports_v2(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land the stored layout 2 files, run the seven reports on the folder and return them in one table."""
-    return _on_stored_files(spark, data_dir, V2)
+    return _on_stored_files(spark, data_dir, V2, out)
 
 
 def resume_reports_after_stop(
-    spark: SparkSession, data_dir: str, stopped_at: datetime = datetime(2024, 1, 1, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, out: str | None = None, stopped_at: datetime = datetime(2024, 1, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Stop the layout 2 reports twice and summarise what they hold after each of the three runs.
 
@@ -150,11 +147,12 @@ def resume_reports_after_stop(
     early_files = lines.where(F.col("landed_at") < stopped_at).select("file_name").distinct()
     log, runs, rows_before = scratch_folder(spark, "runs"), [], 0
     with scratch_scope():
-        folder, root = scratch_folder(spark, "landing"), scratch_folder(spark, "reports")
+        root = output_folder(spark, out, "reports")
+        folder = f"{root}/landing_v2"
         waves = [lookup(lines, early_files, ["file_name"], how) for how in ("semi", "anti")]
         for run_no, wave in enumerate([*waves, None], start=1):
             if wave is not None:
-                land_files(wave, folder)
+                Landing(wave, folder).land()
             summary = write_table(run_reports(spark, folder, V2.number, root).summary(), f"{log}/{run_no}")
             new_rows = (F.col("raw_rows") - rows_before).alias("new_rows")
             runs.append(summary.select(F.lit(run_no).alias("run_no"), new_rows, "*"))

@@ -6,9 +6,9 @@ from tillstream.layouts import LAYOUTS, V1, V2, Layout
 from tillstream.operators import reports
 from tillstream.operators.reports import Report
 from tillstream.operators.unify import both_layouts
-from tillstream.sources.feeds import read_lines, stream_orders
+from tillstream.sources.feeds import stream_orders
 from tillstream.sources.folders import watch_folder
-from tillstream.sources.replay import land_files
+from tillstream.sources.replay import Landing
 from tillstream.storage.scratch import scratch_scope
 from tillstream.storage.tables import BatchTable, FeedTable, empty_table
 from tillstream.streaming.job import KEPT_VERSIONS, Output, StreamJob, run_together
@@ -58,89 +58,89 @@ class LiveReport(StreamJob):
         return self.report.sort(self.stored())
 
 
-def _from_files(spark: SparkSession, data_dir: str, report: Report, layout: Layout) -> DataFrame:
-    job = LiveReport(spark, report, layout)
+def _from_files(spark: SparkSession, data_dir: str, report: Report, layout: Layout, out: str | None) -> DataFrame:
+    job = LiveReport(spark, report, layout, out)
     with scratch_scope():
-        job.run(watch_folder(spark, land_files(read_lines(spark, data_dir, layout)), layout))
+        job.run(watch_folder(spark, Landing.of_feed(spark, data_dir, layout, out).land(), layout))
     return job.result()
 
 
-def _from_orders(spark: SparkSession, data_dir: str, report: Report, layout: Layout) -> DataFrame:
-    return LiveReport(spark, report, layout).run(stream_orders(spark, data_dir, layout)).result()
+def _from_orders(spark: SparkSession, data_dir: str, report: Report, layout: Layout, out: str | None) -> DataFrame:
+    return LiveReport(spark, report, layout, out).run(stream_orders(spark, data_dir, layout)).result()
 
 
-def raw_orders_v1(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_orders_v1(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land the stored layout 1 files and stream every order in them as a typed row."""
-    return _from_files(spark, data_dir, reports.RAW_ORDERS, V1)
+    return _from_files(spark, data_dir, reports.RAW_ORDERS, V1, out)
 
 
-def raw_orders_v2(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_orders_v2(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land the stored layout 2 files and stream every order in them as a typed row."""
-    return _from_files(spark, data_dir, reports.RAW_ORDERS, V2)
+    return _from_files(spark, data_dir, reports.RAW_ORDERS, V2, out)
 
 
-def total_sales_v1(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_sales_v1(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Running revenue, order count and mean order value of layout 1."""
-    return _from_orders(spark, data_dir, reports.TOTAL_SALES, V1)
+    return _from_orders(spark, data_dir, reports.TOTAL_SALES, V1, out)
 
 
-def total_sales_v2(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_sales_v2(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Running revenue, order count and mean order value of layout 2."""
-    return _from_orders(spark, data_dir, reports.TOTAL_SALES, V2)
+    return _from_orders(spark, data_dir, reports.TOTAL_SALES, V2, out)
 
 
-def sales_by_product_v1(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_product_v1(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Running sales of layout 1 per product name, highest revenue first."""
-    return _from_orders(spark, data_dir, reports.SALES_BY_PRODUCT, V1)
+    return _from_orders(spark, data_dir, reports.SALES_BY_PRODUCT, V1, out)
 
 
-def sales_by_product_v2(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_product_v2(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Running sales and mean price of layout 2 per product id and name, highest revenue first."""
-    return _from_orders(spark, data_dir, reports.SALES_BY_PRODUCT, V2)
+    return _from_orders(spark, data_dir, reports.SALES_BY_PRODUCT, V2, out)
 
 
-def sales_by_client_v1(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_client_v1(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Running spend of layout 1 per client id and name, highest first."""
-    return _from_orders(spark, data_dir, reports.SALES_BY_CLIENT, V1)
+    return _from_orders(spark, data_dir, reports.SALES_BY_CLIENT, V1, out)
 
 
-def sales_by_client_v2(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_client_v2(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Running spend of layout 2 per client id, highest first."""
-    return _from_orders(spark, data_dir, reports.SALES_BY_CLIENT, V2)
+    return _from_orders(spark, data_dir, reports.SALES_BY_CLIENT, V2, out)
 
 
-def orders_by_status_v1(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_by_status_v1(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Running order count and value of layout 1 per status."""
-    return _from_orders(spark, data_dir, reports.ORDERS_BY_STATUS, V1)
+    return _from_orders(spark, data_dir, reports.ORDERS_BY_STATUS, V1, out)
 
 
-def orders_by_status_v2(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_by_status_v2(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Running order count and value of layout 2 per status."""
-    return _from_orders(spark, data_dir, reports.ORDERS_BY_STATUS, V2)
+    return _from_orders(spark, data_dir, reports.ORDERS_BY_STATUS, V2, out)
 
 
-def high_value_orders_v1(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_value_orders_v1(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The feed of layout 1 orders above 100."""
-    return _from_orders(spark, data_dir, reports.HIGH_VALUE_ORDERS, V1)
+    return _from_orders(spark, data_dir, reports.HIGH_VALUE_ORDERS, V1, out)
 
 
-def high_value_orders_v2(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_value_orders_v2(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The feed of layout 2 orders above 100."""
-    return _from_orders(spark, data_dir, reports.HIGH_VALUE_ORDERS, V2)
+    return _from_orders(spark, data_dir, reports.HIGH_VALUE_ORDERS, V2, out)
 
 
-def top_products_v1(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_v1(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """All layout 1 products by running units sold, most first."""
-    return _from_orders(spark, data_dir, reports.TOP_PRODUCTS, V1)
+    return _from_orders(spark, data_dir, reports.TOP_PRODUCTS, V1, out)
 
 
-def top_products_v2(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_v2(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """All layout 2 products by running units sold, most first."""
-    return _from_orders(spark, data_dir, reports.TOP_PRODUCTS, V2)
+    return _from_orders(spark, data_dir, reports.TOP_PRODUCTS, V2, out)
 
 
-def order_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_statistics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Running minimum, maximum, mean and sum of quantities and amounts, one row per layout."""
-    jobs = {layout: LiveReport(spark, reports.STATISTICS, layout) for layout in LAYOUTS}
+    jobs = {layout: LiveReport(spark, reports.STATISTICS, layout, out) for layout in LAYOUTS}
     run_together((job, stream_orders(spark, data_dir, layout)) for layout, job in jobs.items())
     return both_layouts(lambda layout: jobs[layout].result())

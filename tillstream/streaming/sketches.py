@@ -100,16 +100,16 @@ class HeavyHitters(StreamJob):
         return estimates.where(F.col("approx_rows") >= F.col("total_rows") * (self._share - 1 / self._counters))
 
 
-def approx_clients_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_clients_per_product(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each product's exact order count and estimated number of distinct buyers."""
-    return BuyersPerProduct(spark).run(stream_orders(spark, data_dir, V2)).result()
+    return BuyersPerProduct(spark, root=out).run(stream_orders(spark, data_dir, V2)).result()
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Estimated quartiles and upper percentiles of the order value per status."""
-    return AmountQuantiles(spark).run(stream_orders(spark, data_dir, V2)).result()
+    return AmountQuantiles(spark, root=out).run(stream_orders(spark, data_dir, V2)).result()
 
 
-def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_hitter_products(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The products that have at least one row in two hundred, found with bounded memory."""
-    return HeavyHitters(spark).run(stream_orders(spark, data_dir, V2)).result()
+    return HeavyHitters(spark, root=out).run(stream_orders(spark, data_dir, V2)).result()

@@ -13,6 +13,7 @@ from tillstream.functions.dates import utc_period
 from tillstream.functions.text import code_key, folded, trimmed
 from tillstream.layouts import ARRIVAL, V1, V2, Layout
 from tillstream.operators.reports import client_measures
+from tillstream.operators.tallies import TALLY_SCHEMA, add_up, tallies, totals
 from tillstream.operators.unify import union_all
 from tillstream.operators.versions import (
     ARRIVAL_TYPE,
@@ -21,7 +22,7 @@ from tillstream.operators.versions import (
     status_periods,
     with_arrival,
 )
-from tillstream.sources.feeds import read_orders
+from tillstream.sources.feeds import read_orders, stream_orders
 from tillstream.storage.tables import MergeTable, newest_by
 from tillstream.streaming.job import Output, StreamJob
 from tillstream.streaming.state import Ledger, aggregate_marking_new
@@ -95,59 +96,25 @@ class StatusHistory(VersionedOrdersJob):
 class NetSales(VersionedOrdersJob):
     """Keeps layout 2 sales per product, counting each order once and only while it is completed.
 
-    A batch takes back what its orders had contributed and adds what they contribute now. For that to
-    leave no trace, amounts are summed as decimals. Those that no decimal holds, such as NaN, are counted
-    by value instead, as `odd_amount`.
+    A batch takes back what its orders had contributed and adds what they contribute now.
     """
 
     name = "net_sales"
 
-    _EXACT = "decimal(38,10)"
-    _LARGEST_EXACT = 1e15
-    _KEYS = ("product_id", "odd_amount")
-    _SUMS = ("orders", "quantities", "quantity", "amounts", "amount")
-
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, V2, root)
-        schema = f"""
-            product_id string, odd_amount double,
-            orders bigint, quantities bigint, quantity bigint, amounts bigint, amount {self._EXACT}
-        """
-        self._totals = MergeTable(spark, f"{self.root}/totals", schema, self._add_up)
+        schema = f"product_id string, {TALLY_SCHEMA}"
+        self._totals = MergeTable(spark, f"{self.root}/totals", schema, lambda rows: add_up(rows, "product_id"))
 
     def update(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:
-        changes = union_all([self._contributions(before, sign=-1), self._contributions(after, sign=1)])
-        self._totals.write(self._add_up(changes), batch_id)
-
-    def result(self) -> DataFrame:
-        odd_sales = F.coalesce(F.sum(F.col("odd_amount") * F.col("orders")), F.lit(0.0))
-        return (
-            self._totals.read()
-            .where(F.col("orders") > 0)
-            .groupBy("product_id")
-            .agg(
-                F.sum("orders").alias("order_count"),
-                F.when(F.sum("quantities") > 0, F.sum("quantity")).alias("net_quantity"),
-                F.when(F.sum("amounts") > 0, F.sum("amount").cast("double") + odd_sales).alias("net_sales"),
-            )
+        changes = union_all(
+            tallies(current_versions(versions, V2).where(folded("status") == "completed"), "product_id", sign=sign)
+            for versions, sign in ((before, -1), (after, 1))
         )
+        self._totals.write(add_up(changes, "product_id"), batch_id)
 
-    def _contributions(self, versions: DataFrame, sign: int) -> DataFrame:
-        completed = current_versions(versions, V2).where(folded("status") == "completed")
-        quantity, amount = F.col("quantity").cast("long"), F.col("total_amount")
-        is_odd = F.abs(amount) > self._LARGEST_EXACT
-        return completed.select(
-            "product_id",
-            F.when(is_odd, amount).alias("odd_amount"),
-            F.lit(sign).alias("orders"),
-            F.when(quantity.isNotNull(), sign).otherwise(0).alias("quantities"),
-            F.coalesce(quantity * sign, F.lit(0)).alias("quantity"),
-            F.when(amount.isNotNull(), sign).otherwise(0).alias("amounts"),
-            F.when(~is_odd, amount * sign).otherwise(0).cast(self._EXACT).alias("amount"),
-        )
-
-    def _add_up(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._KEYS).agg(*[F.sum(name).alias(name) for name in self._SUMS])
+    def result(self) -> DataFrame:
+        return totals(self._totals.read(), "product_id").toDF("product_id", "order_count", "net_quantity", "net_sales")
 
 
 class ClientTotals(StreamJob):
@@ -236,30 +203,29 @@ class ClientDirectory(StreamJob):
         return self._clients.read()
 
 
-def current_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of every layout 2 order, from a table that each landing year is merged into."""
-    return CurrentOrders(spark).backfill(read_orders(spark, data_dir, V2)).result()
+def current_orders_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The current version of every layout 2 order, from a table that each batch is merged into."""
+    return CurrentOrders(spark, root=out).run(stream_orders(spark, data_dir, V2)).result()
 
 
-def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The periods that every layout 2 order spent in each status."""
-    return StatusHistory(spark).backfill(read_orders(spark, data_dir, V2)).result()
+    return StatusHistory(spark, root=out).run(stream_orders(spark, data_dir, V2)).result()
 
 
-def net_sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_sales_by_product(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sales per product of the orders that are completed now, after repeats, corrections and returns."""
-    return NetSales(spark).backfill(read_orders(spark, data_dir, V2)).result()
+    return NetSales(spark, root=out).run(stream_orders(spark, data_dir, V2)).result()
 
 
-def client_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_totals_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The running totals of the clients that each landing quarter inserted or updated."""
-    orders = read_orders(spark, data_dir, V2).select("client_id", "order_id", "total_amount", "landed_at")
-    changes = ClientTotals(spark).backfill(orders, "quarter").changes()
+    orders = read_orders(spark, data_dir, V2).select("client_id", "order_id", "total_amount", *ARRIVAL)
+    changes = ClientTotals(spark, root=out).backfill(orders, "quarter").changes()
     quarter = utc_period("last_landed_at", "quarter").alias("batch_quarter")
     return changes.select(quarter, "client_id", "change_kind", "total_spent", "order_count", "avg_order_value")
 
 
-def client_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_directory_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every layout 1 client once, under its latest name."""
-    mentions = read_orders(spark, data_dir, V1).select("client_id", "client_name", *ARRIVAL)
-    return ClientDirectory(spark).backfill(mentions).result()
+    return ClientDirectory(spark, root=out).run(stream_orders(spark, data_dir, V1)).result()
