@@ -1,5 +1,6 @@
 """The tables and files that batch jobs leave behind besides their result, and the command line."""
 
+import inspect
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ from tillstream.plans.quality import order_rule_violations
 from tillstream.plans.sales import DailySales
 from tillstream.sources.folders import read_folder
 from tillstream.streaming.report_suite import ReportSuite
+from tillstream.streaming.statistics import FolderStatistics
 
 LINE = "1,K1,Ada Stone,Drill,2,5.0,2024-01-01,Completed,10.0"
 
@@ -88,6 +90,26 @@ def test_the_command_line_goes_from_a_folder_to_reports_feeds_and_an_analysis(sp
     assert Path(analysis, "passed").is_dir()
 
 
+def test_a_streaming_job_keeps_its_tables_in_out_and_a_second_run_resumes_them(spark, tmp_path, root):
+    files = []
+    for name in ("a.csv", "b c.csv"):
+        files += file_lines(name, [header(V1), LINE])
+        main(["run", "archive_order_feed", write_data_dir(tmp_path / name, landing_v1=files), "--out", root])
+    assert_rows(spark.read.parquet(f"{root}/archive").select("source_file"), [("a.csv",), ("b c.csv",)])
+    assert [spark.read.parquet(f"{root}/{name}").first().row_count for name in ("result", "result-2")] == [1, 2]
+    streaming = [job for job in JOBS.values() if ".streaming." in job.__module__]
+    assert all("out" in inspect.signature(job).parameters for job in streaming)
+
+
+def test_the_command_line_keeps_the_statistics_of_a_folder(spark, folder, root):
+    for name in ("a.csv", "b.csv"):
+        (folder / name).write_text(f"{header(V1)}\n{LINE}\nstray text")
+    main(["statistics", str(folder), "--once", "--max-files", "1", "--out", root])
+    versions = FolderStatistics(spark, V1, root).versions.read()
+    shown = versions.select("batch_id", "row_count", "sum_quantity", "avg_amount")
+    assert_rows(shown, [(0, 2, 2, 10.0), (1, 4, 4, 10.0)])
+
+
 def test_every_job_is_listed_and_described_in_the_readme(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

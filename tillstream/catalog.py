@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.models import cancellations, demand, loyalty, recommendations, segments
-from tillstream.plans import baskets, clients, files, operations, products, quality, sales
+from tillstream.plans import baskets, clients, erasure, files, mart, operations, products, quality, repair, sales
 from tillstream.streaming import (
     alerts,
     boards,
@@ -13,9 +13,11 @@ from tillstream.streaming import (
     console,
     ingest,
     joins,
+    refinery,
     report_suite,
     reports,
     sketches,
+    statistics,
     upserts,
     windows,
 )
@@ -40,6 +42,7 @@ _JOBS = (
     reports.top_products_v1,
     reports.top_products_v2,
     reports.order_statistics,
+    statistics.live_folder_statistics,
     boards.top_products_board,
     boards.publish_report_snapshots,
     boards.sales_rollup_snapshot,
@@ -48,6 +51,7 @@ _JOBS = (
     ingest.unify_layouts,
     ingest.quarantine_bad_lines,
     ingest.drop_redelivered_rows,
+    refinery.refine_landed_orders,
     upserts.current_orders_upsert,
     upserts.order_status_history,
     upserts.net_sales_by_product,
@@ -67,6 +71,9 @@ _JOBS = (
     files.read_files_by_header,
     files.redelivered_files,
     files.migrate_v1_to_v2,
+    repair.repair_misread_files,
+    mart.build_sales_mart,
+    erasure.erase_inactive_clients,
     quality.order_rule_violations,
     quality.feed_column_profile,
     quality.order_id_conflicts,

@@ -2,15 +2,18 @@
 
 import argparse
 import inspect
+import itertools
 from collections.abc import Sequence
 
 from tillstream.catalog import JOBS
 from tillstream.layouts import layout_for
 from tillstream.session import open_session
 from tillstream.sources.folders import watch_folder, watch_text
+from tillstream.storage.files import FileSystem
 from tillstream.streaming.capture import FeedCapture
 from tillstream.streaming.console import ConsoleReports
 from tillstream.streaming.report_suite import ReportSuite
+from tillstream.streaming.statistics import watch_statistics
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -32,8 +35,13 @@ def _parser() -> argparse.ArgumentParser:
 
     reports = commands.add_parser("reports", parents=[watching], help="keep the seven live reports of a folder")
     reports.add_argument("--out", help="store the reports and their progress here, instead of printing them")
+    reports.add_argument("--shared-scan", action="store_true", help="with --out: parse each file once for all reports")
     reports.set_defaults(command=_reports)
 
+    statistics = commands.add_parser("statistics", parents=[watching], help="keep the statistics report of a folder")
+    statistics.add_argument("--out", required=True, help="where its versions and its progress are stored")
+    statistics.set_defaults(command=_statistics)
+
     capture = commands.add_parser("capture", parents=[watching], help="add a folder's files to the stored feeds")
     capture.add_argument("data_dir", help="the folder of stored feeds")
     capture.set_defaults(command=_capture)
@@ -41,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job on the stored feeds")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from `tillstream list`")
     run.add_argument("data_dir", help="the folder of stored feeds")
-    run.add_argument("--out", help="a new folder for the `result` table and the job's other outputs")
+    run.add_argument("--out", help="where the job's tables and its `result` go; a streaming job resumes there")
     run.set_defaults(command=_run)
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
@@ -54,10 +62,18 @@ def _batch_limits(arguments: argparse.Namespace) -> dict:
 
 def _reports(arguments: argparse.Namespace) -> None:
     spark, layout = open_session(), layout_for(arguments.layout)
-    job = ReportSuite(spark, layout, arguments.out) if arguments.out else ConsoleReports(spark, layout)
+    if arguments.out:
+        job = ReportSuite(spark, layout, arguments.out, arguments.shared_scan)
+    else:
+        job = ConsoleReports(spark, layout, keep=2)
     job.run(watch_folder(spark, arguments.folder, layout, **_batch_limits(arguments)), arguments.every)
 
 
+def _statistics(arguments: argparse.Namespace) -> None:
+    watched = (arguments.folder, arguments.layout, arguments.out, arguments.every)
+    watch_statistics(open_session(), *watched, **_batch_limits(arguments)).result().drop("period").show()
+
+
 def _capture(arguments: argparse.Namespace) -> None:
     spark = open_session()
     job = FeedCapture(spark, layout_for(arguments.layout), arguments.data_dir)
@@ -69,7 +85,9 @@ def _run(arguments: argparse.Namespace) -> None:
     options = {"out": arguments.out} if "out" in inspect.signature(job).parameters else {}
     result = job(open_session(), arguments.data_dir, **options)
     if arguments.out:
-        result.write.parquet(f"{arguments.out}/result")
+        taken = FileSystem(result.sparkSession, arguments.out).names(arguments.out)
+        names = itertools.chain(["result"], (f"result-{run_no}" for run_no in itertools.count(2)))
+        result.write.parquet(f"{arguments.out}/{next(name for name in names if name not in taken)}")
     else:
         result.show()
 
