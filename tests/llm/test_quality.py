@@ -13,6 +13,7 @@ from tests.compare import assert_rows, tuples
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashes
 from tillstream.llm import passages
 from tillstream.llm.attention import GatedAttention
+from tillstream.llm.passages import Passages
 from tillstream.llm.quality import QualityModel, fit_quality_model
 from tillstream.llm.queries import is_held_out, quality_scores, read_table
 
@@ -44,14 +45,17 @@ def model(spark, examples):
 @given(st.lists(st.binary(max_size=90) | st.text("ab \n", max_size=90).map(str.encode), min_size=1, max_size=4))
 def test_passages_cover_the_text_and_are_described_whatever_stands_beside_them(texts):
     assert all(b"".join(passages.split(text, 16)) == text for text in texts)
-    assert (passages.describe(texts) == np.vstack([passages.describe([text]) for text in texts])).all()
+    one_by_one = Passages.joined(passages.describe([text]) for text in texts)
+    assert all(map(np.array_equal, passages.describe(texts), one_by_one))
 
 
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
-    instances, sizes, labels = chance.integers(0, 256, (9, 5)), np.array([4, 1, 4]), np.array([1.0, 0.0, 0.5])
+    instances = Passages(chance.integers(0, 256, (9, 5)), chance.integers(0, 12, 36), np.arange(9))
+    sizes, labels = np.array([4, 1, 4]), np.array([1.0, 0.0, 0.5])
     network = GatedAttention.untrained(np.full(5, 0.5), 0.3)
-    network.weights["output"] += chance.normal(size=network.weights["output"].shape)
+    for name in ("output", "embedding"):
+        network.weights[name] += chance.normal(size=network.weights[name].shape)
 
     def loss():
         chances, _ = network.predict(instances, sizes)
@@ -73,6 +77,15 @@ def test_attention_finds_the_one_bad_passage_of_a_document_longer_than_any_examp
     assert sum(clean.attention) == pytest.approx(1)
 
 
+def test_a_label_that_only_the_vocabulary_explains_is_learnt():
+    chance, anagrams = random.Random(6), ["listen", "silent"]
+    labels = np.arange(400) % 2
+    texts = [" ".join(f"{prose(chance, 12)} {anagrams[label]}" for _ in range(4)) for label in labels]
+    bags = [passages.describe([text.encode()]) for text in texts]
+    chances, _ = GatedAttention.fit(bags[:300], labels[:300]).predict(Passages.joined(bags[300:]), np.ones(100, int))
+    assert np.mean((chances > 0.5) == labels[300:]) >= 0.95
+
+
 def test_odd_texts_get_scores_and_a_saved_model_repeats_them(spark, model, root):
     docs = table(spark, [*enumerate(ODD_TEXTS), (8, "very long " * 400_000)])
     scores = dict(tuples(docs.select("doc_id", model.score("text"))))
@@ -91,7 +104,7 @@ def test_one_label_or_none_gives_one_verdict(spark, examples, labels, low, high)
 
 def test_the_sample_keeps_its_bounds_and_does_not_depend_on_partitions(spark, examples, monkeypatch):
     samples = []
-    monkeypatch.setattr(GatedAttention, "fit", lambda bags, labels: samples.append([bag.tolist() for bag in bags]))
+    monkeypatch.setattr(GatedAttention, "fit", lambda bags, _: samples.append([[*bag.word_counts] for bag in bags]))
     labels = table(spark, [(n, n % 2) for n in range(120)], LABELS)
     fit_quality_model(table(spark, examples), labels, max_documents=10)
     fit_quality_model(table(spark, examples[::-1], partitions=1), labels, max_documents=10)

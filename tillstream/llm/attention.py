@@ -1,7 +1,8 @@
 """Gated attention over bags of instances: Ilse et al., "Attention-based Deep Multiple Instance Learning" (2018).
 
-Each instance x is encoded as h = tanh(xE + e) and gets the logit w(tanh(hV) * sigmoid(hU)). A bag is the mean of its
-h under the softmax of those logits, and a logistic unit scores that mean. Only bags have labels.
+An instance is a passage: x is its style, followed by the sum of its words' learnt embeddings. It is encoded as
+h = tanh(xE + e) and gets the logit w(tanh(hV) * sigmoid(hU)). A bag is the mean of its h under the softmax of those
+logits, and a logistic unit scores that mean. Only bags have labels.
 """
 
 from collections.abc import Sequence
@@ -9,13 +10,18 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tillstream.llm.passages import WORD_BUCKETS, Passages
+
+EMBEDDING_UNITS = 2
 HIDDEN_UNITS = 32
 ATTENTION_UNITS = 16
 
 _STEPS = 1200
 _BAGS_PER_STEP = 64
 _LEARNING_RATE = 0.01
-_BLOCK_INSTANCES = 4096
+
+# Words enter weakly, so that the network turns to them for what style cannot explain and not to memorise examples.
+_WORD_SCALE = 0.03
 
 # The weight of the squared parameters against the mean loss: a part that fades with more bags, and one that stays.
 _PRIOR_PRECISION = 0.05
@@ -24,7 +30,7 @@ _LEAST_DECAY = 1e-4
 
 @dataclass(frozen=True)
 class GatedAttention:
-    """A network's parameters. Bags are passed as their instances, rows of bytes, one after another with `sizes`."""
+    """A network's parameters. Bags are passed as their passages, one bag after another, with `sizes`."""
 
     centre: np.ndarray
     weights: dict[str, np.ndarray]
@@ -38,6 +44,8 @@ class GatedAttention:
             return random.normal(size=shape) / np.sqrt(shape[0])
 
         weights = {
+            "embedding": np.zeros((EMBEDDING_UNITS, WORD_BUCKETS)),
+            "word_encoder": drawn(EMBEDDING_UNITS, HIDDEN_UNITS),
             "encoder": drawn(len(centre), HIDDEN_UNITS),
             "encoder_bias": np.zeros(HIDDEN_UNITS),
             "content": drawn(HIDDEN_UNITS, ATTENTION_UNITS),
@@ -49,17 +57,17 @@ class GatedAttention:
         return cls(centre, weights)
 
     @classmethod
-    def fit(cls, bags: Sequence[np.ndarray], labels: np.ndarray, seed: int = 0) -> "GatedAttention":
+    def fit(cls, bags: Sequence[Passages], labels: np.ndarray, seed: int = 0) -> "GatedAttention":
         """Minimise the cross-entropy to labels between 0 and 1 with Adam. The same input gives the same network."""
-        centre = np.mean([bag.mean(axis=0) for bag in bags], axis=0) / 255
+        centre = np.mean([bag.styles.mean(axis=0) for bag in bags], axis=0) / 255
         network = cls.untrained(centre, np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)), seed)
         decay = _LEAST_DECAY + _PRIOR_PRECISION / len(bags)
-        sizes = np.array([len(bag) for bag in bags])
+        sizes = np.array([len(bag.styles) for bag in bags])
         means, squares = (dict.fromkeys(network.weights, 0.0) for _ in range(2))
         random = np.random.default_rng(seed)
         for step in range(1, _STEPS + 1):
             chosen = random.choice(len(bags), min(_BAGS_PER_STEP, len(bags)), replace=False)
-            gradients = network.gradients(np.concatenate([bags[bag] for bag in chosen]), sizes[chosen], labels[chosen])
+            gradients = network.gradients(Passages.joined(bags[bag] for bag in chosen), sizes[chosen], labels[chosen])
             rate = _LEARNING_RATE * (1 - (step - 1) / _STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
             for name, weight in network.weights.items():
                 gradient = gradients[name] + (0 if name == "output_bias" else decay * weight)
@@ -68,17 +76,16 @@ class GatedAttention:
                 weight -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
         return network
 
-    def predict(self, instances: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def predict(self, instances: Passages, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each bag's chance of label 1, and each instance's share of its bag's attention."""
-        blocks = np.split(instances, range(_BLOCK_INSTANCES, len(instances), _BLOCK_INSTANCES))
-        hidden = np.concatenate([self._encode(block)[1] for block in blocks])
+        *_, hidden = self._encode(instances)
         shares, _, chances = self._pool(hidden, *self._gates(hidden), sizes)
         return chances, shares
 
-    def gradients(self, instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
+    def gradients(self, instances: Passages, sizes: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The derivative of the bags' mean cross-entropy by each parameter."""
         weights = self.weights
-        inputs, hidden = self._encode(instances)
+        styles, meanings, hidden = self._encode(instances)
         content, gate = self._gates(hidden)
         shares, pooled, chances = self._pool(hidden, content, gate, sizes)
 
@@ -91,8 +98,11 @@ class GatedAttention:
         by_hidden = np.outer(weighted_errors, weights["output"])
         by_hidden += by_content @ weights["content"].T + by_gate @ weights["gate"].T
         by_encoding = by_hidden * (1 - hidden**2)
+        by_word = np.repeat(weights["word_encoder"] @ by_encoding.T * _WORD_SCALE, instances.word_counts, axis=1)
         return {
-            "encoder": inputs.T @ by_encoding,
+            "embedding": np.array([np.bincount(instances.words, unit, WORD_BUCKETS) for unit in by_word]),
+            "word_encoder": meanings.T @ by_encoding,
+            "encoder": styles.T @ by_encoding,
             "encoder_bias": by_encoding.sum(axis=0),
             "content": hidden.T @ by_content,
             "gate": hidden.T @ by_gate,
@@ -101,9 +111,13 @@ class GatedAttention:
             "output_bias": errors.sum(keepdims=True),
         }
 
-    def _encode(self, instances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inputs = instances / 255 - self.centre
-        return inputs, np.tanh(inputs @ self.weights["encoder"] + self.weights["encoder_bias"])
+    def _encode(self, instances: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        weights, count = self.weights, len(instances.styles)
+        owners = np.repeat(np.arange(count), instances.word_counts)
+        sums = [np.bincount(owners, unit[instances.words], count) for unit in weights["embedding"]]
+        styles, meanings = instances.styles / 255 - self.centre, np.transpose(sums) * _WORD_SCALE
+        hidden = np.tanh(styles @ weights["encoder"] + meanings @ weights["word_encoder"] + weights["encoder_bias"])
+        return styles, meanings, hidden
 
     def _gates(self, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.tanh(hidden @ self.weights["content"]), _sigmoid(hidden @ self.weights["gate"])

@@ -1,9 +1,10 @@
-"""Cutting texts into passages and describing each by a fixed vector that needs no vocabulary or language."""
+"""Cutting texts into passages and describing each by its style and its hashed words, in any language."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from xxhash import xxh64_intdigest
@@ -12,13 +13,30 @@ PASSAGE_BYTES = 512
 
 _REST_OF_WORD = re.compile(rb"\S{0,32}")
 _SPACE, _LINE_END, _LOWER, _UPPER, _DIGIT, _STOP, _SYMBOL, _NON_ASCII = range(8)
-_KINDS, _SYMBOLS, _WORD_LENGTHS, _WORD_BUCKETS, _RATES = 8, 129, 16, 128, 4
-WIDTH = _SYMBOLS + _KINDS**2 + _WORD_LENGTHS + _WORD_BUCKETS + _RATES
+_KINDS, _SYMBOLS, _WORD_LENGTHS, _RATES = 8, 129, 16, 4
+STYLE_WIDTH = _SYMBOLS + _KINDS**2 + _WORD_LENGTHS + _RATES
+WORD_BUCKETS = 2**16
 
 _BLOCK_PASSAGES = 256
 _HASH_BITS = 40
 
 
+class Passages(NamedTuple):
+    """Described passages: a row of `styles` for each, all their hashed `words` in order, and how many each has.
+
+    A style is bytes for the square roots of shares: of the passage's characters, of pairs of character kinds and of
+    word lengths, then how often it repeats the last word, any word or a pair of words, and how short it is.
+    """
+
+    styles: np.ndarray
+    words: np.ndarray
+    word_counts: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Iterable["Passages"]) -> "Passages":
+        return cls(*map(np.concatenate, zip(*parts)))
+
+
 def split(text: bytes, passage_bytes: int = PASSAGE_BYTES) -> list[bytes]:
     """A whole text as passages of about equal length, cut where words end. An empty text is one empty passage."""
     count = -(-len(text) // passage_bytes)
@@ -26,18 +44,13 @@ def split(text: bytes, passage_bytes: int = PASSAGE_BYTES) -> list[bytes]:
     return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
 
 
-def describe(passages: Sequence[bytes]) -> np.ndarray:
-    """`WIDTH` bytes for each passage: the square roots of shares, scaled to 255.
-
-    The shares are those of its characters, of pairs of character kinds, of word lengths and of hashed words, then
-    how often it repeats the last word, any word or a pair of words, and how short it is.
-    """
+def describe(passages: Sequence[bytes]) -> Passages:
+    """Describe one or more passages, a block at a time."""
     starts = range(0, len(passages), _BLOCK_PASSAGES)
-    blocks = [_describe_block(passages[start : start + _BLOCK_PASSAGES]) for start in starts]
-    return np.concatenate([np.empty((0, WIDTH), np.uint8), *blocks])
+    return Passages.joined(_describe_block(passages[start : start + _BLOCK_PASSAGES]) for start in starts)
 
 
-def _describe_block(passages: Sequence[bytes]) -> np.ndarray:
+def _describe_block(passages: Sequence[bytes]) -> Passages:
     count = len(passages)
 
     def shares(owners: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
@@ -58,18 +71,19 @@ def _describe_block(passages: Sequence[bytes]) -> np.ndarray:
     running = np.cumsum(_pair_hashes()[(np.roll(letters, 1) << 8) | letters])
     words, word_owners = np.diff(running[ends], prepend=0), owners[starts]
     paired = word_owners[1:] == word_owners[:-1]
+    word_counts = np.bincount(word_owners, minlength=count)
 
     columns = [
         shares(owners, np.minimum(data, _SYMBOLS - 1), _SYMBOLS),
         shares(owners, np.roll(kinds, 1) * _KINDS + kinds, _KINDS**2),
         shares(word_owners, np.minimum(ends - starts, _WORD_LENGTHS) - 1, _WORD_LENGTHS),
-        shares(word_owners, words % _WORD_BUCKETS, _WORD_BUCKETS),
         repeats(word_owners, words, anywhere=False),
         repeats(word_owners, words, anywhere=True),
         repeats(word_owners[1:][paired], (31 * words[:-1] + words[1:])[paired], anywhere=True),
-        1 / (1 + np.bincount(word_owners, minlength=count))[:, None],
+        1 / (1 + word_counts)[:, None],
     ]
-    return np.rint(255 * np.sqrt(np.hstack(columns))).astype(np.uint8)
+    styles = np.rint(255 * np.sqrt(np.hstack(columns))).astype(np.uint8)
+    return Passages(styles, (words % WORD_BUCKETS).astype(np.uint16), word_counts)
 
 
 @cache

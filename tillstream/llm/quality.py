@@ -11,17 +11,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillstream.llm import passages
 from tillstream.llm.attention import GatedAttention
 from tillstream.llm.columns import utf8
-from tillstream.llm.tasks import ship_library
+from tillstream.llm.passages import STYLE_WIDTH, Passages
+from tillstream.llm.tasks import rows_of, ship_library
 from tillstream.operators.skew import shuffled
 from tillstream.storage.scratch import stash
 
 MAX_TRAINING_DOCUMENTS = 10_000
 MAX_TRAINING_PASSAGES = 80_000
 
+_BAG = pa.struct({"styles": pa.binary(), "words": pa.binary(), "word_counts": pa.list_(pa.int64())})
 _BLOCK_PASSAGES = 4096
 _CERTAIN_LOG_ODDS = 40.0
 
@@ -90,27 +93,28 @@ def fit_quality_model(
     present = marks.join(shuffled(texts.select("doc_id").distinct()), "doc_id", "semi")
     chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_documents)
 
-    @F.arrow_udf("binary")
-    def encoded(batch: pa.Array) -> pa.Array:
-        blocks = (np.split(rows, np.cumsum(sizes)[:-1]) for rows, sizes in _bags(batch, passage_bytes))
-        return pa.array([bag.tobytes() for block in blocks for bag in block], pa.binary())
+    @F.arrow_udf(from_arrow_type(_BAG))
+    def described(batch: pa.Array) -> pa.Array:
+        bags = (passages.describe(passages.split(own.as_py(), passage_bytes)) for own in batch)
+        return pa.array([(bag.styles.tobytes(), bag.words.tobytes(), bag.word_counts) for bag in bags], _BAG)
 
     labelled = texts.join(F.broadcast(chosen), "doc_id")
-    examples = labelled.select(F.xxhash64("doc_id", "text").alias("draw"), "label", encoded("text").alias("bag"))
-    sample = _within_bounds(stash(examples.dropDuplicates(["draw"])), max_documents, max_passages)
-    if not sample.num_rows:
-        return QualityModel(GatedAttention.untrained(np.zeros(passages.WIDTH), _CERTAIN_LOG_ODDS), passage_bytes)
-    bags = [np.frombuffer(bag.as_buffer(), np.uint8).reshape(-1, passages.WIDTH) for bag in sample["bag"]]
-    order = np.argsort(sample["draw"].to_numpy())
-    network = GatedAttention.fit([bags[row] for row in order], sample["label"].to_numpy()[order])
-    return QualityModel(network, passage_bytes)
+    examples = labelled.select(F.xxhash64("doc_id", "text").alias("draw"), "label", described("text").alias("bag"))
+    examples = stash(examples.dropDuplicates(["draw"]).select("draw", "label", "bag.*"))
+    sample = sorted(rows_of(_within_bounds(examples, max_documents, max_passages).to_batches()))
+    if not sample:
+        return QualityModel(GatedAttention.untrained(np.zeros(STYLE_WIDTH), _CERTAIN_LOG_ODDS), passage_bytes)
+    bags = [
+        Passages(np.frombuffer(styles, (np.uint8, STYLE_WIDTH)), np.frombuffer(words, np.uint16), np.array(counts))
+        for _, _, styles, words, counts in sample
+    ]
+    return QualityModel(GatedAttention.fit(bags, np.array([row[1] for row in sample])), passage_bytes)
 
 
 def _within_bounds(examples: DataFrame, max_documents: int, max_passages: int) -> pa.Table:
     """Fetch the examples that fit, in the order drawn. Sizes come first, so no more than the bounds is fetched."""
-    sizes = examples.select("draw", F.length("bag")).orderBy("draw").limit(max_documents).collect()
-    room, draws = max_passages * passages.WIDTH, []
-    for draw, size in sizes:
+    room, draws = max_passages, []
+    for draw, size in examples.select("draw", F.size("word_counts")).orderBy("draw").limit(max_documents).collect():
         if size <= room:
             room -= size
             draws.append(draw)
@@ -118,7 +122,7 @@ def _within_bounds(examples: DataFrame, max_documents: int, max_passages: int) -
     return examples.join(F.broadcast(fitting), "draw", "semi").toArrow()
 
 
-def _bags(texts: pa.Array, passage_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _bags(texts: pa.Array, passage_bytes: int) -> Iterator[tuple[Passages, np.ndarray]]:
     """Blocks of whole documents: the descriptions of their passages, and how many each document has."""
     held, sizes = [], []
     for number, text in enumerate(texts, 1):
