@@ -57,6 +57,12 @@ def test_the_automaton_finds_every_occurrence_and_its_original_characters(text,
     assert list(overlap.values()) == [*counts, [tuple(span.values()) for span in spans]]
 
 
+def test_a_window_of_megabytes_is_found():
+    word = "x" * 2_000_000
+    overlap = Matcher([(word, "1"), ("b", "2")]).overlap(f"a {word} {word} {word}x b".encode())
+    assert (overlap["n_hit"], overlap["item_ids"]) == (3, ["1", "2"])
+
+
 @pytest.mark.parametrize("max_pattern_bytes", [2**20, 1000], ids=["one automaton", "several automata"])
 def test_overlap_is_that_of_brute_force(spark, max_pattern_bytes):
     chance = random.Random(1)

@@ -27,6 +27,9 @@ WINDOW_WORDS = 10
 # An automaton takes up to about 70 bytes of a worker's memory for each byte of its patterns.
 MAX_PATTERN_BYTES = 4 * 2**20
 
+# The automaton is freed by recursion along each pattern. The rare longer window is searched for on its own.
+_LONGEST_PATTERN = 4096
+
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SPACE = ord(" ")
 _NORMAL_BYTES = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
@@ -135,8 +138,13 @@ class Matcher:
         self._items = [items - {None} for items in items_of.values()]
         self._lengths = np.array([window.count(" ") + 1 for window in items_of], np.int64)
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self._overlong = []
         for number, window in enumerate(items_of):
-            self._automaton.add_word(f" {window} ".encode().decode("latin-1"), number)
+            pattern = f" {window} ".encode().decode("latin-1")
+            if len(pattern) > _LONGEST_PATTERN:
+                self._overlong.append((pattern, number))
+            else:
+                self._automaton.add_word(pattern, number)
         self._automaton.make_automaton()
 
     def overlap(self, text: bytes, earlier: Sequence[dict] = ()) -> dict:
@@ -144,7 +152,7 @@ class Matcher:
         blanked = text.translate(_NORMAL_BYTES)
         words = blanked.split()
         normal = b" " + b" ".join(words) + b" "
-        matches = list(self._automaton.iter(normal.decode("latin-1"))) if self._items else []
+        matches = list(self._matches(normal.decode("latin-1")))
         if not matches and not earlier:
             return {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []}
 
@@ -160,6 +168,15 @@ class Matcher:
         spans = _original_spans(blanked, is_hit)
         return {"n_words": len(words), "n_hit": int(is_hit.sum()), "item_ids": sorted(item_ids), "spans": spans}
 
+    def _matches(self, normal: str) -> Iterator[tuple[int, int]]:
+        """The last byte and the window's number of every occurrence."""
+        if len(self._automaton):
+            yield from self._automaton.iter(normal)
+        for pattern, number in self._overlong:
+            start = -1
+            while (start := normal.find(pattern, start + 1)) >= 0:
+                yield start + len(pattern) - 1, number
+
 
 def _original_spans(blanked: bytes, is_hit: np.ndarray) -> list[tuple]:
     """Runs of hit words with their characters. Blanking moves no byte, so each character keeps its place."""
