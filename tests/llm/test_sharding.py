@@ -4,8 +4,8 @@ import random
 import zlib
 from collections import Counter
 from itertools import pairwise, repeat
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -78,7 +78,8 @@ def test_groups_go_where_one_global_packing_puts_them(either_spark, root):
     assert_rows(stored.drop("slot"), [(*row, expected[row[1]]) for row in rows])
     sizes = Counter(expected[name] for _, name, _ in rows)
     assert_rows(stored.select("shard", "slot"), [(shard, slot) for shard in sizes for slot in range(sizes[shard])])
-    assert len(list(Path(root).glob("shard=*/*.parquet"))) == len(sizes)
+    for shard, size in sizes.items():
+        assert pq.read_table(f"{root}/shard={shard}")["slot"].to_pylist() == list(range(size))
 
 
 def test_clashing_columns_and_bad_settings(spark):

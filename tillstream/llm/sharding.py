@@ -16,7 +16,6 @@ from tillstream.llm import bins
 from tillstream.llm.columns import attach, packed
 from tillstream.llm.tasks import ship_library
 from tillstream.operators.running import running, running_in_slices, sum_before
-from tillstream.session import shuffle_partitions
 from tillstream.storage.scratch import stash, write_table
 
 
@@ -60,6 +59,8 @@ def number_slots(sharded: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, out: str, *order: Column | str) -> DataFrame:
-    """Store rows as a new Parquet table with one file for each `shard`, sorted by `order`, and return it."""
-    dealt = sharded.repartitionById(shuffle_partitions(sharded.sparkSession), "shard")
-    return write_table(dealt.sortWithinPartitions("shard", *order), out, "shard")
+    """Store rows as a new Parquet table with a folder for each `shard`, and return it.
+
+    Many tasks share a large shard. Its files, taken by name, hold its rows sorted by `order`.
+    """
+    return write_table(sharded.orderBy("shard", *order), out, "shard")
