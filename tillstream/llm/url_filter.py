@@ -16,8 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.columns import ascii_lower, attach, digest
-from tillstream.operators.skew import lookup, shuffled
+from tillstream.llm.columns import ascii_lower, attach, digest, packed
+from tillstream.operators.skew import lookup, spread
 from tillstream.storage.scratch import stash
 
 MAX_ORDER = 4
@@ -26,6 +26,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _START, _END = "\x02", "\x03"
 _CLASSES = ("accepted", "rejected")
+_ADDED = ("host", "path", "rule", "score", "block_chance", "verdict")
 _CALIBRATION_FOLDS = 5
 
 # Scores are calibrated in bins of this width. They lie within about 100 of 0, which bounds the number of bins.
@@ -103,7 +104,8 @@ class UrlModel:
         """`url_digest`, `score` and `block_chance` for each distinct `url`. Null counts as empty."""
         distinct = urls.select(F.coalesce("url", F.lit("")).alias("url")).distinct()
         digested = stash(distinct.withColumn("url_digest", digest("url")))
-        windows = digested.select("url_digest", F.explode(_windows("url", self.max_order)).alias("window"))
+        window = F.explode(_windows("url", self.max_order)).alias("window")
+        windows = spread(digested, "url_digest").select("url_digest", window)
         weighted = lookup(windows, self.log_ratios(windows.select("window").distinct()), ["window"])
         scored = weighted.groupBy("url_digest").agg((F.sum("log_ratio") / F.count("*") / _SCALE).alias("score"))
         return scored.withColumn("block_chance", 1 / (1 + F.exp(-self.slope * F.col("score") - self.intercept)))
@@ -136,17 +138,17 @@ def judge_urls(
     is learnt from the URLs that the rules decide. If they give no model, the scores are null and the others are
     allowed. A null URL counts as empty, and equal URLs get equal verdicts.
     """
-    urls = rows.select(F.coalesce(F.col(url).cast("string"), F.lit("")).alias("url")).distinct()
-    parsed = urls.withColumns({"host": host_of(urls.url), "path": path_of(urls.url), "url_digest": digest("url")})
-    ruled = stash(parsed.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)))
+    address = F.coalesce(F.col(url).cast("string"), F.lit(""))
+    parts = (address.alias("url"), host_of(address).alias("host"), path_of(address).alias("path"))
+    parsed = rows.select(packed(rows, *_ADDED), *parts)
+    ruled = parsed.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
     model = model or UrlModel.fit(ruled.withColumn("rejected", F.col("fit.verdict") == BLOCK))
     if model is None:
         scored = ruled.withColumns(dict.fromkeys(["score", "block_chance"], F.lit(None).cast("double")))
     else:
-        scored = ruled.join(shuffled(model.scores(ruled)), "url_digest")
+        scored = lookup(ruled.withColumn("url_digest", digest("url")), model.scores(ruled), ["url_digest"])
     verdict = F.coalesce("fit.verdict", F.when(F.col("block_chance") > block_above, BLOCK), F.lit(ALLOW))
-    judged = scored.select("url_digest", "host", "path", "fit.rule", "score", "block_chance", verdict.alias("verdict"))
-    return attach(rows, judged, url_digest=digest(url))
+    return scored.withColumns({"rule": F.col("fit.rule"), "verdict": verdict}).select("row.*", *_ADDED)
 
 
 def _windows(url: str, max_order: int) -> Column:
