@@ -50,7 +50,7 @@ def test_encoding_by_remembered_pieces_gives_the_ids_of_whole_texts(encoder, tex
 
 def test_small_blocks_and_a_full_memory_change_nothing(encoder, monkeypatch):
     monkeypatch.setattr(tokenizing, "_BLOCK_BYTES", 700)
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_PIECES", 50)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 5000)
     texts = [prose(random.Random(seed), 30 * seed) for seed in range(20)]
     assert encoded(encoder, texts) == list(map(whole, texts))
 

@@ -11,7 +11,7 @@ import string
 import sys
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +20,11 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 _BLOCK_BYTES = 2 * 2**20
-_REMEMBERED_PIECES = 600_000
-_REMEMBERED_PIECE_BYTES = 48
+_REMEMBERED_BYTES = 32 * 2**20
+_REMEMBERED_BLOCKS = 256
 _PIECES_PER_TEXT = 200
 
+_KNOWN = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
 _BLANKS = b" \n"
 _STOPS = b".,;:!?"
 
@@ -39,7 +40,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
         self._token_bytes = _token_bytes(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For consecutive blocks of valid texts without nulls: all their ids, and where each text's ids end."""
@@ -64,25 +65,28 @@ class TextEncoder:
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
         """The 32-bit ids of each of some distinct pieces."""
-        if len(self._known) > _REMEMBERED_PIECES:
+        known = pa.Table.from_batches(self._known, _KNOWN)
+        if known.nbytes > _REMEMBERED_BYTES or len(self._known) > _REMEMBERED_BLOCKS:
             # Frequent words turn up early, so the older half is the one to keep.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_PIECES // 2))
-        keys = pieces.to_numpy(zero_copy_only=False)
-        found = pa.array(list(map(self._known.get, keys)), pa.large_binary())
-        if not found.null_count:
-            return found
-        is_new = found.is_null()
-        data, offsets = _buffers(pieces.filter(is_new))
-        # New pieces go to the library joined, wherever the joint is a word end as well, and are parted by length.
+            del self._known[len(self._known) // 2 :]
+        places = pc.index_in(known["piece"], pieces)
+        known_places, is_new = places.drop_null().to_numpy(), np.ones(len(pieces), bool)
+        is_new[known_places] = False
+        ids = known["ids"].filter(places.is_valid()).chunks
+        if len(new_pieces := pieces.filter(is_new)):
+            ids.append(self._learnt(new_pieces))
+            self._known.append(pa.record_batch([new_pieces, ids[-1]], _KNOWN))
+        order = np.argsort(np.concatenate([known_places, np.flatnonzero(is_new)]))
+        return pa.chunked_array(ids, pa.large_binary()).combine_chunks().take(order)
+
+    def _learnt(self, pieces: pa.Array) -> pa.Array:
+        """Pieces go to the library joined, wherever the joint is a word end as well, and are parted by length."""
+        data, offsets = _buffers(pieces)
         is_apart = ~_word_ends(data)[offsets]
         is_apart[::_PIECES_PER_TEXT] = True
         ids, _ = self._whole(data, offsets[is_apart])
         bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right")
-        learnt = _sliced(ids.view(np.uint8), 4 * bounds)
-
-        short = np.diff(offsets) <= _REMEMBERED_PIECE_BYTES
-        self._known.update(zip(keys[np.asarray(is_new)][short], learnt.to_numpy(zero_copy_only=False)[short]))
-        return pc.replace_with_mask(found, is_new, learnt)
+        return _sliced(ids.view(np.uint8), 4 * bounds)
 
 
 @lru_cache(maxsize=1)
