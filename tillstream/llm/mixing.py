@@ -102,16 +102,18 @@ class Mix:
         numbers = pa.table({"origin": pa.array(names, pa.string()), "stream": pa.array(range(len(names)), pa.int64())})
         units = units.join(F.broadcast(spark.createDataFrame(numbers)), "origin", "left").fillna(len(names), "stream")
         totals = units.groupBy("stream").agg(F.sum("size")).collect()
-        blocks = {stream: -(-total // self.block_size) for stream, total in sorted(totals)}
+        blocks = {stream: -(-amount // self.block_size) for stream, amount in sorted(totals)}
         weights = self._whole_weights([*names, None], blocks)
 
-        shares = {stream: weight / sum(weights.values()) for stream, weight in weights.items()}
-        share = F.lit([shares.get(stream, 0.0) for stream in range(len(names) + 1)])[F.col("stream").cast("int")]
+        total = sum(weights.values()) or 1
+        shares = [weights.get(stream, 0) / total for stream in range(len(names) + 1)]
+        targets = spark.createDataFrame(pa.table({"stream": range(len(shares)), "share": shares}))
         return (
             running_in_slices(units, ["stream"], ["draw", "origin"], before=sum_before("size"))
             .withColumn("block", F.expr(f"before div {self.block_size}"))
             .join(shuffled(_slots(spark, weights, blocks)), ["stream", "block"], "left")
-            .select("origin", "draw", share.alias("share"), "block", "release", "deadline", "slot")
+            .join(F.broadcast(targets), "stream")
+            .select("origin", "draw", "share", "block", "release", "deadline", "slot")
         )
 
     def _named_sources(self, units: DataFrame) -> list[str]:
@@ -143,8 +145,8 @@ class Mix:
 def _slots(spark: SparkSession, weights: dict[int, int], blocks: dict[int, int]) -> DataFrame:
     """The Pfair schedule, up to the first slot that asks for a block which does not exist."""
     ship_library(spark)
-    streams, values = list(weights), list(weights.values())
-    horizon = min((pfair.window(blocks[stream], weights[stream], sum(values))[1] for stream in streams), default=0)
+    streams, values, total = list(weights), list(weights.values()), sum(weights.values())
+    horizon = min((pfair.window(blocks[stream], weights[stream], total)[1] for stream in streams), default=0)
 
     def scheduled(starts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (start,) in rows_of(starts):
