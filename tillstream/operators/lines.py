@@ -103,15 +103,16 @@ def orders_by_header(lines: DataFrame) -> DataFrame:
     )
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
+def checked_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Each data line with its typed fields, bound by position, and the `reason` why it is bad or null.
 
     A line is bad if it has other than nine fields, or else if a numeric field is filled with anything but a
-    number of its type. Empty fields, odd dates and odd statuses pass.
+    number of its type. Empty fields, odd dates and odd statuses pass. `headers` are the `first_lines` of the files,
+    if those are known already.
     """
     readable = _readable(lines)
-    headers = readable.groupBy(*FILE).agg(F.min("line_no").alias("header_line"))
-    data = lookup(readable, headers, FILE).where(F.col("line_no") > F.col("header_line"))
+    starts = (readable if headers is None else headers).groupBy(*FILE).agg(F.min("line_no").alias("header_line"))
+    data = lookup(readable, starts, FILE).where(F.col("line_no") > F.col("header_line"))
 
     text = {name: _field_text(name) for name in COMMON_FIELDS}
     faults = [F.when((text[name] != "") & F.col(name).isNull(), fault) for name, fault in _NUMBER_FAULTS.items()]

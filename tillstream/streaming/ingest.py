@@ -81,8 +81,8 @@ class LineQuarantine(StreamJob):
     def _sort_out(self, lines: DataFrame, batch_id: int) -> None:
         is_bad = F.col("reason").isNotNull()
         # A line held back as the header stays so, unless this batch has an earlier one. Then it is data after all.
-        held_back, _ = self._headers.before_and_after(lines, batch_id)
-        outcomes = checked_lines(lines.unionByName(held_back)).withColumns(
+        held_back, headers = self._headers.before_and_after(lines, batch_id)
+        outcomes = checked_lines(lines.unionByName(held_back), headers).withColumns(
             {
                 "line_text": F.when(is_bad, F.col("line_text")),
                 "outcome": F.when(is_bad, "quarantined").otherwise("good"),

@@ -45,10 +45,10 @@ class ReportSuite(StreamJob):
         self.reports = {report.name: LiveReport(spark, report, layout, self.root) for report in STANDING_REPORTS}
         self.raw_feed = self.reports[RAW_ORDERS.name]
         self._files = FileSystem(spark, self.root)
-        choice = f"{self.root}/_shared_scan_v{layout.number}"
-        if shared_scan and not self._files.exists(self.raw_feed.table.path):
-            self._files.make_folder(choice)
-        self._shares_scan = self._files.exists(choice)
+        own_scans = f"{self.root}/_own_scans_v{layout.number}"
+        if not shared_scan and not self._files.exists(self.raw_feed.table.path):
+            self._files.make_folder(own_scans)
+        self._shares_scan = not self._files.exists(own_scans)
 
     def outputs(self, stream: DataFrame) -> Iterator[Output]:
         yield from self.raw_feed.outputs(stream)

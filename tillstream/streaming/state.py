@@ -14,9 +14,12 @@ _POSITION = "key_position"
 
 # A batch's positions go to the scan as so many ranges, cut at the widest gaps. A batch with more keys than
 # the second number gets one range. Both only narrow the scan: an exact join follows.
-_MAX_RANGES = 128
+_MAX_RANGES = 512
 _MAX_LISTED_KEYS = 100_000
 
+# A narrower gap would hardly ever spare the scan a page.
+_MIN_GAP = 256
+
 
 def aggregate_marking_new(stream: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """Running aggregates for update mode, with `is_new` true in the first batch that has the key.
@@ -92,7 +95,8 @@ def _ranges(positions: DataFrame) -> list[tuple[int, int]]:
         return []
     if len(listed) > _MAX_LISTED_KEYS:
         return [tuple(positions.agg(F.min(_POSITION), F.max(_POSITION)).first())]
-    widest_gaps = np.argsort(np.diff(listed).view(np.uint64))[::-1][: _MAX_RANGES - 1]
+    gaps = np.diff(listed).view(np.uint64)
+    widest_gaps = np.argsort(gaps)[::-1][: min(_MAX_RANGES - 1, np.count_nonzero(gaps >= _MIN_GAP))]
     return [(int(run[0]), int(run[-1])) for run in np.split(listed, np.sort(widest_gaps) + 1)]
 
 
