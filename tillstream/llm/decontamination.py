@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillstream.llm.columns import ascii_lower, attach, digest, packed, utf8
-from tillstream.llm.tasks import rows_of, ship_library
+from tillstream.llm.tasks import prepare_workers, rows_of
 from tillstream.storage.scratch import stash
 
 WINDOW_WORDS = 10
@@ -92,7 +92,7 @@ def without_spans(text: Column, spans: Column) -> Column:
 
 
 def _scanned(docs: DataFrame, row: Column, windows: DataFrame, text: str, max_pattern_bytes: int) -> DataFrame:
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     windows = stash(windows.select("window", "item_id"))
     size = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id")))).first()[0] or 1
     count = math.ceil(size / max_pattern_bytes)

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstream.llm import pfair
 from tillstream.llm.columns import attach, packed, utf8
-from tillstream.llm.tasks import batches_of, rows_of, ship_library
+from tillstream.llm.tasks import batches_of, prepare_workers, rows_of
 from tillstream.operators.running import running_in_slices, sum_before
 from tillstream.operators.skew import lookup, shuffled
 from tillstream.storage.scratch import stash
@@ -144,7 +144,7 @@ class Mix:
 
 def _slots(spark: SparkSession, weights: dict[int, int], blocks: dict[int, int]) -> DataFrame:
     """The Pfair schedule, up to the first slot that asks for a block which does not exist."""
-    ship_library(spark)
+    prepare_workers(spark)
     streams, values, total = list(weights), list(weights.values()), sum(weights.values())
     horizon = min((pfair.window(blocks[stream], weights[stream], total)[1] for stream in streams), default=0)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tillstream.llm.kmeans_tree import KMeansTree
-from tillstream.llm.tasks import ship_library
+from tillstream.llm.tasks import prepare_workers
 from tillstream.operators.skew import shuffled, spread
 from tillstream.storage.scratch import stash
 
@@ -85,7 +85,7 @@ class VectorIndex:
         Leaves hold up to about `leaf_size` vectors, or more where the sample is too thin for so many leaves.
         """
         spark = vectors.sparkSession
-        ship_library(spark)
+        prepare_workers(spark)
         vectors = stash(vectors)
         count, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
         sample = _matrix(_drawn(vectors, count, max(1, max_sample_values // width))["vector"], width)

@@ -17,7 +17,7 @@ from tillstream.llm import passages
 from tillstream.llm.attention import GatedAttention
 from tillstream.llm.columns import utf8
 from tillstream.llm.passages import STYLE_WIDTH, Passages
-from tillstream.llm.tasks import rows_of, ship_library
+from tillstream.llm.tasks import prepare_workers, rows_of
 from tillstream.operators.skew import shuffled
 from tillstream.storage.scratch import stash
 
@@ -64,7 +64,7 @@ class QualityModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "QualityModel":
-        ship_library(spark)
+        prepare_workers(spark)
         arrays = {name: np.reshape(values, shape) for name, shape, values in spark.read.parquet(path).collect()}
         centre, (passage_bytes,) = arrays.pop("centre"), arrays.pop("passage_bytes")
         return cls(GatedAttention(centre, arrays), int(passage_bytes))
@@ -86,7 +86,7 @@ def fit_quality_model(
     model does not depend on how the input is partitioned. Null ids and other labels are ignored, conflicting labels
     are averaged and repeated rows count once. Without any example the model rejects nothing: every score is 1.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(doc_id).alias("doc_id"), utf8(text).alias("text"))
     marks = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("double").alias("label"))
     marks = marks.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))

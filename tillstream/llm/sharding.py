@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm import bins
 from tillstream.llm.columns import attach, packed
-from tillstream.llm.tasks import ship_library
+from tillstream.llm.tasks import prepare_workers
 from tillstream.operators.running import running, running_in_slices, sum_before
 from tillstream.storage.scratch import stash, write_table
 
@@ -32,7 +32,7 @@ def assign_shards(
     if (capacity is None) == (shards is None) or (shards if capacity is None else capacity) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards.")
     spark = rows.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     total = F.greatest(F.sum(F.greatest(size.cast("long"), F.lit(0))), F.lit(1))
     groups = stash(rows.groupBy(group.alias("group")).agg(total.alias("size")))
 

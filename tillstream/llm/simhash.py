@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from tillstream.llm import golay
 from tillstream.llm.columns import attach, packed, utf8
-from tillstream.llm.tasks import ship_library
+from tillstream.llm.tasks import prepare_workers
 from tillstream.operators.components import smallest_connected
 from tillstream.operators.skew import lookup, shuffled
 from tillstream.storage.scratch import stash
@@ -63,7 +63,7 @@ def near_duplicate_classes(
     Fingerprints link at up to `max_distance` differing bits; that of texts without words links like any other.
     Repeated rows and ids each give a row. A null id takes part in links but names a class only if it has no other.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     prints = stash(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(text, shingle_words).alias("fingerprint")))
     classed = _with_first_of_class(prints, F.col("doc_id"), max_distance)
     return classed.select("doc_id", "fingerprint", F.coalesce("first", "doc_id").alias("component_id"))
@@ -80,7 +80,7 @@ def drop_near_duplicates(
 
     Null ids come last. Between equal ids a hash of the text decides, and of rows equal in both any one stays.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     identity = F.struct(
         F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("doc_id"), F.xxhash64(utf8(text)).alias("variant")
     )
@@ -101,7 +101,7 @@ def spanning_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_row
     """Pairs (`one`, `other`) that connect distinct values of `fingerprint` just as all close pairs would."""
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"The keys cover distances from 0 to {golay.MAX_DISTANCE}.")
-    ship_library(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     prints = prints.select("fingerprint")
     schema = "key long, at_home boolean, fingerprint long"
 

@@ -25,10 +25,17 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Have Spark hand this library to every executor, present and future. A zipped library was submitted already."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Have Spark hand this library to every executor, present and future, unless it was submitted as a zip.
+
+    A session that does not bound the bytes of an Arrow batch itself is also given a small bound. Spark's own is so
+    high that each task would hold several copies of 64 MB of text outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     with _shipping:
         if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):

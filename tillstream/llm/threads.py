@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tillstream.llm import quotes
 from tillstream.llm.columns import packed, utf8
-from tillstream.llm.tasks import ship_library
+from tillstream.llm.tasks import prepare_workers
 from tillstream.operators.running import last_before, running, sum_before
 from tillstream.operators.skew import lookup
 from tillstream.storage.scratch import stash
@@ -45,7 +45,7 @@ def link_conversations(
     A message that quotes nothing known, as with a null or empty text, starts a conversation. Rows with the same id,
     time and text are one message and share its place. Others that share an id, or have none, are separate messages.
     """
-    ship_library(messages.sparkSession)
+    prepare_workers(messages.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_PASSAGES))
     def passages_in(texts: pa.Array) -> pa.Array:

@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from tillstream.llm.columns import utf8
-from tillstream.llm.tasks import batches_of, locate, new_folder, open_file, published, rows_of, ship_library
+from tillstream.llm.tasks import batches_of, locate, new_folder, open_file, prepare_workers, published, rows_of
 from tillstream.llm.tokenizing import worker_encoder
 from tillstream.operators.skew import spread
 from tillstream.storage.files import FileSystem
@@ -75,7 +75,7 @@ def write_token_files(
     if min(sequence_length, batch_sequences) < 1 or not 0 <= end_id < 2**32:
         raise ValueError("Lengths must be positive, and the end id must be an unsigned 32-bit integer.")
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_TOKENIZER)).read_text("utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = np.uint16 if largest_id < 2**16 else np.uint32
@@ -110,7 +110,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     `start` counts the ids of all documents before one and `n_tokens` its own, end id included. `ids` holds them as
     little-endian unsigned 32-bit integers.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     manifest = spark.read.parquet(f"{folder}/manifest")
     prefix = F.lit(FileSystem(spark, folder).qualified(folder) + "/")
     files = spread(manifest.select(F.concat(prefix, "file"), "first_token"))
@@ -146,7 +146,7 @@ class TokenSequences(Sequence):
 def _write_file(
     texts: Iterator[pa.RecordBatch], folder: str, definition: Broadcast, form: _Format
 ) -> Iterator[pa.RecordBatch]:
-    batches = _packed(texts, definition.value, form)
+    batches = _packed(texts, definition, form)
     first = next(batches, None)
     if first is None:
         return
@@ -158,10 +158,12 @@ def _write_file(
             sequences += len(batch)
             documents += len(batch["doc_ids"].values)
             tokens += batch["attention_mask"].values.true_count
+    # The worker outlives the task, and Arrow would keep the freed buffers from other work.
+    pa.default_memory_pool().release_unused()
     yield from batches_of([(name, sequences, documents, tokens)], _FILES)
 
 
-def _packed(texts: Iterator[pa.RecordBatch], definition: str, form: _Format) -> Iterator[pa.RecordBatch]:
+def _packed(texts: Iterator[pa.RecordBatch], definition: Broadcast, form: _Format) -> Iterator[pa.RecordBatch]:
     """Encode documents and cut their ids into full batches and a last one."""
     full = form.sequence_length * form.batch_sequences
     ids, ends, doc_ids = np.empty(0, form.id_type), np.empty(0, np.int64), pa.array([], pa.int64())

@@ -12,10 +12,12 @@ import sys
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -89,10 +91,14 @@ class TextEncoder:
         return _sliced(ids.view(np.uint8), 4 * bounds)
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(definition: str, special_as_text: bool) -> TextEncoder:
-    """One encoder for all tasks of a Python worker, so that they share the words it has met."""
-    return TextEncoder(definition, special_as_text)
+_encoders: WeakKeyDictionary[Broadcast, TextEncoder] = WeakKeyDictionary()
+
+
+def worker_encoder(definition: Broadcast, special_as_text: bool) -> TextEncoder:
+    """One encoder for a job's tasks in a Python worker, so that they share its words. It goes with the broadcast."""
+    if definition not in _encoders:
+        _encoders[definition] = TextEncoder(definition.value, special_as_text)
+    return _encoders[definition]
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:

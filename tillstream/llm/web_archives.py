@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_hexdigest
 
 from tillstream.llm import web_records
-from tillstream.llm.tasks import batches_of, new_folder, published, rows_of, ship_library
+from tillstream.llm.tasks import batches_of, new_folder, prepare_workers, published, rows_of
 from tillstream.llm.web_records import ArcRecord, labelled_digest, open_archive, split_http, warc_member
 from tillstream.operators.skew import lookup, spread
 from tillstream.storage.scratch import write_table
@@ -91,7 +91,7 @@ def read_warc(spark: SparkSession, source: str) -> DataFrame:
 
 def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The paths of archives, which Spark deals to tasks by their size without reading them."""
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True).select("path")
 
 
