@@ -90,6 +90,18 @@ def test_upserts_survive_compaction_and_its_replay(spark, root):
     assert table.changes.batch_ids() == [3, 4, 5, 6]
 
 
+def test_a_backlog_is_neither_rewritten_nor_let_go(spark, root):
+    with session_settings(spark, {COMPACT_EVERY: 2}):
+        table = MergeTable(spark, root, SCHEMA, newest_by("id"))
+    table.write(spark.range(60_000).withColumn("note", F.md5(F.col("id").cast("string"))), 0)
+    for batch_id in range(1, 7):
+        table.write(notes(spark, range(batch_id, batch_id + 2), "changed"), batch_id)
+
+    assert (table.read().count(), table.read().where("note = 'changed'").count()) == (60_000, 7)
+    assert table.unmerged(before=0).isEmpty()
+    assert FileSystem(spark, root).size(f"{root}/tiers") < 20_000
+
+
 def test_a_table_can_be_reopened_with_another_pace_of_compaction(spark, root):
     for batch_id, compact_every in enumerate([2, 2, 3, 3, 3, 2, 2]):
         with session_settings(spark, {COMPACT_EVERY: compact_every}):

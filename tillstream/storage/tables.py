@@ -21,6 +21,9 @@ _SKIPPABLE_PAGES = {
     "parquet.enable.dictionary": False,
 }
 
+# A first batch above this size is taken for a backlog. It only decides what is rewritten, never a result.
+_BACKLOG_BYTES = 2**20
+
 
 def _plain_schema(schema: StructType | str) -> StructType:
     """Just the names and types of a schema or of DDL text, with every column nullable."""
@@ -103,6 +106,10 @@ class BatchTable:
         for folder in reversed(self._written.pop(batch_id, [])):
             folder.remove()
 
+    def spare(self, batch_id: int) -> None:
+        """Keep a batch for good, whatever `keep` says."""
+        self._written.pop(batch_id, None)
+
     def folders(self, batch_id: int) -> list[str]:
         """The folders of all attempts at a batch, by any run."""
         return self._files.glob(self.path, f"batch={batch_id:010d}-*")
@@ -160,6 +167,7 @@ class MergeTable:
     must give the same answer when some of them were combined before. Compaction is in tiers: `COMPACT_EVERY`
     batches become one run, as many runs become one of the next tier, and so on. So both the times that a row is
     rewritten and the pieces that a reader merges grow only with the logarithm of the history.
+    A large first batch, the backlog, stays a piece of its own, so that small batches never have to rewrite it.
     Pieces that have long been compacted are let go, though not the changes if `keep_changes` is set.
     """
 
@@ -177,6 +185,7 @@ class MergeTable:
         self.changes = BatchTable(spark, f"{path}/changes", schema, keep=kept_changes, sorted_by=sorted_by)
         self._tiers = [self.changes]
         self._tiers_path = f"{path}/tiers"
+        self._backlog_path = f"{path}/backlog"
         self._files = FileSystem(spark, path)
         self._merge = merge
         self._sorted_by = sorted_by
@@ -184,8 +193,12 @@ class MergeTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Merge in a batch that has at most one row for each key."""
         self.changes.write(rows, batch_id)
+        is_first = not self.changes.batch_ids(before=batch_id)
+        if is_first and self._files.size(self.changes.path) > _BACKLOG_BYTES:
+            self._files.make_folder(f"{self._backlog_path}/{batch_id}")
+            self.changes.spare(batch_id)
         full = []
-        for batch_ids in self._cover(batch_id, batch_id + 1):
+        for batch_ids in self._cover(batch_id, batch_id + 1, with_backlog=False):
             if len(batch_ids) + bool(full) < self._compact_every:
                 break
             full.append(batch_ids)
@@ -211,14 +224,15 @@ class MergeTable:
             self._tiers.append(BatchTable(spark, path, schema, keep=2 * self._compact_every, sorted_by=self._sorted_by))
         return self._tiers[number]
 
-    def _cover(self, compacted_before: int, changed_before: int) -> list[list[int]]:
+    def _cover(self, compacted_before: int, changed_before: int, with_backlog: bool = True) -> list[list[int]]:
         """For each tier from 0, its pieces that no higher tier has taken in."""
-        cover, covered = [], -1
+        backlog = [first for first in map(int, self._files.names(self._backlog_path)) if first < changed_before]
+        cover, covered = [], max(backlog, default=-1)
         for number in range(max(map(int, self._files.names(self._tiers_path)), default=0), -1, -1):
             batch_ids = self._tier(number).batch_ids(compacted_before if number else changed_before)
             cover.insert(0, [batch_id for batch_id in batch_ids if batch_id > covered])
             covered = max(cover[0], default=covered)
-        return cover
+        return [backlog + cover[0], *cover[1:]] if with_backlog else cover
 
     def _pieces(self, cover: list[list[int]]) -> DataFrame:
         return reduce(DataFrame.union, [self._tier(number).batches(own) for number, own in enumerate(cover)])
