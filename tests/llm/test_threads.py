@@ -43,6 +43,12 @@ def test_passages_survive_rewrapping_case_and_punctuation():
     assert len(own & {value for _, value, _ in passages(quote_levels(mangled))}) == 3
 
 
+@pytest.mark.parametrize("stop", ["。", "！", "？", "?\t", "...\n", "! "])
+def test_a_sentence_can_be_quoted_alone_whatever_ends_it(stop):
+    own = {value for _, value, _ in passages(quote_levels(f"明天下雨{stop}«Café» — 3.5 km{stop}后天下雪"))}
+    assert [(value in own, words) for _, value, words in passages(quote_levels("> CAFÉ, 3.5 km"))] == [(True, 4)]
+
+
 def test_a_forest_of_interleaved_threads_is_recovered_without_its_quotes(either_spark):
     chance = random.Random(8)
     own, texts, parent, root, depth = {}, {}, {}, {}, {}

@@ -11,8 +11,11 @@ _MARKERS = re.compile(r"(?:[ \t]*>)+ ?")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b.{0,100}:\s*$", re.IGNORECASE)
 _ORIGINAL_BELOW = re.compile(r"\s*-{2,} ?Original Message ?-{2,}\s*", re.IGNORECASE)
 _COPIED_HEADER = re.compile(r"(?:From|Sent|Date|To|Cc|Subject):")
-_SENTENCE_END = re.compile(r"[.!?]\s|[。！？]")
-_WORD = re.compile(r"\w+")
+_WIDE_STOPS = "。｡！？"
+_OTHER_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
+
+_ONE_KIND_OF_STOP = bytes.maketrans(b".?\t", b"!! ")
+_BLANK_PUNCTUATION = re.sub(rb"[^\w.\n\x80-\xff]", b" ", bytes(range(256)))
 
 
 def quote_levels(text: str) -> dict[int, list[str]]:
@@ -29,7 +32,8 @@ def quote_levels(text: str) -> dict[int, list[str]]:
             rules[marked] += 1
             in_headers = True
         elif not (in_headers := in_headers and _COPIED_HEADER.match(line)):
-            lines.append((marked + sum(count for depth, count in rules.items() if depth <= marked), line.rstrip()))
+            ruled = sum(count for depth, count in rules.items() if depth <= marked) if rules else 0
+            lines.append((marked + ruled, line.rstrip()))
 
     levels, level_below, text_level_below = defaultdict(list), None, 0
     for level, line in reversed(lines):
@@ -53,16 +57,28 @@ def passages(levels: dict[int, list[str]]) -> Iterator[tuple[int, int, int]]:
     """
     found, wholes = {}, {}
     for level, lines in levels.items():
-        text = unicodedata.normalize("NFKC", "\n".join(lines)).casefold()
-        paragraphs = [list(filter(None, map(_normal, _SENTENCE_END.split(part)))) for part in text.split("\n\n")]
-        joined = list(filter(None, map(" ".join, paragraphs)))
-        found[level] = set(joined).union(*paragraphs, map(_normal, text.split("\n")) if level == 0 else ())
-        wholes[level] = " ".join(joined)
+        text = _normal("\n".join(lines))
+        paragraphs = [_pieces(part.replace(b"\n", b" "), b".") for part in text.split(b"\n\n")]
+        joined = list(filter(None, map(b" ".join, paragraphs)))
+        found[level] = set(joined).union(*paragraphs, _pieces(text.replace(b".", b" "), b"\n") if level == 0 else ())
+        wholes[level] = b" ".join(joined)
     for level, own in found.items():
         if wholes[level] and wholes.get(level + 1):
-            own.add(f"{wholes[level]} >{wholes[level + 1]}")
-        yield from ((level, xxh64_intdigest(text.encode()) >> 1, text.count(" ") + 1) for text in own if text)
+            own.add(wholes[level] + b" >" + wholes[level + 1])
+        yield from [(level, xxh64_intdigest(text) >> 1, text.count(b" ") + 1) for text in own]
+
+
+def _normal(text: str) -> bytes:
+    """Case-folded words in UTF-8. Line ends stay, a full stop ends each sentence, and all else is blanked."""
+    for stop in _WIDE_STOPS:
+        text = text.replace(stop, ". ")
+    text = unicodedata.normalize("NFKC", text).casefold()
+    data = (text if text.isascii() else _OTHER_PUNCTUATION.sub("-", text)).encode().translate(_ONE_KIND_OF_STOP)
+    return data.replace(b"! ", b".").replace(b"!\n", b".\n").translate(_BLANK_PUNCTUATION)
 
 
-def _normal(text: str) -> str:
-    return " ".join(_WORD.findall(text))
+def _pieces(text: bytes, separator: bytes) -> list[bytes]:
+    """The parts of a text that have words, with one space between those."""
+    while len(squeezed := text.replace(b"  ", b" ")) < len(text):
+        text = squeezed
+    return list(filter(None, map(bytes.strip, text.split(separator))))

@@ -92,7 +92,8 @@ def _parents(passages: DataFrame, min_share: float) -> DataFrame:
     share = F.col("words") / F.sum("words").over(Window.partitionBy("node", "level"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy("level", F.desc("rare"), F.desc("parent")))
     return (
-        votes.withColumn("share", share)
+        votes.repartition("node")
+        .withColumn("share", share)
         .where(F.col("parent").isNotNull() & (F.col("share") >= min_share))
         .withColumn("rank", rank)
         .where(F.col("rank") == 1)
