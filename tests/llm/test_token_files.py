@@ -1,6 +1,7 @@
 """Token files as an exact round trip of what the tokenizer gives for whole texts. The texts are made up."""
 
 import os
+import pickle
 import random
 import zlib
 from itertools import accumulate
@@ -80,6 +81,7 @@ def test_documents_and_sequences_read_back_exactly(strained_spark, tmp_path, end
     assert np.concatenate([ids[np.array(mask)] for ids, mask in sequences]).tolist() == sum(lists, [])
     allocated, (ids, mask) = pa.total_allocated_bytes(), sequences[-1]
     assert pa.total_allocated_bytes() <= allocated and not ids.flags.owndata and len(ids) == len(mask) == length
+    assert np.array_equal(pickle.loads(pickle.dumps(sequences))[-1][0], ids)
 
     files = sorted(Path(folder).glob("*.arrow"))
     as_stream = pa.ipc.open_stream(files[0].read_bytes()[8:]).read_all()

@@ -122,14 +122,21 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class TokenSequences(Sequence):
-    """The sequences of a folder by number, for a data loader. Local files are mapped, and nothing is copied."""
+    """The sequences of a folder by number, for a data loader. Local files are mapped, and nothing is copied.
+
+    It can be pickled for a loader's worker processes, each of which then opens the files for itself.
+    """
 
     def __init__(self, folder: str, open_files: int = 64):
+        self._arguments = folder, open_files
         store, path = locate(f"{folder}/manifest")
         self._files = pq.read_table(path, filesystem=store).sort_by("file").to_pylist()
         self._reader = lru_cache(open_files)(lambda name: pa.ipc.open_file(open_file(f"{folder}/{name}")))
         self._length = sum(file["sequences"] for file in self._files)
 
+    def __reduce__(self) -> tuple:
+        return type(self), self._arguments
+
     def __len__(self) -> int:
         return self._length
 
