@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.compare import assert_rows, tuples
 from tillstream.layouts import V1, V2
 from tillstream.operators import reports
 from tillstream.operators.skew import lookup
 from tillstream.operators.versions import current_orders
 from tillstream.plans import clients, products, quality
-from tillstream.session import BROADCAST_BYTES, BROADCAST_ROWS, session_settings
+from tillstream.session import BROADCAST_BYTES, BROADCAST_ROWS, HEAVY_KEY_ROWS, session_settings
 from tillstream.sources.feeds import read_orders, stream_orders
 from tillstream.streaming.boards import ProductBoard
 from tillstream.streaming.job import wait_for_all
@@ -71,13 +73,21 @@ def test_an_analysis_pushes_its_filters_into_a_narrow_scan(spark, orders, plan_o
     assert shuffles(plan) == 2
 
 
-def test_current_orders_need_no_window_over_an_order_id(orders, plan_of):
+def test_current_orders_take_one_shuffle_and_no_window_over_an_order_id(orders, plan_of):
     plan = plan_of(current_orders(orders, V2))
-    assert "Window" not in plan and shuffles(plan) == 2
+    assert "Window" not in plan and shuffles(plan) == 1
+
+
+def test_a_heavy_order_id_is_spread_by_version_and_gives_the_same_current_orders(spark, orders, plan_of):
+    lopsided = orders.withColumn("order_id", F.when(F.col("line_no") % 3 == 0, 7).otherwise(F.col("order_id")))
+    with session_settings(spark, {HEAVY_KEY_ROWS: 1000}):
+        split = current_orders(lopsided, V2)
+    assert re.search(r"Exchange hashpartitioning\(order_id#\w+, client_id", plan_of(split))
+    assert_rows(split, tuples(current_orders(lopsided, V2)))
 
 
 def test_reconciling_joins_without_another_shuffle(spark, sample_dir, orders, plan_of):
-    assert shuffles(plan_of(quality.compare_feeds(read_orders(spark, sample_dir, V1), orders))) == 4
+    assert shuffles(plan_of(quality.compare_feeds(read_orders(spark, sample_dir, V1), orders))) == 2
 
 
 def test_a_products_buyers_are_cut_down_before_they_are_gathered(orders, plan_of):

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstream.operators.skew import KEY, heavy_keys, keyed
+from tillstream.operators.skew import KEY, keyed, split_heavy
 from tillstream.session import shuffle_partitions
 from tillstream.storage.scratch import stash
 
@@ -116,11 +116,9 @@ def in_steps(
 
     if not keys:
         return steps(rows, in_slices)
-    tagged = keyed(rows, keys)
-    heavy = heavy_keys(tagged)
-    if heavy is None:
-        return steps(rows, windowed)
-    ordinary, crowded = (tagged.join(heavy, KEY, how).drop(KEY) for how in ("anti", "semi"))
+    ordinary, crowded = split_heavy(rows, keys)
+    if crowded is None:
+        return steps(ordinary, windowed)
     return steps(ordinary, windowed).unionByName(steps(crowded, in_slices))
 
 

@@ -46,6 +46,15 @@ def heavy_keys(rows: DataFrame, setting: str = HEAVY_KEY_ROWS) -> DataFrame | No
     return None if heavy.isEmpty() else F.broadcast(stash(heavy.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS)))
 
 
+def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of the `heavy_keys` or None. `rows` is read up to three times."""
+    tagged = keyed(rows, keys)
+    heavy = heavy_keys(tagged)
+    if heavy is None:
+        return rows, None
+    return tagged.join(heavy, KEY, "anti").drop(KEY), tagged.join(heavy, KEY, "semi").drop(KEY)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table that has one row for each key. Null keys match each other.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.text import folded
 from tillstream.layouts import ARRIVAL, Layout
 from tillstream.operators.running import AddMeasures, in_steps, last_before, next_value, sum_before
+from tillstream.operators.skew import split_heavy
 from tillstream.storage.scratch import stash
 
 ARRIVAL_TYPE = "struct<landed_at: timestamp, file_name: string, line_no: bigint>"
@@ -47,8 +48,14 @@ def current_versions(versions: DataFrame, layout: Layout) -> DataFrame:
 
 
 def current_orders(orders: DataFrame, layout: Layout) -> DataFrame:
-    """One row for each order id in a feed: its last version."""
-    return current_versions(order_versions(orders, layout), layout)
+    """One row for each order id in a feed: its last version.
+
+    Most ids have a row or two, so combining before a shuffle saves nothing: they are shuffled once, for both
+    aggregates. The rows of a heavy id are combined where they lie and spread by version instead.
+    """
+    ordinary, crowded = split_heavy(orders.where(F.col("order_id").isNotNull()), ["order_id"])
+    current = current_versions(order_versions(ordinary.repartition("order_id"), layout), layout)
+    return current if crowded is None else current.union(current_versions(order_versions(crowded, layout), layout))
 
 
 def status_periods(versions: DataFrame) -> DataFrame:
