@@ -13,6 +13,7 @@ from tillstream.llm.neighbours import VectorIndex, usable_vectors
 from tillstream.llm.queries import nearest_embeddings, read_table
 
 SCHEMA = "vec_id long, embedding array<double>"
+SINGLE_SCHEMA = "vec_id long, embedding array<float>"
 
 
 def brute_force(vectors, query_ids, k):
@@ -64,11 +65,20 @@ def test_visiting_all_leaves_is_exact_even_with_a_crowd_of_equal_vectors_in_smal
     assert sorted(tuples(found)) == list(brute_force(vectors, range(0, 300, 5), 7))
 
 
-def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark, root):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
+def test_single_precision_is_stored_as_it_is_and_multiplied_in_double(spark):
+    vectors = dict(enumerate(clustered(200).astype(np.float32).tolist()))
+    index = VectorIndex.build(usable_vectors(table(spark, vectors.items(), SINGLE_SCHEMA)))
+    found = index.search(index.rows.where("vec_id % 5 = 0"), 7, leaf_visits=200)
+    assert dict(index.rows.dtypes)["vector"] == "array<float>"
+    assert sorted(tuples(found)) == list(brute_force(vectors, range(0, 200, 5), 7))
+
+
+@pytest.mark.parametrize("schema", [SCHEMA, SINGLE_SCHEMA], ids=["double", "single"])
+def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark, root, schema):
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [None], [1.0, math.nan], [-math.inf, 1.0], [1.0, math.inf]]
     rows = [(20 * n, vector) for n, vector in enumerate(unusable, 1)] + [(None, [9.0, 9.0])]
     rows += [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (-20, [3.0]), (7, [-1.0, 0.5]), (7, [5.0, 5.0])]
-    with_clashes(table(spark, rows, SCHEMA), "vector", "leaf", "rank").write.parquet(f"{root}/embeddings.parquet")
+    with_clashes(table(spark, rows, schema), "vector", "leaf", "rank").write.parquet(f"{root}/embeddings.parquet")
     found = nearest_embeddings(spark, root).select("query_id", "rank", "vec_id", "score")
     assert_rows(found, [(0, 1, -20, 3.0), (0, 2, 7, 0.0), (-20, 1, 0, 3.0), (-20, 2, 7, -3.0)])
 

@@ -53,14 +53,19 @@ class Calibration(NamedTuple):
 
 
 def usable_vectors(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """`vec_id` and `vector`, in double precision, of the rows that can take part in a search.
+    """`vec_id` and `vector` of the rows that can take part in a search.
 
     Left out are null ids, and vectors that are null, empty, zero or hold a null or non-finite component. Of a
-    repeated id only the smallest vector counts.
+    repeated id only the smallest vector counts. Single-precision vectors are stored and shuffled as they are, and
+    all others as doubles. Products are always taken in double precision.
     """
-    typed = rows.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
-    is_finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    usable = typed.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
+    typed = rows.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
+    if dict(typed.dtypes)["vector"] != "array<float>":
+        typed = typed.withColumn("vector", F.col("vector").cast("array<double>"))
+    # NaN is the largest value to Spark, and a search that passes a null without a find gives null.
+    least, most = F.array_min("vector"), F.array_max("vector")
+    is_finite = (most < math.inf) & ~F.array_contains("vector", F.lit(-math.inf).cast("float"))
+    usable = typed.where(F.col("vec_id").isNotNull() & is_finite & ((least != 0) | (most != 0)))
     return _first(usable, 1, "vec_id", "vector").drop("rank")
 
 
@@ -209,9 +214,9 @@ def _drawn(vectors: DataFrame, count: int, wanted: int) -> pa.Table:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as rows, padded with zeros or cut to `width`. Neither changes a product with an indexed vector."""
+    """Vectors as rows of doubles, padded with zeros or cut to `width`, which changes no product with the index."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    values, lengths = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
+    values, lengths = vectors.flatten().to_numpy().astype(float, copy=False), vectors.value_lengths().to_numpy()
     if (lengths == width).all():
         return values.reshape(-1, width)
     matrix = np.zeros((len(vectors), max(width, lengths.max())))
