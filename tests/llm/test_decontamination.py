@@ -47,19 +47,38 @@ def brute_force(text, windows):
     return len(words), len(hit), sorted(items - {None}), spans
 
 
+def matcher_of(windows):
+    rows = [{"window": " ".join(window), "item_id": item_id} for window, item_id in windows]
+    return Matcher(pa.Table.from_pylist(rows, pa.schema({"window": pa.string(), "item_id": pa.string()})))
+
+
+def assert_matches_brute_force(texts, windows):
+    overlaps = matcher_of(windows).overlaps([text.encode() for text in texts])
+    for text, overlap in zip(texts, overlaps, strict=True):
+        *counts, spans = brute_force(text, windows)
+        assert list(overlap.values()) == [*counts, [tuple(span.values()) for span in spans]]
+
+
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
 @given(st.text("aAéÉ😀 ,_\n", max_size=40), st.lists(st.text("aé😀 .", max_size=12), max_size=4))
 def test_the_automaton_finds_every_occurrence_and_its_original_characters(text, items):
-    windows = windows_of(enumerate(items), 3)
-    matcher = Matcher((" ".join(window), item_id) for window, item_id in windows)
-    overlap = matcher.overlap(text.encode())
-    *counts, spans = brute_force(text, windows)
-    assert list(overlap.values()) == [*counts, [tuple(span.values()) for span in spans]]
+    assert_matches_brute_force([text, "", text[::-1]], windows_of(enumerate(items), 3))
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_nested_and_overlapping_windows_are_found_anywhere_in_a_batch_but_never_across_texts(seed):
+    chance = random.Random(seed)
+
+    def babble(least, most):
+        return " ".join(chance.choices("abc", [8, 8, 1], k=chance.randint(least, most)))
+
+    windows = windows_of(enumerate(babble(4, 16) for _ in range(12)), 10)
+    assert_matches_brute_force([babble(0, chance.choice([9, 700])) for _ in range(12)], windows)
 
 
 def test_a_window_of_megabytes_is_found():
     word = "x" * 2_000_000
-    overlap = Matcher([(word, "1"), ("b", "2")]).overlap(f"a {word} {word} {word}x b".encode())
+    (overlap,) = matcher_of([([word], "1"), (["b"], "2")]).overlaps([f"a {word} {word} {word}x b".encode()])
     assert (overlap["n_hit"], overlap["item_ids"]) == (3, ["1", "2"])
 
 

@@ -6,29 +6,26 @@ document is scanned once where it lies, without a shuffle, and the matches are m
 """
 
 import math
-import operator
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tillstream.llm.automaton import UNKNOWN, Automaton
 from tillstream.llm.columns import ascii_lower, attach, digest, packed, utf8
-from tillstream.llm.tasks import prepare_workers, rows_of
+from tillstream.llm.tasks import prepare_workers
 from tillstream.storage.scratch import stash
 
 WINDOW_WORDS = 10
 
-# An automaton takes up to about 70 bytes of a worker's memory for each byte of its patterns.
-MAX_PATTERN_BYTES = 4 * 2**20
-
-# The automaton is freed by recursion along each pattern. The rare longer window is searched for on its own.
-_LONGEST_PATTERN = 4096
+# About a million windows. An automaton takes two to three bytes of memory for each byte of such prose.
+MAX_PATTERN_BYTES = 64 * 2**20
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SPACE = ord(" ")
@@ -115,13 +112,10 @@ def _hits_by_text(rows: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
 
 
 def _overlap(windows: DataFrame, earlier: Column) -> Column:
-    patterns = windows.sparkSession.sparkContext.broadcast(windows.toArrow())
+    matcher = windows.sparkSession.sparkContext.broadcast(Matcher(windows.toArrow()))
 
-    def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        matcher = Matcher(rows_of(patterns.value.to_batches()))
-        for texts, found in batches:
-            overlaps = [matcher.overlap(text.as_py(), before or ()) for text, before in zip(texts, found.to_pylist())]
-            yield pa.array(overlaps, _OVERLAP)
+    def scan(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array(matcher.value.overlaps(texts.to_pylist(), found.to_pylist()), _OVERLAP)
 
     # Spark would evaluate a deterministic function a second time for a filter on its result.
     once = F.arrow_udf(scan, from_arrow_type(_OVERLAP)).asNondeterministic()
@@ -129,53 +123,54 @@ def _overlap(windows: DataFrame, earlier: Column) -> Column:
 
 
 class Matcher:
-    """The automaton. Patterns and texts are UTF-8 bytes read as Latin-1, with one space around every word."""
-
-    def __init__(self, windows: Iterable[tuple[str, str | None]]):
-        items_of = defaultdict(set)
-        for window, item_id in windows:
-            items_of[window].add(item_id)
-        self._items = [items - {None} for items in items_of.values()]
-        self._lengths = np.array([window.count(" ") + 1 for window in items_of], np.int64)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        self._overlong = []
-        for number, window in enumerate(items_of):
-            pattern = f" {window} ".encode().decode("latin-1")
-            if len(pattern) > _LONGEST_PATTERN:
-                self._overlong.append((pattern, number))
-            else:
-                self._automaton.add_word(pattern, number)
-        self._automaton.make_automaton()
-
-    def overlap(self, text: bytes, earlier: Sequence[dict] = ()) -> dict:
-        """The hits in a text, merged with those that other automata found in it."""
-        blanked = text.translate(_NORMAL_BYTES)
-        words = blanked.split()
-        normal = b" " + b" ".join(words) + b" "
-        matches = list(self._matches(normal.decode("latin-1")))
-        if not matches and not earlier:
-            return {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []}
-
-        last_bytes, numbers = np.array(matches, np.int64).reshape(-1, 2).T
-        ends = np.searchsorted(np.flatnonzero(np.frombuffer(normal, np.uint8) == _SPACE), last_bytes)
-        opened, closed = (np.bincount(at, minlength=len(words) + 1) for at in (ends - self._lengths[numbers], ends))
-        is_hit = np.cumsum(opened - closed) > 0
-        item_ids = reduce(operator.ior, (self._items[number] for number in np.unique(numbers)), set())
-        for other in earlier:
-            item_ids.update(other["item_ids"])
-            for span in other["spans"]:
-                is_hit[span["first_word"] : span["end_word"]] = True
-        spans = _original_spans(blanked, is_hit)
-        return {"n_words": len(words), "n_hit": int(is_hit.sum()), "item_ids": sorted(item_ids), "spans": spans}
-
-    def _matches(self, normal: str) -> Iterator[tuple[int, int]]:
-        """The last byte and the window's number of every occurrence."""
-        if len(self._automaton):
-            yield from self._automaton.iter(normal)
-        for pattern, number in self._overlong:
-            start = -1
-            while (start := normal.find(pattern, start + 1)) >= 0:
-                yield start + len(pattern) - 1, number
+    """The automaton of a table of `benchmark_windows`, with the benchmark's vocabulary and the items of each window."""
+
+    def __init__(self, windows: pa.Table):
+        words, bounds = _words(windows["window"].cast(pa.binary()).to_pylist())
+        coded = words.dictionary_encode()
+        self._vocabulary = coded.dictionary
+        self._automaton = Automaton(coded.indices.to_numpy(), bounds, len(coded.dictionary))
+        items = pa.table({"final": self._automaton.finals, "item_id": windows["item_id"]}).drop_null().sort_by("final")
+        self._finals, self._item_ids = items["final"].to_numpy(), items["item_id"].combine_chunks()
+
+    def overlaps(self, texts: Sequence[bytes], earlier: Sequence[list[dict] | None] | None = None) -> Iterator[dict]:
+        """The hits in each UTF-8 text, merged with those that other automata found in it `earlier`."""
+        words, bounds = _words(texts)
+        ends, finals = self._automaton.matches(pc.index_in(words, self._vocabulary).fill_null(UNKNOWN).to_numpy())
+        starts = ends - self._automaton.depths(finals)
+        in_one_text = starts >= bounds[np.searchsorted(bounds, ends) - 1]
+        starts, ends, finals = starts[in_one_text], ends[in_one_text], finals[in_one_text]
+
+        cuts = np.searchsorted(ends, bounds, side="right").tolist()
+        for number, (first, end) in enumerate(pairwise(bounds.tolist())):
+            own, others = slice(cuts[number], cuts[number + 1]), (earlier and earlier[number]) or ()
+            if own.start == own.stop and not others:
+                yield {"n_words": end - first, "n_hit": 0, "item_ids": [], "spans": []}
+                continue
+            opened, closed = (np.bincount(at[own] - first, minlength=end - first + 1) for at in (starts, ends))
+            is_hit, item_ids = np.cumsum(opened - closed) > 0, self._items_of(np.unique(finals[own]))
+            for other in others:
+                item_ids.update(other["item_ids"])
+                for span in other["spans"]:
+                    is_hit[span["first_word"] : span["end_word"]] = True
+            spans = _original_spans(texts[number].translate(_NORMAL_BYTES), is_hit)
+            yield {"n_words": end - first, "n_hit": int(is_hit.sum()), "item_ids": sorted(item_ids), "spans": spans}
+
+    def _items_of(self, finals: np.ndarray) -> set[str]:
+        firsts, ends = (np.searchsorted(self._finals, finals, side) for side in ("left", "right"))
+        counts = ends - firsts
+        rows = np.repeat(ends - np.cumsum(counts), counts) + np.arange(counts.sum())
+        return set(self._item_ids.take(rows).unique().to_pylist())
+
+
+def _words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The normalised words of all texts, and the bounds between the texts among them."""
+    blanked = b" ".join(texts).translate(_NORMAL_BYTES)
+    starts, ends = _runs(np.frombuffer(blanked, np.uint8) != _SPACE)
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(blanked.translate(None, b" "))]
+    bounds = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers), bounds
 
 
 def _original_spans(blanked: bytes, is_hit: np.ndarray) -> list[tuple]:
