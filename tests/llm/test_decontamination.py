@@ -66,7 +66,8 @@ def test_the_automaton_finds_every_occurrence_and_its_original_characters(text,
 
 
 @pytest.mark.parametrize("seed", range(20))
-def test_nested_and_overlapping_windows_are_found_anywhere_in_a_batch_but_never_across_texts(seed):
+def test_nested_and_overlapping_windows_are_found_anywhere_in_a_block_but_never_across_texts(seed, monkeypatch):
+    monkeypatch.setattr("tillstream.llm.decontamination._BLOCK_BYTES", 2**seed)
     chance = random.Random(seed)
 
     def babble(least, most):

@@ -27,6 +27,9 @@ WINDOW_WORDS = 10
 # About a million windows. An automaton takes two to three bytes of memory for each byte of such prose.
 MAX_PATTERN_BYTES = 64 * 2**20
 
+# Texts are scanned so many bytes at a time, which bounds the working arrays. A longer text is scanned whole.
+_BLOCK_BYTES = 2**20
+
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SPACE = ord(" ")
 _NORMAL_BYTES = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
@@ -135,6 +138,13 @@ class Matcher:
 
     def overlaps(self, texts: Sequence[bytes], earlier: Sequence[list[dict] | None] | None = None) -> Iterator[dict]:
         """The hits in each UTF-8 text, merged with those that other automata found in it `earlier`."""
+        earlier = earlier or [None] * len(texts)
+        # Arrow hashes the vocabulary anew for each block, so a large one gets larger blocks.
+        blocks = np.cumsum(list(map(len, texts))) // max(_BLOCK_BYTES, 4 * self._vocabulary.nbytes)
+        for start, end in pairwise([*np.flatnonzero(np.diff(blocks, prepend=-1)), len(texts)]):
+            yield from self._overlaps_in_block(texts[start:end], earlier[start:end])
+
+    def _overlaps_in_block(self, texts: Sequence[bytes], earlier: Sequence[list[dict] | None]) -> Iterator[dict]:
         words, bounds = _words(texts)
         ends, finals = self._automaton.matches(pc.index_in(words, self._vocabulary).fill_null(UNKNOWN).to_numpy())
         starts = ends - self._automaton.depths(finals)
@@ -143,7 +153,7 @@ class Matcher:
 
         cuts = np.searchsorted(ends, bounds, side="right").tolist()
         for number, (first, end) in enumerate(pairwise(bounds.tolist())):
-            own, others = slice(cuts[number], cuts[number + 1]), (earlier and earlier[number]) or ()
+            own, others = slice(cuts[number], cuts[number + 1]), earlier[number] or ()
             if own.start == own.stop and not others:
                 yield {"n_words": end - first, "n_hit": 0, "item_ids": [], "spans": []}
                 continue
