@@ -9,9 +9,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.compare import assert_rows, tuples
@@ -89,8 +91,41 @@ def test_documents_and_sequences_read_back_exactly(strained_spark, tmp_path, end
     assert as_stream["input_ids"].type == pa.list_(id_type, length)
 
 
-def test_an_empty_table_gives_no_sequences_and_a_used_folder_is_refused(spark, root):
-    write_token_files(table(spark, []), root, 0)
+def assert_written_in_order(spark, folder, rows):
+    assert [row.doc_id for row in read_documents(spark, folder).orderBy("start").collect()] == [row[0] for row in rows]
+    stream = np.concatenate([ids[np.array(mask)] for ids, mask in TokenSequences(folder)])
+    assert stream.tolist() == [number for _, text in rows for number in (*whole(text), 0)]
+
+
+def test_stored_order_survives_files_that_are_split_and_packed_into_tasks_by_size(spark, tmp_path, root):
+    session, chance, stored = spark.newSession(), random.Random(3), []
+    session.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    (tmp_path / "docs").mkdir()
+    for part, count in enumerate([1, 2, 0, 150, 3, 4, 1], 99_997):
+        rows = [(chance.choice([None, 1, chance.randrange(999)]), prose(chance, 40)) for _ in range(count)]
+        cells = table(session, rows).toArrow()
+        pq.write_table(cells, tmp_path / "docs" / f"part-{part}.parquet", row_group_size=10)
+        stored += rows
+    docs = with_clashes(session.read.parquet(str(tmp_path / "docs")), "split")
+    assert tuples(docs.select("doc_id", "text")) != stored
+
+    write_token_files(docs, root, 0, sequence_length=32, as_stored=True)
+    assert_written_in_order(session, root, stored)
+    assert len(list(Path(root).glob("*.arrow"))) > max(6, docs.rdd.getNumPartitions())
+
+
+def test_documents_that_come_from_no_folder_keep_the_order_of_their_partitions(spark, root):
+    rows = list(enumerate(ODD_TEXTS))[::-1]
+    write_token_files(table(spark, rows), root, 0, as_stored=True)
+    assert_written_in_order(spark, root, rows)
+    with pytest.raises(ValueError, match="either"):
+        write_token_files(table(spark, rows), root, 0, order=[F.col("text")], as_stored=True)
+
+
+@pytest.mark.parametrize("as_stored", [False, True])
+def test_an_empty_table_gives_no_sequences_and_a_used_folder_is_refused(spark, root, as_stored):
+    write_token_files(table(spark, []), root, 0, as_stored=as_stored)
     assert read_documents(spark, root).collect() == [] and len(TokenSequences(root)) == 0
     with pytest.raises(FileExistsError):
         write_token_files(table(spark, []), root, 0)

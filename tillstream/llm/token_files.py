@@ -16,11 +16,12 @@ from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import chain, groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -38,7 +39,9 @@ SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
 
 _DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_FILES = pa.schema({"file": pa.string(), "sequences": pa.int64(), "documents": pa.int64(), "tokens": pa.int64()})
+_FILES = pa.schema(
+    {"split": pa.string(), "file": pa.string(), "sequences": pa.int64(), "documents": pa.int64(), "tokens": pa.int64()}
+)
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
 
 
@@ -62,6 +65,7 @@ def write_token_files(
     special_as_text: bool = False,
     doc_id: str = "doc_id",
     text: str = "text",
+    as_stored: bool = False,
 ) -> None:
     """Encode whole texts, append `end_id` to each and write them to a new folder, ascending by `order` or else by id.
 
@@ -69,11 +73,16 @@ def write_token_files(
     With `special_as_text` the spelling of a special token in a text is encoded as ordinary text. Texts are shuffled
     once, and each shuffle partition becomes a file.
 
+    With `as_stored` nothing is sorted or shuffled, and each split of the input becomes a file. Documents that are read
+    from one folder keep the order of its files, which a scan alone does not; others keep that of their partitions.
+
     A null or empty text is just the end id. Repeated rows are all written. Nulls sort last, and ties go by a hash of
     the text. An empty table gives an empty manifest.
     """
     if min(sequence_length, batch_sequences) < 1 or not 0 <= end_id < 2**32:
         raise ValueError("Lengths must be positive, and the end id must be an unsigned 32-bit integer.")
+    if as_stored and order:
+        raise ValueError("Documents are written either in the given order or as they are stored.")
     spark = docs.sparkSession
     prepare_workers(spark)
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_TOKENIZER)).read_text("utf-8")
@@ -82,18 +91,19 @@ def write_token_files(
     form = _Format(sequence_length, batch_sequences, end_id, id_type, special_as_text)
     folder = new_folder(spark, out)
 
-    ranks = {f"rank_{n}": rank for n, rank in enumerate([*(order or [F.col(doc_id)]), F.xxhash64(utf8(text))])}
-    ascending = [F.asc_nulls_last(name) for name in ranks]
     valid = utf8(F.make_valid_utf8(F.col(text).cast("string")))
-    texts = docs.select(F.col(doc_id).cast("long"), valid, *ranks.values()).toDF("doc_id", "text", *ranks)
-    ordered = texts.repartitionByRange(*ascending).sortWithinPartitions(*ascending).select("doc_id", "text")
-    write = partial(_write_file, folder=folder, definition=spark.sparkContext.broadcast(definition), form=form)
-    files = ordered.mapInArrow(write, from_arrow_schema(_FILES))
-
-    # One row for each shuffle partition.
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    content = [F.col(doc_id).cast("long").alias("doc_id"), valid.alias("text")]
+    if as_stored:
+        texts = docs.select(*content, _input_split(docs).alias("split"))
+    else:
+        texts = _sorted(docs, content, [*(order or [F.col(doc_id)]), F.xxhash64(utf8(text))])
+    write = partial(_write_files, folder=folder, definition=spark.sparkContext.broadcast(definition), form=form)
+    files = texts.mapInArrow(write, from_arrow_schema(_FILES))
+
+    # One row for each shuffle partition or input split.
+    earlier = Window.orderBy("split", "file").rowsBetween(Window.unboundedPreceding, -1)
     firsts = {f"first_{unit}": F.coalesce(F.sum(f"{unit}s").over(earlier), F.lit(0)) for unit in ("sequence", "token")}
-    files.withColumns(firsts).write.parquet(f"{folder}/manifest")
+    files.withColumns(firsts).drop("split").write.parquet(f"{folder}/manifest")
 
 
 def stored_order(docs: DataFrame) -> list[Column]:
@@ -130,7 +140,7 @@ class TokenSequences(Sequence):
     def __init__(self, folder: str, open_files: int = 64):
         self._arguments = folder, open_files
         store, path = locate(f"{folder}/manifest")
-        self._files = pq.read_table(path, filesystem=store).sort_by("file").to_pylist()
+        self._files = pq.read_table(path, filesystem=store).sort_by("first_sequence").to_pylist()
         self._reader = lru_cache(open_files)(lambda name: pa.ipc.open_file(open_file(f"{folder}/{name}")))
         self._length = sum(file["sequences"] for file in self._files)
 
@@ -150,24 +160,53 @@ class TokenSequences(Sequence):
         return batch["input_ids"][row].values.to_numpy(zero_copy_only=True), batch["attention_mask"][row].values
 
 
-def _write_file(
+def _sorted(docs: DataFrame, content: Sequence[Column], order: Sequence[Column]) -> DataFrame:
+    """The content as a single `split`, ascending across its partitions."""
+    ranks = [rank.alias(f"rank_{n}") for n, rank in enumerate(order)]
+    ascending = [F.asc_nulls_last(f"rank_{n}") for n in range(len(order))]
+    ordered = docs.select(*content, *ranks).repartitionByRange(*ascending).sortWithinPartitions(*ascending)
+    return ordered.select("doc_id", "text", F.lit("").alias("split"))
+
+
+def _input_split(docs: DataFrame) -> Column:
+    """Names the part of a file that a row is read from, so that the names sort as a folder's rows are stored."""
+    if len({path.rpartition("/")[0] for path in docs.inputFiles()}) != 1:
+        return F.lit("")
+    # Part numbers outgrow their five digits, so a longer file name comes later.
+    file = F.input_file_name()
+    return F.concat(F.lpad(F.length(file), 5, "0"), file, F.lpad(F.input_file_block_start(), 19, "0"))
+
+
+def _write_files(
     texts: Iterator[pa.RecordBatch], folder: str, definition: Broadcast, form: _Format
 ) -> Iterator[pa.RecordBatch]:
-    batches = _packed(texts, definition, form)
-    first = next(batches, None)
-    if first is None:
-        return
-    name, sequences, documents, tokens = f"tokens-{TaskContext.get().partitionId():08d}.arrow", 0, 0, 0
+    """A file for each split that a task reads. Spark packs splits into tasks by size, whatever their order."""
+    splits = groupby(_cut_between_splits(texts), key=lambda batch: batch["split"][0].as_py())
+    for number, (split, batches) in enumerate(splits):
+        name = f"tokens-{TaskContext.get().partitionId():08d}-{number:04d}.arrow"
+        counts = _write_file(f"{folder}/{name}", _packed(batches, definition, form), form)
+        yield from batches_of([(split, name, *counts)], _FILES)
+    # The worker outlives the task, and Arrow would keep the freed buffers from other work.
+    pa.default_memory_pool().release_unused()
+
+
+def _cut_between_splits(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in texts:
+        for start, end in pairwise([0, *pc.run_end_encode(batch["split"]).run_ends.to_pylist()]):
+            yield batch[start:end]
+
+
+def _write_file(address: str, batches: Iterator[pa.RecordBatch], form: _Format) -> tuple[int, int, int]:
+    """Publish one or more batches, and return their numbers of sequences, documents and tokens."""
+    first, sequences, documents, tokens = next(batches), 0, 0, 0
     schema = first.schema.with_metadata({"batch_sequences": str(form.batch_sequences), "end_id": str(form.end_id)})
-    with published(f"{folder}/{name}") as sink, pa.ipc.new_file(sink, schema) as writer:
+    with published(address) as sink, pa.ipc.new_file(sink, schema) as writer:
         for batch in chain([first], batches):
             writer.write_batch(batch)
             sequences += len(batch)
             documents += len(batch["doc_ids"].values)
             tokens += batch["attention_mask"].values.true_count
-    # The worker outlives the task, and Arrow would keep the freed buffers from other work.
-    pa.default_memory_pool().release_unused()
-    yield from batches_of([(name, sequences, documents, tokens)], _FILES)
+    return sequences, documents, tokens
 
 
 def _packed(texts: Iterator[pa.RecordBatch], definition: Broadcast, form: _Format) -> Iterator[pa.RecordBatch]:
