@@ -16,7 +16,7 @@ from tillstream.llm.queries import (
     token_checksums,
 )
 from tillstream.llm.simhash import drop_near_duplicates
-from tillstream.llm.token_files import stored_order, write_token_files
+from tillstream.llm.token_files import write_token_files
 from tillstream.storage.scratch import output_folder, scratch_scope, write_table
 
 
@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, out: str | None = None) -> DataFrame:
     """Write token files in the order in which the documents are stored, and return where each one lies in them."""
     folder = output_folder(spark, out, "tokens")
-    write_token_files(docs, folder, END_OF_DOCUMENT, order=stored_order(docs))
+    write_token_files(docs, folder, END_OF_DOCUMENT, as_stored=True)
     return token_checksums(spark, folder)
 
 
