@@ -106,14 +106,6 @@ def write_token_files(
     files.withColumns(firsts).drop("split").write.parquet(f"{folder}/manifest")
 
 
-def stored_order(docs: DataFrame) -> list[Column]:
-    """The `order` of rows in a folder's files, which a scan does not keep. Else that of their partitions."""
-    file, in_partitions = F.input_file_name(), F.monotonically_increasing_id()
-    if len({path.rpartition("/")[0] for path in docs.inputFiles()}) != 1:
-        return [in_partitions]
-    return [F.length(file), file, F.input_file_block_start(), in_partitions]
-
-
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents in a folder of token files.
 
