@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_rows, tuples
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, table, with_clashes
-from tillstream.llm import mixing
+from tillstream.llm import mixing, pfair
 from tillstream.llm.mixing import Mix, levelled_weights
 from tillstream.llm.pfair import earliest_deadline_first
 from tillstream.llm.queries import read_table, source_schedule
@@ -53,6 +53,21 @@ def test_any_range_of_slots_is_that_of_one_run_from_the_start(weights, start):
     assert all(release <= slot < deadline for _, _, release, deadline, slot in turns)
 
 
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(
+    st.lists(st.tuples(st.integers(1, 40), st.integers(1, 4)), min_size=1, max_size=5),
+    st.integers(0, 150),
+    st.sampled_from([1, 10**18]),
+)
+def test_a_stream_gives_its_members_the_slots_that_they_would_have_alone(streams, start, scale):
+    weights, members = [weight * scale for weight, _ in streams], [count for _, count in streams]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(pfair, "_SLOTS_PER_ARRAY", 7)
+        turns = list(earliest_deadline_first(weights, start, start + 30, members))
+    apart = [(sum(members[:nth]) + turn % members[nth], turn // members[nth], *times) for nth, turn, *times in turns]
+    assert apart == list(simulated([weight for weight, count in streams for _ in range(count)], start + 30))[start:]
+
+
 def test_the_mix_has_the_target_weights_until_a_source_runs_out(either_spark, monkeypatch):
     monkeypatch.setattr(mixing, "_SLOTS_PER_TASK", 17)
     docs = corpus(either_spark, {"web": 400, "books": 30, "code": 100, "unwanted": 5})
@@ -79,18 +94,34 @@ def test_weights_can_be_shares_of_tokens(spark):
     assert_rows(mixed.groupBy("source").sum("tokens"), [("long", 3000), ("short", 3000)])
 
 
-def test_odd_rows_and_sources_beyond_the_bound_are_all_mixed(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
+def test_odd_rows_and_sources_are_all_mixed(spark):
     rows = [(n, text, f"s{n % 4}") for n, text in enumerate(ODD_TEXTS)] + [(None, None, None)] * 9 + [(1, "", "s1")]
     docs = with_clashes(table(spark, rows, SCHEMA), "slot", "size", "stream")
     assert_rows(Mix().interleave(docs), tuples(docs))
     assert_clashes_survive(Mix().schedule(docs))
 
 
-def test_a_source_too_small_for_a_share_of_its_own_is_mixed_with_the_next(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MIN_SHARE", 0.02)
-    schedule = Mix().schedule(corpus(spark, {"a": 160, "b": 39, "speck": 1})).dropna()
-    assert_rows(schedule.groupBy("source", "share").count(), [("a", 0.8, 160), ("b", 0.2, 39), ("speck", 0.2, 1)])
+def test_a_long_tail_of_sources_is_used_in_full(spark):
+    schedule = Mix(levelled_weights).schedule(corpus(spark, {f"site {n}": 5 for n in range(12_000)}))
+    windows = schedule.groupBy("share", "block", "release", "deadline").agg({"slot": "count"})
+    assert_rows(windows, [(1 / 12_000, 0, 0, 12_000, 48_000), (1 / 12_000, 1, 12_000, 24_000, 12_000)])
+    assert sorted(slot for _, slot in tuples(schedule.select("source", "slot").distinct())) == list(range(24_000))
+
+
+def test_the_smallest_source_has_a_share_of_its_own(spark):
+    rows = [(n, "", "a" if n < 4 else "b", 10**6) for n in range(8)] + [(n, "", f"speck {n}", 1) for n in (8, 9)]
+    docs = table(spark, rows, f"{SCHEMA}, tokens long")
+    schedule = Mix(levelled_weights, block_size=10**6, size="tokens").schedule(docs)
+    assert assert_fair(schedule) == {"a": 4, "b": 4, "speck 8": 1, "speck 9": 1}
+    shares = [("a", 3 / 8), ("b", 3 / 8), ("speck 8", 1 / 8), ("speck 9", 1 / 8)]
+    assert_rows(schedule.select("source", "share").distinct(), shares)
+
+
+def test_only_a_given_map_pools_sources(spark):
+    docs = corpus(spark, {"a": 4, "b": 3, None: 1})
+    assert assert_fair(Mix(lambda blocks: blocks, block_size=1).schedule(docs)) == {"a": 4, "b": 3, None: 1}
+    pooled = Mix({"a": 1, None: 1}, block_size=1).schedule(docs).dropna(subset="slot")
+    assert_rows(pooled.groupBy("source", "share").count(), [("a", 0.5, 4), ("b", 0.5, 3), (None, 0.5, 1)])
 
 
 def test_no_documents_or_no_weights_give_no_mix(spark):

@@ -3,10 +3,14 @@
 Each source is shuffled by a hash and cut into blocks, and `pfair` gives each block its slot. Sources are numbered in
 range slices and the slots are worked out in ranges, so neither a huge source nor a long mix rests on one task. Only
 hashes are shuffled until the slots are joined back to the documents.
+
+Every source has its own weight and windows. Where weights follow from sizes, sources of equal size take turns in one
+stream. That is their exact schedule, and n blocks make fewer than sqrt(2n) streams however many sources there are.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -24,30 +28,51 @@ from tillstream.storage.scratch import stash
 
 BLOCK_SIZE = 4
 
-# So many sources, the largest, can get a weight from their size. The others are mixed as one source, named None.
-MAX_SOURCES = 10_000
-
-# A range of slots needs a run-up of one over the smallest share. Sources that are nearly so small are mixed as one too.
-MIN_SHARE = 1e-6
-
 _SLOTS_PER_TASK = 1_000_000
-_SLOTS = pa.schema({name: pa.int64() for name in ("stream", "block", "release", "deadline", "slot")})
+_SLOTS = pa.schema({name: pa.int64() for name in ("stream", "turn", "release", "deadline", "slot")})
 
 Weights = Mapping[str | None, float | Fraction]
 
 
-def natural_weights(blocks: Mapping[str | None, int]) -> Weights:
+@dataclass(frozen=True)
+class BySize:
+    """Weights that follow from sizes alone, so that the sources never have to be listed in one place.
+
+    `rule` is told how many sources have each number of blocks, and gives the weight of one source of each size.
+    """
+
+    rule: Callable[[Mapping[int, int]], Mapping[int, float | Fraction]]
+
+    def __call__(self, blocks: Mapping[str | None, int]) -> Weights:
+        weights = self.rule(Counter(blocks.values()))
+        return {source: weights.get(count, 0) for source, count in blocks.items()}
+
+
+@BySize
+def natural_weights(sources: Mapping[int, int]) -> Mapping[int, int]:
     """Each source in proportion to its size. Every document is in the mix."""
-    return blocks
+    return {blocks: blocks for blocks in sources}
 
 
-def levelled_weights(blocks: Mapping[str | None, int]) -> Weights:
+@BySize
+def levelled_weights(sources: Mapping[int, int]) -> Mapping[int, int]:
     """Like `natural_weights`, but no source weighs more than the source of the average block.
 
     That cuts dominant sources down and uses all others in full, however many tiny ones there are.
     """
-    level = sum(count**2 for count in blocks.values()) // max(sum(blocks.values()), 1)
-    return {source: min(count, level) for source, count in blocks.items()}
+    total = sum(blocks * count for blocks, count in sources.items())
+    level = sum(blocks**2 * count for blocks, count in sources.items()) // max(total, 1)
+    return {blocks: min(blocks, level) for blocks in sources}
+
+
+@dataclass(frozen=True)
+class _Stream:
+    """So many `members`, sources that each have these `blocks` and this `weight`."""
+
+    number: int
+    members: int
+    blocks: int
+    weight: int
 
 
 @dataclass(frozen=True)
@@ -55,13 +80,14 @@ class Mix:
     """A recipe for mixing.
 
     `weights` maps sources to target weights on any scale, or makes such a map from the sources' numbers of blocks.
-    The key None stands for null and for all sources that are not named. A block is `block_size` documents or, if
-    `size` names a column such as a token count, that many of its units; a document then belongs to the block in which
-    it starts, and a size that is null or below 1 counts as 1.
+    The key None stands for null and, in a given map, for all sources that it does not name. A function gets all
+    sources in memory, unless it is a `BySize`. A block is `block_size` documents or, if `size` names a column such as
+    a token count, that many of its units; a document then belongs to the block in which it starts, and a size that is
+    null or below 1 counts as 1.
 
     The mix ends at the first slot whose source has run out, since no longer one keeps the weights. A named source
     that has no documents at all is left out of it. Repeated rows share a block, and texts, null or not, only
-    serve to shuffle.
+    serve to shuffle. Equal deadlines go by the sources' names, and under a `BySize` first to the smaller source.
     """
 
     weights: Weights | Callable[[Mapping[str | None, int]], Weights] = natural_weights
@@ -98,65 +124,79 @@ class Mix:
         keys = [key.alias(name) for name, key in self._keys().items()]
         units = stash(docs.groupBy(*keys).agg(F.sum(size).alias("size")))
 
-        names = self._named_sources(units)
-        numbers = pa.table({"origin": pa.array(names, pa.string()), "stream": pa.array(range(len(names)), pa.int64())})
-        units = units.join(F.broadcast(spark.createDataFrame(numbers)), "origin", "left").fillna(len(names), "stream")
-        totals = units.groupBy("stream").agg(F.sum("size")).collect()
-        blocks = {stream: -(-amount // self.block_size) for stream, amount in sorted(totals)}
-        weights = self._whole_weights([*names, None], blocks)
-
-        total = sum(weights.values()) or 1
-        shares = [weights.get(stream, 0) / total for stream in range(len(names) + 1)]
-        targets = spark.createDataFrame(pa.table({"stream": range(len(shares)), "share": shares}))
+        units = self._with_sources(units)
+        sizes = units.groupBy("source").agg(F.sum("size").alias("amount"))
+        sizes = sizes.withColumn("blocks", F.expr(f"(amount - 1) div {self.block_size} + 1"))
+        sources, streams = self._by_size(sizes) if isinstance(self.weights, BySize) else self._by_name(sizes)
+
+        total = sum(stream.weight * stream.members for stream in streams) or 1
+        targets = {
+            "stream": pa.array([stream.number for stream in streams], pa.int64()),
+            "members": pa.array([stream.members for stream in streams], pa.int64()),
+            "share": pa.array([stream.weight / total for stream in streams], pa.float64()),
+        }
+        units = lookup(units, sources, ["source"]).drop("source")
         return (
-            running_in_slices(units, ["stream"], ["draw", "origin"], before=sum_before("size"))
-            .withColumn("block", F.expr(f"before div {self.block_size}"))
-            .join(shuffled(_slots(spark, weights, blocks)), ["stream", "block"], "left")
-            .join(F.broadcast(targets), "stream")
+            running_in_slices(units, ["stream"], ["member", "draw", "origin"], before=sum_before("size"))
+            .join(F.broadcast(spark.createDataFrame(pa.table(targets))), "stream")
+            .withColumn("block", F.expr(f"(before - start) div {self.block_size}"))
+            .withColumn("turn", F.col("block") * F.col("members") + F.col("member"))
+            .join(shuffled(_slots(spark, [stream for stream in streams if stream.weight])), ["stream", "turn"], "left")
             .select("origin", "draw", "share", "block", "release", "deadline", "slot")
         )
 
-    def _named_sources(self, units: DataFrame) -> list[str]:
-        if not callable(self.weights):
-            return sorted(name for name in self.weights if name is not None)
-        sizes = units.groupBy("origin").agg(F.sum("size").alias("size"))
-        named = sizes.dropna().orderBy(F.desc("size"), "origin").limit(MAX_SOURCES).collect()
-        total = units.agg(F.sum("size")).first()[0] or 0
-        pooled, least = total - sum(row.size for row in named), 2 * MIN_SHARE * total
-        while named and (named[-1].size < least or 0 < pooled < least):
-            pooled += named.pop().size
-        return sorted(row.origin for row in named)
-
-    def _whole_weights(self, names: list[str | None], blocks: dict[int, int]) -> dict[int, int]:
-        """The positive weights of the streams that have blocks, as integers in exactly the same proportion."""
-        wanted = self.weights
-        if callable(wanted):
-            wanted = wanted({names[stream]: count for stream, count in blocks.items()})
-        if not all(0 <= weight < math.inf for weight in wanted.values()):
-            raise ValueError("Weights must be finite and not negative.")
-        exact = {stream: Fraction(str(wanted.get(names[stream], 0))) for stream in blocks}
-        least = MIN_SHARE * sum(exact.values())
-        if any(0 < weight < least for weight in exact.values()):
-            raise ValueError(f"Weights must give every source a share of 0 or of at least {MIN_SHARE}.")
-        scale = math.lcm(*(weight.denominator for weight in exact.values()))
-        return {stream: int(weight * scale) for stream, weight in exact.items() if weight}
-
-
-def _slots(spark: SparkSession, weights: dict[int, int], blocks: dict[int, int]) -> DataFrame:
+    def _with_sources(self, units: DataFrame) -> DataFrame:
+        """Add `source`, the key under which a row's origin is weighed."""
+        if callable(self.weights):
+            return units.withColumn("source", F.col("origin"))
+        names = pa.array(list(self.weights), pa.string())
+        named = units.sparkSession.createDataFrame(pa.table({"origin": names, "source": names}))
+        return units.join(F.broadcast(named), "origin", "left")
+
+    def _by_size(self, sizes: DataFrame) -> tuple[DataFrame, list[_Stream]]:
+        """Each source's `stream`, `member` number and the `start` of its units there, and a stream for each size."""
+        sizes = stash(sizes.select("source", "amount", F.col("blocks").alias("stream"), F.lit(1).alias("one")))
+        members = dict(sorted(sizes.groupBy("stream").count().collect()))
+        weights = _whole_weights(self.weights.rule(members), members)
+        sources = running_in_slices(sizes, ["stream"], ["source"], member=sum_before("one"), start=sum_before("amount"))
+        streams = [_Stream(blocks, count, blocks, weights[blocks]) for blocks, count in members.items()]
+        return sources.select("source", "stream", "member", "start"), streams
+
+    def _by_name(self, sizes: DataFrame) -> tuple[DataFrame, list[_Stream]]:
+        """Like `_by_size`, with a stream for each source."""
+        blocks = dict(sizes.select("source", "blocks").orderBy(F.asc_nulls_last("source")).collect())
+        weights = _whole_weights(self.weights(dict(blocks)) if callable(self.weights) else self.weights, blocks)
+        numbers = {"source": pa.array(list(blocks), pa.string()), "stream": pa.array(range(len(blocks)), pa.int64())}
+        sources = sizes.sparkSession.createDataFrame(pa.table(numbers))
+        streams = [_Stream(number, 1, blocks[name], weights[name]) for number, name in enumerate(blocks)]
+        return sources.withColumns({"member": F.lit(0), "start": F.lit(0)}), streams
+
+
+def _whole_weights(wanted: Mapping, keys: Iterable) -> dict:
+    """The weights of some keys, as integers in exactly the same proportion."""
+    if not all(0 <= weight < math.inf for weight in wanted.values()):
+        raise ValueError("Weights must be finite and not negative.")
+    exact = {key: Fraction(str(wanted.get(key, 0))) for key in keys}
+    scale = math.lcm(*(weight.denominator for weight in exact.values()))
+    return {key: int(weight * scale) for key, weight in exact.items()}
+
+
+def _slots(spark: SparkSession, streams: list[_Stream]) -> DataFrame:
     """The Pfair schedule, up to the first slot that asks for a block which does not exist."""
     prepare_workers(spark)
-    streams, values, total = list(weights), list(weights.values()), sum(weights.values())
-    horizon = min((pfair.window(blocks[stream], weights[stream], total)[1] for stream in streams), default=0)
+    numbers, lengths = [stream.number for stream in streams], [stream.blocks * stream.members for stream in streams]
+    weights, members = [stream.weight for stream in streams], [stream.members for stream in streams]
+    total = sum(stream.weight * stream.members for stream in streams)
+    deadlines = [pfair.window(stream.blocks, stream.weight, total)[1] for stream in streams]
+    horizon = min(min(deadlines, default=0), sum(lengths) + 1)
 
     def scheduled(starts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (start,) in rows_of(starts):
-            turns = pfair.earliest_deadline_first(values, start, min(start + _SLOTS_PER_TASK, horizon))
-            rows = (
-                (streams[nth], block if block < blocks[streams[nth]] else None, *times) for nth, block, *times in turns
-            )
+            turns = pfair.earliest_deadline_first(weights, start, min(start + _SLOTS_PER_TASK, horizon), members)
+            rows = ((numbers[nth], turn if turn < lengths[nth] else None, *times) for nth, turn, *times in turns)
             yield from batches_of(rows, _SLOTS)
 
     ranges = spark.range(0, horizon, _SLOTS_PER_TASK, max(1, math.ceil(horizon / _SLOTS_PER_TASK)))
     slots = stash(ranges.mapInArrow(scheduled, from_arrow_schema(_SLOTS)))
-    end = slots.where(F.col("block").isNull()).agg(F.min("slot")).first()[0]
+    end = slots.where(F.col("turn").isNull()).agg(F.min("slot")).first()[0]
     return slots.where(F.col("slot") < (end or 0))

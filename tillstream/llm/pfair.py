@@ -8,35 +8,78 @@ deadline is missed, so after any t slots every source has had less than one bloc
 import heapq
 from collections.abc import Iterator, Sequence
 
+import numpy as np
+
+_SLOTS_PER_ARRAY = 1_000_000
+
 
 def window(block: int, weight: int, total: int) -> tuple[int, int]:
     """The release and the deadline of a block of a source whose share is `weight / total`."""
     return block * total // weight, -(-(block + 1) * total // weight)
 
 
-def earliest_deadline_first(weights: Sequence[int], start: int, end: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """(source, block, release, deadline, slot) for a range of slots. Ties go to the earlier source.
+def earliest_deadline_first(
+    weights: Sequence[int], start: int, end: int, members: Sequence[int] | None = None
+) -> Iterator[tuple[int, int, int, int, int]]:
+    """(stream, turn, release, deadline, slot) for a range of slots. Ranges can be worked out apart from each other.
 
-    Ranges can be worked out apart from each other. The run-up begins one longest window before `start`, from any
-    fair state: whichever blocks are open there fall due by `start` and outrank those that do not, so the choice
-    leaves no trace.
+    A stream is so many `members`, by default one: sources that each have its weight, and so the same windows. Its
+    turn n is block `n // members` of member `n % members`. Ties go to the earlier stream, then the earlier member.
     """
-    total = sum(weights)
-    begin = max(0, start - total // min(weights) - 2)
-    done = [begin * weight // total for weight in weights]
-    under_way = [source for source, weight in enumerate(weights) if begin * weight % total]
-    under_way.sort(key=lambda source: window(done[source], weights[source], total)[1])
-    for source in under_way[: begin - sum(done)]:
-        done[source] += 1
-
-    waiting = sorted((*window(done[source], weight, total), source) for source, weight in enumerate(weights))
-    released = []
-    for slot in range(begin, end):
+    streams = list(zip(weights, members or [1] * len(weights)))
+    total = sum(weight * count for weight, count in streams)
+    done = _turns_before(start, streams, total)
+
+    def next_turn(stream: int) -> tuple[int, int, int]:
+        weight, count = streams[stream]
+        return *window(done[stream] // count, weight, total), stream
+
+    waiting, released = sorted(map(next_turn, range(len(streams)))), []
+    for slot in range(start, end):
         while waiting and waiting[0][0] <= slot:
-            release, deadline, source = heapq.heappop(waiting)
-            heapq.heappush(released, (deadline, source, release))
-        deadline, source, release = heapq.heappop(released)
-        if slot >= start:
-            yield source, done[source], release, deadline, slot
-        done[source] += 1
-        heapq.heappush(waiting, (*window(done[source], weights[source], total), source))
+            release, deadline, stream = heapq.heappop(waiting)
+            heapq.heappush(released, (deadline, stream, release))
+        deadline, stream, release = heapq.heappop(released)
+        yield stream, done[stream], release, deadline, slot
+        done[stream] += 1
+        heapq.heappush(waiting, next_turn(stream))
+
+
+def _turns_before(start: int, streams: Sequence[tuple[int, int]], total: int) -> list[int]:
+    """How many of the slots before `start` each stream has had, without scheduling them one by one.
+
+    All blocks that are due have had theirs. The spare slots went to blocks whose windows are still open, in order
+    of deadline, as far as there was room for them between their release and `start`.
+    """
+    done = [start * weight // total * count for weight, count in streams]
+    under_way = sorted(
+        (*window(start * weight // total, weight, total), stream, count)
+        for stream, (weight, count) in enumerate(streams)
+        if start * weight % total
+    )
+    if not under_way:
+        return done
+    releases, deadlines, numbers, counts = zip(*under_way)
+    # How many more of the open blocks fit in from each release on.
+    room = start - sum(done) + _least_backlogs(releases, streams, total) - np.cumsum([0, *counts[:-1]])
+    for _, stream, nth in sorted(zip(deadlines, numbers, range(len(numbers)))):
+        taken = min(counts[nth], int(room[: nth + 1].min()))
+        room[: nth + 1] -= taken
+        done[stream] += taken
+    return done
+
+
+def _least_backlogs(slots: Sequence[int], streams: Sequence[tuple[int, int]], total: int) -> np.ndarray:
+    """For ascending slots, the fewest blocks left waiting from earlier at any slot after the previous one up to it."""
+    least = np.array([0, *[np.iinfo(np.int64).max] * (len(slots) - 1)])
+    exact = np.int64 if (slots[-1] + 1) * total < 2**63 else object
+    for begin in range(slots[0], slots[-1], _SLOTS_PER_ARRAY):
+        end = min(begin + _SLOTS_PER_ARRAY, slots[-1])
+        change, backlog = np.full(end - begin, -1), -begin
+        for weight, count in streams:
+            first, last = -(-begin * weight // total), -(-end * weight // total)
+            change[(np.arange(first, last, dtype=exact) * total // weight - begin).astype(np.int64)] += count
+            backlog += first * count
+        np.minimum.at(least, np.searchsorted(slots, np.arange(begin, end), "right"), backlog + change.cumsum())
+    # No source ever has two blocks left waiting, which also bounds the empty stretch between equal slots.
+    return np.minimum(least, sum(count for _, count in streams))
