@@ -2,13 +2,14 @@
 
 import random
 import textwrap
+from collections import Counter
 
 import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, prose, table, with_clashes
 from tillstream.llm.quotes import passages, quote_levels
-from tillstream.llm.threads import link_conversations
+from tillstream.llm.threads import MIN_QUOTED_SHARE, link_conversations
 
 SCHEMA = "message_id long, text string"
 QUESTION = "Does the blue kettle fit on the small stove? I measured it twice and I am still not sure."
@@ -90,6 +91,42 @@ def test_a_text_that_many_wrote_links_to_its_latest_writer(strained_spark):
     assert parents(strained_spark, texts) == [(n - 1, 1) if n % 2 else (None, None) for n in range(80)]
 
 
+def test_a_writer_is_credited_with_a_footer_that_others_wrote_later(spark):
+    footer = " ".join(" ".join(f"term{n}x{word}" for word in range(20)) + "." for n in range(3))
+    opening = f"Does the blue kettle fit on the small camping stove?\n\n{footer}"
+    texts = [opening, f"Which bus goes to the harbour?\n\n{footer}", f"{quoted(opening)}\nYes."]
+    assert parents(spark, texts) == [(None, None), (None, None), (0, 1)]
+
+
+def test_a_parent_need_not_be_the_latest_writer_of_any_passage(spark):
+    first, second = "The kettle is blue.", "The stove is small."
+    texts = [f"{first}\n\n{second}\n\nWill it fit?", first, second, f"> {first}\nNice.\n> {second}\nPity."]
+    assert parents(spark, texts) == [(None, None)] * 3 + [(0, 1)]
+
+
+@pytest.mark.parametrize("min_share", [MIN_QUOTED_SHARE, 0.5])
+def test_parents_are_those_of_comparing_all_pairs(either_spark, min_share):
+    chance = random.Random(3)
+    stock = [" ".join(f"term{n}x{word}" for word in range(chance.randint(1, 9))) + "." for n in range(25)]
+    parts = [["\n\n".join(chance.sample(stock, chance.randint(1, 5))) for _ in range(3)] for _ in range(120)]
+    texts = [f"{quoted(quoted(inner))}\n{quoted(outer)}\n{own}" for own, outer, inner in parts]
+    found = [list(passages(quote_levels(text))) for text in texts]
+    wrote = [{value for level, value, _ in own if level == 0} for own in found]
+
+    def ranked(n):
+        writers = Counter(value for own in wrote[:n] for value in own)
+        for level in (1, 2):
+            words = {value: count for depth, value, count in found[n] if depth == level}
+            for other in range(n):
+                both = wrote[other] & words.keys()
+                if sum(map(words.get, both)) / sum(words.values()) >= min_share:
+                    yield -level, sum(1000 * words[value] // writers[value] for value in both), other
+
+    linked = link_conversations(table(either_spark, enumerate(texts), SCHEMA), min_share=min_share)
+    expected = [(n, max(ranked(n), default=[None])[-1]) for n in range(len(texts))]
+    assert_rows(linked.select("message_id", "parent_id"), expected)
+
+
 def test_odd_rows_repeats_and_clashing_columns(spark):
     reply = f"{quoted(QUESTION)}\nYes."
     rows = [*enumerate(ODD_TEXTS), (None, QUESTION), (20, reply), (20, reply), (20, ">" * 5000 + " deep")]

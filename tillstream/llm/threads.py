@@ -1,7 +1,8 @@
 """Rebuilding conversations from mail or forum messages that have no reply headers, by what they quote.
 
-Quoted passages are joined by hash to the messages that wrote them. The join is an as-of join, to the latest earlier
-writer, so a phrase that a million messages share gives one match for each quotation and not a million. Threads are
+Quoted passages are joined by hash to the messages that wrote them. An as-of join proposes the latest earlier writer of
+each, so a phrase that a million messages share gives one candidate and not a million. Candidates are credited with all
+that they wrote of the quotation, and further writers are looked up only where one of them could still win. Threads are
 then found by pointer jumping, in a number of passes that is logarithmic in the longest chain of replies.
 Texts are read twice and only hashes are stored in between.
 """
@@ -17,7 +18,7 @@ from tillstream.llm import quotes
 from tillstream.llm.columns import packed, utf8
 from tillstream.llm.tasks import prepare_workers
 from tillstream.operators.running import last_before, running, sum_before
-from tillstream.operators.skew import lookup
+from tillstream.operators.skew import lookup, shuffled
 from tillstream.storage.scratch import stash
 
 MIN_QUOTED_SHARE = 0.15
@@ -60,7 +61,7 @@ def link_conversations(
     when = F.col(sent) if sent else F.lit(0)
     node = F.struct(when.alias("sent"), F.col(message_id).alias("id"), F.xxhash64(utf8(text)).alias("variant"))
     parsed = stash(messages.select(node.alias("node"), passages_in(utf8(text)).alias("passages")))
-    parents = stash(_parents(parsed.select("node", F.inline("passages")), min_share))
+    parents = _parents(parsed.select("node", F.inline("passages")), min_share)
     replies = _with_roots(parents).withColumn("one", F.lit(1))
     placed = running(replies, ["root"], ["depth", "node"], earlier=sum_before("one"))
 
@@ -84,21 +85,75 @@ def _parents(passages: DataFrame, min_share: float) -> DataFrame:
     """`node`, `parent` and `quote_level` of the messages that have a parent."""
     is_own = F.col("level") == 0
     marked = passages.withColumns({"author": F.when(is_own, F.col("node")), "own": is_own.cast("int")})
-    matched = running(marked, ["hash"], ["node", "own"], parent=last_before("author"), writers=sum_before("own"))
+    matched = running(marked, ["hash"], ["node", "own"], latest=last_before("author"), writers=sum_before("own"))
+    written = passages.where(is_own).select(F.col("node").alias("parent"), "hash")
+
+    rare = F.expr("greatest(1000L * words div greatest(writers, 1), 1)").alias("rare")
+    passage = F.when(F.col("writers") > 0, F.struct("hash", "words", "writers", "latest", rare))
+    quotations = matched.where(~is_own).repartition("node").groupBy("node", "level")
+    quotations = quotations.agg(
+        F.sum("words").alias("total"),
+        F.collect_list(passage).alias("quoted"),
+        F.collect_set("latest").alias("proposed"),
+    )
+    quotations = stash(quotations.where(F.size("proposed") > 0))
+
+    best = stash(_best(_credited(quotations.withColumn("parent", F.explode("proposed")), written, min_share)))
+    contested = stash(_contested(quotations, best, min_share))
+    if not contested.isEmpty():
+        rivals = contested.join(shuffled(written), "hash").where(F.col("parent") < F.col("latest"))
+        rivals = rivals.select("node", "level", "parent").distinct().join(shuffled(quotations), ["node", "level"])
+        best = stash(_best(best.unionByName(_credited(rivals, written, min_share))))
+    return best.select("node", "parent", F.col("level").alias("quote_level"))
+
+
+def _credited(candidates: DataFrame, written: DataFrame, min_share: float) -> DataFrame:
+    """The candidates that wrote enough of a quotation, with their `rare` words and the hashes `shared` with others."""
+    pairs = candidates.select("node", "level", "total", "parent", F.inline("quoted"))
+    is_shared = F.col("writers") > 1
+    overtaken = pairs.where(is_shared & (F.col("parent") < F.col("latest")))
+    shared = F.collect_list(F.when(is_shared, F.col("hash"))).alias("shared")
+    return (
+        pairs.where(F.col("parent") == F.col("latest"))
+        .unionByName(overtaken.join(shuffled(written), ["hash", "parent"], "semi"))
+        .groupBy("node", "level", "total", "parent")
+        .agg(F.sum("words").alias("words"), F.sum("rare").alias("rare"), shared)
+        .where(F.col("words") / F.col("total") >= min_share)
+        .drop("words", "total")
+    )
 
-    votes = matched.where(~is_own).groupBy("node", "level", "parent")
-    rare_words = F.expr("1000L * words div greatest(writers, 1)")
-    votes = votes.agg(F.sum("words").alias("words"), F.sum(rare_words).alias("rare"))
-    share = F.col("words") / F.sum("words").over(Window.partitionBy("node", "level"))
+
+def _best(credited: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("node").orderBy("level", F.desc("rare"), F.desc("parent")))
-    return (
-        votes.repartition("node")
-        .withColumn("share", share)
-        .where(F.col("parent").isNotNull() & (F.col("share") >= min_share))
-        .withColumn("rank", rank)
-        .where(F.col("rank") == 1)
-        .select("node", "parent", F.col("level").alias("quote_level"))
+    return credited.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+
+
+def _contested(quotations: DataFrame, best: DataFrame, min_share: float) -> DataFrame:
+    """Quoted passages of which a message that was not proposed must have written one to beat the `best` that was.
+
+    It needs a passage that the best one lacks. It also needs one beyond the commonest, as far as those together fall
+    short of `min_share` or of the best one's rare words. Either set will do, so the one with fewer writers is taken.
+    """
+    leaders = best.select("node", F.struct("level", "rare", "shared").alias("best"))
+    shared = (
+        quotations.where(F.size("proposed") > 1)
+        .select("node", "level", "total", F.filter("quoted", lambda passage: passage.writers > 1).alias("quoted"))
+        .join(shuffled(leaders), "node", "left")
+        .where(F.col("best").isNull() | (F.col("level") <= F.col("best.level")))
+        .withColumn("best", F.when(F.col("level") == F.col("best.level"), F.col("best")))
+        .where(F.col("best").isNull() | (F.size("best.shared") < F.size("quoted")))
+        .select("node", "level", "total", "best", F.inline("quoted"))
+        .withColumn("lacked", F.coalesce(~F.array_contains("best.shared", F.col("hash")), F.lit(True)))
+        .withColumn("bar", F.coalesce("best.rare", F.lit(0)))
+        .drop("best")
     )
+    quotation = Window.partitionBy("node", "level")
+    so_far = quotation.orderBy(F.desc("writers"), "hash")
+    enough = F.sum("words").over(so_far) / F.col("total") >= min_share
+    shared = shared.withColumn("needed", enough & (F.sum("rare").over(so_far) >= F.col("bar")))
+    lacked, needed = (F.sum(F.expr(f"if({name}, writers, 0)")).over(quotation) for name in ("lacked", "needed"))
+    taken = F.when(lacked < needed, F.col("lacked")).otherwise(F.col("needed"))
+    return shared.withColumn("taken", taken).where("taken").select("node", "level", "hash", "latest")
 
 
 def _with_roots(parents: DataFrame) -> DataFrame:
