@@ -1,11 +1,12 @@
 """Joins that stay balanced when one key, such as a reseller or a best seller, holds much of the data."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.session import BROADCAST_BYTES, BROADCAST_ROWS, HEAVY_KEY_ROWS, shuffle_partitions, threshold
+from tillstream.session import BROADCAST_BYTES, BROADCAST_ROWS, HEAVY_KEY_ROWS, TASK_ROWS, shuffle_partitions, threshold
 from tillstream.storage.scratch import stash, stash_sized
 
 # The key columns as one struct. Structs compare field by field, and null equals null inside them.
@@ -39,28 +40,93 @@ def heavy_keys(rows: DataFrame, setting: str = HEAVY_KEY_ROWS) -> DataFrame | No
 
     The answer only picks a plan, so each key's `count` is estimated from a sample instead of a full shuffle.
     """
+    return _sampled(rows, setting)[0]
+
+
+def _sampled(rows: DataFrame, setting: str) -> tuple[DataFrame | None, int]:
+    """The `heavy_keys` and about how many rows there are, from one sample."""
     limit = threshold(rows.sparkSession, setting)
     rate = min(1.0, _SAMPLED_AT_LIMIT / max(limit, 1))
     counts = rows.select(KEY).sample(rate, seed=0).groupBy(KEY).agg(F.ceil(F.count("*") / rate).alias("count"))
-    heavy = counts.where(F.col("count") > limit)
-    return None if heavy.isEmpty() else F.broadcast(stash(heavy.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS)))
+    is_heavy = F.col("count") > limit
+    heavy_count, row_count = counts.agg(F.count_if(is_heavy), F.sum("count")).first()
+    heavy = counts.where(is_heavy).orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS)
+    return F.broadcast(stash(heavy)) if heavy_count else None, row_count or 0
 
 
 def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of the `heavy_keys` or None. `rows` is read up to three times."""
-    tagged = keyed(rows, keys)
-    heavy = heavy_keys(tagged)
+    return _split(rows, keys, heavy_keys(keyed(rows, keys)))
+
+
+def _split(rows: DataFrame, keys: Sequence[str], heavy: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
     if heavy is None:
         return rows, None
+    tagged = keyed(rows, keys)
     return tagged.join(heavy, KEY, "anti").drop(KEY), tagged.join(heavy, KEY, "semi").drop(KEY)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def gather(rows: DataFrame, keys: Sequence[str], in_ranges: bool = False) -> tuple[DataFrame, DataFrame | None]:
+    """Like `split_heavy`, with the ordinary rows shuffled by the hash of their key or `in_ranges` of it.
+
+    Where the session's tasks would each get more than `TASK_ROWS`, there are as many more as it takes.
+    """
+    spark = rows.sparkSession
+    heavy, row_count = _sampled(keyed(rows, keys), HEAVY_KEY_ROWS)
+    ordinary, crowded = _split(rows, keys, heavy)
+    deal = ordinary.repartitionByRange if in_ranges else ordinary.repartition
+    tasks = math.ceil(row_count / threshold(spark, TASK_ROWS))
+    return deal(tasks, *keys) if tasks > shuffle_partitions(spark) else deal(*keys), crowded
+
+
+def per_key(rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply aggregates whose groups each lie within one key, where most keys have only a few rows.
+
+    To aggregate structs or text before a shuffle Spark sorts a whole input split, and here would save nothing by it.
+    So ordinary keys are shuffled first, once for all aggregates, and only heavy keys are combined where they lie.
+    """
+    ordinary, crowded = gather(rows, keys)
+    return aggregate(ordinary) if crowded is None else aggregate(ordinary).unionByName(aggregate(crowded))
+
+
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in a table, and those whose key certainly is not. No row is shuffled.
+
+    The table's keys become a Bloom filter of no more words than may be broadcast, however many they are.
+    All rows of a key go to the same side. `rows` is read once for each side.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 18), F.lit(max(1, threshold(rows.sparkSession, BROADCAST_ROWS))))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(digest, start).bitwiseAND(63).cast("int"))
+        for start in (0, 6, 12)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = stash(table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    has_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), has_bits, "semi"), rows.join(F.broadcast(words), has_bits, "anti")
+
+
+def _commonest_keys(rows: DataFrame, most: int) -> DataFrame | None:
+    """Up to `most` values of `KEY` that have more rows than all others; None if there are none."""
+    uses = stash(rows.groupBy(KEY).agg(F.count("*").alias("uses")))
+    as_common = F.sum("count").over(Window.orderBy(F.desc("uses")))
+    fitting = uses.groupBy("uses").count().withColumn("as_common", as_common).where(F.col("as_common") <= most)
+    least = fitting.agg(F.min("uses")).first()[0]
+    return None if least is None else F.broadcast(uses.where(F.col("uses") >= least))
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", repeating: bool = False
+) -> DataFrame:
     """Join rows to a table that has one row for each key. Null keys match each other.
 
     The table is computed once and measured. A small one is broadcast. Of a large one only the rows of
     heavy keys are, so those keys are never shuffled, and all others take a shuffle join. `rows` is then
     read up to three times: stash it first if it is costly. `how` is "inner", "left", "semi" or "anti".
+
+    `repeating` is for many more rows than keys. The keys are then counted, and of a large table as many of the
+    commonest are broadcast as a small one may have, so that only the rows of rarer keys are shuffled.
     """
     spark = rows.sparkSession
     stored, size = stash_sized(table)
@@ -68,7 +134,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if size <= threshold(spark, BROADCAST_BYTES) and stored.count() <= threshold(spark, BROADCAST_ROWS):
         return left.join(F.broadcast(right), KEY, how).drop(KEY)
 
-    heavy = heavy_keys(left)
+    heavy = None
+    if repeating:
+        fitting = stored.count() * threshold(spark, BROADCAST_BYTES) // size
+        heavy = _commonest_keys(left, min(fitting, threshold(spark, BROADCAST_ROWS))) if fitting else None
+    if heavy is None:
+        heavy = heavy_keys(left)
     if heavy is None:
         return left.join(shuffled(right), KEY, how).drop(KEY)
     ordinary = left.join(heavy, KEY, "anti").join(shuffled(right), KEY, how)

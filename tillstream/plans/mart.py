@@ -9,7 +9,7 @@ from tillstream.functions.dates import order_day
 from tillstream.functions.text import code_key, name_key, trimmed
 from tillstream.layouts import COMMON_FIELDS, COMMON_SCHEMA
 from tillstream.operators.running import running, sum_before
-from tillstream.operators.skew import lookup
+from tillstream.operators.skew import lookup, sift
 from tillstream.operators.unify import union_all
 from tillstream.operators.versions import ARRIVAL_TYPE, with_arrival
 from tillstream.sources.feeds import read_unified_orders
@@ -45,9 +45,10 @@ class SalesMart:
             f"{root}/versions",
             f"layout int, {COMMON_SCHEMA}, arrival {ARRIVAL_TYPE}",
             key="order_id",
-            summarise=lambda rows: rows.groupBy("layout", *COMMON_FIELDS).agg(F.min("arrival").alias("arrival")),
+            summarise=lambda rows: rows.groupBy(*COMMON_FIELDS, "layout").agg(F.min("arrival").alias("arrival")),
+            in_bulk=True,
         )
-        self._facts = MergeTable(spark, f"{root}/facts", self._FACTS, newest_by("order_id"))
+        self._facts = MergeTable(spark, f"{root}/facts", self._FACTS, _newest_facts)
         self._dimensions = {
             name: MergeTable(spark, f"{root}/{name}s", schema, newest_by(f"{name}_key"))
             for name, schema in self._DIMENSIONS.items()
@@ -67,9 +68,10 @@ class SalesMart:
 
             latest = F.max_by(F.struct("layout", *COMMON_FIELDS), F.struct("layout", "arrival")).alias("latest")
             facts = stash(_cleaned(versions.groupBy("order_id").agg(latest).select("latest.*")))
-            for dimension in self._dimensions.values():
+            # Clients are the likeliest to need a shuffle, so they come when the other texts have become keys.
+            for dimension in reversed(self._dimensions.values()):
                 key, value = dimension.changes.schema.names[:2]
-                facts = lookup(facts, dimension.read(load_no + 1).select(key, value), [value], "left")
+                facts = lookup(facts, dimension.read(load_no + 1).select(key, value), [value], "left", repeating=True)
             self._facts.write(facts, load_no)
             self._publish(load_no)
 
@@ -85,7 +87,7 @@ class SalesMart:
         """The facts joined to their dimensions."""
         sales = self.facts()
         for name in self._dimensions:
-            sales = lookup(sales, self.dimension(name).drop("named_at"), [f"{name}_key"])
+            sales = lookup(sales, self.dimension(name).drop("named_at"), [f"{name}_key"], repeating=True)
         return sales
 
     def _next_load(self) -> int:
@@ -135,6 +137,13 @@ class SalesMart:
         self.loads.write(facts.agg(F.count("*").alias("facts_written")), load_no)
 
 
+def _newest_facts(facts: DataFrame) -> DataFrame:
+    """Most orders are in one load only. Their ids are shuffled to find that out, and their facts stay in place."""
+    reloaded = facts.groupBy("order_id").count().where(F.col("count") > 1)
+    contested, settled = sift(facts, reloaded, ["order_id"])
+    return settled.unionByName(newest_by("order_id")(contested))
+
+
 def _cleaned(rows: DataFrame) -> DataFrame:
     cleaned = {"client_id": code_key, "client_name": trimmed, "product_name": name_key}
     return rows.withColumns({name: clean(name) for name, clean in cleaned.items()} | {"order_day": order_day()})

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 HEAVY_KEY_ROWS = "spark.tillstream.heavyKeyRows"
 PAIRED_KEY_ROWS = "spark.tillstream.pairedKeyRows"
+TASK_ROWS = "spark.tillstream.taskRows"
 BROADCAST_BYTES = "spark.tillstream.broadcastBytes"
 BROADCAST_ROWS = "spark.tillstream.broadcastRows"
 WIDE_BASKET_ITEMS = "spark.tillstream.wideBasketItems"
@@ -16,6 +17,7 @@ COMPACT_EVERY = "spark.tillstream.compactEvery"
 _DEFAULTS = {
     HEAVY_KEY_ROWS: 100_000,
     PAIRED_KEY_ROWS: 2_000,
+    TASK_ROWS: 500_000,
     BROADCAST_BYTES: 16 * 2**20,
     BROADCAST_ROWS: 1_000_000,
     WIDE_BASKET_ITEMS: 100,

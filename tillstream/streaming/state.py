@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillstream.operators.skew import lookup
+from tillstream.operators.skew import lookup, per_key, shuffled, sift
+from tillstream.session import BROADCAST_ROWS, threshold
+from tillstream.storage.scratch import stash
 from tillstream.storage.tables import MergeTable
 
 _POSITION = "key_position"
@@ -42,6 +44,9 @@ class Ledger:
     Summaries are stored in order of a position: a whole-number key itself, which keeps recent orders together, or
     else its hash. A batch asks the scan for its own positions, so it reads about as much of a long history as of
     a short one.
+
+    `in_bulk` is for a few large batches with few rows for each key, where that order would spare little reading.
+    Their rows are stored as they come, without a shuffle, and summarised by `before_and_after`.
     """
 
     def __init__(
@@ -51,17 +56,20 @@ class Ledger:
         schema: StructType | str,
         key: str,
         summarise: Callable[[DataFrame], DataFrame],
+        in_bulk: bool = False,
     ):
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._position = F.col(key) if fields[key].dataType == LongType() else F.xxhash64(key)
         self._key = key
         self._summarise = summarise
+        self._in_bulk = in_bulk
         stored = StructType([*fields, StructField(_POSITION, LongType())])
-        self._table = MergeTable(spark, path, stored, self._positioned, sorted_by=_POSITION)
+        self._table = MergeTable(spark, path, stored, self._positioned, sorted_by=None if in_bulk else _POSITION)
 
     def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the summary of a batch and return it."""
-        self._table.write(self._positioned(rows), batch_id)
+        positioned = rows.withColumn(_POSITION, self._position) if self._in_bulk else self._positioned(rows)
+        self._table.write(positioned, batch_id)
         return self._table.changes.batch(batch_id).drop(_POSITION)
 
     def earlier(self, about: DataFrame, batch_id: int) -> DataFrame:
@@ -71,12 +79,18 @@ class Ledger:
             return summaries.drop(_POSITION)
         keys = about.select(self._key).dropna().distinct()
         nearby = summaries.where(_in_ranges(_ranges(keys.select(self._position.alias(_POSITION)))))
+        if about.count() > threshold(about.sparkSession, BROADCAST_ROWS):
+            # Most keys of a large batch are new. Matching the keys alone keeps the history's rows out of the shuffle.
+            keys = stash(shuffled(keys).join(nearby.select(self._key).distinct(), self._key, "semi"))
+            nearby, _ = sift(nearby, keys, [self._key])
         return lookup(nearby.drop(_POSITION), keys, [self._key], "semi")
 
     def before_and_after(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Record a batch. Returns the whole summary of the keys that it touches, without it and with it."""
         recorded = self.record(rows, batch_id)
         earlier = self.earlier(recorded, batch_id)
+        if self._in_bulk:
+            return self._summarise(earlier), per_key(earlier.unionByName(recorded), [self._key], self._summarise)
         if self._is_first(batch_id):
             return earlier, recorded
         return self._summarise(earlier), self._summarise(earlier.unionByName(recorded))
