@@ -96,3 +96,7 @@ def test_broadcasting_the_commonest_keys_gives_the_same_rows(spark, how):
     with session_settings(spark, {BROADCAST_ROWS: 5}):
         in_part = skew.lookup(rows, table, ["key"], how, repeating=True)
     assert_rows(in_part, tuples(skew.lookup(rows, table, ["key"], how)))
+
+
+def test_an_erasure_shuffles_only_sifted_orders_when_the_clients_are_too_many_to_broadcast(plans_of):
+    assert whole_shuffles(plans_of("erase_inactive_clients", {BROADCAST_ROWS: 10}), "unit_price") == 0

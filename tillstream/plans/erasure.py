@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import code_key
 from tillstream.layouts import COMMON_SCHEMA, SOURCE_SCHEMA
-from tillstream.operators.skew import lookup
+from tillstream.operators.skew import lookup, sift
 from tillstream.sources.feeds import read_unified_orders
-from tillstream.storage.scratch import output_folder, scratch_scope
+from tillstream.storage.scratch import output_folder, scratch_scope, stash
 from tillstream.storage.tables import BatchTable
 
 PERSONAL_FIELDS = ("client_id", "client_name")
@@ -48,10 +48,15 @@ class OrderStore:
         is_recent = F.col("landed_at") >= active_since
         with scratch_scope():
             keyed = orders.withColumn("client", code_key("client_id"))
-            active = keyed.where(is_recent).select("client", F.lit(True).alias("is_active")).dropna().distinct()
-            erased = F.col("erased") | ~F.coalesce("is_active", is_recent)
+            clients = keyed.dropna(subset="client").groupBy("client")
+            inactive = stash(clients.agg((F.count_if(is_recent) == 0).alias("is_inactive")).where("is_inactive"))
+            # Active clients have most of the rows, and those stay out of the join's shuffle.
+            suspects, others = sift(keyed, inactive, ["client"])
+            marked = others.unionByName(lookup(suspects, inactive, ["client"], "left"), allowMissingColumns=True)
+            is_active = F.col("client").isNotNull() & F.col("is_inactive").isNull()
+            erased = F.col("erased") | ~(is_active | is_recent)
             blanked = {name: F.when(~erased, F.col(name)) for name in PERSONAL_FIELDS} | {"erased": erased}
-            self._versions.write(lookup(keyed, active, ["client"], "left").withColumns(blanked), version)
+            self._versions.write(marked.withColumns(blanked), version)
         if _sales_checksum(orders) != _sales_checksum(self._versions.batch(version)):
             self._versions.discard(version)
             raise RuntimeError("The erasure changed rows or sales, so it is not published.")
