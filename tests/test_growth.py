@@ -11,7 +11,7 @@ from tests.feeds import order, write_data_dir
 from tillstream.catalog import JOBS
 from tillstream.definitions import sql_definitions
 from tillstream.operators import skew
-from tillstream.session import BROADCAST_ROWS, TASK_ROWS, session_settings
+from tillstream.session import BROADCAST_ROWS, HEAVY_KEY_ROWS, TASK_ROWS, session_settings
 
 
 @pytest.fixture
@@ -100,3 +100,18 @@ def test_broadcasting_the_commonest_keys_gives_the_same_rows(spark, how):
 
 def test_an_erasure_shuffles_only_sifted_orders_when_the_clients_are_too_many_to_broadcast(plans_of):
     assert whole_shuffles(plans_of("erase_inactive_clients", {BROADCAST_ROWS: 10}), "unit_price") == 0
+
+
+def unbounded_sorts(plans):
+    """The scans of orders that are sorted as they are read, or after a shuffle that is not sized by their number."""
+    sort_or_sized_shuffle = r"\b(Sort) \[|REPARTITION_BY_NUM"
+    firsts = [(scan, re.search(sort_or_sized_shuffle, steps)) for scan, steps in scans(plans) if "order_id#" in scan]
+    return [scan for scan, first in firsts if first and first[1]]
+
+
+SMALL_TASKS = {TASK_ROWS: 8, HEAVY_KEY_ROWS: 100}
+
+
+@pytest.mark.parametrize("name", ["current_orders_upsert", "net_sales_by_product"])
+def test_an_upsert_sorts_orders_in_tasks_of_a_bounded_size(plans_of, name):
+    assert unbounded_sorts(plans_of(name, SMALL_TASKS)) == []

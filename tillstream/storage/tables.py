@@ -63,7 +63,8 @@ class BatchTable:
 
     Batches can be parts of one table (`read`) or whole versions of it (`latest`, `batch`). For versions,
     `keep` is how many of those written by this object stay; what earlier runs wrote is left alone.
-    With `sorted_by`, a filter on that column reads little more of a batch than the rows it matches.
+    With `sorted_by`, each file is in the order of that column. If the rows come dealt out in ranges of it, a filter
+    on it reads little more of a batch than the rows it matches.
     """
 
     def __init__(
@@ -94,8 +95,7 @@ class BatchTable:
         written.append(data)
         rows, options = rows.select(*self.schema.names), {}
         if self._sorted_by:
-            # The hash lets a heavy key spread over several files.
-            rows, options = rows.orderBy(self._sorted_by, F.xxhash64(*rows.columns)), _SKIPPABLE_PAGES
+            rows, options = rows.sortWithinPartitions(self._sorted_by), _SKIPPABLE_PAGES
         rows.write.options(**options).partitionBy(*self._partition_by).parquet(data.path, "append")
         written.append(self._files.claim(f"{self.path}/_commits/{attempt}"))
         if self._keep is not None and len(self._written) > self._keep:

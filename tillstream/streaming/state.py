@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillstream.operators.skew import lookup, per_key, shuffled, sift
-from tillstream.session import BROADCAST_ROWS, threshold
+from tillstream.operators.skew import gather, lookup, per_key, shuffled, sift
+from tillstream.session import BROADCAST_ROWS, TASK_ROWS, threshold
 from tillstream.storage.scratch import stash
 from tillstream.storage.tables import MergeTable
 
@@ -43,7 +43,7 @@ class Ledger:
 
     Summaries are stored in order of a position: a whole-number key itself, which keeps recent orders together, or
     else its hash. A batch asks the scan for its own positions, so it reads about as much of a long history as of
-    a short one.
+    a short one. Whole-number keys are taken to have few rows each, so they are shuffled before they are summarised.
 
     `in_bulk` is for a few large batches with few rows for each key, where that order would spare little reading.
     Their rows are stored as they come, without a shuffle, and summarised by `before_and_after`.
@@ -59,7 +59,8 @@ class Ledger:
         in_bulk: bool = False,
     ):
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._position = F.col(key) if fields[key].dataType == LongType() else F.xxhash64(key)
+        self._is_numbered = fields[key].dataType == LongType()
+        self._position = F.col(key) if self._is_numbered else F.xxhash64(key)
         self._key = key
         self._summarise = summarise
         self._in_bulk = in_bulk
@@ -89,7 +90,7 @@ class Ledger:
         """Record a batch. Returns the whole summary of the keys that it touches, without it and with it."""
         recorded = self.record(rows, batch_id)
         earlier = self.earlier(recorded, batch_id)
-        if self._in_bulk:
+        if self._in_bulk or self._is_numbered and recorded.count() > threshold(rows.sparkSession, TASK_ROWS):
             return self._summarise(earlier), per_key(earlier.unionByName(recorded), [self._key], self._summarise)
         if self._is_first(batch_id):
             return earlier, recorded
@@ -99,7 +100,19 @@ class Ledger:
         return not self._table.changes.batch_ids(before=batch_id)
 
     def _positioned(self, rows: DataFrame) -> DataFrame:
-        return self._summarise(rows).withColumn(_POSITION, self._position)
+        """The summary of rows, dealt out in ranges of its positions."""
+
+        def summary(part: DataFrame) -> DataFrame:
+            return self._summarise(part).withColumn(_POSITION, self._position)
+
+        def dealt_out(part: DataFrame) -> DataFrame:
+            # The hash lets a heavy key spread over several files.
+            return part.repartitionByRange(_POSITION, F.xxhash64(*part.columns))
+
+        if not self._is_numbered:
+            return dealt_out(summary(rows))
+        ordinary, crowded = gather(rows, [self._key], in_ranges=True)
+        return summary(ordinary) if crowded is None else summary(ordinary).unionByName(dealt_out(summary(crowded)))
 
 
 def _ranges(positions: DataFrame) -> list[tuple[int, int]]:
