@@ -115,3 +115,7 @@ SMALL_TASKS = {TASK_ROWS: 8, HEAVY_KEY_ROWS: 100}
 @pytest.mark.parametrize("name", ["current_orders_upsert", "net_sales_by_product"])
 def test_an_upsert_sorts_orders_in_tasks_of_a_bounded_size(plans_of, name):
     assert unbounded_sorts(plans_of(name, SMALL_TASKS)) == []
+
+
+def test_corrections_sort_orders_in_tasks_of_a_bounded_size(plans_of):
+    assert unbounded_sorts(plans_of("order_corrections", SMALL_TASKS)) == []

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstream.operators.skew import KEY, keyed, split_heavy
+from tillstream.operators.skew import KEY, gather, keyed
 from tillstream.session import shuffle_partitions
 from tillstream.storage.scratch import stash
 
@@ -116,7 +116,7 @@ def in_steps(
 
     if not keys:
         return steps(rows, in_slices)
-    ordinary, crowded = split_heavy(rows, keys)
+    ordinary, crowded = gather(rows, keys)
     if crowded is None:
         return steps(ordinary, windowed)
     return steps(ordinary, windowed).unionByName(steps(crowded, in_slices))

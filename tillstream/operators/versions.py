@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.text import folded
 from tillstream.layouts import ARRIVAL, Layout
 from tillstream.operators.running import AddMeasures, in_steps, last_before, next_value, sum_before
-from tillstream.operators.skew import split_heavy
+from tillstream.operators.skew import per_key
 from tillstream.storage.scratch import stash
 
 ARRIVAL_TYPE = "struct<landed_at: timestamp, file_name: string, line_no: bigint>"
@@ -29,7 +29,11 @@ def first_arrivals(deliveries: DataFrame, layout: Layout) -> DataFrame:
 
 def order_versions(orders: DataFrame, layout: Layout) -> DataFrame:
     """The versions of all orders. Rows without an order id belong to no order."""
-    return first_arrivals(with_arrival(orders.where(F.col("order_id").isNotNull())), layout)
+    return per_key(_deliveries(orders), ["order_id"], lambda rows: first_arrivals(rows, layout))
+
+
+def _deliveries(orders: DataFrame) -> DataFrame:
+    return with_arrival(orders.where(F.col("order_id").isNotNull()))
 
 
 def current_versions(versions: DataFrame, layout: Layout) -> DataFrame:
@@ -53,9 +57,8 @@ def current_orders(orders: DataFrame, layout: Layout) -> DataFrame:
     Most ids have a row or two, so combining before a shuffle saves nothing: they are shuffled once, for both
     aggregates. The rows of a heavy id are combined where they lie and spread by version instead.
     """
-    ordinary, crowded = split_heavy(orders.where(F.col("order_id").isNotNull()), ["order_id"])
-    current = current_versions(order_versions(ordinary.repartition("order_id"), layout), layout)
-    return current if crowded is None else current.union(current_versions(order_versions(crowded, layout), layout))
+    deliveries = _deliveries(orders)
+    return per_key(deliveries, ["order_id"], lambda rows: current_versions(first_arrivals(rows, layout), layout))
 
 
 def status_periods(versions: DataFrame) -> DataFrame:
