@@ -119,3 +119,7 @@ def test_an_upsert_sorts_orders_in_tasks_of_a_bounded_size(plans_of, name):
 
 def test_corrections_sort_orders_in_tasks_of_a_bounded_size(plans_of):
     assert unbounded_sorts(plans_of("order_corrections", SMALL_TASKS)) == []
+
+
+def test_the_status_history_sorts_orders_in_tasks_of_a_bounded_size(plans_of):
+    assert unbounded_sorts(plans_of("order_status_history", SMALL_TASKS)) == []
