@@ -12,6 +12,7 @@ from tillstream.layouts import V1, V2
 from tillstream.operators.ranks import distribution, percentile
 from tillstream.operators.reports import order_count
 from tillstream.operators.running import next_value, running
+from tillstream.operators.skew import per_key
 from tillstream.operators.unify import in_common_fields
 from tillstream.operators.versions import order_versions, status_periods, with_arrival
 from tillstream.sources.feeds import read_orders
@@ -83,12 +84,15 @@ def revenue_buckets(orders: DataFrame) -> DataFrame:
     """
     has_id, amount, copies = F.col("order_id").isNotNull(), F.col("total_amount"), F.col("copies")
     month = order_month().alias("order_month")
-    versions = stash(
-        with_arrival(orders.where(has_id))
-        .groupBy(*V2.fields)
-        .agg(F.min("arrival").alias("arrival"), F.count("*").alias("copies"))
-        .select("order_id", "arrival", month, status_class("status").alias("status"), amount, copies)
-    )
+
+    def counted_versions(deliveries: DataFrame) -> DataFrame:
+        return (
+            deliveries.groupBy(*V2.fields)
+            .agg(F.min("arrival").alias("arrival"), F.count("*").alias("copies"))
+            .select("order_id", "arrival", month, status_class("status").alias("status"), amount, copies)
+        )
+
+    versions = stash(per_key(with_arrival(orders.where(has_id)), ["order_id"], counted_versions))
     followed = running(versions, ["order_id"], ["arrival"], next_version=next_value("copies"))
     fate = F.when(F.col("next_version").isNull(), F.col("status")).otherwise("superseded")
     first_and_rest = F.stack(F.lit(2), fate, F.lit(1).cast("long"), F.lit("repeated"), copies - 1)
