@@ -131,3 +131,7 @@ def test_revenue_buckets_sort_orders_in_tasks_of_a_bounded_size(plans_of):
 
 def test_the_backlog_sorts_orders_in_tasks_of_a_bounded_size(plans_of):
     assert unbounded_sorts(plans_of("pending_backlog", SMALL_TASKS)) == []
+
+
+def test_status_moves_sort_orders_in_tasks_of_a_bounded_size(plans_of):
+    assert unbounded_sorts(plans_of("status_transitions", SMALL_TASKS)) == []
