@@ -135,3 +135,21 @@ def test_the_backlog_sorts_orders_in_tasks_of_a_bounded_size(plans_of):
 
 def test_status_moves_sort_orders_in_tasks_of_a_bounded_size(plans_of):
     assert unbounded_sorts(plans_of("status_transitions", SMALL_TASKS)) == []
+
+
+def test_checked_orders_reach_their_partitions_without_a_sort(spark, feeds_dir, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explaining_write(writer, *arguments, **options):
+        layout = f"({writer._df.schema.toDDL()}) USING parquet PARTITIONED BY (outcome)"
+        spark.sql(f"CREATE TABLE outcomes {layout} LOCATION '{tmp_path}/outcomes'")
+        writer._df.createTempView("checked")
+        plans.append(spark.sql("EXPLAIN INSERT INTO outcomes TABLE checked").first().plan)
+        spark.catalog.dropTempView("checked")
+        spark.sql("DROP TABLE outcomes")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining_write)
+    name = "order_rule_violations"
+    assert_matches_sql(JOBS[name](spark, feeds_dir), feeds_dir, sql_definitions()[name])
+    assert len(plans) == 1 and "WriteFiles" in plans[0] and "Sort [" not in plans[0]

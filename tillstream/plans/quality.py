@@ -13,6 +13,7 @@ from tillstream.operators.running import last_before, running
 from tillstream.operators.skew import lookup
 from tillstream.operators.unify import both_layouts, in_common_fields
 from tillstream.operators.versions import current_orders
+from tillstream.session import session_settings
 from tillstream.sources.feeds import read_orders, read_unified_orders
 from tillstream.storage.scratch import output_folder, write_table
 
@@ -21,6 +22,9 @@ AMOUNT_TOLERANCE = 0.005
 
 _SLOTS = ("string", "double", "long")
 
+# Spark sorts all of a task's rows by partition unless it may keep more files open than there are partitions.
+_FILE_FOR_EACH_OUTCOME = {"spark.sql.maxConcurrentOutputFileWriters": 3}
+
 
 def broken_rules(layout: Layout) -> Column:
     """The names of all rules that a row breaks, as an array that is empty for a clean row."""
@@ -57,7 +61,8 @@ def order_rule_violations(spark: SparkSession, data_dir: str, out: str | None =
 
     outcome = F.when(F.size("broken_rules") == 0, "clean").otherwise("quarantined")
     path = f"{output_folder(spark, out, 'rules')}/orders"
-    stored = write_table(both_layouts(checked).withColumn("outcome", outcome), path, "outcome")
+    with session_settings(spark, _FILE_FOR_EACH_OUTCOME):
+        stored = write_table(both_layouts(checked).withColumn("outcome", outcome), path, "outcome")
     return stored.where(F.col("outcome") == "quarantined").select(
         "layout", "file_name", "line_no", F.explode("broken_rules").alias("rule_name"), "order_id"
     )
