@@ -125,6 +125,22 @@ def test_the_status_history_sorts_orders_in_tasks_of_a_bounded_size(plans_of):
     assert unbounded_sorts(plans_of("order_status_history", SMALL_TASKS)) == []
 
 
+# More partitions than the rows need, which Spark merges unless a shuffle names its number of tasks.
+SPARE_PARTITIONS = SMALL_TASKS | {"spark.sql.shuffle.partitions": 200}
+
+
+@pytest.mark.parametrize("in_ranges", [False, True])
+def test_gathered_tasks_are_not_merged_beyond_their_bound(spark, in_ranges):
+    with session_settings(spark, SPARE_PARTITIONS | {TASK_ROWS: 2_000}):
+        ordinary, crowded = skew.gather(spark.range(40_000), ["id"], in_ranges)
+        in_tasks = [count for _, count in tuples(ordinary.groupBy(F.spark_partition_id()).count())]
+    assert crowded is None and sum(in_tasks) == 40_000 and max(in_tasks) < 3_000
+
+
+def test_the_status_history_keeps_its_tasks_bounded_with_partitions_to_spare(plans_of):
+    assert unbounded_sorts(plans_of("order_status_history", SPARE_PARTITIONS)) == []
+
+
 def test_revenue_buckets_sort_orders_in_tasks_of_a_bounded_size(plans_of):
     assert unbounded_sorts(plans_of("gross_to_net_sales", SMALL_TASKS)) == []
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.session import BROADCAST_BYTES, BROADCAST_ROWS, HEAVY_KEY_ROWS, TASK_ROWS, shuffle_partitions, threshold
@@ -66,17 +66,27 @@ def _split(rows: DataFrame, keys: Sequence[str], heavy: DataFrame | None) -> tup
     return tagged.join(heavy, KEY, "anti").drop(KEY), tagged.join(heavy, KEY, "semi").drop(KEY)
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int | None:
+    """How many tasks keep each to about `TASK_ROWS` and the cores busy; None if one task could take all rows.
+
+    A shuffle has to name this number even if the session has more partitions. Otherwise Spark merges them by
+    their compressed size, which says little about the memory that it takes to sort them.
+    """
+    needed = math.ceil(row_count / threshold(spark, TASK_ROWS))
+    at_once = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(needed, at_once) if needed > 1 else None
+
+
 def gather(rows: DataFrame, keys: Sequence[str], in_ranges: bool = False) -> tuple[DataFrame, DataFrame | None]:
     """Like `split_heavy`, with the ordinary rows shuffled by the hash of their key or `in_ranges` of it.
 
-    Where the session's tasks would each get more than `TASK_ROWS`, there are as many more as it takes.
+    A task gets about `TASK_ROWS` at most, however many partitions the session gives a shuffle.
     """
-    spark = rows.sparkSession
     heavy, row_count = _sampled(keyed(rows, keys), HEAVY_KEY_ROWS)
     ordinary, crowded = _split(rows, keys, heavy)
     deal = ordinary.repartitionByRange if in_ranges else ordinary.repartition
-    tasks = math.ceil(row_count / threshold(spark, TASK_ROWS))
-    return deal(tasks, *keys) if tasks > shuffle_partitions(spark) else deal(*keys), crowded
+    tasks = tasks_for(rows.sparkSession, row_count)
+    return deal(tasks, *keys) if tasks else deal(*keys), crowded
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
