@@ -10,8 +10,11 @@ from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.feeds import order, write_data_dir
 from tillstream.catalog import JOBS
 from tillstream.definitions import sql_definitions
+from tillstream.layouts import V2
 from tillstream.operators import skew
+from tillstream.operators.versions import order_versions
 from tillstream.session import BROADCAST_ROWS, HEAVY_KEY_ROWS, TASK_ROWS, session_settings
+from tillstream.sources.feeds import read_orders
 
 
 @pytest.fixture
@@ -149,6 +152,21 @@ def test_the_backlog_sorts_orders_in_tasks_of_a_bounded_size(plans_of):
     assert unbounded_sorts(plans_of("pending_backlog", SMALL_TASKS)) == []
 
 
+def test_the_backlog_sorts_whole_orders_only_once(plans_of):
+    plans = plans_of("pending_backlog", SPARE_PARTITIONS)
+    assert [steps.count("Sort [") for scan, steps in scans(plans) if "unit_price#" in scan] == [1]
+    assert unbounded_sorts(plans) == []
+
+
+def test_copies_with_odd_prices_are_one_version_from_their_first_arrival(spark, tmp_path):
+    prices = [-0.0, 0.0, float("nan"), -float("nan"), None, None, 1.5]
+    rows = [order(1, f"2024-03-0{day}", order_date="2024-03-01", total_amount=1.0) for day in range(7, 0, -1)]
+    orders = read_orders(spark, write_data_dir(tmp_path / "data", [], rows), V2)
+    priced = orders.withColumn("unit_price", F.element_at(F.lit(prices), F.dayofmonth("landed_at")))
+    versions = order_versions(priced, V2).select(F.dayofmonth("arrival.landed_at"), F.col("unit_price").cast("string"))
+    assert_rows(versions, [(1, "0.0"), (3, "NaN"), (5, None), (7, "1.5")])
+
+
 def test_status_moves_sort_orders_in_tasks_of_a_bounded_size(plans_of):
     assert unbounded_sorts(plans_of("status_transitions", SMALL_TASKS)) == []
 

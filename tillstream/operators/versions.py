@@ -5,13 +5,14 @@ combination of the nine order fields. It counts from its first arrival, so a fil
 undoes an update.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tillstream.functions.text import folded
 from tillstream.layouts import ARRIVAL, Layout
 from tillstream.operators.running import AddMeasures, in_steps, last_before, next_value, sum_before
-from tillstream.operators.skew import per_key
+from tillstream.operators.skew import gather, per_key
 from tillstream.storage.scratch import stash
 
 ARRIVAL_TYPE = "struct<landed_at: timestamp, file_name: string, line_no: bigint>"
@@ -29,7 +30,17 @@ def first_arrivals(deliveries: DataFrame, layout: Layout) -> DataFrame:
 
 def order_versions(orders: DataFrame, layout: Layout) -> DataFrame:
     """The versions of all orders. Rows without an order id belong to no order."""
-    return per_key(_deliveries(orders), ["order_id"], lambda rows: first_arrivals(rows, layout))
+    ordinary, crowded = gather(_deliveries(orders), ["order_id"])
+    versions = _first_copies(ordinary, layout)
+    return versions if crowded is None else versions.unionByName(first_arrivals(crowded, layout))
+
+
+def _first_copies(gathered: DataFrame, layout: Layout) -> DataFrame:
+    """The `first_arrivals` of rows that lie together by order. It takes one sort, and the aggregate two."""
+    copy_no = F.row_number().over(Window.partitionBy(*layout.fields).orderBy("arrival"))
+    firsts = gathered.withColumn("copy_no", copy_no).where(F.col("copy_no") == 1).select(*layout.fields, "arrival")
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    return firsts.withColumns({f.name: F.col(f.name) + 0.0 for f in layout.schema if f.dataType == DoubleType()})
 
 
 def _deliveries(orders: DataFrame) -> DataFrame:
