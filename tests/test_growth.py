@@ -1,6 +1,7 @@
 """What keeps shuffles and the memory of a task small as the feeds grow. Rows are made up."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,6 +13,7 @@ from tillstream.catalog import JOBS
 from tillstream.definitions import sql_definitions
 from tillstream.layouts import V2
 from tillstream.operators import skew
+from tillstream.operators.ranks import distribution
 from tillstream.operators.versions import order_versions
 from tillstream.session import BROADCAST_ROWS, HEAVY_KEY_ROWS, TASK_ROWS, session_settings
 from tillstream.sources.feeds import read_orders
@@ -171,6 +173,16 @@ def test_status_moves_sort_orders_in_tasks_of_a_bounded_size(plans_of):
     assert unbounded_sorts(plans_of("status_transitions", SMALL_TASKS)) == []
 
 
+@pytest.mark.parametrize("size", [20_000, 60_000])
+def test_more_distinct_durations_are_ranked_in_more_slices_and_not_in_larger_ones(spark, size):
+    moves = spark.range(size).select(F.lit("pending").alias("from_status"), F.col("id").alias("hours"))
+    with session_settings(spark, {TASK_ROWS: 2_000, HEAVY_KEY_ROWS: 1_000}):
+        ranked = distribution(moves, ["from_status"], "hours")
+        rows = tuples(ranked.select("hours", "below", "total", F.spark_partition_id()))
+    assert sorted(row[:3] for row in rows) == [(hours, hours, size) for hours in range(size)]
+    assert max(Counter(row[3] for row in rows).values()) < 3_000
+
+
 def test_checked_orders_reach_their_partitions_without_a_sort(spark, feeds_dir, tmp_path, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 

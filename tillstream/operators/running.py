@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstream.operators.skew import KEY, gather, keyed
+from tillstream.operators.skew import KEY, gather, keyed, tasks_for
 from tillstream.session import shuffle_partitions
 from tillstream.storage.scratch import stash
 
@@ -132,15 +132,15 @@ def _windowed(
 def _in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: dict[str, Measure]
 ) -> DataFrame:
+    tasks = tasks_for(rows.sparkSession, rows.count())
+    ranges = rows.repartitionByRange(tasks, *keys, *order) if tasks else rows.repartitionByRange(*keys, *order)
+    places = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+
     # Range bounds differ from one evaluation to the next, so the slices are stored before they are used twice.
-    slices = stash(
-        rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
-    )
+    slices = stash(ranges.sortWithinPartitions(*keys, *order).withColumns(places))
     slice_keys = [*keys, _SLICE]
 
-    # At most one row for each shuffle partition plus one for each heavy key, which bounds the broadcast.
+    # At most one row for each task plus one for each heavy key, which bounds the broadcast.
     summaries = slices.groupBy(*slice_keys).agg(
         *[m.summarise(F.col(m.column)).alias(name) for name, m in measures.items()]
     )
@@ -149,7 +149,7 @@ def _in_slices(
     carried = keyed(summaries, slice_keys).select(KEY, outside.alias("_outside"))
 
     # Hashing would put several slices into some tasks and none into others.
-    one_per_task = slices.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+    one_per_task = slices.repartitionById(tasks or shuffle_partitions(rows.sparkSession), _SLICE)
     return (
         keyed(_windowed(one_per_task, slice_keys, [_POSITION], measures), slice_keys)
         .join(F.broadcast(carried), KEY)
