build_sales_mart: share the passes over a load's orders and facts

Symptom: Each load read its orders four times and its new facts five times, and a later load read its own batch four times to look up earlier versions.
Evidence: On 4.1 million orders the job read 69,837,393 rows in 92 scanning stages; each dimension, each key test and each batch statistic had a scan of its own.
Fix: One pass lists the spellings for all three dimensions and only rows with a client name are read again; one pass tests all three keys, the test for doubled orders gives the fact count, and a ledger takes a batch's size and span in one aggregate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2245 -> 1424 s, shuffle 5.57 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 8.93 -> 8.99 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 13992 -> 7686 s, shuffle 43.15 -> 43.33 GB, spill 10.47 -> 11.55 GB, read 75.98 -> 76.34 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 1731 -> 1366 s, shuffle 5.33 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 8.58 -> 8.63 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -64,7 +64,7 @@ class SalesMart:
         with scratch_scope():
             rows = with_arrival(orders)
             _, versions = self._versions.before_and_after(rows.dropna(subset="order_id"), load_no)
-            self._extend_dimensions(_cleaned(rows), load_no)
+            self._extend_dimensions(rows, load_no)
 
             latest = F.max_by(F.struct("layout", *COMMON_FIELDS), F.struct("layout", "arrival")).alias("latest")
             facts = stash(_cleaned(versions.groupBy("order_id").agg(latest).select("latest.*")))
@@ -94,17 +94,23 @@ class SalesMart:
         return max(self.loads.batch_ids(), default=0) + 1
 
     def _extend_dimensions(self, rows: DataFrame, load_no: int) -> None:
-        rows = rows.unionByName(self._spark.range(1).drop("id"), allowMissingColumns=True)
-        is_named = F.col("client_id").isNotNull() & F.col("client_name").isNotNull()
-        mentions = rows.select("client_id", "client_name", F.when(is_named, F.col("arrival")).alias("named_at"))
+        """One pass lists the spellings for all dimensions. Only the rows with a client's name are read again."""
+        has_name = F.col("client_name").isNotNull()
+        spellings = stash(_spellings(rows.withColumn("client_id", F.when(~has_name, F.col("client_id")))))
+        unknown = self._spark.range(1).select(F.lit(None).cast("string").alias("client_name"))
+        values = _cleaned(union_all([spellings, unknown], fill_missing=True))
+
+        clients = union_all([_cleaned(rows.where(has_name)), values], fill_missing=True)
+        is_named = F.col("client_id").isNotNull() & has_name
+        mentions = clients.select("client_id", "client_name", F.when(is_named, F.col("arrival")).alias("named_at"))
         name = F.max_by("client_name", "named_at").alias("client_name")
         self._add_members("client", mentions, load_no, name, F.max("named_at").alias("named_at"))
-        self._add_members("product", rows.select("product_name"), load_no)
+        self._add_members("product", values.select("product_name"), load_no)
 
         parts = {part.__name__: part("order_day") for part in (F.year, F.quarter, F.month, F.weekday)}
         date_key = parts["year"] * 10_000 + parts["month"] * 100 + F.day("order_day")
         parts["date_key"] = F.coalesce(date_key, F.lit(UNKNOWN)).cast("long")
-        self._dimensions["date"].write(rows.select("order_day").distinct().withColumns(parts), load_no)
+        self._dimensions["date"].write(values.select("order_day").distinct().withColumns(parts), load_no)
 
     def _add_members(self, name: str, mentions: DataFrame, load_no: int, *attributes: Column) -> None:
         """Store the members that a load mentions. Known ones keep their key, and new ones are numbered on."""
@@ -124,17 +130,30 @@ class SalesMart:
 
     def _publish(self, load_no: int) -> None:
         """Members are never taken away, so only this load's facts can lack one."""
-        facts, faults = self._facts.changes.batch(load_no), []
-        for name, dimension in self._dimensions.items():
-            key = f"{name}_key"
-            keys = facts.select(key, F.lit(0).alias("members")).union(dimension.read(load_no + 1).select(key, F.lit(1)))
-            unsound = keys.groupBy(key).agg(F.sum("members").alias("members")).where(F.col("members") != 1)
-            faults.append(unsound.select(F.lit(f"a {name} key without exactly one member").alias("fault")))
-        doubled = facts.groupBy("order_id").count().where(F.col("count") > 1)
-        faults.append(doubled.select(F.lit("an order with several facts").alias("fault")))
-        if (found := union_all(faults).first()) is not None:
-            raise RuntimeError(f"Load {load_no} is not published: it has {found.fault}.")
-        self.loads.write(facts.agg(F.count("*").alias("facts_written")), load_no)
+        facts = self._facts.changes.batch(load_no)
+        if name := self._unsound_dimension(facts, load_no):
+            raise RuntimeError(f"Load {load_no} is not published: it has a {name} key without exactly one member.")
+        order_count, fact_count = facts.groupBy("order_id").count().agg(F.count("*"), F.sum("count")).first()
+        if order_count != (fact_count or 0):
+            raise RuntimeError(f"Load {load_no} is not published: it has an order with several facts.")
+        self.loads.write(self._spark.sql("SELECT CAST(? AS bigint) AS facts_written", [order_count]), load_no)
+
+    def _unsound_dimension(self, facts: DataFrame, load_no: int) -> str | None:
+        """The first dimension with a key that has no member or several, from one pass over the facts."""
+        names = list(self._dimensions)
+        keys = facts.select(F.posexplode(F.array(*[f"{name}_key" for name in names])), F.lit(0))
+        for number, (name, dimension) in enumerate(self._dimensions.items()):
+            keys = keys.union(dimension.read(load_no + 1).select(F.lit(number), f"{name}_key", F.lit(1)))
+        by_key = keys.toDF("dimension", "key", "members").groupBy("dimension", "key")
+        unsound = by_key.agg(F.sum("members").alias("members")).where(F.col("members") != 1)
+        first = unsound.agg(F.min("dimension")).first()[0]
+        return None if first is None else names[first]
+
+
+def _spellings(rows: DataFrame) -> DataFrame:
+    """The distinct client ids, product names and order dates as they were sent, each in a row of its own."""
+    fields = ("client_id", "product_name", "order_date")
+    return rows.groupingSets([[field] for field in fields], *fields).count().drop("count")
 
 
 def _newest_facts(facts: DataFrame) -> DataFrame:

@@ -79,8 +79,12 @@ class Ledger:
         if self._is_first(batch_id):
             return summaries.drop(_POSITION)
         keys = about.select(self._key).dropna().distinct()
-        nearby = summaries.where(_in_ranges(_ranges(keys.select(self._position.alias(_POSITION)))))
-        if about.count() > threshold(about.sparkSession, BROADCAST_ROWS):
+        row_count, key_count, lowest, highest = about.agg(
+            F.count("*"), F.approx_count_distinct(self._key), F.min(self._position), F.max(self._position)
+        ).first()
+        ranges = _ranges(keys.select(self._position.alias(_POSITION)), key_count, (lowest, highest))
+        nearby = summaries.where(_in_ranges(ranges))
+        if row_count > threshold(about.sparkSession, BROADCAST_ROWS):
             # Most keys of a large batch are new. Matching the keys alone keeps the history's rows out of the shuffle.
             keys = stash(shuffled(keys).join(nearby.select(self._key).distinct(), self._key, "semi"))
             nearby, _ = sift(nearby, keys, [self._key])
@@ -115,13 +119,18 @@ class Ledger:
         return summary(ordinary) if crowded is None else summary(ordinary).unionByName(dealt_out(summary(crowded)))
 
 
-def _ranges(positions: DataFrame) -> list[tuple[int, int]]:
-    """A bounded number of ascending ranges that hold all positions and as little else as they can."""
+def _ranges(positions: DataFrame, estimated_count: int, span: tuple[int, int]) -> list[tuple[int, int]]:
+    """A bounded number of ascending ranges that hold all positions and as little else as they can.
+
+    Positions that are too many to list get their whole `span`.
+    """
+    if estimated_count > _MAX_LISTED_KEYS:
+        return [span]
     listed = np.sort(positions.limit(_MAX_LISTED_KEYS + 1).toArrow()[0].to_numpy())
     if not len(listed):
         return []
     if len(listed) > _MAX_LISTED_KEYS:
-        return [tuple(positions.agg(F.min(_POSITION), F.max(_POSITION)).first())]
+        return [span]
     gaps = np.diff(listed).view(np.uint64)
     widest_gaps = np.argsort(gaps)[::-1][: min(_MAX_RANGES - 1, np.count_nonzero(gaps >= _MIN_GAP))]
     return [(int(run[0]), int(run[-1])) for run in np.split(listed, np.sort(widest_gaps) + 1)]
