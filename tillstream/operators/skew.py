@@ -99,12 +99,22 @@ def per_key(rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame
     return aggregate(ordinary) if crowded is None else aggregate(ordinary).unionByName(aggregate(crowded))
 
 
-def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def sift(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], lookup_bytes: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in a table, and those whose key certainly is not. No row is shuffled.
 
     The table's keys become a Bloom filter of no more words than may be broadcast, however many they are.
     All rows of a key go to the same side. `rows` is read once for each side.
+
+    If the first side is for a `lookup` in a stored table, give the table's size as `lookup_bytes`. A table that
+    will be broadcast leaves no shuffle to spare, so all rows then go to that side and are read only once.
     """
+    spark = rows.sparkSession
+    is_small = lookup_bytes is not None and lookup_bytes <= threshold(spark, BROADCAST_BYTES)
+    if is_small and table.count() <= threshold(spark, BROADCAST_ROWS):
+        return rows, rows.limit(0)
+
     digest = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(digest, 18), F.lit(max(1, threshold(rows.sparkSession, BROADCAST_ROWS))))
     first, second, third = (

@@ -3,14 +3,15 @@
 import warnings
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.functions.text import code_key
 from tillstream.layouts import COMMON_SCHEMA, SOURCE_SCHEMA
 from tillstream.operators.skew import lookup, sift
 from tillstream.sources.feeds import read_unified_orders
-from tillstream.storage.scratch import output_folder, scratch_scope, stash
+from tillstream.storage.scratch import output_folder, scratch_scope, stash_sized
 from tillstream.storage.tables import BatchTable
 
 PERSONAL_FIELDS = ("client_id", "client_name")
@@ -29,12 +30,14 @@ class OrderStore:
     def __init__(self, spark: SparkSession, root: str):
         self._versions = BatchTable(spark, f"{root}/orders", f"{SOURCE_SCHEMA}, {COMMON_SCHEMA}, erased boolean")
         self.audit = BatchTable(spark, f"{root}/audit", self._AUDIT)
+        self._published_totals: dict[int, Row] = {}
 
     def store(self, orders: DataFrame) -> None:
         """Store orders unerased as the first version, unless there is one."""
         if not self.audit.batch_ids():
-            self._versions.write(orders.withColumn("erased", F.lit(False)), 0)
-            self._publish(0, None)
+            written = Observation()
+            self._versions.write(orders.withColumn("erased", F.lit(False)).observe(written, *self._measures()), 0)
+            self._publish(0, None, Row(**written.get))
 
     def read(self) -> DataFrame:
         return self._versions.batch(self._published())
@@ -49,18 +52,20 @@ class OrderStore:
         with scratch_scope():
             keyed = orders.withColumn("client", code_key("client_id"))
             clients = keyed.dropna(subset="client").groupBy("client")
-            inactive = stash(clients.agg((F.count_if(is_recent) == 0).alias("is_inactive")).where("is_inactive"))
+            is_inactive = (F.count_if(is_recent) == 0).alias("is_inactive")
+            inactive, size = stash_sized(clients.agg(is_inactive).where("is_inactive"))
             # Active clients have most of the rows, and those stay out of the join's shuffle.
-            suspects, others = sift(keyed, inactive, ["client"])
+            suspects, others = sift(keyed, inactive, ["client"], lookup_bytes=size)
             marked = others.unionByName(lookup(suspects, inactive, ["client"], "left"), allowMissingColumns=True)
             is_active = F.col("client").isNotNull() & F.col("is_inactive").isNull()
             erased = F.col("erased") | ~(is_active | is_recent)
             blanked = {name: F.when(~erased, F.col(name)) for name in PERSONAL_FIELDS} | {"erased": erased}
             self._versions.write(marked.withColumns(blanked), version)
-        if _sales_checksum(orders) != _sales_checksum(self._versions.batch(version)):
+        before, after = self._published_totals.get(version - 1) or self._totals(version - 1), self._totals(version)
+        if (before.row_count, before.checksum) != (after.row_count, after.checksum):
             self._versions.discard(version)
             raise RuntimeError("The erasure changed rows or sales, so it is not published.")
-        self._publish(version, active_since)
+        self._publish(version, active_since, after)
 
         for earlier in range(version):
             self._versions.discard(earlier)
@@ -74,20 +79,31 @@ class OrderStore:
     def _published(self) -> int:
         return max(self.audit.batch_ids(), default=-1)
 
-    def _publish(self, version: int, active_since: datetime | None) -> None:
-        counts = self._versions.batch(version).agg(
-            F.lit(active_since).cast("timestamp").alias("active_since"),
+    def _measures(self) -> list[Column]:
+        """The counts of the audit record and the checksum, so that one pass over a version gives them all."""
+        return [
             F.count("*").alias("row_count"),
             F.count_if("erased").alias("erased_rows"),
             *[F.count(name).alias(f"{name}s") for name in PERSONAL_FIELDS],
+            _sales_checksum(self._versions.schema).alias("checksum"),
+        ]
+
+    def _totals(self, version: int) -> Row:
+        return self._versions.batch(version).agg(*self._measures()).first()
+
+    def _publish(self, version: int, active_since: datetime | None, totals: Row) -> None:
+        counts = self.audit.spark.range(1, numPartitions=1).select(
+            F.lit(active_since).cast("timestamp").alias("active_since"),
+            *[F.lit(totals[name]).cast("long").alias(name) for name in self.audit.schema.names[1:]],
         )
         self.audit.write(counts, version)
+        self._published_totals[version] = totals
 
 
-def _sales_checksum(orders: DataFrame) -> tuple:
-    """The number of rows and a sum over every cell that an erasure must leave alone."""
-    kept = orders.drop(*PERSONAL_FIELDS, "erased")
-    return kept.agg(F.count("*"), F.sum(F.xxhash64(*kept.columns).cast("decimal(38,0)"))).first()
+def _sales_checksum(schema: StructType) -> Column:
+    """A sum over every cell that an erasure must leave alone, taken in the type that it is read back in."""
+    kept = [field for field in schema if field.name not in (*PERSONAL_FIELDS, "erased")]
+    return F.sum(F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in kept]).cast("decimal(38,0)"))
 
 
 def erase_inactive_clients(
