@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,25 +78,42 @@ def tasks_for(spark: SparkSession, row_count: int) -> int | None:
     return max(needed, at_once) if needed > 1 else None
 
 
-def gather(rows: DataFrame, keys: Sequence[str], in_ranges: bool = False) -> tuple[DataFrame, DataFrame | None]:
+class KeySample(NamedTuple):
+    """The `heavy_keys` of some rows and about how many rows there are. It picks a plan, never a result."""
+
+    heavy: DataFrame | None
+    row_count: int
+
+
+def sample_keys(rows: DataFrame, keys: Sequence[str]) -> KeySample:
+    """What `gather` has to know about rows, from one pass over them."""
+    return KeySample(*_sampled(keyed(rows, keys), HEAVY_KEY_ROWS))
+
+
+def gather(
+    rows: DataFrame, keys: Sequence[str], in_ranges: bool = False, sample: KeySample | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """Like `split_heavy`, with the ordinary rows shuffled by the hash of their key or `in_ranges` of it.
 
     A task gets about `TASK_ROWS` at most, however many partitions the session gives a shuffle.
+    A `sample` of these rows, or of those that they were reduced from, spares a pass over them.
     """
-    heavy, row_count = _sampled(keyed(rows, keys), HEAVY_KEY_ROWS)
+    heavy, row_count = sample or sample_keys(rows, keys)
     ordinary, crowded = _split(rows, keys, heavy)
     deal = ordinary.repartitionByRange if in_ranges else ordinary.repartition
     tasks = tasks_for(rows.sparkSession, row_count)
     return deal(tasks, *keys) if tasks else deal(*keys), crowded
 
 
-def per_key(rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_key(
+    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame], sample: KeySample | None = None
+) -> DataFrame:
     """Apply aggregates whose groups each lie within one key, where most keys have only a few rows.
 
     To aggregate structs or text before a shuffle Spark sorts a whole input split, and here would save nothing by it.
     So ordinary keys are shuffled first, once for all aggregates, and only heavy keys are combined where they lie.
     """
-    ordinary, crowded = gather(rows, keys)
+    ordinary, crowded = gather(rows, keys, sample=sample)
     return aggregate(ordinary) if crowded is None else aggregate(ordinary).unionByName(aggregate(crowded))
 
 

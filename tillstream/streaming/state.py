@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillstream.operators.skew import gather, lookup, per_key, shuffled, sift
+from tillstream.operators.skew import KeySample, gather, lookup, per_key, sample_keys, shuffled, sift
 from tillstream.session import BROADCAST_ROWS, TASK_ROWS, threshold
 from tillstream.storage.scratch import stash
 from tillstream.storage.tables import MergeTable
@@ -67,9 +67,9 @@ class Ledger:
         stored = StructType([*fields, StructField(_POSITION, LongType())])
         self._table = MergeTable(spark, path, stored, self._positioned, sorted_by=None if in_bulk else _POSITION)
 
-    def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the summary of a batch and return it."""
-        positioned = rows.withColumn(_POSITION, self._position) if self._in_bulk else self._positioned(rows)
+    def record(self, rows: DataFrame, batch_id: int, sample: KeySample | None = None) -> DataFrame:
+        """Store the summary of a batch and return it. A `sample` of its keys spares a pass over the rows."""
+        positioned = rows.withColumn(_POSITION, self._position) if self._in_bulk else self._positioned(rows, sample)
         self._table.write(positioned, batch_id)
         return self._table.changes.batch(batch_id).drop(_POSITION)
 
@@ -92,10 +92,16 @@ class Ledger:
 
     def before_and_after(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Record a batch. Returns the whole summary of the keys that it touches, without it and with it."""
-        recorded = self.record(rows, batch_id)
+        keys = [self._key]
+        sample = sample_keys(rows, keys) if self._is_numbered and not self._in_bulk else None
+        is_large = sample is not None and sample.row_count > threshold(rows.sparkSession, TASK_ROWS)
+        recorded = self.record(rows, batch_id, sample)
         earlier = self.earlier(recorded, batch_id)
-        if self._in_bulk or self._is_numbered and recorded.count() > threshold(rows.sparkSession, TASK_ROWS):
-            return self._summarise(earlier), per_key(earlier.unionByName(recorded), [self._key], self._summarise)
+        if is_large and sample.heavy is None and self._is_first(batch_id):
+            # The stored batch is the whole summary. Summarising it again would serve only to spread heavy keys.
+            return earlier, per_key(recorded, keys, lambda summary: summary, sample)
+        if is_large or self._in_bulk:
+            return self._summarise(earlier), per_key(earlier.unionByName(recorded), keys, self._summarise)
         if self._is_first(batch_id):
             return earlier, recorded
         return self._summarise(earlier), self._summarise(earlier.unionByName(recorded))
@@ -103,7 +109,7 @@ class Ledger:
     def _is_first(self, batch_id: int) -> bool:
         return not self._table.changes.batch_ids(before=batch_id)
 
-    def _positioned(self, rows: DataFrame) -> DataFrame:
+    def _positioned(self, rows: DataFrame, sample: KeySample | None = None) -> DataFrame:
         """The summary of rows, dealt out in ranges of its positions."""
 
         def summary(part: DataFrame) -> DataFrame:
@@ -115,7 +121,7 @@ class Ledger:
 
         if not self._is_numbered:
             return dealt_out(summary(rows))
-        ordinary, crowded = gather(rows, [self._key], in_ranges=True)
+        ordinary, crowded = gather(rows, [self._key], in_ranges=True, sample=sample)
         return summary(ordinary) if crowded is None else summary(ordinary).unionByName(dealt_out(summary(crowded)))
 
 
